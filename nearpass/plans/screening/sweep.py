@@ -1,0 +1,47 @@
+"""How the results of screening depend on its limits."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nearpass.operators.rows import named
+from nearpass.operators.sessions import number_sessions, time_slot
+from nearpass.plans.hits.encounters import GAP_SECONDS, PAIR
+from nearpass.plans.screening.events import find_hits
+from nearpass.plans.screening.rules import ScreeningRules
+from nearpass.plans.states.validation import read_valid_states
+
+_SETTING = ("limit_km", "min_speed_m_s")
+
+
+def counts_by_limits(
+    states: DataFrame, limits_km: Sequence[int], min_speeds_m_s: Sequence[int], gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
+    """The hits, pairs and events for each combination of the limits, from one search with the loosest of them."""
+
+    def for_each_setting(rows: DataFrame) -> DataFrame:
+        for name, values in zip(_SETTING, (limits_km, min_speeds_m_s), strict=True):
+            rows = rows.withColumn(name, F.explode(F.lit(sorted(set(values)))))
+        return rows
+
+    loosest = ScreeningRules(max(limits_km), min(min_speeds_m_s) / 1000, gap_seconds)
+    hits = for_each_setting(find_hits(states, loosest)).where(
+        (F.col("distance_km") < F.col("limit_km")) & (F.col("rel_velocity_km_s") > F.col("min_speed_m_s") / 1000)
+    )
+    slots = hits.groupBy(*_SETTING, *PAIR, time_slot("hit_time", gap_seconds)).agg(
+        *named(first_time=F.min("hit_time"), last_time=F.max("hit_time"), hits=F.count_distinct("hit_time"))
+    )
+    pairs = (
+        number_sessions(slots, [*_SETTING, *PAIR], gap_seconds)
+        .groupBy(*_SETTING, *PAIR)
+        .agg(*named(hit_count=F.sum("hits"), pair_count=F.lit(1), event_count=F.max("session")))
+    )
+    counts = ("hit_count", "pair_count", "event_count")
+    zeros = for_each_setting(states.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts)))
+    return pairs.drop(*PAIR).unionByName(zeros).groupBy(*_SETTING).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbers of hits, pairs and events for five distance limits and three speed limits."""
+    return counts_by_limits(read_valid_states(spark, tables_dir), limits_km=(1, 2, 5, 10, 25), min_speeds_m_s=(50, 100, 1000))
