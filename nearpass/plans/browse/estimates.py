@@ -75,9 +75,10 @@ def frequent_objects(events: DataFrame, share: float = 0.002) -> DataFrame:
     objects = events.select(F.explode(F.array(*SIDES)).alias("satnum")).dropna()
     groups = objects.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
     sketches = groups.agg(*named(sketch=F.expr(f"approx_top_k_accumulate(satnum, {tracked})"), size=F.count("*")))
-    merged = sketches.agg(
+    # Combining no sketches at all is an error; with a grouping key, empty input simply gives no group.
+    merged = sketches.groupBy(F.lit("all")).agg(
         *named(sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})"), total_involvements=F.sum("size"))
-    ).where(F.col("total_involvements") > 0)
+    )
     top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_involvements")
     frequent = top.toDF("satnum", "involvements", "total_involvements")
     return frequent.where(F.col("involvements") > 0.75 * share * F.col("total_involvements"))

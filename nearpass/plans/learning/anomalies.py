@@ -32,8 +32,8 @@ def score_sets(catalogs: DataFrame, threshold: float = 10.0) -> DataFrame:
     """
     changes = checkpoint(_changes_to_neighbours(catalogs))
     deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(f"usual_{name}") for name in _LEAST_SPREAD)
-    # One row per kind of orbit.
-    usual = F.broadcast(changes.groupBy("regime").agg(*deciles))
+    # One row per kind of orbit. The neighbour's kind counts, since a faulty set may claim a rare one.
+    usual = F.broadcast(changes.groupBy("neighbour_regime").agg(*deciles))
 
     def surprise(name: str) -> Column:
         low, middle, high = (F.col(f"usual_{name}")[index] for index in range(3))
@@ -41,7 +41,7 @@ def score_sets(catalogs: DataFrame, threshold: float = 10.0) -> DataFrame:
         return F.struct(*named(score=F.abs(F.col(name) - middle) / spread, worst_element=F.lit(name)))
 
     mismatch = F.when(F.col("days").isNotNull(), F.greatest(*map(surprise, _LEAST_SPREAD)))
-    sets = changes.join(usual, "regime").groupBy("satnum", "epoch", "regime")
+    sets = changes.join(usual, "neighbour_regime", "left").groupBy("satnum", "epoch", "regime")
     scored = sets.agg(*named(best=F.min(mismatch), has_later=F.max("days") > 0))
     verdict = (
         F.when(F.col("best").isNull(), "alone")
@@ -72,9 +72,10 @@ def _regime() -> Column:
 
 def _changes_to_neighbours(catalogs: DataFrame) -> DataFrame:
     """One row per set and neighbour ``days`` away, with each element's change per day forward in time."""
-    orbit = F.struct("epoch", semi_major_axis().alias("axis_km"), "eccentricity", "inclination_deg", "node_deg")
+    derived = named(regime=_regime(), axis_km=semi_major_axis())
+    orbit = F.struct("epoch", "eccentricity", "inclination_deg", "node_deg", *derived)
     node_drift = F.degrees(flattening_drift()[0]) * 86400.0
-    sets = sets_by_epoch(catalogs).select("satnum", "epoch", *named(regime=_regime(), own=orbit, node_drift=node_drift))
+    sets = sets_by_epoch(catalogs).select("satnum", "epoch", *named(own=orbit, node_drift=node_drift))
     around = (
         in_order(sets, ["satnum"], ["epoch"])
         .look_back(before=F.col("own"))
@@ -91,4 +92,7 @@ def _changes_to_neighbours(catalogs: DataFrame) -> DataFrame:
     change["node_deg"] = unexpected_turn * F.sin(F.radians("own.inclination_deg"))
     # Sets less than a day apart differ by noise rather than by drift.
     per_day = F.signum(days) / F.greatest(F.abs(days), F.lit(1.0))
-    return pairs.select("satnum", "epoch", "regime", days.alias("days"), *((value * per_day).alias(name) for name, value in change.items()))
+    rates = {name: value * per_day for name, value in change.items()}
+    return pairs.select(
+        "satnum", "epoch", "own.regime", *named(neighbour_regime=F.col("other.regime"), days=days, **rates)
+    )

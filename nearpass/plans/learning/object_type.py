@@ -34,9 +34,12 @@ def predict_types(catalog: DataFrame, registry: DataFrame, folds: int = 3, seed:
         .agg(F.when(F.min("object_type") == F.max("object_type"), F.min("object_type")).alias("label"))
     )
     objects = newest_sets(catalog).select("satnum", *FEATURES).join(labels, "satnum", "left")
-    dealt = in_order(objects.withColumn("lot", F.xxhash64(F.lit(seed), "satnum")), [], ["label", "lot"]).row_number("place")
+    lots = objects.withColumns({"is_labelled": F.col("label").isNotNull(), "lot": F.xxhash64(F.lit(seed), "satnum")})
+    dealt = in_order(lots, ["is_labelled"], ["label", "lot"]).row_number("place").rows
+    # Dealing starts at fold 1, so fold 0 has something to learn from as soon as there is any label.
+    fold = F.when(F.col("is_labelled"), F.col("place") % folds).otherwise(0)
     objects, measured = checkpoint_measured(
-        dealt.rows.select(*objects.columns, (F.col("place") % folds).alias("fold")),
+        dealt.select(*objects.columns, fold.alias("fold")),
         labelled_folds=F.collect_set(F.when(F.col("label").isNotNull(), F.col("fold"))),
     )
     fits = [partial(_predict_fold, objects, fold, bool(set(measured["labelled_folds"]) - {fold}), seed) for fold in range(folds)]
