@@ -23,13 +23,12 @@ def parse_instant(text: Column) -> Column:
     ``±hh:mm``; none means UTC. A bare cast would accept more, such as a lone year.
     """
     sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    clock_length = F.length(text) - F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
-    clock = F.substring(text, 1, clock_length).try_cast("timestamp_ntz")
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0) * MINUTE
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), clock)
-    return F.when(text.rlike(_INSTANT_TEXT), F.timestamp_micros(micros - offset))
+    offset = F.when(text.endswith("+00:00"), 0).when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    # The cast ignores a zone, but it is much faster without one.
+    clock = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
+    micros = F.call_function("div", clock - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.when(text.rlike(_INSTANT_TEXT), F.timestamp_micros(micros - offset * MINUTE))
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -89,14 +89,14 @@ def _linked_cells(boxed: DataFrame, box_pairs: DataFrame) -> DataFrame:
         verdicts = box_pairs.where(_within_reach(gap_x, gap_y)).select(
             "one", "other", *named(box_a=F.col("a.box"), box_b=F.col("b.box"), linked=linked)
         )
-        verdicts = scratch_table(verdicts)
+        verdicts, _ = scratch_table(verdicts)
         links.append(verdicts.where("linked").select("one", "other"))
         unsettled, measured = checkpoint_measured(verdicts.join(links[-1], ["one", "other"], "left_anti"), n=F.count("*"))
         if not measured["n"]:
             return reduce(DataFrame.unionByName, links)
 
         to_split = as_lookup(unsettled.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct())
-        points = scratch_table(boxed.join(to_split, "box").select("id", "x", "y", *named(parent=F.col("box"), **part)))
+        points, _ = scratch_table(boxed.join(to_split, "box").select("id", "x", "y", *named(parent=F.col("box"), **part)))
         parts = as_lookup(_boxes(points, "parent", *part))
         boxed = points.join(parts, ["parent", *part])
         box_pairs = unsettled.join(parts.alias("a"), F.col("a.parent") == F.col("box_a")).join(

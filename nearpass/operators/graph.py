@@ -5,7 +5,7 @@ reduced by aggregates that combine on the map side, so a hub costs no more than
 stored in the shared checkpoint folder, so losing an executor repeats one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.errors import NearpassError
@@ -29,29 +29,32 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     its neighbourhood with the least hash. That shrinks any graph, long chains included, by a constant
     factor per pass, so the number of passes is logarithmic and each is cheaper than the last.
     """
-    first_edges = edges = scratch_table(_simple(both_ways(links, one, other)))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(as_lookup(_leaders(edges, seed=len(merges))))
-        edges = scratch_table(_simple(_follow(_follow(edges, "src", merges[-1]), "dst", merges[-1])))
+    edges, edge_count = scratch_table(_simple(both_ways(links, one, other)))
+    nodes = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")).withColumn("leader", F.col("node"))
+    passes = 0
+    while edge_count:
+        leaders = as_lookup(_leaders(edges, passes))
+        edges, edge_count = scratch_table(_simple(_follow(_follow(edges, "src", leaders), "dst", leaders)))
+        nodes, passes = _follow(nodes, "leader", leaders), passes + 1
 
-    labels = merges.pop()
-    while merges:
-        labels = as_lookup(_follow(merges.pop(), "leader", labels))
-    totals = labels.groupBy("leader").agg(*named(component=F.min("node"), size=F.count("*")))
-    degrees = first_edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    return degrees.join(labels, "node").join(as_lookup(totals), "leader").drop("leader")
+    nodes = checkpoint(nodes)
+    totals = nodes.groupBy("leader").agg(*named(component=F.min("node"), size=F.count("*")))
+    return nodes.join(as_lookup(totals), "leader").drop("leader")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """Whom each node merges into. On even passes no node picks itself, so all leaves of a hub merge at once."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_number), node)
 
     best = edges.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", lot("dst")).alias("leader"))
+    if pass_number % 2 == 0:
+        return best
     return best.withColumn("leader", F.when(lot("leader") < lot("node"), F.col("leader")).otherwise(F.col("node")))
 
 

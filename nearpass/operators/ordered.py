@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from nearpass.operators.rows import named
+from nearpass.operators.rows import computed_once, named
 from nearpass.session import shuffle_partitions
 from nearpass.sources.scratch import checkpoint_measured
 
@@ -81,17 +81,23 @@ class OrderedGroups:
         return self._extend(local, {"size": F.count("*")}, carried, _plus)
 
     def dense_rank(self, name: str, greatest: str | None = None) -> OrderedGroups:
-        """Rank each group's rows from 1 without gaps, and optionally add the group's greatest rank."""
-        value = F.struct(*self._order)
-        summary = {"values": F.count_distinct(value), "low": F.min(value), "high": F.max(value)}
+        """Rank each group by the first order column, from 1 without gaps, and optionally add its greatest rank."""
+        value = F.col(self._order[0])
+        has_null = F.bool_or(value.isNull())
+        summary = {
+            "values": F.count_distinct(value) + has_null.cast("long"),
+            "low": F.when(~has_null, F.min(value)),
+            "high": F.max(value),
+        }
         # A run of equal values may cross a cut. It then counts in the slice where it began.
-        continued = F.lag("high").over(_slices()).eqNullSafe(F.col("low")).cast("long")
+        follows = F.lag(_SLICE).over(_slices()).isNotNull()
+        continued = (follows & F.lag("high").over(_slices()).eqNullSafe(F.col("low"))).cast("long")
         per_slice = self._summarise(summary).withColumn("begun", F.col("values") - continued)
         carried = {
             "_offset": F.sum("begun").over(_slices()) - F.col("values"),
             "_greatest": F.sum("begun").over(_whole(_slices())),
         }
-        window = self._slice().orderBy(*self._order)
+        window = self._slice().orderBy(value)
         ranked = _join_slices(self._sliced.withColumn(name, F.dense_rank().over(window)), per_slice, carried)
         if greatest:
             ranked = ranked.withColumn(greatest, F.coalesce("_greatest", F.max(name).over(_whole(window))))
@@ -224,20 +230,18 @@ def _assign_slices(rows: DataFrame, place: dict[str, Column], cuts: list[Row], p
         for cut in cuts_of_group
     ]
     entry_type = StructType().add("place", place_type).add("group", IntegerType())
-    table = F.from_json(F.lit(json.dumps(entries)), ArrayType(entry_type))
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1)["place"] <= F.col("_place"), passed + stride).otherwise(passed)
+    # As a subquery the table of cuts is parsed once per job and then lies ready for the generated code.
+    parsed = F.from_json(F.lit(json.dumps(entries)), ArrayType(entry_type))
+    table = rows.sparkSession.range(1, numPartitions=1).select(parsed).scalar()
+    passed = F.col(_SLICE)
 
     def group_if_own(cut: Column) -> Column:
         return F.when(cut["place"]["key"] == F.col("_place.key"), cut["group"])
 
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    searched = rows.withColumns({"_cuts": table, "_place": F.struct(*named(**place)), _SLICE: F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_past = F.get("_cuts", passed + (stride - 1))["place"] <= F.col("_place")
+        searched = searched.withColumn(_SLICE, F.when(is_past, passed + stride).otherwise(passed))
     # A cut group's rows always lie next to one of that group's own cuts.
-    neighbours = F.get(table, F.col(_SLICE) - 1), F.get(table, F.col(_SLICE))
-    return (
-        rows.withColumn("_place", F.struct(*named(**place)))
-        .withColumn(_SLICE, F.aggregate(strides, F.lit(0), bisect))
-        .withColumn(_GROUP, F.coalesce(*map(group_if_own, neighbours)))
-        .drop("_place")
-    )
+    group = F.coalesce(group_if_own(F.get("_cuts", passed - 1)), group_if_own(F.get("_cuts", passed)))
+    return computed_once(searched, **{_SLICE: passed, _GROUP: group}).drop("_cuts", "_place")

@@ -20,8 +20,8 @@ from nearpass.sources.scratch import checkpoint, checkpoint_measured
 # At this ratio of cell width to search distance a point is sent to 1.4 cells on average.
 CELL_TO_DISTANCE = 8.0
 # A cell with about this many rows or more is compared in tiles of this many rows a side.
-TILE_ROWS = 1024
-_SAMPLES_PER_TILE = 8
+TILE_ROWS = 4096
+SAMPLES_PER_TILE = 16
 _ROUNDING_MARGIN = 1.0 + 1e-9
 
 CELL = "_cell"
@@ -96,7 +96,10 @@ def overlap_join(
     is_pair = reduce(
         and_,
         [
-            *(_same(name) for name in (CELL, *keys)),
+            F.col(f"a.{CELL}") == F.col(f"b.{CELL}"),
+            # This guards against hash collisions. Written as an equality it would become a second sort key,
+            # and Spark uses its fast radix sort only for a single one.
+            *(F.col(f"a.{key}").between(F.col(f"b.{key}"), F.col(f"b.{key}")) for key in keys),
             F.col(f"a.{ascending}") < F.col(f"b.{ascending}"),
             *(F.col(f"a.{bits}").bitwiseAND(F.col(f"b.{bits}")) == 0 for bits in (_SPILLED, _LACKS)),
             where,
@@ -109,7 +112,7 @@ def overlap_join(
         sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)).alias(side) for side in "ab")
         return joined.select(*sides, copies.cast("long").alias("copies"))
 
-    fraction = min(1.0, _SAMPLES_PER_TILE / tile_rows)
+    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
     crowded = _crowded_cells(in_cells(rows.sample(fraction, seed=0), box, cell_width, keys), fraction * tile_rows)
     if crowded is None:
         return pair_up(placed, placed, F.lit(1))
@@ -141,10 +144,6 @@ def cell_of(point: Vector, cell_width: Column | float, keys: Sequence[str]) -> C
     return F.xxhash64(*keys, *(F.floor(value / cell_width) for value in point))
 
 
-def _same(name: str) -> Column:
-    return F.col(f"a.{name}") == F.col(f"b.{name}")
-
-
 def _crowded_cells(sample: DataFrame, samples_per_tile: float) -> DataFrame | None:
     """The cells that seem to need more than one tile, or None if there are none."""
     cells = sample.groupBy(CELL).count().where(F.col("count") > samples_per_tile).select(CELL)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _COPIES_PER_ARRAY = 65_536
 
 
@@ -22,6 +23,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
 
 
+def end_code_block(rows: DataFrame) -> DataFrame:
+    """End the generated method here, without a shuffle or a change of partitions.
+
+    Spark fuses a chain of projections into one method, and the JVM does not compile methods of over
+    8,000 bytes. A long chain runs many times faster as a few shorter methods.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def stacked(*variants: dict[str, Column]) -> Column:
     """A generator of one row per variant: a union of projections that scans its input once."""
     return F.inline(F.array(*(F.struct(*named(**variant)) for variant in variants)))

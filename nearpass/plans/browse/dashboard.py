@@ -53,7 +53,7 @@ class Dashboard:
 
 def explore(events: DataFrame, event_filter: EventFilter) -> DataFrame:
     """The usable events that pass a filter, numbered from 1 in display order and cut at its limit."""
-    passed = events.where(event_filter.condition(events.sparkSession))
+    passed = event_filter.apply(events)
     order = [name for name in DISPLAY_ORDER if name in events.columns]
     if event_filter.top_n is None:
         numbered = in_order(passed, [], order).row_number("row_no").rows

@@ -7,7 +7,7 @@ from functools import reduce
 from operator import and_, or_
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.functions.text import WHITE_SPACE
@@ -29,6 +29,14 @@ DISPLAY_ORDER = (
     "obj2_type",
 )
 
+_TYPES, _COUNTRIES, _NAMES = ([f"_{side}_{text}" for side in SIDES] for text in ("type", "country", "name"))
+
+
+def with_filter_texts(events: DataFrame) -> DataFrame:
+    """Add the types, countries and names in the form that filters compare, so that many filters can share them."""
+    texts = [*side_types(), *side_countries(), *(F.lower(f"{side}_name") for side in SIDES)]
+    return events.withColumns(dict(zip(_TYPES + _COUNTRIES + _NAMES, texts, strict=True)))
+
 
 @dataclass(frozen=True)
 class EventFilter:
@@ -51,8 +59,12 @@ class EventFilter:
     literal_search: bool = False
     require_country: bool = False
 
+    def apply(self, events: DataFrame) -> DataFrame:
+        """The usable events that pass, before any limit. The bounds are constants, so they reach the scan."""
+        return with_filter_texts(events).where(self.condition(events.sparkSession)).select(events.columns)
+
     def condition(self, spark: SparkSession) -> Column:
-        """The filter as a predicate on usable events. It holds constants only, so its bounds reach the scan."""
+        """The filter as a predicate on the result of :func:`with_filter_texts`."""
         return reduce(and_, self._tests(spark), F.col("severity_rank").isNotNull())
 
     def _tests(self, spark: SparkSession) -> Iterator[Column]:
@@ -63,13 +75,13 @@ class EventFilter:
             yield F.col(TIME) >= day_start(F.lit(self.start_date))
         if self.end_date is not None:
             yield F.col(TIME) < shifted(day_start(F.lit(self.end_date)), DAY)
-        for sides, chosen in ((side_types, self.object_types), (side_countries, self.countries)):
+        for sides, chosen in ((_TYPES, self.object_types), (_COUNTRIES, self.countries)):
             if chosen is not None:
-                yield reduce(or_, (side.isin([value for value in chosen if value is not None]) for side in sides()))
+                yield reduce(or_, (F.col(side).isin(sorted(set(chosen) - {None})) for side in sides))
         if self.require_country:
-            yield reduce(or_, (country != "" for country in side_countries()))
+            yield reduce(or_, (F.col(country) != "" for country in _COUNTRIES))
         if text := (self.search_text or "").strip(WHITE_SPACE).lower():
-            yield reduce(or_, (self._finds(spark, text, F.lower(f"{side}_name")) for side in SIDES))
+            yield reduce(or_, (self._finds(spark, text, F.col(name)) for name in _NAMES))
 
     def _finds(self, spark: SparkSession, text: str, name: Column) -> Column:
         if self.literal_search:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from nearpass.functions.times import as_utc
 from nearpass.operators.ordered import first_rows, in_order
-from nearpass.operators.rows import stacked
 from nearpass.plans.browse.cleaning import DISTANCE, SIDES, SPEED, TIME, read_usable_events
 from nearpass.plans.browse.figures import key_figures
-from nearpass.plans.browse.filters import DISPLAY_ORDER, EventFilter
+from nearpass.plans.browse.filters import DISPLAY_ORDER, EventFilter, with_filter_texts
 from nearpass.sources.tables import read_table
 
 Views = Mapping[int, EventFilter]
@@ -72,7 +71,8 @@ def _matches(events: DataFrame, views: Views) -> DataFrame:
 
     def scan(some_views: tuple[tuple[int, EventFilter], ...]) -> DataFrame:
         passed = F.array(*(F.when(view.condition(spark), view_id) for view_id, view in some_views))
-        return events.withColumn("view_id", F.explode(F.array_compact(passed.cast("array<bigint>"))))
+        verdicts = with_filter_texts(events).select(*events.columns, F.explode(passed.cast("array<bigint>")).alias("view_id"))
+        return verdicts.where(F.col("view_id").isNotNull())
 
     return reduce(DataFrame.unionByName, map(scan, list(batched(views.items(), _VIEWS_PER_SCAN)) or [()]))
 

@@ -5,6 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from nearpass.errors import NearpassError
 
@@ -47,12 +48,13 @@ def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return checkpoint(watched), observation.get
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Store the rows as Parquet in the shared folder and read them back.
+def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store the rows as Parquet in the shared folder; return them as read back, and their number.
 
     Slower to start than a checkpoint, but readers scan only the columns they need, and the planner
     sees the true size instead of an estimate that compounds with every pass of a loop.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    watched, observation = observed(rows, rows=F.count("*"))
+    watched.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["rows"]

@@ -13,6 +13,7 @@ from nearpass.operators.nearest import nearest_passes
 from nearpass.operators.proximity import close_states
 from nearpass.plans.screening.between_steps import passes_within_steps, screen_between_steps
 from nearpass.plans.sql import SINGLE_STATES
+from nearpass.plans.states.validation import read_valid_states
 from nearpass.schemas import POSITION, STATES, VELOCITY
 from tests.compare import run_sql
 from tests.tables import at, frame, records, state, tuples
@@ -120,16 +121,20 @@ def assert_all_passes_found(found: list[dict], rows: list[dict]) -> int:
 def test_passes_between_steps_of_the_usual_states(spark, usual_tables):
     rows = run_sql(f"FROM {SINGLE_STATES}", usual_tables).to_pylist()
     assert assert_all_passes_found(records(screen_between_steps(spark, usual_tables)), rows) > 1000
+    in_small_groups = passes_within_steps(read_valid_states(spark, usual_tables), group_rows=8)
+    assert assert_all_passes_found(records(in_small_groups), rows) > 1000
 
 
-def test_passes_between_steps_of_wild_paths(spark):
+@pytest.mark.parametrize("group_rows", [4096, 8])
+def test_passes_between_steps_of_wild_paths(spark, group_rows):
     """Paths of very different lengths and bends, all led through one small region at one of three moments."""
     chance, rows = np.random.default_rng(5), []
     for satnum in range(90):
         path = chance.normal(0, [30, 3000, 3000, 3000, 3000, 3000, 1e5, 3e6][satnum % 8], (4, 3))
         path[0] += chance.normal((7000, 0, 0), 3) - [0.0, 0.37, 1.0][satnum % 3] ** np.arange(4) @ path
         rows += [state(satnum, 0, path[0], path[1] / 600), state(satnum, 600, path.sum(axis=0), np.arange(4) @ path / 600)]
-    assert assert_all_passes_found(records(passes_within_steps(frame(spark, STATES, rows))), rows) > 500
+    found = passes_within_steps(frame(spark, STATES, rows), group_rows=group_rows)
+    assert assert_all_passes_found(records(found), rows) > 500
 
 
 def plain_dbscan(points: np.ndarray, min_neighbours: int) -> list[tuple]:
