@@ -1,6 +1,6 @@
 """The two-line element format, as expressions on the columns ``line1`` and ``line2``."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import add, and_
 from typing import NamedTuple
 
@@ -61,6 +61,7 @@ _NEEDED_FIELDS = (
 )
 
 
+@cache
 def decodes() -> Column:
     """Whether every field that the orbit models need is whole, well formed and in range."""
     whole = (F.length("line1") >= DRAG_TERM.last) & (F.length("line2") >= MEAN_MOTION.last)
@@ -68,6 +69,7 @@ def decodes() -> Column:
     return F.when(whole & well_formed, (EPOCH_DAY.value() < 367) & (MEAN_MOTION.value() > 0)).otherwise(False)
 
 
+@cache
 def object_number() -> Column:
     """The value of line 1's object number, for lines that decode."""
     text = NUMBER.text()
@@ -80,6 +82,7 @@ def object_number() -> Column:
     )
 
 
+@cache
 def epoch() -> Column:
     """The instant at which the elements hold, to the nearest microsecond, for lines that decode."""
     short_year = EPOCH_YEAR.text().try_cast("int")

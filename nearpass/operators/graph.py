@@ -69,9 +69,9 @@ def page_rank(links: DataFrame, one: str, other: str, damping: float = 0.85, tol
 
     Returns ``node``, ``degree``, ``total_weight`` and ``score``. With y = score / total_weight the scores
     solve a symmetric positive definite system, so conjugate gradients need a fraction of the passes of
-    power iteration. The form by Chronopoulos and Gear (1989) takes one Spark action per pass. It stops
-    when every node's residual is below ``tolerance`` times its base score, which bounds the relative
-    error of every score by ``tolerance``.
+    power iteration. The form by Chronopoulos and Gear (1989) takes one Spark action per pass. No y is
+    further off than the greatest residual per weight over 1 - damping, so the loop can stop as soon as
+    every score is proven to be within the relative ``tolerance``.
     """
     edges = checkpoint(both_ways(links, one, other, "weight"))
     totals = edges.groupBy(F.col("src").alias("node")).agg(*named(degree=F.count("*"), total_weight=F.sum("weight")))
@@ -79,35 +79,44 @@ def page_rank(links: DataFrame, one: str, other: str, damping: float = 0.85, tol
     if not measured["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
 
+    share, applied = "residual / total_weight", f"(residual - {damping}D * inflow)"
+    progress = {
+        "energy": F.expr(f"sum(residual * {share})"),
+        "curvature": F.expr(f"sum({applied} * {share})"),
+        "worst": F.expr(f"max(abs({share}))"),
+        "least_y": F.min("y"),
+    }
     base = (1.0 - damping) / measured["nodes"]
-    zero, share = F.lit(0.0), F.col("residual") / F.col("total_weight")
-    state = nodes.withColumns({"y": zero, "residual": F.lit(base), "direction": zero, "response": zero})
-    applied = F.col("residual") - damping * F.col("inflow")
+    state = nodes.selectExpr("*", "0D AS y", f"{base}D AS residual", "0D AS direction", "0D AS response")
     last_energy = step = None
     for _ in range(_MAX_PAGE_RANK_PASSES):
-        shares = state.select(F.col("node").alias("src"), share.alias("share"))
-        sent = edges.join(broadcast_if_small(shares, measured["nodes"] * fixed_row_bytes(shares)), "src")
-        inflows = sent.select(F.col("dst").alias("node"), (F.col("weight") * F.col("share")).alias("inflow"))
-        # Each node has one state row, so summing it with the inflows joins the two in the same shuffle.
-        merged = state.unionByName(inflows, allowMissingColumns=True)
-        state, sums = checkpoint_measured(
-            merged.groupBy("node").agg(*(F.sum(name).alias(name) for name in merged.columns if name != "node")),
-            energy=F.sum(F.col("residual") * share),
-            curvature=F.sum(applied * share),
-            worst=F.max(F.abs("residual")),
-        )
-        if sums["worst"] <= tolerance * base:
-            return state.select(*nodes.columns, (F.col("y") * F.col("total_weight")).alias("score"))
+        state, sums = checkpoint_measured(_with_inflow(state, measured["nodes"], edges, share), **progress)
+        if sums["worst"] <= tolerance * (1.0 - damping) * sums["least_y"]:
+            return state.selectExpr(*nodes.columns, "y * total_weight AS score")
 
         keep = sums["energy"] / last_energy if step else 0.0
         step = sums["energy"] / (sums["curvature"] - (keep * sums["energy"] / step if step else 0.0))
         last_energy = sums["energy"]
-        turned = {"direction": share + keep * F.col("direction"), "response": applied + keep * F.col("response")}
-        moved = {"y": F.col("y") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("response")}
-        state = state.withColumns(turned).withColumns(moved).drop("inflow")
+        direction, response = f"({share} + {keep}D * direction)", f"({applied} + {keep}D * response)"
+        state = state.selectExpr(
+            *nodes.columns,
+            f"y + {step}D * {direction} AS y",
+            f"residual - {step}D * {response} AS residual",
+            f"{direction} AS direction",
+            f"{response} AS response",
+        )
     raise NearpassError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PAGE_RANK_PASSES} passes")
 
 
+def _with_inflow(nodes: DataFrame, node_count: int, edges: DataFrame, value: str) -> DataFrame:
+    """Add to each node the weighted sum of a formula over its neighbours."""
+    values = nodes.selectExpr("node AS src", f"{value} AS value")
+    sent = edges.join(broadcast_if_small(values, node_count * fixed_row_bytes(values)), "src")
+    # Each node has one row of its own, so summing that with its inflows joins the two in the same shuffle.
+    both = nodes.unionByName(sent.selectExpr("dst AS node", "weight * value AS inflow"), allowMissingColumns=True)
+    return both.groupBy("node").sum(*both.columns[1:]).toDF(*both.columns)
+
+
 def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread from the ``node`` values of ``seeds`` along edges that can be used only at their ``time``.
 
