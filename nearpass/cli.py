@@ -64,12 +64,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job in :mod:`nearpass.plans` that runs over a folder of the standard tables, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "nearpass.plans."))
+    modules = (
+        importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "nearpass.plans.")
+    )
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith(("_", "read_")) and [*inspect.signature(function).parameters][:2] == ["spark", "tables_dir"]
+        if not name.startswith(("_", "read_"))
+        and [*inspect.signature(function).parameters][:2] == ["spark", "tables_dir"]
     }
 
 
@@ -150,7 +153,9 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> DailyChain:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="nearpass", description="Close-approach analytics for objects in Earth orbit.")
+    parser = argparse.ArgumentParser(
+        prog="nearpass", description="Close-approach analytics for objects in Earth orbit."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     now = datetime.now(UTC)
 
@@ -219,7 +224,9 @@ def _add_dashboard_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--now", type=datetime.fromisoformat, help="start of the upcoming 24 hours (default: now)")
     command.add_argument("--types", dest="object_types", nargs="*")
     command.add_argument("--countries", nargs="*")
-    command.add_argument("--with-unowned", dest="require_country", action="store_false", help="keep events without a country")
+    command.add_argument(
+        "--with-unowned", dest="require_country", action="store_false", help="keep events without a country"
+    )
     command.add_argument("--search", dest="search_text", help="regular expression to find in either name")
     command.add_argument("--literal", dest="literal_search", action="store_true", help="take the search as plain text")
     command.add_argument("--start-date", type=date.fromisoformat)

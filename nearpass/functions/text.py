@@ -17,7 +17,7 @@ _NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     text = F.col(text) if isinstance(text, str) else text
-    # Trimming by a set of characters is slow, and needless if both end bytes are visible ASCII, as they nearly always are.
+    # Trimming by a set of characters is slow, and needless in the usual case that both ends are visible ASCII.
     first, last = (F.substring(text.cast("binary"), end, 1).between(F.lit(b"!"), F.lit(b"~")) for end in (1, -1))
     return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 

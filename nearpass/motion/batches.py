@@ -33,7 +33,9 @@ def batch_model(evaluate: Callable[[pd.DataFrame], np.ndarray]) -> MotionModel:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             frame = batch.to_pandas()
-            values = salvage(frame.assign(**{name: frame[name].dt.tz_convert("UTC") for name in ("epoch", "state_time")}))
+            values = salvage(
+                frame.assign(**{name: frame[name].dt.tz_convert("UTC") for name in ("epoch", "state_time")})
+            )
             if values.shape != (len(batch), len(STATE_VALUES)):
                 raise ValueError(f"the model gave an array of shape {values.shape} for {len(batch)} states")
             yield pa.RecordBatch.from_arrays([*batch.select(labels).columns, *values.T], [*labels, *STATE_VALUES])

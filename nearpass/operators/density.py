@@ -53,14 +53,18 @@ def _within_reach(dx: Column, dy: Column) -> Column:
 
 def _to_nearby_cells(rows: DataFrame) -> DataFrame:
     for axis in _CELL:
-        rows = rows.withColumn("_by", F.explode(F.lit(_NEARBY))).withColumn(axis, F.col(axis) + F.col("_by")).drop("_by")
+        rows = (
+            rows.withColumn("_by", F.explode(F.lit(_NEARBY))).withColumn(axis, F.col(axis) + F.col("_by")).drop("_by")
+        )
     return rows
 
 
 def _boxes(points: DataFrame, *keys: str) -> DataFrame:
     """For each group of points: its bounding box, and its point with the smallest id, which also names the box."""
     extent = {f"{name}_{axis}": end(axis) for axis in "xy" for name, end in (("low", F.min), ("high", F.max))}
-    return points.groupBy(*keys).agg(*named(box=F.min("id"), at_x=F.min_by("x", "id"), at_y=F.min_by("y", "id"), **extent))
+    return points.groupBy(*keys).agg(
+        *named(box=F.min("id"), at_x=F.min_by("x", "id"), at_y=F.min_by("y", "id"), **extent)
+    )
 
 
 def _cluster_core(core: DataFrame) -> DataFrame:
@@ -81,7 +85,9 @@ def _linked_cells(boxed: DataFrame, box_pairs: DataFrame) -> DataFrame:
     gap_x, gap_y = (F.expr(f"greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)") for axis in "xy")
     linked = _within_reach(F.col("a.at_x") - F.col("b.at_x"), F.col("a.at_y") - F.col("b.at_y"))
     part = {
-        f"part_{axis}": F.expr(f"nvl(floor(try_divide({axis} - low_{axis}, high_{axis} - low_{axis}) * {_SPLITS_PER_AXIS}), 0)")
+        f"part_{axis}": F.expr(
+            f"nvl(floor(try_divide({axis} - low_{axis}, high_{axis} - low_{axis}) * {_SPLITS_PER_AXIS}), 0)"
+        )
         for axis in "xy"
     }
     links = []
@@ -91,12 +97,16 @@ def _linked_cells(boxed: DataFrame, box_pairs: DataFrame) -> DataFrame:
         )
         verdicts, _ = scratch_table(verdicts)
         links.append(verdicts.where("linked").select("one", "other"))
-        unsettled, measured = checkpoint_measured(verdicts.join(links[-1], ["one", "other"], "left_anti"), n=F.count("*"))
+        unsettled, measured = checkpoint_measured(
+            verdicts.join(links[-1], ["one", "other"], "left_anti"), n=F.count("*")
+        )
         if not measured["n"]:
             return reduce(DataFrame.unionByName, links)
 
         to_split = as_lookup(unsettled.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct())
-        points, _ = scratch_table(boxed.join(to_split, "box").select("id", "x", "y", *named(parent=F.col("box"), **part)))
+        points, _ = scratch_table(
+            boxed.join(to_split, "box").select("id", "x", "y", *named(parent=F.col("box"), **part))
+        )
         parts = as_lookup(_boxes(points, "parent", *part))
         boxed = points.join(parts, ["parent", *part])
         box_pairs = unsettled.join(parts.alias("a"), F.col("a.parent") == F.col("box_a")).join(

@@ -70,12 +70,16 @@ def _along_curve(states: DataFrame) -> DataFrame:
     """Sort each instant's states along a Z-order curve, and measure each against the one before it."""
     half = 1 << (_CURVE_BITS - 1)
     steps = {
-        f"_{name}": F.floor(F.greatest(F.least(F.col(name) * _CURVE_STEPS_PER_KM, F.lit(half - 1)), F.lit(-half)) + half)
+        f"_{name}": F.floor(
+            F.greatest(F.least(F.col(name) * _CURVE_STEPS_PER_KM, F.lit(half - 1)), F.lit(-half)) + half
+        )
         for name in POSITION
     }
     rows = states.withColumns(steps)
     for shift, mask in _SPREAD:
-        rows = rows.withColumns({name: F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in steps})
+        rows = rows.withColumns(
+            {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in steps}
+        )
     curve = sum(F.shiftleft(name, axis) for axis, name in enumerate(steps))
     rows = rows.select("satnum", "state_time", *POSITION, curve.alias("curve"))
 
@@ -90,6 +94,8 @@ def _along_curve(states: DataFrame) -> DataFrame:
 
 
 def _bounds(points: DataFrame) -> DataFrame:
-    passes = points.where(F.col("satnum") != F.col("previous_id")).select(_both_views("satnum", "previous_id"), "step_km")
+    passes = points.where(F.col("satnum") != F.col("previous_id")).select(
+        _both_views("satnum", "previous_id"), "step_km"
+    )
     level = F.ceil(F.log(_GRID_RATIO, F.greatest(F.col("bound") * _CELL_TO_BOUND, F.lit(1.0))))
     return passes.groupBy("satnum").agg(F.min("step_km").alias("bound")).withColumn("width", F.pow(_GRID_RATIO, level))

@@ -16,7 +16,12 @@ ROWS_PER_PASS = 990
 
 
 def throttle(
-    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str], silence_micros: int, per_pass: int = ROWS_PER_PASS
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    ties: Sequence[str],
+    silence_micros: int,
+    per_pass: int = ROWS_PER_PASS,
 ) -> DataFrame:
     """Keep each key's first row, and then each row at least ``silence_micros`` after the last one kept.
 

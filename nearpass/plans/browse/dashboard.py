@@ -62,7 +62,9 @@ def explore(events: DataFrame, event_filter: EventFilter) -> DataFrame:
     return numbered.select("row_no", *events.columns)
 
 
-def build_dashboard(events: DataFrame, event_filter: EventFilter = OPENING_FILTER, now: datetime | None = None) -> Dashboard:
+def build_dashboard(
+    events: DataFrame, event_filter: EventFilter = OPENING_FILTER, now: datetime | None = None
+) -> Dashboard:
     """The page for some stored events.
 
     Risk scores and filter choices come from all usable events. The figures and charts describe exactly the

@@ -10,7 +10,15 @@ from pyspark.sql.types import BinaryType
 from nearpass.functions.times import utc_date
 from nearpass.operators.ordered import first_rows
 from nearpass.operators.rows import named, stacked
-from nearpass.plans.browse.cleaning import DISTANCE, SIDES, SPEED, TIME, by_ordered_pair, combined_type, read_usable_events
+from nearpass.plans.browse.cleaning import (
+    DISTANCE,
+    SIDES,
+    SPEED,
+    TIME,
+    by_ordered_pair,
+    combined_type,
+    read_usable_events,
+)
 from nearpass.schemas import DATE, LONG, schema
 from nearpass.sources.parquet import parquet_writer
 from nearpass.sources.scratch import checkpoint, scratch_folder
@@ -53,7 +61,9 @@ def weekly_distinct(sketches: DataFrame) -> DataFrame:
     return estimates.where(F.col("event_count").isNotNull())
 
 
-def percentiles(events: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), rank_error: float = 0.001) -> DataFrame:
+def percentiles(
+    events: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Per combined type, values of distance and speed whose rank is within ``rank_error`` of each percentile."""
     shares, accuracy = [percent / 100 for percent in percents], math.ceil(1 / rank_error)
     measures = {"distance": DISTANCE, "speed": SPEED}
@@ -103,7 +113,9 @@ def stratified_sample(events: DataFrame, per_type: int = 200, seed: int = 0) ->
 
 def approx_distinct_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates of the distinct objects and pairs in close approaches, per day and per trailing week."""
-    return weekly_distinct(write_daily_sketches(read_usable_events(spark, tables_dir), scratch_folder(spark, "sketches")))
+    return weekly_distinct(
+        write_daily_sketches(read_usable_events(spark, tables_dir), scratch_folder(spark, "sketches"))
+    )
 
 
 def approx_event_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

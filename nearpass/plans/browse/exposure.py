@@ -30,7 +30,9 @@ def owner_pairs(events: DataFrame) -> DataFrame:
         *named(event_count=F.count("*"), under_1km=F.count_if(F.col(DISTANCE) < 1.0), min_distance_km=F.min(DISTANCE))
     )
     # The window runs over the matrix's cells, whose number depends on the owners and not on the events.
-    return cells.withColumn("run_share", F.col("event_count") / F.sum("event_count").over(Window.partitionBy("run_date")))
+    return cells.withColumn(
+        "run_share", F.col("event_count") / F.sum("event_count").over(Window.partitionBy("run_date"))
+    )
 
 
 def subtotals(events: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def subtotals(events: DataFrame) -> DataFrame:
     levels = {"run_date": F.col("run_date"), "approach_date": utc_date(TIME), "combined_type": combined_type()}
     # The second side is there to be counted as an object; the event's own values go with the first.
     sides = stacked(
-        {"object": F.col("obj1"), "distance": F.col(DISTANCE)}, {"object": F.col("obj2"), "distance": F.lit(None).cast("double")}
+        {"object": F.col("obj1"), "distance": F.col(DISTANCE)},
+        {"object": F.col("obj2"), "distance": F.lit(None).cast("double")},
     )
     totals = {
         "event_count": F.count("distance"),
@@ -61,7 +64,9 @@ def exposure_by_launch(events: DataFrame, registry: DataFrame) -> DataFrame:
         events = events.join(fragments.toDF(side, f"{side}_launch"), side, "left")
 
     first, second = F.col("obj1_launch"), F.col("obj2_launch")
-    satellite1, satellite2 = (F.when(kind == SATELLITE, F.col(side)) for side, kind in zip(SIDES, side_types(), strict=True))
+    satellite1, satellite2 = (
+        F.when(kind == SATELLITE, F.col(side)) for side, kind in zip(SIDES, side_types(), strict=True)
+    )
     threats = stacked(
         {"launch": first, "satellite": satellite2, "counts": F.lit(True)},
         {"launch": second, "satellite": satellite1, "counts": ~second.eqNullSafe(first)},

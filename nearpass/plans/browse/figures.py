@@ -82,7 +82,9 @@ def histograms(events: DataFrame, distance_width_km: float = 0.25, speed_width_k
 
 def scatter_points(events: DataFrame) -> DataFrame:
     """One point per normalised event for the chart of speed against distance, with its hover texts."""
-    return events.select(DISTANCE, SPEED, "combined_type", "risk_score", "obj1_name", "obj2_name", TIME, "severity_rank")
+    return events.select(
+        DISTANCE, SPEED, "combined_type", "risk_score", "obj1_name", "obj2_name", TIME, "severity_rank"
+    )
 
 
 def scatter_cells(events: DataFrame, distance_width_km: float = 0.5, speed_width_km_s: float = 1.0) -> DataFrame:

@@ -41,7 +41,11 @@ def audit_exports(exports: DataFrame) -> DataFrame:
 
     is_record, has_time, accepted = F.col("line").isNotNull(), F.col(TIME).isNotNull(), F.col("missing_columns") == ""
     has_numbers = F.coalesce(is_finite(DISTANCE, SPEED), F.lit(False))
-    verdicts = {"bad_time": is_record & ~has_time, "bad_number": has_time & ~has_numbers, "usable": has_time & has_numbers}
+    verdicts = {
+        "bad_time": is_record & ~has_time,
+        "bad_number": has_time & ~has_numbers,
+        "usable": has_time & has_numbers,
+    }
     return (
         parse_records(records)
         .groupBy("file_name", accepted.alias("accepted"), "missing_columns")
@@ -60,7 +64,9 @@ def write_owner_reports(events: DataFrame, folder: str) -> None:
     countries = F.array_remove(F.array_distinct(F.array("obj1_country", "obj2_country")), "")
     addressed = clean_events(events).withColumn("country", F.explode(countries))
     # Escaping keeps the folder names ASCII, whatever the code holds.
-    reports = addressed.withColumn("country", F.url_encode("country")).select(_REPORTS.names).hint("rebalance", "country")
+    reports = (
+        addressed.withColumn("country", F.url_encode("country")).select(_REPORTS.names).hint("rebalance", "country")
+    )
     writer = reports.write.mode("overwrite").options(partitionOverwriteMode="static", **CSV_WRITE_OPTIONS)
     writer.partitionBy("country").format("csv").save(folder)
 
@@ -75,7 +81,10 @@ def summarise_reports(reports: DataFrame) -> DataFrame:
     """Per country: its events, those shared with another owner, and its own objects in them."""
     sides = stacked(
         *(
-            {"is_first": F.lit(side == SIDES[0]), "own": F.when(F.col(f"{side}_country") == F.col("country"), F.col(side))}
+            {
+                "is_first": F.lit(side == SIDES[0]),
+                "own": F.when(F.col(f"{side}_country") == F.col("country"), F.col(side)),
+            }
             for side in SIDES
         )
     )

@@ -68,7 +68,11 @@ class EventFilter:
         return reduce(and_, self._tests(spark), F.col("severity_rank").isNotNull())
 
     def _tests(self, spark: SparkSession) -> Iterator[Column]:
-        for column, bound in ((DISTANCE, self.max_distance_km), (SPEED, self.max_speed_km_s), ("severity_rank", self.max_rank)):
+        for column, bound in (
+            (DISTANCE, self.max_distance_km),
+            (SPEED, self.max_speed_km_s),
+            ("severity_rank", self.max_rank),
+        ):
             if bound is not None:
                 yield F.col(column) <= bound
         if self.start_date is not None:

@@ -11,14 +11,18 @@ def rank_together(events: DataFrame) -> DataFrame:
     """Rank events of any number of runs by distance, with a risk score that is 1 for the widest miss."""
     events = events.select("run_date", *SIDES, TIME, DISTANCE)
     ranked = in_order(events, [], [DISTANCE]).dense_rank("overall_rank", greatest="widest").rows
-    return ranked.select(*events.columns, "overall_rank", (F.col("widest") + 1 - F.col("overall_rank")).alias("risk_score"))
+    return ranked.select(
+        *events.columns, "overall_rank", (F.col("widest") + 1 - F.col("overall_rank")).alias("risk_score")
+    )
 
 
 def closest_per_run(events: DataFrame, count: int = 20) -> DataFrame:
     """Each run's closest events, numbered from 1."""
     order = [DISTANCE, TIME, *SIDES, "obj1_name", "obj2_name", SPEED]
     closest = first_rows(events, ["run_date"], order, count, "row_no")
-    return closest.select("run_date", F.col("row_no").cast("int"), "obj1", "obj1_name", "obj2", "obj2_name", TIME, DISTANCE, SPEED)
+    return closest.select(
+        "run_date", F.col("row_no").cast("int"), "obj1", "obj1_name", "obj2", "obj2_name", TIME, DISTANCE, SPEED
+    )
 
 
 def most_involved(events: DataFrame, count: int = 20) -> DataFrame:
@@ -26,7 +30,9 @@ def most_involved(events: DataFrame, count: int = 20) -> DataFrame:
     names = events.select(F.explode(F.array("obj1_name", "obj2_name")).alias("object_name")).dropna()
     top = names.groupBy("object_name").agg((-F.count("*")).alias("order")).orderBy("order", "object_name").limit(count)
     numbered = top.select(F.posexplode(F.sort_array(F.collect_list(F.struct("order", "object_name")))))
-    return numbered.select((F.col("pos") + 1).alias("row_no"), "col.object_name", (-F.col("col.order")).alias("conjunction_count"))
+    return numbered.select(
+        (F.col("pos") + 1).alias("row_no"), "col.object_name", (-F.col("col.order")).alias("conjunction_count")
+    )
 
 
 def rank_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ SELECT run_date, (row_number() OVER (
 FROM {USABLE_EVENTS} QUALIFY row_no <= 20"""
 
 TOP_INVOLVED_OBJECTS_SQL = f"""
-SELECT (row_number() OVER (ORDER BY count(*) DESC, object_name))::INT AS row_no, object_name, count(*) AS conjunction_count
+SELECT (row_number() OVER (ORDER BY count(*) DESC, object_name))::INT AS row_no, object_name,
+    count(*) AS conjunction_count
 FROM (SELECT unnest([obj1_name, obj2_name]) AS object_name FROM {USABLE_EVENTS})
 WHERE object_name IS NOT NULL GROUP BY object_name QUALIFY row_no <= 20"""
 
@@ -68,7 +69,8 @@ _VIEW_ROWS = f"""(
         ON severity_rank IS NOT NULL
         AND (object_types IS NULL OR list_has_any(object_types, [type1, type2]))
         AND (countries IS NULL OR list_has_any(countries, [country1, country2]))
-        AND (pattern IS NULL OR try(regexp_matches(lower(obj1_name), pattern) OR regexp_matches(lower(obj2_name), pattern)))
+        AND (pattern IS NULL OR try(regexp_matches(lower(obj1_name), pattern)
+            OR regexp_matches(lower(obj2_name), pattern)))
         AND coalesce(closest_approach_time::DATE >= start_date, true)
         AND coalesce(closest_approach_time::DATE <= end_date, true)
         AND coalesce(min_distance_km <= max_distance_km, true)
@@ -83,7 +85,8 @@ def key_figures(now: str) -> str:
     return f"""count(min_distance_km) AS conjunctions, avg(min_distance_km) AS avg_distance_km,
     avg(max_relative_velocity_km_s) AS avg_velocity_km_s, min(min_distance_km) AS min_distance_km,
     count(*) FILTER (closest_approach_time BETWEEN {now} AND {now} + INTERVAL 1 DAY) AS upcoming_24h,
-    list_unique(list(if(type1 = 'SATELLITE', obj1_name, NULL)) || list(if(type2 = 'SATELLITE', obj2_name, NULL)))::BIGINT
+    list_unique(list(if(type1 = 'SATELLITE', obj1_name, NULL))
+        || list(if(type2 = 'SATELLITE', obj2_name, NULL)))::BIGINT
         AS unique_satellites"""
 
 
@@ -127,20 +130,23 @@ SELECT file_name, accepted, missing_columns, record_count,
     if(accepted, count(*) FILTER (verdict = 'bad_number'), NULL) AS bad_number,
     if(accepted, count(*) FILTER (verdict = 'usable'), NULL) AS usable
 FROM (
-    SELECT file_name, coalesce(missing, '') AS missing_columns, missing_columns = '' AS accepted, len(records) AS record_count
+    SELECT file_name, coalesce(missing, '') AS missing_columns, missing_columns = '' AS accepted,
+        len(records) AS record_count
     FROM {_FILES})
 LEFT JOIN {CSV_RECORDS} USING (file_name) GROUP BY file_name, accepted, missing_columns, record_count"""
 
 EXPORT_OWNER_REPORTS_SQL = f"""
 SELECT country, count(*) AS event_count, count(*) FILTER (country1 <> country2) AS foreign_events,
-    list_unique(list(if(country1 = country, obj1, NULL)) || list(if(country2 = country, obj2, NULL)))::BIGINT AS objects,
+    list_unique(list(if(country1 = country, obj1, NULL))
+        || list(if(country2 = country, obj2, NULL)))::BIGINT AS objects,
     min(min_distance_km) AS min_distance_km, min(closest_approach_time) AS first_time
 FROM (SELECT *, unnest(list_distinct([country1, country2])) AS country FROM {USABLE_EVENTS})
 WHERE country <> '' GROUP BY country"""
 
 OWNER_EXPOSURE_MATRIX_SQL = f"""
 SELECT run_date, least(country1, country2) AS country_a, greatest(country1, country2) AS country_b,
-    count(*) AS event_count, count(*) FILTER (min_distance_km < 1) AS under_1km, min(min_distance_km) AS min_distance_km,
+    count(*) AS event_count, count(*) FILTER (min_distance_km < 1) AS under_1km,
+        min(min_distance_km) AS min_distance_km,
     count(*) / sum(count(*)) OVER (PARTITION BY run_date) AS run_share
 FROM {USABLE_EVENTS} GROUP BY run_date, country_a, country_b"""
 

@@ -55,9 +55,13 @@ def filter_saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_by_view(read_usable_events(spark, tables_dir), load_views(read_table(spark, tables_dir, "saved_views")))
 
 
-def saved_view_kpis(spark: SparkSession, tables_dir: str, now: datetime = datetime(2026, 1, 3, tzinfo=UTC)) -> DataFrame:
+def saved_view_kpis(
+    spark: SparkSession, tables_dir: str, now: datetime = datetime(2026, 1, 3, tzinfo=UTC)
+) -> DataFrame:
     """The six key figures of every saved view, as of ``now``."""
-    return figures_by_view(read_usable_events(spark, tables_dir), load_views(read_table(spark, tables_dir, "saved_views")), now)
+    return figures_by_view(
+        read_usable_events(spark, tables_dir), load_views(read_table(spark, tables_dir, "saved_views")), now
+    )
 
 
 def _by_limit(views: Views) -> Iterator[Views]:
@@ -71,7 +75,9 @@ def _matches(events: DataFrame, views: Views) -> DataFrame:
 
     def scan(some_views: tuple[tuple[int, EventFilter], ...]) -> DataFrame:
         passed = F.array(*(F.when(view.condition(spark), view_id) for view_id, view in some_views))
-        verdicts = with_filter_texts(events).select(*events.columns, F.explode(passed.cast("array<bigint>")).alias("view_id"))
+        verdicts = with_filter_texts(events).select(
+            *events.columns, F.explode(passed.cast("array<bigint>")).alias("view_id")
+        )
         return verdicts.where(F.col("view_id").isNotNull())
 
     return reduce(DataFrame.unionByName, map(scan, list(batched(views.items(), _VIEWS_PER_SCAN)) or [()]))

@@ -87,7 +87,11 @@ def changes_between_days(catalogs: DataFrame) -> DataFrame:
     )
     change = F.when(F.col("sets_before") == 0, "added").when(F.col("sets_after") == 0, "removed").otherwise("updated")
     return objects.where("changed").select(
-        "run_date", "satnum", *named(prev_run_date=next_among(days[::-1], day), change_type=change), "sets_before", "sets_after"
+        "run_date",
+        "satnum",
+        *named(prev_run_date=next_among(days[::-1], day), change_type=change),
+        "sets_before",
+        "sets_after",
     )
 
 

@@ -46,11 +46,15 @@ def possible_partners(catalog: DataFrame, limit_km: float = 5.0) -> DataFrame:
     )
     return swept.rows.groupBy("satnum", "low_km", "high_km").agg(
         F.sum(closes * (F.col("opened") - 1) - opens * F.col("closed")).alias("partners"),
-        F.sum(closes * (F.col("debris_opened") - F.col("debris")) - opens * F.col("debris_closed")).alias("debris_partners"),
+        F.sum(
+            closes * (F.col("debris_opened") - F.col("debris")) - opens * F.col("debris_closed")
+        ).alias("debris_partners"),
     )
 
 
-def families(catalog: DataFrame, axis_km: float = 40.0, inclination_deg: float = 0.5, min_objects: int = 4) -> DataFrame:
+def families(
+    catalog: DataFrame, axis_km: float = 40.0, inclination_deg: float = 0.5, min_objects: int = 4
+) -> DataFrame:
     """Dense groups of orbits, where a difference of ``axis_km`` or of ``inclination_deg`` is just neighbourly."""
     points = newest_sets(catalog).select(
         *named(id=F.col("satnum"), x=semi_major_axis() / axis_km, y=F.col("inclination_deg") / inclination_deg)

@@ -57,7 +57,12 @@ def prediction_errors(catalogs: DataFrame, horizon_days: int = 7) -> DataFrame:
     located = checkpoint(two_body_at(sets.withColumn("state_time", F.col("epoch"))).select(*sets.columns, *POSITION))
     horizon, moment, age = horizon_days * DAY, F.unix_micros("epoch"), elapsed("a.epoch", "b.epoch")
     pairs = overlap_join(
-        located, Box([moment], [moment + horizon]), 2 * horizon, keys=["satnum"], ascending="epoch", where=age <= horizon
+        located,
+        Box([moment], [moment + horizon]),
+        2 * horizon,
+        keys=["satnum"],
+        ascending="epoch",
+        where=age <= horizon,
     )
     predicted = two_body_at(
         pairs.select(

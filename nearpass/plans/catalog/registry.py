@@ -53,7 +53,10 @@ def with_names_and_owners(rows: DataFrame, catalog: DataFrame, owners: DataFrame
 
 def compare_types(registry: DataFrame) -> DataFrame:
     """Objects counted by the type that their name suggests and the type that the registry gives."""
-    types = {"name_type": type_from_name("object_name"), "registry_type": F.coalesce(as_code("object_type"), F.lit("UNK"))}
+    types = {
+        "name_type": type_from_name("object_name"),
+        "registry_type": F.coalesce(as_code("object_type"), F.lit("UNK")),
+    }
     return (
         registry.where(F.col("norad_cat_id").isNotNull())
         .groupBy(*named(**types))
@@ -74,8 +77,12 @@ def reconcile(catalog: DataFrame, registry: DataFrame) -> DataFrame:
     both = entries(catalog, "satnum", "name", 1, F.lit(None)).unionByName(
         entries(registry, "norad_cat_id", "object_name", 0, F.col("decay_date"))
     )
-    totals = named(catalog_rows=F.sum("catalog_rows"), registry_rows=F.sum("registry_rows"), decay_date=F.min("decay_date"))
-    tracked, registered, decayed = F.col("catalog_rows") > 0, F.col("registry_rows") > 0, F.col("decay_date").isNotNull()
+    totals = named(
+        catalog_rows=F.sum("catalog_rows"), registry_rows=F.sum("registry_rows"), decay_date=F.min("decay_date")
+    )
+    tracked, registered, decayed = (
+        F.col("catalog_rows") > 0, F.col("registry_rows") > 0, F.col("decay_date").isNotNull()
+    )
     by_name = both.where(F.col("satnum").isNotNull()).groupBy("satnum", "name").agg(*totals)
     objects = by_name.groupBy("satnum").agg(
         F.bool_or(tracked & registered & F.col("name").isNotNull()).alias("names_agree"), *totals

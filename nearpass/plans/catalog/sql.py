@@ -13,7 +13,8 @@ from nearpass.plans.sql import (
 )
 
 _LINES = f"""(
-    SELECT run_date, file_name, line_no, text AS name, lead(text, 1) OVER file AS line1, lead(text, 2) OVER file AS line2,
+    SELECT run_date, file_name, line_no, text AS name, lead(text, 1) OVER file AS line1,
+        lead(text, 2) OVER file AS line2,
         row_number() OVER file AS place
     FROM (SELECT *, {trimmed("line_text")} AS text FROM tle_lines) WHERE text <> ''
     WINDOW file AS (PARTITION BY run_date, file_name ORDER BY line_no))"""
@@ -48,7 +49,8 @@ SELECT run_date, file_name, line_count, count(*) FILTER (outcome = 'parsed') AS
     count(*) FILTER (outcome = 'undecodable') AS undecodable, count(*) FILTER (outcome = 'no_line1') AS no_line1,
     count(*) FILTER (outcome = 'no_line2') AS no_line2,
     line_count - coalesce(max(place + if(outcome = 'no_line1', 0, 2)), 0) AS leftover, count(DISTINCT satnum) AS objects
-FROM (SELECT run_date, file_name, count(*) FILTER ({trimmed("line_text")} <> '') AS line_count FROM tle_lines GROUP BY ALL)
+FROM (SELECT run_date, file_name, count(*) FILTER ({trimmed("line_text")} <> '') AS line_count
+    FROM tle_lines GROUP BY ALL)
 LEFT JOIN {_STOPS} USING (run_date, file_name)
 GROUP BY run_date, file_name, line_count"""
 
@@ -75,7 +77,8 @@ CATALOG_UPSERT_SQL = f"""
 SELECT satnum, name, object_type, line1, line2, epoch, run_date AS source_date,
     min(run_date) OVER (PARTITION BY satnum) AS first_seen, max(run_date) OVER (PARTITION BY satnum) AS last_seen
 FROM {decoded("catalog_archive")}
-QUALIFY row_number() OVER (PARTITION BY satnum ORDER BY epoch DESC, run_date DESC, line1, line2, name, object_type) = 1"""
+QUALIFY row_number() OVER (PARTITION BY satnum
+    ORDER BY epoch DESC, run_date DESC, line1, line2, name, object_type) = 1"""
 
 CATALOG_HISTORY_SQL = """
 WITH days AS (
@@ -97,7 +100,8 @@ CATALOG_DAILY_CHANGES_SQL = """
 WITH steps AS (
     SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run_date FROM catalog_archive GROUP BY run_date
     QUALIFY prev_run_date IS NOT NULL),
-listed AS (SELECT run_date AS day, satnum, list_sort(list(DISTINCT [line1, line2])) AS sets FROM catalog_archive GROUP BY ALL)
+listed AS (SELECT run_date AS day, satnum, list_sort(list(DISTINCT [line1, line2])) AS sets
+    FROM catalog_archive GROUP BY ALL)
 SELECT run_date, satnum, prev_run_date,
     CASE WHEN old.sets IS NULL THEN 'added' WHEN new.sets IS NULL THEN 'removed' ELSE 'updated' END AS change_type,
     coalesce(len(old.sets), 0) AS sets_before, coalesce(len(new.sets), 0) AS sets_after
@@ -151,11 +155,13 @@ WITH ranges AS MATERIALIZED (
         satnum IN (SELECT satnum FROM tle_catalog WHERE contains(object_type, 'DEB')) AS is_debris
     FROM {newest_sets("tle_catalog")})
 SELECT a.satnum, a.low_km, a.high_km, count(b.satnum) AS partners, count(*) FILTER (b.is_debris) AS debris_partners
-FROM ranges a LEFT JOIN ranges b ON a.satnum <> b.satnum AND greatest(a.low_km, b.low_km) - least(a.high_km, b.high_km) < 5
+FROM ranges a LEFT JOIN ranges b ON a.satnum <> b.satnum
+    AND greatest(a.low_km, b.low_km) - least(a.high_km, b.high_km) < 5
 GROUP BY ALL"""
 
 ORBIT_FAMILIES_SQL = f"""
-WITH points AS MATERIALIZED (SELECT satnum, axis / 40 AS x, inclination_deg / 0.5 AS y FROM {newest_sets("tle_catalog")}),
+WITH points AS MATERIALIZED (SELECT satnum, axis / 40 AS x, inclination_deg / 0.5 AS y
+    FROM {newest_sets("tle_catalog")}),
 near AS MATERIALIZED (
     SELECT p.satnum AS a, q.satnum AS b FROM points p JOIN points q ON (p.x - q.x) ** 2 + (p.y - q.y) ** 2 <= 1),
 core AS MATERIALIZED (SELECT a FROM near GROUP BY a HAVING count(*) >= 4),
@@ -163,7 +169,8 @@ members AS (
     SELECT a AS satnum, min(component) AS family_id
     FROM near LEFT JOIN {components("(SELECT * FROM near WHERE a IN (FROM core) AND b IN (FROM core))")} ON node = b
     GROUP BY a)
-SELECT satnum, CASE WHEN satnum IN (FROM core) THEN 'core' WHEN family_id IS NULL THEN 'noise' ELSE 'border' END AS role,
+SELECT satnum,
+    CASE WHEN satnum IN (FROM core) THEN 'core' WHEN family_id IS NULL THEN 'noise' ELSE 'border' END AS role,
     family_id, nullif(count(family_id) OVER (PARTITION BY family_id), 0) AS family_size
 FROM members"""
 

@@ -3,4 +3,5 @@
 from nearpass.plans.sql import ARCHIVE, PUBLISHED
 
 PUBLISH_SNAPSHOTS_SQL = f"""
-SELECT * FROM {ARCHIVE} WHERE run_date = (SELECT max(run_date) FROM conjunction_archive WHERE run_date IN {PUBLISHED})"""
+SELECT * FROM {ARCHIVE} WHERE run_date = (SELECT max(run_date) FROM conjunction_archive
+    WHERE run_date IN {PUBLISHED})"""

@@ -20,7 +20,9 @@ def match_successive_runs(forecasts: DataFrame, match_seconds: int = MATCH_SECON
     of each run's forecast nearest in time, the earlier on ties, if it is at most ``match_seconds`` away.
     """
     runs, run = days_in(forecasts, "run_date"), F.col("run_date")
-    roles = stacked({"later_run": run, "role": F.lit("later")}, {"later_run": next_among(runs, run), "role": F.lit("earlier")})
+    roles = stacked(
+        {"later_run": run, "role": F.lit("later")}, {"later_run": next_among(runs, run), "role": F.lit("earlier")}
+    )
     both = ("later", "earlier")
     moments = (
         forecasts.select(*SIDES, TIME, DISTANCE, roles)
@@ -51,11 +53,21 @@ def changes_between_runs(events: DataFrame, match_seconds: int = MATCH_SECONDS)
     later, earlier, match = F.col("later_km"), F.col("earlier_km"), F.col("matched_earlier_km")
     is_dropped = F.col("matched_later_km").isNull() & (F.col(TIME) >= day_start("later_run"))
     verdicts = stacked(
-        {"status": F.when(match.isNull(), "new").otherwise("repeated"), DISTANCE: later, "distance_change_km": later - match},
-        {"status": F.lit("dropped"), DISTANCE: F.when(is_dropped, earlier), "distance_change_km": F.lit(None).cast("double")},
+        {
+            "status": F.when(match.isNull(), "new").otherwise("repeated"),
+            DISTANCE: later,
+            "distance_change_km": later - match,
+        },
+        {
+            "status": F.lit("dropped"),
+            DISTANCE: F.when(is_dropped, earlier),
+            "distance_change_km": F.lit(None).cast("double"),
+        },
     )
     matched = match_successive_runs(by_ordered_pair(events), match_seconds)
-    return matched.select(*named(run_date=F.col("later_run")), *SIDES, TIME, verdicts).where(F.col(DISTANCE).isNotNull())
+    return matched.select(*named(run_date=F.col("later_run")), *SIDES, TIME, verdicts).where(
+        F.col(DISTANCE).isNotNull()
+    )
 
 
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

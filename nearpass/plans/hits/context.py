@@ -26,7 +26,9 @@ def with_element_epochs(hits: DataFrame, catalogs: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("satnum") == F.col(side), F.col("epoch"))).alias(f"{side}_epoch") for side in PAIR)
     )
     known = F.col("sat1_epoch").isNotNull() & F.col("sat2_epoch").isNotNull()
-    return both.withColumn("oldest_age_hours", F.when(known, elapsed(F.least("sat1_epoch", "sat2_epoch"), "hit_time") / HOUR))
+    return both.withColumn(
+        "oldest_age_hours", F.when(known, elapsed(F.least("sat1_epoch", "sat2_epoch"), "hit_time") / HOUR)
+    )
 
 
 def peak_loads(hits: DataFrame, window_hours: int = 24) -> DataFrame:
@@ -65,7 +67,9 @@ def enrich_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hit_element_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How old the orbits behind each stored hit were, which tells how far it can be trusted."""
-    return with_element_epochs(read_table(spark, tables_dir, "approach_hits"), read_table(spark, tables_dir, "catalog_archive"))
+    return with_element_epochs(
+        read_table(spark, tables_dir, "approach_hits"), read_table(spark, tables_dir, "catalog_archive")
+    )
 
 
 def object_rolling_load(spark: SparkSession, tables_dir: str) -> DataFrame:

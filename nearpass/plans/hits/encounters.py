@@ -38,7 +38,9 @@ def as_encounters(hits: DataFrame) -> DataFrame:
     return hits.withColumns(times).withColumnsRenamed(renamed)
 
 
-def merge_encounters(encounters: DataFrame, gap_seconds: int = GAP_SECONDS, **carry: Callable[[str], Column]) -> DataFrame:
+def merge_encounters(
+    encounters: DataFrame, gap_seconds: int = GAP_SECONDS, **carry: Callable[[str], Column]
+) -> DataFrame:
     """Merge a pair's encounters that overlap or lie within the gap of each other.
 
     The closest approach is the earliest of the least distance, and the speed is the greatest of any part.

@@ -20,7 +20,9 @@ def height_trends(catalogs: DataFrame, horizon_days: float = 7.0) -> DataFrame:
     The sums of a single pass cancel badly when a line fits well. So a first pass fits a rough line, and a
     second fits what is left of the heights, counting time from the newest epoch.
     """
-    heights = checkpoint(sets_by_epoch(catalogs).select("satnum", "epoch", (semi_major_axis() - EARTH_RADIUS_KM).alias("height")))
+    heights = checkpoint(
+        sets_by_epoch(catalogs).select("satnum", "epoch", (semi_major_axis() - EARTH_RADIUS_KM).alias("height"))
+    )
     calendar_day = F.unix_micros("epoch") / DAY
     slope = F.regr_slope("height", calendar_day)
     rough = heights.groupBy("satnum").agg(

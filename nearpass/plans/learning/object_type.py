@@ -42,7 +42,10 @@ def predict_types(catalog: DataFrame, registry: DataFrame, folds: int = 3, seed:
         dealt.select(*objects.columns, fold.alias("fold")),
         labelled_folds=F.collect_set(F.when(F.col("label").isNotNull(), F.col("fold"))),
     )
-    fits = [partial(_predict_fold, objects, fold, bool(set(measured["labelled_folds"]) - {fold}), seed) for fold in range(folds)]
+    fits = [
+        partial(_predict_fold, objects, fold, bool(set(measured["labelled_folds"]) - {fold}), seed)
+        for fold in range(folds)
+    ]
     return checkpoint(reduce(DataFrame.unionByName, run_together(catalog.sparkSession, fits)))
 
 
@@ -54,7 +57,9 @@ def accuracy_by_type(predictions: DataFrame) -> dict[str, float]:
 
 def learn_object_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type of every catalogued object as predicted from its orbit alone."""
-    predictions = predict_types(read_table(spark, tables_dir, "tle_catalog"), read_table(spark, tables_dir, "object_registry"))
+    predictions = predict_types(
+        read_table(spark, tables_dir, "tle_catalog"), read_table(spark, tables_dir, "object_registry")
+    )
     for label, accuracy in sorted(accuracy_by_type(predictions).items()):
         log.info("held-out accuracy for %s: %.3f", label, accuracy)
     return predictions

@@ -42,7 +42,14 @@ def cases(events: DataFrame, published: Collection[date]) -> DataFrame:
     return (
         ordered.where(next_day.isin(list(published)) & (F.col(TIME) >= day_start(next_day)))
         .groupBy(*_FORECAST)
-        .agg(*named(km=F.min(DISTANCE), speed=F.max(SPEED), debris=sides_that_are(DEBRIS), satellites=sides_that_are(SATELLITE)))
+        .agg(
+            *named(
+                km=F.min(DISTANCE),
+                speed=F.max(SPEED),
+                debris=sides_that_are(DEBRIS),
+                satellites=sides_that_are(SATELLITE),
+            )
+        )
         .join(outcomes, _FORECAST, "left")
         .join(precedents, _FORECAST, "left")
         .withColumn("persisted", F.col("matched_later_km").isNotNull())
@@ -63,7 +70,9 @@ def predict_persistence(events: DataFrame, published: Collection[date], train_be
         training = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.where(is_training))
         regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
         model = regression.fit(training.select("features", F.col("persisted").cast("double").alias("label")))
-        terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray(), strict=True))
+        terms = (
+            F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray(), strict=True)
+        )
         probability = 1.0 / (1.0 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With one outcome or none there is nothing to fit, and Laplace's rule of succession applies.

@@ -45,7 +45,9 @@ def _standardised(objects: DataFrame) -> tuple[DataFrame, int]:
     moments = {f"{name}_{moment.__name__}": moment(name) for name in FEATURES for moment in (F.avg, F.stddev_pop)}
     objects, measured = checkpoint_measured(objects, count=F.count("*"), **moments)
     scaled = {
-        name: (F.col(name) - measured[f"{name}_avg"]) / spread if (spread := measured[f"{name}_stddev_pop"]) else F.lit(0.0)
+        name: (F.col(name) - measured[f"{name}_avg"]) / spread
+        if (spread := measured[f"{name}_stddev_pop"])
+        else F.lit(0.0)
         for name in FEATURES
     }
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(objects.withColumns(scaled))

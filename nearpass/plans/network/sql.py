@@ -9,9 +9,11 @@ FROM {components(f"(SELECT obj1 AS a, obj2 AS b FROM {PAIR_EVENTS} WHERE min_dis
 # Power iteration; after 200 steps less than 1e-14 of the starting error is left.
 ENCOUNTER_CENTRALITY_SQL = f"""
 WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT *, count(*) OVER node AS partners, (sum(weight) OVER node)::BIGINT AS total_weight, count(DISTINCT a) OVER () AS n
+    SELECT *, count(*) OVER node AS partners, (sum(weight) OVER node)::BIGINT AS total_weight,
+        count(DISTINCT a) OVER () AS n
     FROM (
-        SELECT unnest([obj1, obj2]) AS a, unnest([obj2, obj1]) AS b, count(DISTINCT closest_approach_time::DATE) AS weight
+        SELECT unnest([obj1, obj2]) AS a, unnest([obj2, obj1]) AS b,
+            count(DISTINCT closest_approach_time::DATE) AS weight
         FROM {PAIR_EVENTS} GROUP BY obj1, obj2)
     WINDOW node AS (PARTITION BY a)),
 scores(step, satnum, score) AS (

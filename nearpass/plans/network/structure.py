@@ -15,20 +15,26 @@ from nearpass.sources.tables import read_table
 def linked_groups(events: DataFrame, link_km: float = 1.0) -> DataFrame:
     """The groups of objects that chains of events closer than ``link_km`` join."""
     components = connected_components(events.where(F.col(DISTANCE) < link_km), *SIDES)
-    return components.selectExpr("node AS satnum", "component AS component_id", "size AS component_size", "degree AS partners")
+    return components.selectExpr(
+        "node AS satnum", "component AS component_id", "size AS component_size", "degree AS partners"
+    )
 
 
 def centrality(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each object's PageRank, where a link weighs as much as the number of days on which its two objects meet."""
     links = by_ordered_pair(events).groupBy(*SIDES).agg(F.count_distinct(utc_date(TIME)).alias("weight"))
-    return page_rank(links, *SIDES, damping=damping).selectExpr("node AS satnum", "degree AS partners", "total_weight", "score")
+    return page_rank(links, *SIDES, damping=damping).selectExpr(
+        "node AS satnum", "degree AS partners", "total_weight", "score"
+    )
 
 
 def reach_of_debris(hits: DataFrame, contact_km: float = 1.5) -> DataFrame:
     """When, through whom and from which piece of debris a time-ordered chain of contacts first reaches each object."""
     debris = F.array(*(F.when(F.col(f"{side}_object_type") == DEBRIS, F.col(side)) for side in PAIR))
     seeds = hits.select(F.explode(debris).alias("node")).dropna()
-    contacts = hits.where(is_finite("distance_km") & (F.col("distance_km") < contact_km) & (F.col("sat1") != F.col("sat2")))
+    contacts = hits.where(
+        is_finite("distance_km") & (F.col("distance_km") < contact_km) & (F.col("sat1") != F.col("sat2"))
+    )
     reached = earliest_arrivals(both_ways(contacts.withColumnRenamed("hit_time", "time"), *PAIR, "time"), seeds)
     return reached.selectExpr("node AS satnum", "time AS reached_at", "via AS via_id", "seed AS seed_id", "hops")
 

@@ -14,7 +14,9 @@ from nearpass.sources.scratch import checkpoint
 
 def moving_together(states: DataFrame, rules: ScreeningRules = STANDARD_RULES) -> DataFrame:
     """Per pair, the instants at which it is within the distance limit and not above the speed limit."""
-    pairs = close_states(checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() <= rules.min_speed_km_s)
+    pairs = close_states(
+        checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() <= rules.min_speed_km_s
+    )
     return (
         pairs.select(*pair_and_instant(), "distance_km")
         .groupBy("sat1", "sat2")

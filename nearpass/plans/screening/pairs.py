@@ -45,7 +45,9 @@ def pairs_within(states: DataFrame, limit_km: float) -> DataFrame:
 
 def straight_line_misses(states: DataFrame, rules: ScreeningRules = STANDARD_RULES) -> DataFrame:
     """For each close, fast pair: in how many seconds, and at what distance, they are closest if both fly straight."""
-    pairs = close_states(checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() > rules.min_speed_km_s)
+    pairs = close_states(
+        checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() > rules.min_speed_km_s
+    )
     gap, closing = position("b") - position("a"), velocity("b") - velocity("a")
     timed = pairs.withColumn("offset_s", F.try_divide(-gap.dot(closing), closing.dot(closing)))
     miss = (gap + closing * F.col("offset_s")).length().alias("miss_km")

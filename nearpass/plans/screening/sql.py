@@ -57,7 +57,8 @@ WITH states AS MATERIALIZED (
 near AS (
     SELECT a.*, b.satnum AS other_id, array_value(b.x_km - a.x_km, b.y_km - a.y_km, b.z_km - a.z_km) AS gap
     FROM states a JOIN states b ON a.state_time = b.state_time AND a.satnum <> b.satnum
-    WHERE abs(a.x_km - b.x_km) < 40 AND a.satnum IN (SELECT norad_cat_id FROM object_registry WHERE ops_status_code = '+'))
+    WHERE abs(a.x_km - b.x_km) < 40 AND a.satnum IN (SELECT norad_cat_id FROM object_registry
+        WHERE ops_status_code = '+'))
 SELECT satnum AS primary_id, other_id, state_time, array_dot_product(gap, up) / radius AS radial_km,
     array_dot_product(gap, ahead) / sqrt(array_dot_product(ahead, ahead)) AS along_km,
     array_dot_product(gap, side) / sqrt(array_dot_product(side, side)) AS cross_km
@@ -91,7 +92,8 @@ hits AS (
     FROM pairs JOIN settings ON distance_km < limit_km AND speed > min_speed_m_s / 1000)
 SELECT limit_km, min_speed_m_s, count(pair) AS hit_count, count(DISTINCT pair) AS pair_count,
     count(pair) FILTER (coalesce(pause > 3600, true)) AS event_count
-FROM settings LEFT JOIN {sessions("hits", "limit_km, min_speed_m_s, pair", "state_time")} USING (limit_km, min_speed_m_s)
+FROM settings LEFT JOIN {sessions("hits", "limit_km, min_speed_m_s, pair", "state_time")}
+    USING (limit_km, min_speed_m_s)
 GROUP BY ALL"""
 
 INCREMENTAL_RESCREEN_SQL = f"""

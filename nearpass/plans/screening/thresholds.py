@@ -38,10 +38,14 @@ def counts_by_limits(
         .agg(*named(hit_count=F.sum("hits"), pair_count=F.lit(1), event_count=F.max("session")))
     )
     counts = ("hit_count", "pair_count", "event_count")
-    zeros = for_each_setting(states.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts)))
+    zeros = for_each_setting(
+        states.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts))
+    )
     return pairs.drop(*PAIR).unionByName(zeros).groupBy(*_SETTING).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbers of hits, pairs and events for five distance limits and three speed limits."""
-    return counts_by_limits(read_valid_states(spark, tables_dir), limits_km=(1, 2, 5, 10, 25), min_speeds_m_s=(50, 100, 1000))
+    return counts_by_limits(
+        read_valid_states(spark, tables_dir), limits_km=(1, 2, 5, 10, 25), min_speeds_m_s=(50, 100, 1000)
+    )

@@ -145,7 +145,7 @@ PUBLISHED = "(SELECT run_date FROM run_log WHERE stage = 'publish' AND exit_code
 
 
 def components(links: str) -> str:
-    """Each ``node`` of the links between ``a`` and ``b``, with its ``component``, that one's ``size``, and ``degree``."""
+    """Each ``node`` of the links between ``a`` and ``b``, with its ``degree``, ``component`` and its ``size``."""
     return f"""(
     WITH RECURSIVE links AS MATERIALIZED (SELECT a, b FROM {links}),
     edges AS MATERIALIZED (SELECT a, b FROM links UNION SELECT b, a FROM links),

@@ -35,7 +35,9 @@ STATE_COVERAGE_SQL = f"""
 SELECT satnum, count(*) AS state_rows, count(DISTINCT state_time) AS instants, min(state_time) AS first_time,
     max(state_time) AS last_time, count(*) FILTER (pause > 600) AS gap_count, nullif(max(pause), 0) AS longest_gap_s
 FROM (
-    SELECT *, (epoch_us(state_time) - epoch_us(lag(state_time) OVER (PARTITION BY satnum ORDER BY state_time))) / 1e6 AS pause
+    SELECT *,
+        (epoch_us(state_time) - epoch_us(lag(state_time) OVER (PARTITION BY satnum ORDER BY state_time))) / 1e6
+            AS pause
     FROM {VALID_STATES})
 GROUP BY satnum"""
 

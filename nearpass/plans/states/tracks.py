@@ -50,7 +50,9 @@ def resample(states: DataFrame, every_seconds: int = 300, max_gap_seconds: int =
     def outermost(order: Column) -> Column:
         return F.min(F.struct(order.alias("order"), *STATE_VALUES))
 
-    spans = timed.groupBy("satnum", next_mark).agg(*named(head=outermost(F.col("micros")), start=outermost(-F.col("micros"))))
+    spans = timed.groupBy("satnum", next_mark).agg(
+        *named(head=outermost(F.col("micros")), start=outermost(-F.col("micros")))
+    )
     by_mark = Window.partitionBy("satnum").orderBy("mark")
     began, length = -F.col("start.order"), F.col("end.order") + F.col("start.order")
     gaps = spans.withColumn("end", F.lead("head").over(by_mark)).where(length <= max_gap_seconds * SECOND)

@@ -23,7 +23,9 @@ def valid_states(states: DataFrame, min_radius_km: float = EARTH_RADIUS_KM) -> D
     """The states with a time, six finite values and a position above ground. A time in text becomes an instant."""
     if dict(states.dtypes)["state_time"] == "string":
         states = computed_once(states, state_time=parse_instant(F.col("state_time")))
-    return states.where(F.col("state_time").isNotNull() & is_finite(*STATE_VALUES) & (position().length() >= min_radius_km))
+    return states.where(
+        F.col("state_time").isNotNull() & is_finite(*STATE_VALUES) & (position().length() >= min_radius_km)
+    )
 
 
 def read_valid_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +55,9 @@ def split_states(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataF
         .when(is_finite(*STATE_VALUES), F.when(position().length() < EARTH_RADIUS_KM, "below_surface"))
         .otherwise("not_finite")
     )
-    rejected = computed_once(raw, verdict=verdict).where(F.col("verdict").isNotNull()).select(*RAW_STATES.names, "verdict")
+    rejected = (
+        computed_once(raw, verdict=verdict).where(F.col("verdict").isNotNull()).select(*RAW_STATES.names, "verdict")
+    )
     kept = overwrite_checked(valid_states(raw).select(STATES.names), valid_path)["rows"]
     set_aside = overwrite_checked(rejected, quarantine_path)["rows"]
     check_row_count(f"{valid_path} with {quarantine_path}", raw.count(), kept + set_aside)

@@ -24,6 +24,8 @@ SETTINGS = {
     # Loops and daily runs repeat their plans; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Row counts come back over the listener bus, which drops events when a large cluster overfills it.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

@@ -54,7 +54,9 @@ def read_event_files(spark: SparkSession, path: str) -> EventFiles:
     files = Files(spark)
     listed = _text_source(spark, path, "*").inputFiles() if files.exists(path) else []
     csv_files = [name for name in listed if name.lower().endswith(".csv")]
-    parquet_files = [name for name in listed if name.endswith(".parquet")] if files.is_folder(path) or csv_files else listed
+    parquet_files = (
+        [name for name in listed if name.endswith(".parquet")] if files.is_folder(path) or csv_files else listed
+    )
     parts = [_read_csv(spark, path, csv_files)] if csv_files else []
     parts += _read_parquet(spark, parquet_files)
     if not parts:
@@ -117,7 +119,9 @@ def _from_text(text: Column, wanted: DataType) -> Column:
 
 
 def _text_source(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return spark.read.format("text").options(lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup="true").load(path)
+    return (
+        spark.read.format("text").options(lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup="true").load(path)
+    )
 
 
 def _file_name(path: Column) -> Column:

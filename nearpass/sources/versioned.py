@@ -65,7 +65,9 @@ class VersionedTable:
         return [f"{version}/{day.name}" for day in self._files.entries(path)]
 
     def _commit(self, parts: list[str], label: str | int | None) -> None:
-        self._files.write_text(self._pointer, json.dumps({"label": self.label if label is None else label, "parts": parts}))
+        self._files.write_text(
+            self._pointer, json.dumps({"label": self.label if label is None else label, "parts": parts})
+        )
 
     def _is_before(self, part: str, since: date | None) -> bool:
         if since is not None and self.time_column is None:

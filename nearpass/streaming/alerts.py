@@ -25,7 +25,9 @@ class OwnerAlerts(StreamJob):
     The stored alerts are the only state: the recent ones say which pairs are silenced, also after a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, owners: DataFrame, limit_km: float = 1.0, silence_hours: float = 6):
+    def __init__(
+        self, spark: SparkSession, folder: str, owners: DataFrame, limit_km: float = 1.0, silence_hours: float = 6
+    ):
         super().__init__(spark, folder)
         self.limit_km, self._silence = limit_km, round(silence_hours * HOUR)
         self._countries = as_lookup(countries(owners).select("satnum", "country"))

@@ -14,7 +14,14 @@ from nearpass.sources.element_files import FILE_KEYS, TEXT_OPTIONS, number_lines
 from nearpass.streaming.job import StreamJob
 
 _SETS = schema(
-    satnum=LONG, name=STRING, line1=STRING, line2=STRING, epoch=TIMESTAMP, record_count=LONG, last_seen=DATE, run_date=DATE
+    satnum=LONG,
+    name=STRING,
+    line1=STRING,
+    line2=STRING,
+    epoch=TIMESTAMP,
+    record_count=LONG,
+    last_seen=DATE,
+    run_date=DATE,
 )
 
 

@@ -64,4 +64,6 @@ class HourlyHits(StreamJob):
             {"hour_start": floor_time("hit_time", HOUR), "repeated_rows": F.col("timely_rows") - F.col("hit_count")}
         )
         hours = self._hours.read().unionByName(added.select(_HOURS.names)).groupBy("hour_start")
-        return hours.agg(*(F.sum(name).alias(name) for name in _COUNTS), F.min("min_distance_km").alias("min_distance_km"))
+        return hours.agg(
+            *(F.sum(name).alias(name) for name in _COUNTS), F.min("min_distance_km").alias("min_distance_km")
+        )

@@ -25,7 +25,9 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

@@ -110,9 +110,18 @@ def element_lines(
     return with_checksum(line1), with_checksum(f"2 {number} {shape} {anomaly:8.4f} {mean_motion:11.8f}    1")
 
 
-def catalog_row(satnum: int, name: str = "SAT", object_type: str = "SATELLITE", run_date: date = DAY, **elements) -> dict:
+def catalog_row(
+    satnum: int, name: str = "SAT", object_type: str = "SATELLITE", run_date: date = DAY, **elements
+) -> dict:
     line1, line2 = element_lines(satnum, **elements)
-    return {"run_date": run_date, "satnum": satnum, "name": name, "object_type": object_type, "line1": line1, "line2": line2}
+    return {
+        "run_date": run_date,
+        "satnum": satnum,
+        "name": name,
+        "object_type": object_type,
+        "line1": line1,
+        "line2": line2,
+    }
 
 
 def state(
@@ -123,7 +132,13 @@ def state(
     object_type: str | None = "SATELLITE",
 ) -> dict:
     values = dict(zip(STATE_VALUES, map(float, [*position, *velocity]), strict=True))
-    return {"satnum": satnum, "name": f"OBJECT {satnum}", "object_type": object_type, "state_time": at(seconds), **values}
+    return {
+        "satnum": satnum,
+        "name": f"OBJECT {satnum}",
+        "object_type": object_type,
+        "state_time": at(seconds),
+        **values,
+    }
 
 
 def as_raw(states: Iterable[dict]) -> list[dict]:
@@ -131,7 +146,9 @@ def as_raw(states: Iterable[dict]) -> list[dict]:
     return [row | {"state_time": row["state_time"].isoformat()} for row in states]
 
 
-def hit(sat1: int, sat2: int, seconds: float, km: float = 1.0, speed: float = 7.0, received: float | None = None) -> dict:
+def hit(
+    sat1: int, sat2: int, seconds: float, km: float = 1.0, speed: float = 7.0, received: float | None = None
+) -> dict:
     times = {"hit_time": at(seconds), "received_at": at(seconds if received is None else received)}
     return {"sat1": sat1, "sat2": sat2, "distance_km": km, "rel_velocity_km_s": speed, **times}
 
@@ -154,6 +171,11 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
 def write_crossing_orbits(base: Path, offset: int) -> None:
     """One day's element file with two satellites that meet at midnight, and an owner list for them."""
     epoch = f"26{offset + 1:03d}.00000000"
-    lines = ["SAT A", *element_lines(1, epoch, inclination=10), "SAT B", *element_lines(2, epoch, inclination=80, anomaly=0.01)]
+    lines = [
+        "SAT A",
+        *element_lines(1, epoch, inclination=10),
+        "SAT B",
+        *element_lines(2, epoch, inclination=80, anomaly=0.01),
+    ]
     write_lines(base / "raw" / day(offset).isoformat() / "active.tle", lines)
     write_lines(base / "owners.csv", ["NORAD_CAT_ID,OWNER", "1,AA", "2,BB"])

@@ -18,7 +18,8 @@ from tests.tables import at, day, event, frame, records, tuples
 HEADER = "obj1_name,obj2_name,obj1_type,obj2_type,closest_approach_time,min_distance_km,max_relative_velocity_km_s"
 HEADER += ",severity_rank,obj1_country,obj2_country"
 FILES = {
-    "good.csv": f'\r\n \r\nnote,{HEADER},obj1\r\n"a, b","A, ""B""", C , debris ,,2026-01-01T01:00:00+01:00,1.5,7,2.0, aa,,5\r\n\r\n'
+    "good.csv": f"\r\n \r\nnote,{HEADER},obj1\r\n"
+    '"a, b","A, ""B""", C , debris ,,2026-01-01T01:00:00+01:00,1.5,7,2.0, aa,,5\r\n\r\n'
     ",D,E,X,Y,2026-01-01 00:00:01.5,2,3\r\n,D,E,X,Y,tomorrow,2,3\r\n,D,E,X,Y,2026-01-01 00:00:01,n/a,3\r\n,D",
     "header only.CSV": HEADER,
     "lacking.csv": HEADER.replace("obj2_type", "OBJ2_TYPE").replace(",severity_rank", "") + "\nx\n",
@@ -45,7 +46,9 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, caplog):
         ("good.csv", None, "D", "X", None, "E", "Y", at(1.5), 2.0, 3.0, None, "", ""),
         ("good.csv", 5, 'A, "B"', "DEBRIS", None, " C ", "UNKNOWN", at(0), 1.5, 7.0, None, "AA", ""),
     ]
-    assert tuples(load_events(spark, str(tmp_path))) == tuples(load_events(spark, str(tmp_path / "good.csv"))) == expected
+    assert tuples(load_events(spark, str(tmp_path))) == tuples(
+        load_events(spark, str(tmp_path / "good.csv"))
+    ) == expected
     assert "rejected lacking.csv: it lacks the columns obj2_type,severity_rank" in caplog.text
     assert "rejected empty.csv" in caplog.text and "header only" not in caplog.text
 
@@ -62,7 +65,11 @@ def test_the_audit_counts_every_record(spark):
 def test_parquet_files_may_differ_in_columns_and_types(spark, events, tmp_path):
     folder = tmp_path / "some events"
     loose = events.drop("obj1", "obj2").withColumn("closest_approach_time", F.lit("2026-01-01T00:00:00Z"))
-    for rows in (events, loose.withColumn("severity_rank", F.col("severity_rank").cast("long")), events.drop("obj1_type")):
+    for rows in (
+        events,
+        loose.withColumn("severity_rank", F.col("severity_rank").cast("long")),
+        events.drop("obj1_type"),
+    ):
         rows.coalesce(1).write.mode("append").parquet(str(folder))
     (folder / "broken [1].parquet").write_text("not Parquet")
     files = read_event_files(spark, str(folder))
@@ -122,7 +129,9 @@ def test_the_dashboard_describes_the_shown_rows_but_offers_all_choices(spark, ev
     build_dashboard(events, EventFilter(top_n=3), now=at(0)).save(str(tmp_path))
     panels = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
     assert tuples(panels["key_figures"]) == [(3, pytest.approx(3.5 / 3), 6.0, 0.5, 2, 2)]
-    assert tuples(panels["filter_choices"]) == [(["DEBRIS", "SATELLITE", "UNKNOWN"], ["AA", "BB"], day(-1), day(1), 4.0, 9.0, 9)]
+    assert tuples(panels["filter_choices"]) == [
+        (["DEBRIS", "SATELLITE", "UNKNOWN"], ["AA", "BB"], day(-1), day(1), 4.0, 9.0, 9)
+    ]
     assert tuples(panels["scatter"], "risk_score", "combined_type")[-1] == (9, "DEBRIS & SATELLITE")
     assert tuples(panels["most_involved"])[:2] == [(1, "OBJECT 3", 2), (2, "Alpha (1)", 1)]
     assert tuples(panels["histograms"].where("measure = 'distance'"), "bin_no") == [(2,), (4,), (8,)]
@@ -136,9 +145,14 @@ def test_an_empty_view_has_zero_counts_and_no_means(events):
 
 def test_owner_reports_survive_the_way_back_and_are_replaced(spark, tmp_path):
     name, folder = ' Ø, "q" \\ Ж ', tmp_path / "reports"
-    rows = [event(1, None, 0.000001, 0.1 + 0.2, obj1_name=name, obj1_country="ø/1", obj2_country="007"), event(3, 4, km=math.nan)]
+    rows = [
+        event(1, None, 0.000001, 0.1 + 0.2, obj1_name=name, obj1_country="ø/1", obj2_country="007"),
+        event(3, 4, km=math.nan),
+    ]
     write_owner_reports(frame(spark, dated(EVENTS), [event(8, 9)]), str(folder))
     write_owner_reports(frame(spark, dated(EVENTS), rows), str(folder))
     found = sorted(records(read_owner_reports(spark, str(folder))), key=lambda row: row["country"])
     assert found == [rows[0] | {"obj1_country": "Ø/1", "country": country} for country in ("007", "Ø/1")]
-    assert tuples(load_events(spark, str(folder / "country=007")), "obj1_name", "closest_approach_time") == [(name, at(0.000001))]
+    assert tuples(
+        load_events(spark, str(folder / "country=007")), "obj1_name", "closest_approach_time"
+    ) == [(name, at(0.000001))]

@@ -41,7 +41,9 @@ def test_distinct_objects_and_pairs(spark, large_tables, events):
 
 
 def test_sketches_of_large_sets_are_close_and_ignore_order_and_repeats(spark, tmp_path):
-    many = spark.range(200_000).select(F.col("id").alias("obj1"), (-1 - F.col("id")).alias("obj2"), F.lit(at(0)).alias(TIME))
+    many = spark.range(200_000).select(
+        F.col("id").alias("obj1"), (-1 - F.col("id")).alias("obj2"), F.lit(at(0)).alias(TIME)
+    )
     shuffled = many.unionByName(many.toDF("obj2", "obj1", TIME)).repartition(5)
     once, twice = (
         tuples(estimates.weekly_distinct(estimates.write_daily_sketches(rows, str(tmp_path))), "objects", "pairs_7d")
@@ -54,7 +56,9 @@ def test_percentiles_have_nearly_the_right_rank(spark, large_tables, events):
     groups, found = by_type(events), records(estimates.approx_event_quantiles(spark, large_tables))
     assert len(found) == 14 * len(groups)
     for row in found:
-        values = sorted(other[DISTANCE if row["measure"] == "distance" else SPEED] for other in groups[row["combined_type"]])
+        values = sorted(
+            other[DISTANCE if row["measure"] == "distance" else SPEED] for other in groups[row["combined_type"]]
+        )
         first, last = bisect_left(values, row["estimate"]) + 1, bisect_right(values, row["estimate"])
         slack = 0.005 * len(values) + 1
         assert row["event_count"] == len(values) and first <= last
@@ -84,7 +88,9 @@ def test_frequent_objects_among_far_more_objects_than_the_sketch_tracks(spark):
 def test_the_sample_resembles_each_type_and_is_repeatable(spark, large_tables, events):
     sample = estimates.sample_scatter_points(spark, large_tables)
     groups, drawn = by_type(events), by_type(records(sample))
-    assert {name: len(rows) for name, rows in drawn.items()} == {name: min(len(rows), 200) for name, rows in groups.items()}
+    assert {name: len(rows) for name, rows in drawn.items()} == {
+        name: min(len(rows), 200) for name, rows in groups.items()
+    }
     for name, rows in drawn.items():
         assert {row["weight"] for row in rows} == {len(groups[name]) / len(rows)}
         for measure in (DISTANCE, SPEED):

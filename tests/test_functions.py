@@ -18,7 +18,10 @@ def evaluate(spark, function, inputs, kind="string"):
 
 
 def on_lines(spark, column, sets):
-    return [row["result"] for row in records(frame(spark, "line1 string, line2 string", sets).select(column.alias("result")))]
+    return [
+        row["result"]
+        for row in records(frame(spark, "line1 string, line2 string", sets).select(column.alias("result")))
+    ]
 
 
 def patched(line: str, column: int, text: str) -> str:
@@ -53,14 +56,27 @@ def test_all_spellings_of_an_instant_are_read(spark):
 def test_other_time_texts_are_null(spark):
     texts = [None, "", "2026", "2026-01-01", "2026-01-01T00:00", "2026-1-1T0:0:0", "2026-02-30T00:00:00", "now"]
     texts += ["2026-01-01T24:00:00", "2026-01-01T00:00:60", "2026-01-01T00:00:00.1234567", " 2026-01-01T00:00:00"]
-    texts += ["2026-01-01T00:00:00\n", "2026-01-01T00:00:00+0100", "2026-01-01T00:00:00+01:60", "2026-01-01T00:00:00 UTC"]
-    texts += ["2026-01-01T00:00:00.", "2026-01-01T00:00:00.Z", "2026-01-01T00:00:00Z+00:00", "2026-01-01T00:00:00.12345 "]
+    texts += [
+        "2026-01-01T00:00:00\n",
+        "2026-01-01T00:00:00+0100",
+        "2026-01-01T00:00:00+01:60",
+        "2026-01-01T00:00:00 UTC",
+    ]
+    texts += [
+        "2026-01-01T00:00:00.",
+        "2026-01-01T00:00:00.Z",
+        "2026-01-01T00:00:00Z+00:00",
+        "2026-01-01T00:00:00.12345 ",
+    ]
     assert evaluate(spark, parse_instant, texts) == dict.fromkeys(texts)
 
 
 def test_days_and_hours_are_utc_and_floor_before_1970(spark):
     late = datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)
-    assert evaluate(spark, utc_date, [late, at(86399)], "timestamp") == {late: date(1969, 12, 31), at(86399): date(2026, 1, 1)}
+    assert evaluate(spark, utc_date, [late, at(86399)], "timestamp") == {
+        late: date(1969, 12, 31),
+        at(86399): date(2026, 1, 1),
+    }
     hours = evaluate(spark, lambda value: floor_time(value, HOUR), [late, at(3600)], "timestamp")
     assert hours == {late: late.replace(minute=0, second=0), at(3600): at(3600)}
 
@@ -79,7 +95,15 @@ def test_two_digit_years_turn_at_57_and_day_zero_is_the_year_before(spark):
 
 
 def test_all_three_forms_of_object_numbers(spark):
-    cases = {"00042": 42, "   42": 42, "A0000": 100000, "J0001": 180001, "Z9999": 339999, "a0000": 16796160, "zzzzz": 36**5 - 1}
+    cases = {
+        "00042": 42,
+        "   42": 42,
+        "A0000": 100000,
+        "J0001": 180001,
+        "Z9999": 339999,
+        "a0000": 16796160,
+        "zzzzz": 36**5 - 1,
+    }
     sets = [element_lines(number) for number in cases]
     assert on_lines(spark, F.when(decodes(), object_number()), sets) == list(cases.values())
 
@@ -90,12 +114,18 @@ def test_all_three_forms_of_object_numbers(spark):
     [
         ([(0, 69, "x"), (1, 3, "?????"), (0, 34, "garbage"), (0, 21, "366.99999999"), (0, 10, "Øë")], True),
         ([(0, 3, "I0001"), (0, 3, "42   "), (0, 19, " 6"), (0, 21, "367.00000000"), (0, 54, " 1234-3 ")], False),
-        ([(1, 9, "-51.6000"), (1, 9, "     516"), (1, 27, " 001234"), (1, 53, " 0.00000000"), (1, 44, "  1.0e01")], False),
+        (
+            [(1, 9, "-51.6000"), (1, 9, "     516"), (1, 27, " 001234"), (1, 53, " 0.00000000"), (1, 44, "  1.0e01")],
+            False,
+        ),
     ],
 )
 def test_only_damage_to_a_needed_field_stops_decoding(spark, damages, still_decodes):
     good = element_lines(1)
-    sets = [[patched(line, column, text) if n == which else line for n, line in enumerate(good)] for which, column, text in damages]
+    sets = [
+        [patched(line, column, text) if n == which else line for n, line in enumerate(good)]
+        for which, column, text in damages
+    ]
     assert on_lines(spark, decodes(), sets) == [still_decodes] * len(sets)
 
 
@@ -119,6 +149,13 @@ def test_the_first_matching_name_rule_wins(spark):
 
 
 def test_the_file_decides_only_where_the_name_does_not(spark):
-    cases = {"active_1.tle": "SATELLITE", "active_debris.tle": "SATELLITE", "x_debris.tle": "DEBRIS", "misc.tle": "UNKNOWN"}
+    cases = {
+        "active_1.tle": "SATELLITE",
+        "active_debris.tle": "SATELLITE",
+        "x_debris.tle": "DEBRIS",
+        "misc.tle": "UNKNOWN",
+    }
     assert evaluate(spark, lambda file: type_from_name(F.lit("PROBE"), type_from_file(file)), cases) == cases
-    assert set(evaluate(spark, lambda file: type_from_name(F.lit("A R/B"), type_from_file(file)), cases).values()) == {"ROCKET_BODY"}
+    assert set(
+        evaluate(spark, lambda file: type_from_name(F.lit("A R/B"), type_from_file(file)), cases).values()
+    ) == {"ROCKET_BODY"}

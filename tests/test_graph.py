@@ -36,7 +36,9 @@ def replay_in_time_order(hits: list[dict]) -> list[tuple]:
     seeds = {row[side] for row in hits for side in ("sat1", "sat2") if row.get(f"{side}_object_type") == "DEBRIS"}
     contacts = [row for row in hits if -np.inf < row["distance_km"] < 1.5]
     reached = {}
-    for time, via, node in sorted((row["hit_time"], row[a], row[b]) for row in contacts for a, b in (("sat1", "sat2"), ("sat2", "sat1"))):
+    for time, via, node in sorted(
+        (row["hit_time"], row[a], row[b]) for row in contacts for a, b in (("sat1", "sat2"), ("sat2", "sat1"))
+    ):
         if node not in seeds and node not in reached:
             if via in seeds:
                 reached[node] = (time, via, via, 1)
@@ -48,7 +50,9 @@ def replay_in_time_order(hits: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("tables", ["large_tables", "awkward_tables"])
 def test_cascade_reach(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert tuples(cascade_reach(spark, folder)) == replay_in_time_order(records(read_table(spark, folder, "approach_hits")))
+    assert tuples(cascade_reach(spark, folder)) == replay_in_time_order(
+        records(read_table(spark, folder, "approach_hits"))
+    )
 
 
 def test_an_earlier_longer_chain_also_changes_the_objects_behind_it(spark):

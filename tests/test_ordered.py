@@ -47,7 +47,9 @@ def test_numbers_and_sums(rows, keys, slices):
 def test_dense_rank_when_ties_cross_cuts(rows, keys, slices):
     expected = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy("value")).cast("long"))
     expected = expected.withColumn("top", F.max("rank").over(Window.partitionBy(*keys)))
-    assert_same_rows(in_order(rows, keys, ["value"], slices).dense_rank("rank", "top").rows.select(expected.columns), expected)
+    assert_same_rows(
+        in_order(rows, keys, ["value"], slices).dense_rank("rank", "top").rows.select(expected.columns), expected
+    )
 
 
 @pytest.mark.parametrize("slices", SLICES)
@@ -68,7 +70,9 @@ def test_nearest_values_are_carried_over_slices_that_have_none(rows, slices):
 @pytest.mark.parametrize("slices", SLICES)
 def test_median(rows, slices):
     expected = rows.withColumn("middle", F.median("amount").over(Window.partitionBy("key")))
-    assert_same_rows(in_order(rows, ["key"], ["amount"], slices).median("middle").rows.select(expected.columns), expected)
+    assert_same_rows(
+        in_order(rows, ["key"], ["amount"], slices).median("middle").rows.select(expected.columns), expected
+    )
 
 
 def test_even_copies_of_one_row_are_spread_over_tasks(spark):
@@ -90,4 +94,6 @@ def test_first_rows(spark, limit):
 
 def test_repeat_rows_beyond_the_size_of_one_array(spark):
     counts = [("a", 1), ("b", 65_536), ("c", 65_537), ("d", 200_000)]
-    assert tuples(repeat_rows(frame(spark, "key string, copies long", counts), "copies").groupBy("key").count()) == counts
+    assert tuples(
+        repeat_rows(frame(spark, "key string, copies long", counts), "copies").groupBy("key").count()
+    ) == counts

@@ -6,9 +6,11 @@ import pytest
 
 from nearpass.plans.hits.encounters import label_clusters, summarise
 from nearpass.plans.screening.events import find_hits, screen, write_events
+from nearpass.plans.screening.from_catalog import screen_catalog_sgp4
 from nearpass.plans.screening.pairs import intrusions
 from nearpass.plans.screening.rules import ScreeningRules
-from nearpass.plans.screening.sql import RANKED_EVENTS_SQL
+from nearpass.plans.screening.sql import RANKED_EVENTS_SQL, ranked_events
+from nearpass.plans.states.propagation import propagate_states_sgp4
 from nearpass.plans.states.tracks import resample
 from nearpass.plans.states.validation import split_states
 from nearpass.schemas import CATALOG, HIT_FEED, RAW_STATES, STATES
@@ -21,16 +23,28 @@ from tests.tables import as_raw, at, catalog_row, frame, hit, state, tuples
 def passing(sat1, sat2, seconds, km=1.0, speed=1.0, types=("SATELLITE", "SATELLITE")):
     """Two states that are ``km`` apart, away from those of any other first object."""
     x = 7000 + 100 * sat1
-    return [state(sat1, seconds, (x, 0, 0), (0, 0, 0), types[0]), state(sat2, seconds, (x, km, 0), (0, 0, speed), types[1])]
+    return [
+        state(sat1, seconds, (x, 0, 0), (0, 0, 0), types[0]),
+        state(sat2, seconds, (x, km, 0), (0, 0, speed), types[1]),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["usual_tables", "awkward_tables", "empty_tables"])
 def test_events_agree_with_comparing_all_pairs(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    states, catalog, registry = (read_table(spark, folder, name) for name in ("state_vectors", "tle_catalog", "object_registry"))
+    states, catalog, registry = (
+        read_table(spark, folder, name) for name in ("state_vectors", "tle_catalog", "object_registry")
+    )
     assert_same_rows(screen(states, catalog, owners_in(registry)), run_sql(RANKED_EVENTS_SQL, folder))
 
 
+def test_events_straight_from_the_catalog_agree_with_comparing_all_its_sgp4_states(spark, usual_tables, tmp_path):
+    propagate_states_sgp4(spark, usual_tables).write.parquet(str(tmp_path / "states"))
+    expected = run_sql(ranked_events(f"'{tmp_path}/states/*.parquet'", "tle_catalog"), usual_tables)
+    assert expected.num_rows > 0
+    assert_same_rows(screen_catalog_sgp4(spark, usual_tables), expected)
+
+
 def test_both_limits_are_strict(spark):
     rows = passing(1, 11, 0, km=5.0) + passing(2, 12, 0, km=math.nextafter(5, 0)) + passing(3, 13, 0, km=0.0)
     rows += passing(4, 14, 0, speed=0.1) + passing(5, 15, 0, speed=0.1000001)
@@ -60,11 +74,17 @@ def test_the_job_ranks_names_and_reports(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("states", "catalog", "owners.csv", "events")]
     rows = passing(1, 2, 0, km=2.0) + passing(1, 2, 7200, km=3.0) + passing(3, 4, 0, km=2.0) + passing(5, 99, 0, km=0.1)
     frame(spark, RAW_STATES, as_raw(rows * 2)).withColumnRenamed("state_time", "timestamp").write.parquet(paths[0])
-    frame(spark, CATALOG, [catalog_row(n, f"SAT {n}") for n in range(1, 6)] + [catalog_row(1, "ALIAS")]).write.parquet(paths[1])
+    frame(
+        spark, CATALOG, [catalog_row(n, f"SAT {n}") for n in range(1, 6)] + [catalog_row(1, "ALIAS")]
+    ).write.parquet(paths[1])
     (tmp_path / "owners.csv").write_text("OWNER,NORAD_CAT_ID\nBB,1\nAA,1\n,2\n cc,4\n")
 
     report = write_events(spark, *paths)
-    assert (report.states, report.events, [event.min_distance_km for event in report.closest]) == (16, 3, [2.0, 2.0, 3.0])
+    assert (report.states, report.events, [event.min_distance_km for event in report.closest]) == (
+        16,
+        3,
+        [2.0, 2.0, 3.0],
+    )
     stored = tuples(spark.read.parquet(paths[3]), "severity_rank", "obj1_name", "obj1_country", "obj2_country")
     assert stored == [(1, "ALIAS", "AA", None), (1, "SAT 3", None, " cc"), (2, "ALIAS", "AA", None)]
     assert write_events(spark, *paths, ScreeningRules(gap_seconds=7200)).events == 2
@@ -90,4 +110,8 @@ def test_the_safety_box_turns_with_the_orbit_and_needs_one(spark):
     rows = [state(1, 0, (7000, 0, 0), (0, 0, 7)), state(2, 0, (7000, 0, 0), (3, 0, 0))]
     rows += [state(10 + number, 0, spot) for number, spot in enumerate(others)]
     found = intrusions(frame(spark, STATES, rows), frame(spark, "satnum long", [(1,), (1,), (2,), (None,)]))
-    assert tuples(found, "primary_id", "other_id", "along_km", "cross_km") == [(1, 2, 0, 0), (1, 10, 24, -24), (1, 13, 1, 24)]
+    assert tuples(found, "primary_id", "other_id", "along_km", "cross_km") == [
+        (1, 2, 0, 0),
+        (1, 10, 24, -24),
+        (1, 13, 1, 24),
+    ]

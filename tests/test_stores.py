@@ -89,7 +89,10 @@ def test_a_change_by_day_leaves_earlier_days_alone(spark, tmp_path):
 
 
 def test_the_master_catalog_does_not_depend_on_the_order_of_days(spark, tmp_path):
-    rows = [catalog_row(1, f"DAY {n}", run_date=day(n), epoch=f"2600{newest}.00000000") for n, newest in enumerate((1, 3, 3, 2))]
+    rows = [
+        catalog_row(1, f"DAY {n}", run_date=day(n), epoch=f"2600{newest}.00000000")
+        for n, newest in enumerate((1, 3, 3, 2))
+    ]
     for name, order in (("forward", rows), ("backward", rows[::-1] + rows[:2])):
         master = MasterCatalog(spark, str(tmp_path / name))
         for row in order:

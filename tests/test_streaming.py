@@ -63,7 +63,10 @@ def test_states_meet_across_batches_however_late(deliver):
     first = [state(1, 0, (7000, 0, 0)), state(1, 900_000, (7000, 0, 0)), state(2, 900_000, (7000, 3, 0), (1, 0, 0))]
     assert deliver(LiveScreening, RAW_STATES, as_raw(first)).read().count() == 1
     late = [state(0, 0, (7000, 1, 0), (2, 0, 0)), state(2, 900_000, (7000, 4, 0), (5, 0, 0)), first[0]]
-    assert tuples(deliver(LiveScreening, RAW_STATES, as_raw(late)).read()) == [(0, 1, at(0), 1, 2), (1, 2, at(900_000), 3, 5)]
+    assert tuples(deliver(LiveScreening, RAW_STATES, as_raw(late)).read()) == [
+        (0, 1, at(0), 1, 2),
+        (1, 2, at(900_000), 3, 5),
+    ]
 
 
 def test_a_late_hit_joins_two_encounters_across_midnight(deliver):
@@ -86,10 +89,17 @@ def test_hourly_counts_set_repeats_and_late_rows_aside(deliver):
 
 def test_silences_outlast_restarts_and_are_not_prolonged(spark, deliver):
     def alerts(session, folder):
-        return OwnerAlerts(session, folder, frame(spark, "satnum long, owner string", [(1, " aa"), (2, "AA"), (2, " ")]))
+        return OwnerAlerts(
+            session, folder, frame(spark, "satnum long, owner string", [(1, " aa"), (2, "AA"), (2, " ")])
+        )
 
     deliver(alerts, HIT_FEED, [hit(1, 2, 20 * HOURS, 0.9), hit(1, 3, 21 * HOURS, 1.0), hit(1, 3, 22 * HOURS, 0.8)])
-    later = [hit(1, 3, 22 * HOURS, 0.7), hit(1, 2, 25 * HOURS, 0.1), hit(1, 2, 26 * HOURS, 0.5), hit(1, 2, 31 * HOURS, 0.2)]
+    later = [
+        hit(1, 3, 22 * HOURS, 0.7),
+        hit(1, 2, 25 * HOURS, 0.1),
+        hit(1, 2, 26 * HOURS, 0.5),
+        hit(1, 2, 31 * HOURS, 0.2),
+    ]
     assert tuples(deliver(alerts, HIT_FEED, later).read(), "sat2", "received_at", "country", "distance_km") == [
         (2, at(20 * HOURS), "AA", 0.9),
         (2, at(26 * HOURS), "AA", 0.5),
@@ -100,7 +110,9 @@ def test_silences_outlast_restarts_and_are_not_prolonged(spark, deliver):
 
 def test_key_figures_count_each_satellite_once_over_all_batches(deliver):
     deliver(LiveKeyFigures, dated(EVENTS), [event(1, 2, 0, 1.0), event(1, 3, 86401, 2.0, obj2_type="DEBRIS")])
-    job = deliver(LiveKeyFigures, dated(EVENTS), [event(2, 4, 86400, 6.0, 1.0), event(1, 2, run_date=day(1), obj1_name=None)])
+    job = deliver(
+        LiveKeyFigures, dated(EVENTS), [event(2, 4, 86400, 6.0, 1.0), event(1, 2, run_date=day(1), obj1_name=None)]
+    )
     assert tuples(job.read()) == [(day(0), 3, 3.0, 5.0, 1.0, 2, 3), (day(1), 1, 1.0, 7.0, 1.0, 0, 1)]
 
 
@@ -112,5 +124,7 @@ def test_throttling_equals_one_walk_through_all_rows(spark, per_pass):
     for row in sorted(rows):
         if not kept or kept[-1][0] != row[0] or (row[1] - kept[-1][1]).total_seconds() >= 100:
             kept.append(row)
-    found = throttle(frame(spark, "key long, time timestamp, km double", rows), ["key"], "time", ["km"], 100 * SECOND, per_pass)
+    found = throttle(
+        frame(spark, "key long, time timestamp, km double", rows), ["key"], "time", ["km"], 100 * SECOND, per_pass
+    )
     assert tuples(found) == kept
