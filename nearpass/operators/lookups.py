@@ -3,8 +3,9 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from nearpass.sources.scratch import checkpoint_measured
 
@@ -13,7 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def fixed_row_bytes(rows: DataFrame) -> int:
-    """The size of one row in a join's hash table, not counting the contents of its texts."""
+    """The size of one row in a join's hash table, not counting texts and nested values."""
     return 32 + 8 * len(rows.columns)
 
 
@@ -24,12 +25,20 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare a table of scalar columns for joins whose other side may have a hot key.
+    """Prepare a table for joins whose other side may have a hot key.
 
     The table is stored and measured. A small one is broadcast, so the hot key is never shuffled. A large
     one enters the join as a plain shuffle, the only shape in which adaptive execution splits a skewed
     partition; joined straight from an aggregation on the same key, it would not be split.
     """
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    stored, measured = checkpoint_measured(rows, size=F.sum(reduce(add, texts, F.lit(fixed_row_bytes(rows)))))
+    size = reduce(add, (_content_bytes(field) for field in rows.schema), F.lit(fixed_row_bytes(rows)))
+    stored, measured = checkpoint_measured(rows, size=F.sum(size))
     return broadcast_if_small(stored, measured["size"] or 0)
+
+
+def _content_bytes(field: StructField) -> Column:
+    """What a value takes beyond its fixed slot. A nested one is estimated generously from its text."""
+    if not isinstance(field.dataType, StringType | ArrayType | StructType):
+        return F.lit(0)
+    text_bytes = F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)).cast("long")
+    return text_bytes if isinstance(field.dataType, StringType) else 4 * text_bytes

@@ -3,6 +3,10 @@
 Each row has a box and is sent to the grid cells that its box touches. Rows whose boxes overlap share a
 cell, so an equi-join on the cell finds them. Both sides of that join are the same rows, and Spark
 shuffles them once. A pair is kept only in the first cell that it shares, so none is found twice.
+
+A sample finds the crowded cells, which take a second path. There, equal rows are merged, rows that cannot
+pair never meet, and the rest is compared in tiles of bounded size that spread over the cluster. The sample
+decides only which path a cell takes, never the result.
 """
 
 from collections.abc import Sequence
@@ -13,8 +17,9 @@ from operator import add, and_, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.functions.vectors import Vector, position
-from nearpass.operators.lookups import broadcast_if_small, fixed_row_bytes
+from nearpass.functions.vectors import Vector, axes, position, velocity
+from nearpass.operators.lookups import as_lookup, broadcast_if_small, fixed_row_bytes
+from nearpass.operators.rows import named
 from nearpass.sources.scratch import checkpoint, checkpoint_measured
 
 # At this ratio of cell width to search distance a point is sent to 1.4 cells on average.
@@ -25,6 +30,7 @@ SAMPLES_PER_TILE = 16
 _ROUNDING_MARGIN = 1.0 + 1e-9
 
 CELL = "_cell"
+# Two sets of bits, of which the rows of a pair must have none in common.
 _SPILLED = "_spilled"
 _LACKS = "_lacks"
 
@@ -42,82 +48,68 @@ class Box:
         return cls([value - reach for value in centre], [value + reach for value in centre])
 
 
+@dataclass(frozen=True, eq=False)
+class PairRule:
+    """When two rows, ``a`` and ``b``, make a pair.
+
+    They are equal in ``keys``, ``a`` is less in the column ``ascending``, and ``where`` holds, which must
+    imply that their boxes overlap. Each condition in ``either`` holds for at least one of them. If
+    ``differing`` gives a vector and a length, ``where`` must also imply that their vectors differ by more.
+    """
+
+    keys: Sequence[str]
+    ascending: str
+    where: Column
+    either: Sequence[Column] = ()
+    differing: tuple[Vector, float] | None = None
+
+
+def relative_speed() -> Column:
+    """The speed in km/s of the state ``b`` as seen from the state ``a``."""
+    return (velocity("b") - velocity("a")).length()
+
+
 def close_states(
     states: DataFrame,
     limit_km: float,
     *,
-    where: Column | None = None,
+    min_speed_km_s: float | None = None,
     either: Sequence[Column] = (),
     cell_km: float | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Pair the states of different objects that are less than ``limit_km`` apart at one ``state_time``.
+    """Pair the states of different objects at one ``state_time`` that are closer, and faster, than the limits.
 
     Returns the columns of :func:`overlap_join`, ``a`` having the lower ``satnum``, and ``distance_km``.
     """
     if not limit_km > 0:
         raise ValueError(f"the distance limit must be positive, not {limit_km}")
     distance = (position("b") - position("a")).length()
-    pairs = overlap_join(
-        states,
-        Box.around(position(), limit_km / 2),
-        cell_km or CELL_TO_DISTANCE * limit_km,
-        keys=["state_time"],
-        ascending="satnum",
-        where=distance < limit_km if where is None else (distance < limit_km) & where,
-        either=either,
-        tile_rows=tile_rows,
-    )
-    return pairs.withColumn("distance_km", distance)
-
-
-def overlap_join(
-    rows: DataFrame,
-    box: Box,
-    cell_width: float,
-    *,
-    keys: Sequence[str],
-    ascending: str,
-    where: Column,
-    either: Sequence[Column] = (),
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Pair rows that have equal ``keys`` and satisfy ``where``, which must imply that their boxes overlap.
+    where, differing = distance < limit_km, None
+    if min_speed_km_s is not None:
+        where, differing = where & (relative_speed() > min_speed_km_s), (velocity(), min_speed_km_s)
+    rule = PairRule(["state_time"], "satnum", where, either, differing)
+    box, cell_width = Box.around(position(), limit_km / 2), cell_km or CELL_TO_DISTANCE * limit_km
+    return overlap_join(states, box, cell_width, rule, tile_rows).withColumn("distance_km", distance)
 
-    Returns the two rows as the structs ``a`` and ``b``, where ``a`` is less in the column ``ascending``,
-    and ``copies``, the number of equal pairs that the row stands for. ``where`` names the sides ``a`` and
-    ``b`` too. Each condition in ``either`` must hold for at least one of the two rows.
 
-    A sample finds the crowded cells. There, equal rows are merged, rows that fail the same ``either``
-    condition never meet, and the rest is compared in tiles of bounded size that spread over the cluster.
-    """
-    lacks = reduce(add, (F.when(holds, 0).otherwise(1 << bit) for bit, holds in enumerate(either)), F.lit(0))
-    placed = in_cells(rows, box, cell_width, keys).withColumn(_LACKS, lacks)
-    is_pair = reduce(
-        and_,
-        [
-            F.col(f"a.{CELL}") == F.col(f"b.{CELL}"),
-            # This guards against hash collisions. Written as an equality it would become a second sort key,
-            # and Spark uses its fast radix sort only for a single one.
-            *(F.col(f"a.{key}").between(F.col(f"b.{key}"), F.col(f"b.{key}")) for key in keys),
-            F.col(f"a.{ascending}") < F.col(f"b.{ascending}"),
-            *(F.col(f"a.{bits}").bitwiseAND(F.col(f"b.{bits}")) == 0 for bits in (_SPILLED, _LACKS)),
-            where,
-        ],
-    )
+def overlap_join(rows: DataFrame, box: Box, cell_width: float, rule: PairRule, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The pairs as the structs ``a`` and ``b``, with ``copies``, the number of equal pairs that a row stands for."""
+    lacks = reduce(add, (F.when(holds, 0).otherwise(1 << bit) for bit, holds in enumerate(rule.either)), F.lit(0))
+    placed = in_cells(rows, box, cell_width, rule.keys).withColumn(_LACKS, lacks)
 
     def pair_up(left: DataFrame, right: DataFrame, copies: Column) -> DataFrame:
         # The planner's size estimate ignores generated rows, so it must not choose to broadcast these.
-        joined = left.alias("a").join(right.hint("merge").alias("b"), is_pair)
+        joined = left.alias("a").join(right.hint("merge").alias("b"), _is_pair(rule))
         sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)).alias(side) for side in "ab")
         return joined.select(*sides, copies.cast("long").alias("copies"))
 
     fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
-    crowded = _crowded_cells(in_cells(rows.sample(fraction, seed=0), box, cell_width, keys), fraction * tile_rows)
+    crowded = _crowded_cells(in_cells(rows.sample(fraction, seed=0), box, cell_width, rule.keys), fraction * tile_rows)
     if crowded is None:
         return pair_up(placed, placed, F.lit(1))
     calm = placed.join(crowded, CELL, "left_anti")
-    left, right = _tiled_sides(placed.join(crowded, CELL, "left_semi"), 1 << len(either), tile_rows)
+    left, right = _tiled_sides(placed.join(crowded, CELL, "left_semi"), rule, tile_rows)
     return pair_up(calm, calm, F.lit(1)).unionByName(pair_up(left, right, F.col("a._copies") * F.col("b._copies")))
 
 
@@ -126,14 +118,14 @@ def in_cells(rows: DataFrame, box: Box, cell_width: Column | float, keys: Sequen
 
     A second new column has one bit per axis, set if the box began in an earlier cell on that axis.
     """
-    axes = range(len(box.low))
-    first = {f"_first{axis}": F.floor(box.low[axis] / cell_width) for axis in axes}
-    count = {f"_count{axis}": F.floor(box.high[axis] / cell_width) - F.col(f"_first{axis}") + 1 for axis in axes}
+    all_axes = range(len(box.low))
+    first = {f"_first{axis}": F.floor(box.low[axis] / cell_width) for axis in all_axes}
+    count = {f"_count{axis}": F.floor(box.high[axis] / cell_width) - F.col(f"_first{axis}") + 1 for axis in all_axes}
     touched = F.sequence(F.lit(0), reduce(mul, map(F.col, count)).cast("int") - 1, F.lit(1))
-    offsets = [F.expr(" div ".join(["_nth", *list(count)[:axis]]) + f" % _count{axis}") for axis in axes]
+    offsets = [F.expr(" div ".join(["_nth", *list(count)[:axis]]) + f" % _count{axis}") for axis in all_axes]
     cell = {
         CELL: F.xxhash64(*keys, *(F.col(name) + offset for name, offset in zip(first, offsets, strict=True))),
-        _SPILLED: reduce(add, (F.when(offsets[axis] > 0, 1 << axis).otherwise(0) for axis in axes)),
+        _SPILLED: reduce(add, (F.when(offsets[axis] > 0, 1 << axis).otherwise(0) for axis in all_axes)),
     }
     expanded = rows.withColumns(first).withColumns(count).withColumn("_nth", F.explode(touched))
     return expanded.withColumns(cell).drop(*first, *count, "_nth")
@@ -144,6 +136,18 @@ def cell_of(point: Vector, cell_width: Column | float, keys: Sequence[str]) -> C
     return F.xxhash64(*keys, *(F.floor(value / cell_width) for value in point))
 
 
+def _is_pair(rule: PairRule) -> Column:
+    conditions = [
+        f"a.{CELL} = b.{CELL}",
+        # This guards against hash collisions. Written as an equality it would become a second sort key,
+        # and Spark uses its fast radix sort only for a single one.
+        *(f"a.{key} <= b.{key} AND a.{key} >= b.{key}" for key in rule.keys),
+        f"a.{rule.ascending} < b.{rule.ascending}",
+        *(f"(a.{bits} & b.{bits}) = 0" for bits in (_SPILLED, _LACKS)),
+    ]
+    return reduce(and_, map(F.expr, conditions)) & rule.where
+
+
 def _crowded_cells(sample: DataFrame, samples_per_tile: float) -> DataFrame | None:
     """The cells that seem to need more than one tile, or None if there are none."""
     cells = sample.groupBy(CELL).count().where(F.col("count") > samples_per_tile).select(CELL)
@@ -151,23 +155,36 @@ def _crowded_cells(sample: DataFrame, samples_per_tile: float) -> DataFrame | No
     return broadcast_if_small(crowded, measured["cells"] * fixed_row_bytes(crowded)) if measured["cells"] else None
 
 
-def _tiled_sides(rows: DataFrame, kinds: int, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+def _tiled_sides(rows: DataFrame, rule: PairRule, tile_rows: int) -> tuple[DataFrame, DataFrame]:
     """The two sides of the join for crowded cells, on which ``CELL`` now names one tile of the cell.
 
     A row's kind is the set of conditions that it lacks. A cell's distinct rows of each kind are dealt into
-    strips, and a tile joins two strips whose kinds can pair. So a cloud of debris with one satellite in it
-    costs as many comparisons as it has pieces.
+    strips, and a tile joins two strips whose kinds can pair. So a cloud of debris, or a docked swarm, with
+    one satellite passing through costs as many comparisons as it has members.
     """
-    distinct = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    distinct, kinds = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))), 1 << len(rule.either)
+    if rule.differing:
+        distinct, kinds = _mark_herd(distinct, *rule.differing, bit=kinds), 2 * kinds
     strips_by_kind = F.array(*(F.ceil(F.count_if(F.col(_LACKS) == kind) / tile_rows) for kind in range(kinds)))
-    strips = checkpoint(distinct.groupBy(CELL).agg(strips_by_kind.alias("_strips")))
-    own = F.col(_LACKS), F.pmod(F.xxhash64(*rows.columns), F.get("_strips", _LACKS)) + 1
-    other = F.col("_other_kind"), F.col("_other_strip")
+    strips = as_lookup(distinct.groupBy(CELL).agg(strips_by_kind.alias("_strips")))
+
+    own_kind, own_strip = F.col(_LACKS), F.pmod(F.xxhash64(*rows.columns), F.get("_strips", _LACKS)) + 1
+    other_kind, other_strip = F.col("_other_kind"), F.col("_other_strip")
     spread = (
         distinct.join(strips, CELL)
         .withColumn("_other_kind", F.explode(F.lit(list(range(kinds)))))
-        .where((other[0].bitwiseAND(own[0]) == 0) & (F.get("_strips", other[0]) > 0))
-        .withColumn("_other_strip", F.explode(F.sequence(F.lit(1).cast("long"), F.get("_strips", other[0]))))
+        .where((other_kind.bitwiseAND(own_kind) == 0) & (F.get("_strips", other_kind) > 0))
+        .withColumn("_other_strip", F.explode(F.sequence(F.lit(1).cast("long"), F.get("_strips", other_kind))))
     )
-    left = spread.withColumn(CELL, F.xxhash64(CELL, *own, *other))
-    return left, spread.withColumn(CELL, F.xxhash64(CELL, *other, *own))
+    return (
+        spread.withColumn(CELL, F.xxhash64(CELL, own_kind, own_strip, other_kind, other_strip)),
+        spread.withColumn(CELL, F.xxhash64(CELL, other_kind, other_strip, own_kind, own_strip)),
+    )
+
+
+def _mark_herd(rows: DataFrame, vector: Vector, length: float, bit: int) -> DataFrame:
+    """Make the rows within half the length of their cell's median vector lack a bit; no two of them can pair."""
+    middles = Vector(*(F.percentile_approx(component, 0.5, 100) for component in vector)).named(axes("_median"))
+    in_herd = (vector - Vector.of(middles)).length() * _ROUNDING_MARGIN <= length / 2
+    marked = rows.join(as_lookup(rows.groupBy(CELL).agg(*named(**middles))), CELL)
+    return marked.withColumn(_LACKS, F.col(_LACKS) + F.when(in_herd, bit).otherwise(0)).drop(*middles)

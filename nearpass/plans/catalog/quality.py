@@ -8,7 +8,7 @@ from nearpass.functions.times import DAY, day_start, elapsed
 from nearpass.functions.vectors import position
 from nearpass.motion.kepler import two_body_at
 from nearpass.operators.ordered import in_order
-from nearpass.operators.proximity import Box, overlap_join
+from nearpass.operators.proximity import Box, PairRule, overlap_join
 from nearpass.operators.rows import named
 from nearpass.plans.catalog.element_sets import decoded, sets_by_epoch
 from nearpass.schemas import POSITION
@@ -56,14 +56,8 @@ def prediction_errors(catalogs: DataFrame, horizon_days: int = 7) -> DataFrame:
     sets = sets_by_epoch(catalogs)
     located = checkpoint(two_body_at(sets.withColumn("state_time", F.col("epoch"))).select(*sets.columns, *POSITION))
     horizon, moment, age = horizon_days * DAY, F.unix_micros("epoch"), elapsed("a.epoch", "b.epoch")
-    pairs = overlap_join(
-        located,
-        Box([moment], [moment + horizon]),
-        2 * horizon,
-        keys=["satnum"],
-        ascending="epoch",
-        where=age <= horizon,
-    )
+    within_horizon = PairRule(keys=["satnum"], ascending="epoch", where=age <= horizon)
+    pairs = overlap_join(located, Box([moment], [moment + horizon]), 2 * horizon, within_horizon)
     predicted = two_body_at(
         pairs.select(
             *(f"a.{name}" for name in sets.columns),

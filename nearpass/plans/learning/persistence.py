@@ -22,6 +22,8 @@ from nearpass.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 _FORECAST = ["run_date", *SIDES, TIME]
+# No sound feature comes near this. Clipping to it keeps one absurd row from upsetting the fit.
+_FEATURE_BOUND = 1000.0
 
 
 def cases(events: DataFrame, published: Collection[date]) -> DataFrame:
@@ -99,7 +101,7 @@ def learn_event_persistence(spark: SparkSession, tables_dir: str, train_before:
 def _features() -> dict[str, Column]:
     """What is known on the day of the forecast. Nothing here comes from a later run."""
     km, previous = F.col("km"), F.col("previous_km")
-    return {
+    features = {
         "km": km,
         "km_squared": km * km,
         "speed": F.col("speed"),
@@ -109,3 +111,4 @@ def _features() -> dict[str, Column]:
         "seen_before": previous.isNotNull().cast("double"),
         "change_km": F.coalesce(F.abs(km - previous), F.lit(0.0)),
     }
+    return {name: F.greatest(F.least(value, F.lit(_FEATURE_BOUND)), F.lit(0.0)) for name, value in features.items()}

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.operators.graph import connected_components
-from nearpass.operators.proximity import close_states
+from nearpass.operators.proximity import close_states, relative_speed
 from nearpass.operators.rows import named
 from nearpass.plans.screening.pairs import pair_and_instant
-from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules, relative_speed
+from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
 from nearpass.plans.states.validation import one_per_instant, read_valid_states
 from nearpass.sources.scratch import checkpoint
 
 
 def moving_together(states: DataFrame, rules: ScreeningRules = STANDARD_RULES) -> DataFrame:
     """Per pair, the instants at which it is within the distance limit and not above the speed limit."""
-    pairs = close_states(
-        checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() <= rules.min_speed_km_s
-    )
     return (
-        pairs.select(*pair_and_instant(), "distance_km")
+        close_states(checkpoint(one_per_instant(states)), rules.limit_km)
+        .where(relative_speed() <= rules.min_speed_km_s)
+        .select(*pair_and_instant(), "distance_km")
         .groupBy("sat1", "sat2")
         .agg(
             F.count("*").alias("instants"),

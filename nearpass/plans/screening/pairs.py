@@ -11,7 +11,7 @@ from nearpass.operators.lookups import as_lookup
 from nearpass.operators.nearest import nearest_passes
 from nearpass.operators.proximity import close_states
 from nearpass.operators.rows import computed_once, named, stacked
-from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules, relative_speed
+from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
 from nearpass.plans.states.validation import one_per_instant, read_valid_states
 from nearpass.schemas import POSITION
 from nearpass.sources.scratch import checkpoint
@@ -45,9 +45,7 @@ def pairs_within(states: DataFrame, limit_km: float) -> DataFrame:
 
 def straight_line_misses(states: DataFrame, rules: ScreeningRules = STANDARD_RULES) -> DataFrame:
     """For each close, fast pair: in how many seconds, and at what distance, they are closest if both fly straight."""
-    pairs = close_states(
-        checkpoint(one_per_instant(states)), rules.limit_km, where=relative_speed() > rules.min_speed_km_s
-    )
+    pairs = close_states(checkpoint(one_per_instant(states)), rules.limit_km, min_speed_km_s=rules.min_speed_km_s)
     gap, closing = position("b") - position("a"), velocity("b") - velocity("a")
     timed = pairs.withColumn("offset_s", F.try_divide(-gap.dot(closing), closing.dot(closing)))
     miss = (gap + closing * F.col("offset_s")).length().alias("miss_km")

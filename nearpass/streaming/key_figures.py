@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from nearpass.functions.times import day_start
 from nearpass.plans.browse.cleaning import DISTANCE, SPEED, TIME, usable_events
 from nearpass.plans.browse.figures import key_figure_aggregates, satellite_names
 from nearpass.schemas import DATE, DOUBLE, EVENTS, LONG, dated, schema
+from nearpass.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from nearpass.streaming.job import StreamJob
 
 _FIGURES = schema(
@@ -34,6 +35,16 @@ class LiveKeyFigures(StreamJob):
         super().__init__(spark, folder)
         self._figures = self._table("figures", _FIGURES)
 
+    def start(self, landing: str, *, keep_running: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+        # Every state partition costs files in every batch, and adaptive execution cannot merge them. The
+        # stream copies the session's settings as it starts, so this gives it one partition per core at most.
+        partitions = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, self.spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(landing, keep_running=keep_running, files_per_batch=files_per_batch)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
         events = usable_events(reader.schema(dated(EVENTS)).parquet(landing))
         first_sightings = events.select("run_date", F.explode(satellite_names()).alias("satellite")).dropDuplicates()

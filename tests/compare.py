@@ -1,13 +1,16 @@
 """Comparing Spark results with plain SQL run by DuckDB."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from nearpass.session import run_together
 from nearpass.sources.tables import TABLES, table_path
 
 
@@ -22,6 +25,25 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def assert_agrees_with_sql(
+    spark: SparkSession,
+    job: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    folders: Sequence[str],
+    absolute: float = 1e-9,
+) -> None:
+    """Compare a job with a statement on several folders of tables, side by side to save time."""
+
+    def check(folder: str) -> None:
+        try:
+            assert_same_rows(job(spark, folder), run_sql(statement, folder), absolute)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    run_together(spark, [partial(check, folder) for folder in folders])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -56,6 +56,11 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def table_sets(usual_tables: str, awkward_tables: str, empty_tables: str) -> list[str]:
+    return [usual_tables, awkward_tables, empty_tables]
+
+
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as it may be on a cluster."""

@@ -63,6 +63,22 @@ def test_a_dense_debris_cloud_costs_no_comparisons_among_its_pieces(spark):
     assert close_states(pieces, 5.0, either=[F.col("satnum") == 1234]).count() == 299_999
 
 
+def test_a_docked_swarm_costs_no_comparisons_among_its_members(spark):
+    values = {name: F.rand(seed) / 50 for seed, name in enumerate(POSITION + VELOCITY)}
+    values["vx_km_s"] += F.when(F.col("satnum") == 1234, 0).otherwise(7)
+    swarm = spark.range(300_000).select(F.col("id").alias("satnum"), F.lit(at(0)).alias("state_time"))
+    assert close_states(swarm.withColumns(values), 5.0, min_speed_km_s=0.1).count() == 299_999
+
+
+def test_the_fringe_of_a_swarm_still_pairs(spark):
+    chance = np.random.default_rng(9)
+    speeds = np.vstack([chance.normal(0, 0.03, (150, 3)), [(0.05, 0, 0), (-0.05, 0, 0), (-0.050001, 0, 0)]])
+    rows = [state(satnum, 0, (7000, 0, 0), speed) for satnum, speed in enumerate(speeds)]
+    found = close_states(frame(spark, STATES, rows), 5.0, min_speed_km_s=0.1, tile_rows=16)
+    expected = np.argwhere(np.triu(np.linalg.norm(speeds[:, None] - speeds, axis=2) > 0.1))
+    assert tuples(found.selectExpr("a.satnum AS one", "b.satnum AS other")) == list(map(tuple, expected))
+
+
 def test_absurd_coordinates_do_no_harm(spark):
     rows = [
         state(1, 0, (1e300, 0, 0)),

@@ -16,7 +16,7 @@ from nearpass.plans.states.validation import split_states
 from nearpass.schemas import CATALOG, HIT_FEED, RAW_STATES, STATES
 from nearpass.sources.owners import owners_in
 from nearpass.sources.tables import read_table
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_agrees_with_sql, assert_same_rows, run_sql
 from tests.tables import as_raw, at, catalog_row, frame, hit, state, tuples
 
 
@@ -29,13 +29,12 @@ def passing(sat1, sat2, seconds, km=1.0, speed=1.0, types=("SATELLITE", "SATELLI
     ]
 
 
-@pytest.mark.parametrize("tables", ["usual_tables", "awkward_tables", "empty_tables"])
-def test_events_agree_with_comparing_all_pairs(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    states, catalog, registry = (
-        read_table(spark, folder, name) for name in ("state_vectors", "tle_catalog", "object_registry")
-    )
-    assert_same_rows(screen(states, catalog, owners_in(registry)), run_sql(RANKED_EVENTS_SQL, folder))
+def test_events_agree_with_comparing_all_pairs(spark, table_sets):
+    def screen_tables(session, folder):
+        states, catalog = read_table(session, folder, "state_vectors"), read_table(session, folder, "tle_catalog")
+        return screen(states, catalog, owners_in(read_table(session, folder, "object_registry")))
+
+    assert_agrees_with_sql(spark, screen_tables, RANKED_EVENTS_SQL, table_sets)
 
 
 def test_events_straight_from_the_catalog_agree_with_comparing_all_its_sgp4_states(spark, usual_tables, tmp_path):
