@@ -55,6 +55,10 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit
     """The first ``limit`` rows of each group, numbered from 1 in the column ``name``."""
     if limit >= int(rows.sparkSession.conf.get(_PARTIAL_TOP_K_SETTING)):
         return in_order(rows, keys, order).row_number(name).rows.where(F.col(name) <= limit)
+    if not keys:
+        row = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("values"))
+        top = rows.orderBy(*order).limit(max(limit, 0)).select(F.posexplode(F.sort_array(F.collect_list(row))))
+        return top.select("col.values.*", (F.col("pos") + 1).cast("long").alias(name))
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nearpass.functions.object_types import clean_type
 from nearpass.functions.text import as_code
 from nearpass.functions.vectors import is_finite
+from nearpass.operators.rows import computed_once
 from nearpass.sources.event_files import conform_events
 from nearpass.sources.tables import read_table
 
@@ -52,7 +53,8 @@ def clean_events(events: DataFrame) -> DataFrame:
     """Check the required columns, keep the usable events, and clean their types and countries."""
     labels = [f"{side}_{label}" for label in ("type", "country") for side in SIDES]
     cleaned = dict(zip(labels, side_types() + side_countries(), strict=True))
-    return usable_events(conform_events(events)).withColumns(cleaned)
+    usable = usable_events(conform_events(events))
+    return computed_once(usable, **cleaned).select(usable.columns)
 
 
 def with_risk_score(events: DataFrame) -> DataFrame:

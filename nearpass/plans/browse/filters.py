@@ -27,6 +27,8 @@ DISPLAY_ORDER = (
     "obj2_name",
     "obj1_type",
     "obj2_type",
+    "obj1_country",
+    "obj2_country",
 )
 
 _TYPES, _COUNTRIES, _NAMES = ([f"_{side}_{text}" for side in SIDES] for text in ("type", "country", "name"))

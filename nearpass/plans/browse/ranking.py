@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.operators.ordered import first_rows, in_order
+from nearpass.operators.rows import named
 from nearpass.plans.browse.cleaning import DISTANCE, SIDES, SPEED, TIME, read_usable_events
 
 
@@ -28,11 +29,9 @@ def closest_per_run(events: DataFrame, count: int = 20) -> DataFrame:
 def most_involved(events: DataFrame, count: int = 20) -> DataFrame:
     """The names that stand on either side of the most events, numbered from 1. Ties go to the smaller name."""
     names = events.select(F.explode(F.array("obj1_name", "obj2_name")).alias("object_name")).dropna()
-    top = names.groupBy("object_name").agg((-F.count("*")).alias("order")).orderBy("order", "object_name").limit(count)
-    numbered = top.select(F.posexplode(F.sort_array(F.collect_list(F.struct("order", "object_name")))))
-    return numbered.select(
-        (F.col("pos") + 1).alias("row_no"), "col.object_name", (-F.col("col.order")).alias("conjunction_count")
-    )
+    counts = names.groupBy("object_name").agg(*named(conjunction_count=F.count("*"), most_first=-F.count("*")))
+    top = first_rows(counts, [], ["most_first", "object_name"], count, "row_no")
+    return top.select(F.col("row_no").cast("int"), "object_name", "conjunction_count")
 
 
 def rank_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:

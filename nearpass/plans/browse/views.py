@@ -22,7 +22,7 @@ from nearpass.sources.tables import read_table
 Views = Mapping[int, EventFilter]
 
 # More predicates than this in one projection would make a method too long for the JVM to compile.
-_VIEWS_PER_SCAN = 32
+_VIEWS_PER_SCAN = 16
 _ROW_COLUMNS = ("run_date", *SIDES, TIME, DISTANCE, SPEED, "severity_rank")
 
 
