@@ -30,10 +30,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     factor per pass, so the number of passes is logarithmic and each is cheaper than the last.
     """
     edges, edge_count = scratch_table(_simple(both_ways(links, one, other)))
-    nodes = (
-        edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")).withColumn("leader", F.col("node"))
-    )
-    passes = 0
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes, passes = degrees.withColumn("leader", F.col("node")), 0
     while edge_count:
         leaders = as_lookup(_leaders(edges, passes))
         edges, edge_count = scratch_table(_simple(_follow(_follow(edges, "src", leaders), "dst", leaders)))

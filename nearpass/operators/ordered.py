@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Any
@@ -38,8 +38,9 @@ _ROW, _GROUP, _SLICE = "_row", "_group", "_slice"
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> OrderedGroups:
     """Group rows by ``keys`` and order each group by ``order``: ascending, nulls first, ties in any fixed way.
 
-    The rows are checkpointed here, since they are read more than once. ``slices`` is the number of equal
-    shares into which the table is divided; by default it follows ``spark.sql.shuffle.partitions``.
+    These columns may be integers, doubles, texts, booleans, dates or instants. The rows are checkpointed
+    here, since they are read more than once. ``slices`` is the number of equal shares into which the table
+    is divided; by default it follows ``spark.sql.shuffle.partitions``.
     """
     stored, measured = checkpoint_measured(rows.withColumn(_ROW, F.monotonically_increasing_id()), rows=F.count("*"))
     if slices is None:
@@ -149,7 +150,11 @@ class OrderedGroups:
         )
 
     def _extend(
-        self, local: dict[str, Column], summary: dict[str, Column], carried: dict[str, Column], combine
+        self,
+        local: dict[str, Column],
+        summary: dict[str, Column],
+        carried: dict[str, Column],
+        combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         """Add columns that ``combine`` a window within the slice and a window over the slices' summaries."""
         carry = {name: f"_carried_{name}" for name in carried}

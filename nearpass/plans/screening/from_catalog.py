@@ -1,5 +1,7 @@
 """Events straight from a catalog, for callers who have no use for the states in between."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.motion.grid import MotionModel, TimeGrid
@@ -22,7 +24,7 @@ def screen_catalog(
     return screen(propagate(catalog, grid, model).states, catalog, owners, rules)
 
 
-def screen_catalog_sgp4(spark: SparkSession, tables_dir: str) -> DataFrame:
+def screen_catalog_sgp4(spark: SparkSession, tables_dir: str, start: datetime = CATALOG_DAY) -> DataFrame:
     """The stored catalog's close approaches of the coming week under SGP4, with names and owners."""
     owners = owners_in(read_table(spark, tables_dir, "object_registry"))
-    return screen_catalog(read_table(spark, tables_dir, "tle_catalog"), owners, TimeGrid(CATALOG_DAY), sgp4)
+    return screen_catalog(read_table(spark, tables_dir, "tle_catalog"), owners, TimeGrid(start), sgp4)

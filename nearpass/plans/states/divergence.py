@@ -1,5 +1,7 @@
 """How far the plain two-body model strays from SGP4, which tells for how long it can stand in for it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,6 @@ def divergence(catalog: DataFrame, grid: TimeGrid, limit_km: float = 5.0) -> Dat
     )
 
 
-def model_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_divergence(spark: SparkSession, tables_dir: str, start: datetime = CATALOG_DAY) -> DataFrame:
     """The gap between two-body and SGP4 positions of the stored catalog over a week."""
-    return divergence(read_table(spark, tables_dir, "tle_catalog"), TimeGrid(CATALOG_DAY))
+    return divergence(read_table(spark, tables_dir, "tle_catalog"), TimeGrid(start))

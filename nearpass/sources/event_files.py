@@ -4,6 +4,7 @@ Spark's CSV reader applies one header to all files of a read. These files differ
 are read as lines, and each record finds its fields through its own file's header. A record is one line.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from nearpass.sources.filesystem import Files
 from nearpass.sources.scratch import checkpoint
 from nearpass.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # Browsing works without the two object numbers.
 REQUIRED_COLUMNS = tuple(sorted(set(EVENTS.names) - {"obj1", "obj2"}))
 
@@ -54,9 +57,9 @@ def read_event_files(spark: SparkSession, path: str) -> EventFiles:
     files = Files(spark)
     listed = _text_source(spark, path, "*").inputFiles() if files.exists(path) else []
     csv_files = [name for name in listed if name.lower().endswith(".csv")]
-    parquet_files = (
-        [name for name in listed if name.endswith(".parquet")] if files.is_folder(path) or csv_files else listed
-    )
+    # A single file that is not CSV is taken for Parquet whatever its name.
+    goes_by_name = csv_files or files.is_folder(path)
+    parquet_files = [name for name in listed if name.endswith(".parquet")] if goes_by_name else listed
     parts = [_read_csv(spark, path, csv_files)] if csv_files else []
     parts += _read_parquet(spark, parquet_files)
     if not parts:
@@ -119,9 +122,7 @@ def _from_text(text: Column, wanted: DataType) -> Column:
 
 
 def _text_source(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return (
-        spark.read.format("text").options(lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup="true").load(path)
-    )
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _file_name(path: Column) -> Column:
@@ -149,12 +150,13 @@ def _read_csv(spark: SparkSession, path: str, listed: list[str]) -> EventFiles:
 
 
 def _read_parquet(spark: SparkSession, listed: list[str]) -> Iterator[EventFiles]:
-    """One read per distinct schema among the files. A file that is not Parquet has no columns."""
+    """One read per distinct schema among the files. A file that cannot be read has no columns."""
 
     def schema_of(path: str) -> StructType:
         try:
             return spark.read.option("ignoreCorruptFiles", "true").parquet(_literal_path(path)).schema
-        except AnalysisException:
+        except AnalysisException as error:
+            log.warning("cannot read %s: %s", path, error.getMessage())
             return StructType()
 
     by_schema = defaultdict(list)

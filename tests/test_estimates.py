@@ -15,9 +15,14 @@ from tests.compare import assert_same_rows, run_sql
 from tests.tables import at, event, frame, records, tuples
 
 
+@pytest.fixture(scope="module", params=["large_tables", "awkward_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def events(large_tables):
-    return run_sql(f"FROM {USABLE_EVENTS}", large_tables).to_pylist()
+def events(tables):
+    return run_sql(f"FROM {USABLE_EVENTS}", tables).to_pylist()
 
 
 def by_type(rows):
@@ -27,12 +32,12 @@ def by_type(rows):
     return groups
 
 
-def test_distinct_objects_and_pairs(spark, large_tables, events):
+def test_distinct_objects_and_pairs(spark, tables, events):
     pairs = defaultdict(list)
     for row in events:
         if len(pair := frozenset({row["obj1"], row["obj2"]} - {None})) == 2:
             pairs[row[TIME].date()].append(pair)
-    found = tuples(estimates.approx_distinct_objects(spark, large_tables))
+    found = tuples(estimates.approx_distinct_objects(spark, tables))
     assert [row[:2] for row in found] == [(day, len(pairs[day])) for day in sorted(pairs)]
     for day, _, *estimated in found:
         week = {pair for other in pairs if 0 <= (day - other).days < 7 for pair in pairs[other]}
@@ -52,8 +57,8 @@ def test_sketches_of_large_sets_are_close_and_ignore_order_and_repeats(spark, tm
     assert once == twice == [pytest.approx((400_000, 200_000), rel=0.03)]
 
 
-def test_percentiles_have_nearly_the_right_rank(spark, large_tables, events):
-    groups, found = by_type(events), records(estimates.approx_event_quantiles(spark, large_tables))
+def test_percentiles_have_nearly_the_right_rank(spark, tables, events):
+    groups, found = by_type(events), records(estimates.approx_event_quantiles(spark, tables))
     assert len(found) == 14 * len(groups)
     for row in found:
         values = sorted(
@@ -72,9 +77,9 @@ def assert_frequent(found, counts):
         assert reported_total == total and counts[satnum] >= 0.001 * total >= abs(estimate - counts[satnum])
 
 
-def test_frequent_objects(spark, large_tables, events):
+def test_frequent_objects(spark, tables, events):
     counts = Counter(row[side] for row in events for side in ("obj1", "obj2") if row[side] is not None)
-    assert_frequent(tuples(estimates.approx_frequent_objects(spark, large_tables)), counts)
+    assert_frequent(tuples(estimates.approx_frequent_objects(spark, tables)), counts)
 
 
 def test_frequent_objects_among_far_more_objects_than_the_sketch_tracks(spark):
@@ -85,8 +90,8 @@ def test_frequent_objects_among_far_more_objects_than_the_sketch_tracks(spark):
     assert_frequent(found, counts)
 
 
-def test_the_sample_resembles_each_type_and_is_repeatable(spark, large_tables, events):
-    sample = estimates.sample_scatter_points(spark, large_tables)
+def test_the_sample_resembles_each_type_and_is_repeatable(spark, tables, events):
+    sample = estimates.sample_scatter_points(spark, tables)
     groups, drawn = by_type(events), by_type(records(sample))
     assert {name: len(rows) for name, rows in drawn.items()} == {
         name: min(len(rows), 200) for name, rows in groups.items()
@@ -98,7 +103,7 @@ def test_the_sample_resembles_each_type_and_is_repeatable(spark, large_tables, e
             assert not Counter(few) - Counter(every)
             shares = [np.searchsorted(values, every, "right") / len(values) for values in (few, every)]
             assert np.abs(shares[0] - shares[1]).max() <= 0.2
-    assert_same_rows(estimates.stratified_sample(read_usable_events(spark, large_tables).repartition(3)), sample)
+    assert_same_rows(estimates.stratified_sample(read_usable_events(spark, tables).repartition(3)), sample)
 
 
 def test_copies_of_a_row_are_drawn_one_by_one(spark):

@@ -157,10 +157,27 @@ def assert_all_passes_found(found: list[dict], rows: list[dict]) -> int:
 def test_passes_between_steps_of_the_usual_states(spark, usual_tables):
     rows = run_sql(f"FROM {SINGLE_STATES}", usual_tables).to_pylist()
     assert assert_all_passes_found(records(screen_between_steps(spark, usual_tables)), rows) > 1000
-    in_small_groups = passes_within_steps(read_valid_states(spark, usual_tables), group_rows=8)
+    in_small_groups = passes_within_steps(read_valid_states(spark, usual_tables), group_rows=48)
     assert assert_all_passes_found(records(in_small_groups), rows) > 1000
 
 
+def test_passes_between_steps_of_the_awkward_states(spark, awkward_tables):
+    rows = run_sql(f"FROM {SINGLE_STATES}", awkward_tables).to_pylist()
+    assert assert_all_passes_found(records(screen_between_steps(spark, awkward_tables)), rows) > 50
+
+
+def test_passes_between_steps_when_each_step_is_cut_into_pieces(spark):
+    """Circular orbits at one height, so many for the size of a group that the cells are shorter than a step."""
+    chance, rows, rate = np.random.default_rng(12), [], 0.00108
+    for satnum in range(1500):
+        outward, forward = np.linalg.qr(chance.normal(size=(3, 2)))[0].T * chance.choice([-7000, 7000])
+        for seconds in (0, 600):
+            cos, sin = math.cos(rate * seconds), math.sin(rate * seconds)
+            rows.append(state(satnum, seconds, outward * cos + forward * sin, rate * (forward * cos - outward * sin)))
+    found = passes_within_steps(frame(spark, STATES, rows), group_rows=24)
+    assert assert_all_passes_found(records(found), rows) > 50
+
+
 @pytest.mark.parametrize("group_rows", [4096, 8])
 def test_passes_between_steps_of_wild_paths(spark, group_rows):
     """Paths of very different lengths and bends, all led through one small region at one of three moments."""
