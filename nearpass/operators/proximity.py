@@ -136,6 +136,16 @@ def cell_of(point: Vector, cell_width: Column | float, keys: Sequence[str]) -> C
     return F.xxhash64(*keys, *(F.floor(value / cell_width) for value in point))
 
 
+def median_columns(vector: Vector) -> dict[str, Column]:
+    """Aggregates for a group's rough median vector, under the names that :func:`near_median` reads."""
+    return Vector(*(F.percentile_approx(component, 0.5, 100) for component in vector)).named(axes("_median"))
+
+
+def near_median(vector: Vector, length: float) -> Column:
+    """Whether a vector is so near its group's median that it differs from any other such by ``length`` at most."""
+    return (vector - Vector.of(axes("_median"))).length() * _ROUNDING_MARGIN <= length / 2
+
+
 def _is_pair(rule: PairRule) -> Column:
     conditions = [
         f"a.{CELL} = b.{CELL}",
@@ -164,7 +174,10 @@ def _tiled_sides(rows: DataFrame, rule: PairRule, tile_rows: int) -> tuple[DataF
     """
     distinct, kinds = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))), 1 << len(rule.either)
     if rule.differing:
-        distinct, kinds = _mark_herd(distinct, *rule.differing, bit=kinds), 2 * kinds
+        # Standing out from the cell's median vector is one more condition that either row must meet.
+        medians = as_lookup(distinct.groupBy(CELL).agg(*named(**median_columns(rule.differing[0]))))
+        lacks = F.col(_LACKS) + F.when(near_median(*rule.differing), kinds).otherwise(0)
+        distinct, kinds = distinct.join(medians, CELL).withColumn(_LACKS, lacks), 2 * kinds
     strips_by_kind = F.array(*(F.ceil(F.count_if(F.col(_LACKS) == kind) / tile_rows) for kind in range(kinds)))
     strips = as_lookup(distinct.groupBy(CELL).agg(strips_by_kind.alias("_strips")))
 
@@ -180,11 +193,3 @@ def _tiled_sides(rows: DataFrame, rule: PairRule, tile_rows: int) -> tuple[DataF
         spread.withColumn(CELL, F.xxhash64(CELL, own_kind, own_strip, other_kind, other_strip)),
         spread.withColumn(CELL, F.xxhash64(CELL, other_kind, other_strip, own_kind, own_strip)),
     )
-
-
-def _mark_herd(rows: DataFrame, vector: Vector, length: float, bit: int) -> DataFrame:
-    """Make the rows within half the length of their cell's median vector lack a bit; no two of them can pair."""
-    middles = Vector(*(F.percentile_approx(component, 0.5, 100) for component in vector)).named(axes("_median"))
-    in_herd = (vector - Vector.of(middles)).length() * _ROUNDING_MARGIN <= length / 2
-    marked = rows.join(as_lookup(rows.groupBy(CELL).agg(*named(**middles))), CELL)
-    return marked.withColumn(_LACKS, F.col(_LACKS) + F.when(in_herd, bit).otherwise(0)).drop(*middles)

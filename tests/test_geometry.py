@@ -122,8 +122,8 @@ def cubics(rows: list[dict]) -> dict:
 
 def least_distance(gap: np.ndarray) -> float:
     """The exact minimum over the step, from the roots of the squared distance's derivative."""
-    squared = sum(np.polynomial.Polynomial(gap[:, axis]) ** 2 for axis in range(3))
-    moments = np.clip([0, 1, *squared.deriv().roots().real], 0, 1)
+    squared = sum(np.convolve(axis, axis) for axis in gap[::-1].T)
+    moments = np.clip([0, 1, *np.roots(np.polyder(squared)).real], 0, 1)
     return np.linalg.norm(np.vander(moments, 4, increasing=True) @ gap, axis=1).min()
 
 
@@ -178,6 +178,15 @@ def test_passes_between_steps_when_each_step_is_cut_into_pieces(spark):
     assert assert_all_passes_found(records(found), rows) > 50
 
 
+def test_passes_between_steps_through_a_swarm(spark):
+    chance, rows = np.random.default_rng(13), []
+    for satnum in range(250):
+        middle, speed = chance.normal((7000, 0, 0), 2), chance.normal((0, 7, 0), 3 if satnum < 3 else 0.02)
+        rows += [state(satnum, 0, middle - 300 * speed, speed), state(satnum, 600, middle + 300 * speed, speed)]
+    found = passes_within_steps(frame(spark, STATES, rows), group_rows=32)
+    assert assert_all_passes_found(records(found), rows) > 600
+
+
 @pytest.mark.parametrize("group_rows", [4096, 8])
 def test_passes_between_steps_of_wild_paths(spark, group_rows):
     """Paths of very different lengths and bends, all led through one small region at one of three moments."""
