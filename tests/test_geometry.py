@@ -6,6 +6,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.operators.density import density_clusters
@@ -127,8 +128,9 @@ def least_distance(gap: np.ndarray) -> float:
     return np.linalg.norm(np.vander(moments, 4, increasing=True) @ gap, axis=1).min()
 
 
-def assert_all_passes_found(found: list[dict], rows: list[dict]) -> int:
-    steps, least = cubics(rows), {}
+def least_distances(steps: dict) -> dict[tuple, float]:
+    """The exact least distance of every two paths of a step that may come within 5 km."""
+    least = {}
     for start, paths in steps.items():
         numbers = sorted(paths)
         # Paths that come within 5 km are, at one of 101 evenly spaced moments, within half a spacing's travel of that.
@@ -140,30 +142,32 @@ def assert_all_passes_found(found: list[dict], rows: list[dict]) -> int:
                 gap = paths[other] - paths[one]
                 if np.linalg.norm(gap[1]) / 600 > 0.1:
                     least[one, other, start] = least_distance(gap)
+    return least
 
-    keys = [(row["sat1"], row["sat2"], row["step_start"].replace(tzinfo=None)) for row in found]
-    assert len(keys) == len(set(keys))
-    assert {key for key, km in least.items() if km < 4.99} <= set(keys) <= {
-        key for key, km in least.items() if km < 5.01
-    }
-    for (one, other, start), row in zip(keys, found, strict=True):
-        moment = (row["closest_time"] - row["step_start"]).total_seconds() / 600
-        then = np.linalg.norm(moment ** np.arange(4) @ (steps[start][other] - steps[start][one]))
-        assert 0 <= moment <= 1
-        assert [row["min_distance_km"], then] == pytest.approx([least[one, other, start]] * 2, abs=0.003)
-    return len(keys)
+
+def assert_all_passes_found(rows: list[dict], *results: DataFrame, more_than: int) -> None:
+    steps = cubics(rows)
+    least = least_distances(steps)
+    needed, allowed = ({key for key, km in least.items() if km < limit} for limit in (4.99, 5.01))
+    for found in map(records, results):
+        keys = [(row["sat1"], row["sat2"], row["step_start"].replace(tzinfo=None)) for row in found]
+        assert len(keys) == len(set(keys)) > more_than and needed <= set(keys) <= allowed
+        for (one, other, start), row in zip(keys, found, strict=True):
+            moment = (row["closest_time"] - row["step_start"]).total_seconds() / 600
+            then = np.linalg.norm(moment ** np.arange(4) @ (steps[start][other] - steps[start][one]))
+            assert 0 <= moment <= 1
+            assert [row["min_distance_km"], then] == pytest.approx([least[one, other, start]] * 2, abs=0.003)
 
 
 def test_passes_between_steps_of_the_usual_states(spark, usual_tables):
     rows = run_sql(f"FROM {SINGLE_STATES}", usual_tables).to_pylist()
-    assert assert_all_passes_found(records(screen_between_steps(spark, usual_tables)), rows) > 1000
     in_small_groups = passes_within_steps(read_valid_states(spark, usual_tables), group_rows=48)
-    assert assert_all_passes_found(records(in_small_groups), rows) > 1000
+    assert_all_passes_found(rows, screen_between_steps(spark, usual_tables), in_small_groups, more_than=1000)
 
 
 def test_passes_between_steps_of_the_awkward_states(spark, awkward_tables):
     rows = run_sql(f"FROM {SINGLE_STATES}", awkward_tables).to_pylist()
-    assert assert_all_passes_found(records(screen_between_steps(spark, awkward_tables)), rows) > 50
+    assert_all_passes_found(rows, screen_between_steps(spark, awkward_tables), more_than=50)
 
 
 def test_passes_between_steps_when_each_step_is_cut_into_pieces(spark):
@@ -175,7 +179,7 @@ def test_passes_between_steps_when_each_step_is_cut_into_pieces(spark):
             cos, sin = math.cos(rate * seconds), math.sin(rate * seconds)
             rows.append(state(satnum, seconds, outward * cos + forward * sin, rate * (forward * cos - outward * sin)))
     found = passes_within_steps(frame(spark, STATES, rows), group_rows=24)
-    assert assert_all_passes_found(records(found), rows) > 50
+    assert_all_passes_found(rows, found, more_than=50)
 
 
 def test_passes_between_steps_through_a_swarm(spark):
@@ -184,7 +188,7 @@ def test_passes_between_steps_through_a_swarm(spark):
         middle, speed = chance.normal((7000, 0, 0), 2), chance.normal((0, 7, 0), 3 if satnum < 3 else 0.02)
         rows += [state(satnum, 0, middle - 300 * speed, speed), state(satnum, 600, middle + 300 * speed, speed)]
     found = passes_within_steps(frame(spark, STATES, rows), group_rows=32)
-    assert assert_all_passes_found(records(found), rows) > 600
+    assert_all_passes_found(rows, found, more_than=600)
 
 
 @pytest.mark.parametrize("group_rows", [4096, 8])
@@ -199,7 +203,7 @@ def test_passes_between_steps_of_wild_paths(spark, group_rows):
             state(satnum, 600, path.sum(axis=0), np.arange(4) @ path / 600),
         ]
     found = passes_within_steps(frame(spark, STATES, rows), group_rows=group_rows)
-    assert assert_all_passes_found(records(found), rows) > 500
+    assert_all_passes_found(rows, found, more_than=500)
 
 
 def plain_dbscan(points: np.ndarray, min_neighbours: int) -> list[tuple]:
