@@ -39,7 +39,8 @@ def nearest_passes(states: DataFrame) -> DataFrame:
 
     Ties go to the earliest instant, then the smallest other object.
     """
-    points = checkpoint(_along_curve(states))
+    is_repeat = ~F.col("leads_spot") & (F.col("satnum") == F.col("previous_id"))
+    points = checkpoint(_along_curve(states).where(~is_repeat))
     bounds, measured = checkpoint_measured(_bounds(points), objects=F.count("*"), widths=F.collect_set("width"))
     bounded = points.join(broadcast_if_small(bounds, measured["objects"] * fixed_row_bytes(bounds)), "satnum")
 

@@ -5,56 +5,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from nearpass.functions.times import day_start
-from nearpass.plans.browse.cleaning import DISTANCE, SPEED, TIME, usable_events
+from nearpass.plans.browse.cleaning import usable_events
 from nearpass.plans.browse.figures import key_figure_aggregates, satellite_names
 from nearpass.schemas import DATE, DOUBLE, EVENTS, LONG, dated, schema
-from nearpass.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from nearpass.session import SHUFFLE_PARTITIONS
+from nearpass.sources.scratch import checkpoint
 from nearpass.streaming.job import StreamJob
 
-_FIGURES = schema(
-    run_date=DATE,
-    conjunctions=LONG,
-    avg_distance_km=DOUBLE,
-    avg_velocity_km_s=DOUBLE,
-    min_distance_km=DOUBLE,
-    upcoming_24h=LONG,
-    unique_satellites=LONG,
-)
+_TOTALS = {
+    "conjunctions": LONG,
+    "avg_distance_km": DOUBLE,
+    "avg_velocity_km_s": DOUBLE,
+    "min_distance_km": DOUBLE,
+    "upcoming_24h": LONG,
+}
+_FIGURES = schema(run_date=DATE, **_TOTALS, unique_satellites=LONG)
 
 
 class LiveKeyFigures(StreamJob):
     """A streaming aggregation without a watermark, so no event is too late.
 
-    Streams cannot count distinct values, so satellite names pass a stateful de-duplication and are then
-    simply counted. The state has one entry per run and name, however many events there are.
+    Its state has one entry per run, with the running totals, and one per run and satellite name, which
+    tells whether a batch is the first to see that name. Unlike a streaming de-duplication, an aggregation
+    combines rows before the shuffle, so a name that is in a third of all events does no harm.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._figures = self._table("figures", _FIGURES)
 
     def start(self, landing: str, *, keep_running: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-        # Every state partition costs files in every batch, and adaptive execution cannot merge them. The
-        # stream copies the session's settings as it starts, so this gives it one partition per core at most.
-        partitions = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, self.spark.sparkContext.defaultParallelism))
+        # Every state partition costs files in every batch, and adaptive execution cannot merge them. So unless
+        # a number has been chosen, the stream, which copies the settings as it starts, gets one per core.
+        is_unset = self.spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+        if is_unset:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
         try:
             return super().start(landing, keep_running=keep_running, files_per_batch=files_per_batch)
         finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+            if is_unset:
+                self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        events = usable_events(reader.schema(dated(EVENTS)).parquet(landing))
-        first_sightings = events.select("run_date", F.explode(satellite_names()).alias("satellite")).dropDuplicates()
-        rows = events.select("run_date", TIME, DISTANCE, SPEED).unionByName(first_sightings, allowMissingColumns=True)
-        figures = key_figure_aggregates(now=day_start("run_date"), is_event=F.col("satellite").isNull())
-        return rows.groupBy("run_date").agg(*figures, F.count("satellite").alias("unique_satellites"))
+        # In a stream the current time is that of the batch, and it stays the same when the batch is retried.
+        events = reader.schema(dated(EVENTS)).parquet(landing).withColumn("batch_time", F.current_timestamp())
+        entries = usable_events(events).withColumn("satellite", F.explode(F.array_append(satellite_names(), None)))
+        is_run, seen_in_one_batch = F.col("satellite").isNull(), F.min("batch_time") == F.max("batch_time")
+        return entries.groupBy("run_date", "satellite").agg(
+            *key_figure_aggregates(now=day_start("run_date"), is_event=is_run),
+            (~is_run & seen_in_one_batch).cast("long").alias("unique_satellites"),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Every batch holds the figures of all runs, so writing one twice does no harm.
-        self._figures.replace(batch, batch_id)
+        # The state advances only when the batch is computed, so even one that is already stored must be.
+        changed = checkpoint(batch.drop("satellite"))
+        if self._figures.label != batch_id:
+            newest_totals = (F.max_by(name, "conjunctions").alias(name) for name in _TOTALS)
+            runs = self._figures.read().unionByName(changed).groupBy("run_date")
+            satellites = F.sum("unique_satellites").alias("unique_satellites")
+            self._figures.replace(runs.agg(*newest_totals, satellites), batch_id)
 
     def read(self) -> DataFrame:
         return self._figures.read()
