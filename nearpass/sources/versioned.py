@@ -1,4 +1,4 @@
-"""A Parquet table that merges change all at once or not at all.
+"""A Parquet table whose changes take effect all at once or not at all.
 
 A change is written to a new folder. Only then is the small file ``_current.json``, which lists the folders
 that make up the table, replaced. A stop at any earlier moment leaves the previous table readable, and a
@@ -40,34 +40,33 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str | int | None = None, since: date | None = None) -> None:
         """Make ``rows`` the whole table, or its whole part from the day ``since`` on."""
-        written = self._write(rows)
+        written = self._write(rows, compact=True)
         if any(self._is_before(part, since) for part in written):
             raise ValueError(f"a change from {since} on holds rows of earlier days")
         self._commit([part for part in self._current()["parts"] if self._is_before(part, since)] + written, label)
 
     def append(self, rows: DataFrame, label: str | int | None = None) -> None:
         """Add rows without rewriting any. ``replace(read())`` compacts a table after many appends."""
-        self._commit(self._current()["parts"] + self._write(rows), label)
+        self._commit(self._current()["parts"] + self._write(rows, compact=False), label)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses. They are left to a retention job, as readers may still be in them."""
         in_use = {part.partition("/")[0] for part in self._current()["parts"]}
         return [entry.path for entry in self._files.entries(self.folder) if entry.name not in in_use]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, compact: bool) -> list[str]:
         version = f"version-{uuid4().hex}"
         path, rows = f"{self.folder}/{version}", rows.select(self.schema.names)
         if self.time_column is None:
             parquet_writer(rows).save(path)
             return [version]
-        by_day = rows.withColumn("day", utc_date(self.time_column)).hint("rebalance", "day")
-        parquet_writer(by_day).partitionBy("day").save(path)
+        by_day = rows.withColumn("day", utc_date(self.time_column))
+        parquet_writer(by_day.hint("rebalance", "day") if compact else by_day).partitionBy("day").save(path)
         return [f"{version}/{day.name}" for day in self._files.entries(path)]
 
     def _commit(self, parts: list[str], label: str | int | None) -> None:
-        self._files.write_text(
-            self._pointer, json.dumps({"label": self.label if label is None else label, "parts": parts})
-        )
+        current = {"label": self.label if label is None else label, "parts": parts}
+        self._files.write_text(self._pointer, json.dumps(current))
 
     def _is_before(self, part: str, since: date | None) -> bool:
         if since is not None and self.time_column is None:
