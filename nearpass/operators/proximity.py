@@ -9,7 +9,7 @@ pair never meet, and the rest is compared in tiles of bounded size that spread o
 decides only which path a cell takes, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_, mul
@@ -34,6 +34,8 @@ CELL = "_cell"
 _SPILLED = "_spilled"
 _LACKS = "_lacks"
 
+Preparation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Box:
@@ -75,12 +77,14 @@ def close_states(
     *,
     min_speed_km_s: float | None = None,
     either: Sequence[Column] = (),
+    prepare: Preparation | None = None,
     cell_km: float | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pair the states of different objects at one ``state_time`` that are closer, and faster, than the limits.
 
-    Returns the columns of :func:`overlap_join`, ``a`` having the lower ``satnum``, and ``distance_km``.
+    See :func:`overlap_join` for ``prepare`` and the result. ``a`` has the lower ``satnum``, and ``distance_km``
+    is added.
     """
     if not limit_km > 0:
         raise ValueError(f"the distance limit must be positive, not {limit_km}")
@@ -90,11 +94,26 @@ def close_states(
         where, differing = where & (relative_speed() > min_speed_km_s), (velocity(), min_speed_km_s)
     rule = PairRule(["state_time"], "satnum", where, either, differing)
     box, cell_width = Box.around(position(), limit_km / 2), cell_km or CELL_TO_DISTANCE * limit_km
-    return overlap_join(states, box, cell_width, rule, tile_rows).withColumn("distance_km", distance)
+    return overlap_join(states, box, cell_width, rule, prepare, tile_rows).withColumn("distance_km", distance)
+
 
+def overlap_join(
+    rows: DataFrame,
+    box: Box,
+    cell_width: float,
+    rule: PairRule,
+    prepare: Preparation | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """The pairs as the structs ``a`` and ``b``, with ``copies``, the number of equal pairs that a row stands for.
 
-def overlap_join(rows: DataFrame, box: Box, cell_width: float, rule: PairRule, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The pairs as the structs ``a`` and ``b``, with ``copies``, the number of equal pairs that a row stands for."""
+    ``prepare`` is a row-by-row step that the rows need first, such as parsing and checking. Given here, it
+    runs on only the sampled rows when the crowded cells are looked for.
+    """
+    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
+    sample = rows.sample(fraction, seed=0)
+    if prepare:
+        rows, sample = prepare(rows), prepare(sample)
     lacks = reduce(add, (F.when(holds, 0).otherwise(1 << bit) for bit, holds in enumerate(rule.either)), F.lit(0))
     placed = in_cells(rows, box, cell_width, rule.keys).withColumn(_LACKS, lacks)
 
@@ -104,8 +123,7 @@ def overlap_join(rows: DataFrame, box: Box, cell_width: float, rule: PairRule, t
         sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)).alias(side) for side in "ab")
         return joined.select(*sides, copies.cast("long").alias("copies"))
 
-    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
-    crowded = _crowded_cells(in_cells(rows.sample(fraction, seed=0), box, cell_width, rule.keys), fraction * tile_rows)
+    crowded = _crowded_cells(in_cells(sample, box, cell_width, rule.keys), fraction * tile_rows)
     if crowded is None:
         return pair_up(placed, placed, F.lit(1))
     calm = placed.join(crowded, CELL, "left_anti")

@@ -18,8 +18,8 @@ def screen_catalog(
 ) -> DataFrame:
     """The ranked events of a catalog over a grid.
 
-    The states are computed twice, for the search for crowded cells and for the join, but never stored.
-    With the built-in models that costs less than writing them.
+    The states are never stored, but computed anew for the search for crowded cells and for the join. With a
+    costly model it is better to store them first.
     """
     return screen(propagate(catalog, grid, model).states, catalog, owners, rules)
 

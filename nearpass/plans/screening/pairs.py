@@ -12,7 +12,7 @@ from nearpass.operators.nearest import nearest_passes
 from nearpass.operators.proximity import close_states
 from nearpass.operators.rows import computed_once, named, stacked
 from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
-from nearpass.plans.states.validation import one_per_instant, read_valid_states
+from nearpass.plans.states.validation import one_per_instant, read_valid_states, valid_states
 from nearpass.schemas import POSITION
 from nearpass.sources.scratch import checkpoint
 from nearpass.sources.tables import read_table
@@ -39,7 +39,11 @@ def count_candidates(states: DataFrame) -> DataFrame:
 
 def pairs_within(states: DataFrame, limit_km: float) -> DataFrame:
     """Every pair of objects closer than the limit at an instant, whatever their types and speeds."""
-    pairs = close_states(states.select("satnum", "state_time", *POSITION), limit_km)
+
+    def valid_positions(rows: DataFrame) -> DataFrame:
+        return valid_states(rows).select("satnum", "state_time", *POSITION)
+
+    pairs = close_states(states, limit_km, prepare=valid_positions)
     return pairs.groupBy(*pair_and_instant()).agg(F.min("distance_km").alias("distance_km"))
 
 
@@ -80,7 +84,7 @@ def candidate_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs of objects within 25 km at the same instant, debris pairs and slow pairs included."""
-    return pairs_within(read_valid_states(spark, tables_dir), limit_km=25.0)
+    return pairs_within(read_table(spark, tables_dir, "state_vectors"), limit_km=25.0)
 
 
 def refine_closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:

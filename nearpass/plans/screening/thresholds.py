@@ -10,7 +10,7 @@ from nearpass.operators.sessions import number_sessions, time_slot
 from nearpass.plans.hits.encounters import GAP_SECONDS, PAIR
 from nearpass.plans.screening.events import find_hits
 from nearpass.plans.screening.rules import ScreeningRules
-from nearpass.plans.states.validation import read_valid_states
+from nearpass.sources.tables import read_table
 
 _SETTING = ("limit_km", "min_speed_m_s")
 
@@ -46,6 +46,5 @@ def counts_by_limits(
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbers of hits, pairs and events for five distance limits and three speed limits."""
-    return counts_by_limits(
-        read_valid_states(spark, tables_dir), limits_km=(1, 2, 5, 10, 25), min_speeds_m_s=(50, 100, 1000)
-    )
+    states = read_table(spark, tables_dir, "state_vectors")
+    return counts_by_limits(states, limits_km=(1, 2, 5, 10, 25), min_speeds_m_s=(50, 100, 1000))
