@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_STARTING_VOTES = (1, 2, 3)
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 # Before any evidence a voter fires at these rates on clean and on toxic texts; that counts as two texts.
@@ -30,25 +31,41 @@ class LabelModel:
     accuracies: np.ndarray
     correlations: np.ndarray
 
-    def posterior(self, ballots: np.ndarray) -> np.ndarray:
-        """The chance that a text is toxic, given its ballot."""
+    def log_chances(self, ballots: np.ndarray) -> np.ndarray:
+        """Two rows: the log-probabilities that a text has each ballot and is clean, and has it and is toxic."""
         voters = np.arange(len(self.parents))
         votes = ballots[:, None] >> voters & 1
         rates = self.rates[:, voters, votes[:, self.parents] * (self.parents >= 0)]
-        clean, toxic = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return 0.5 + 0.5 * np.tanh(0.5 * (toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share))))
+        shares = [[1 - self.toxic_share], [self.toxic_share]]
+        return np.log(shares) + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+
+    def posterior(self, ballots: np.ndarray) -> np.ndarray:
+        """The chance that a text is toxic, given its ballot."""
+        clean, toxic = self.log_chances(ballots)
+        return np.exp(toxic - np.logaddexp(clean, toxic))
 
 
 def fit_label_model(ballots: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int) -> LabelModel:
-    """Fit to ``counts`` texts per ballot and label. A label is 0, 1, or NaN where it is not known."""
-    votes = (ballots[:, None] >> np.arange(voters) & 1).astype(float)
-    toxic = np.where(np.isnan(labels), ballots != 0, labels)
-    for _ in range(_MAX_ITERATIONS):
-        model = _most_likely(votes, np.stack([1 - toxic, toxic]) * counts)
-        toxic, last = np.where(np.isnan(labels), model.posterior(ballots), labels), toxic
-        if np.abs(toxic - last).max(initial=0) < _TOLERANCE:
-            break
-    return model
+    """Fit to ``counts`` texts per ballot and label. A label is 0, 1, or NaN where it is not known.
+
+    The likelihood has local maxima, so the fit starts from several guesses of how many votes make a text toxic.
+    """
+    votes, is_hidden = (ballots[:, None] >> np.arange(voters) & 1).astype(float), np.isnan(labels)
+
+    def fitted(least_votes: int) -> LabelModel:
+        toxic = np.where(is_hidden, votes.sum(axis=1) >= least_votes, labels)
+        for _ in range(_MAX_ITERATIONS):
+            model = _most_likely(votes, np.stack([1 - toxic, toxic]) * counts)
+            toxic, last = np.where(is_hidden, model.posterior(ballots), labels), toxic
+            if np.abs(toxic - last).max(initial=0) < _TOLERANCE:
+                break
+        return model
+
+    def log_likelihood(model: LabelModel) -> float:
+        clean, toxic = model.log_chances(ballots)
+        return counts @ np.where(is_hidden, np.logaddexp(clean, toxic), np.where(labels == 1, toxic, clean))
+
+    return max(map(fitted, _STARTING_VOTES), key=log_likelihood)
 
 
 def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:

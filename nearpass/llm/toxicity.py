@@ -19,7 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.batches import Columns, Words, map_partitions, offsets_of, task_text, text_batches, with_text_results
+from nearpass.llm.batches import (
+    Columns,
+    Words,
+    distinct_pairs,
+    map_partitions,
+    offsets_of,
+    task_text,
+    text_batches,
+    with_text_results,
+)
 from nearpass.llm.corpus import labelled_texts
 from nearpass.llm.label_model import LabelModel, fit_label_model
 from nearpass.llm.voters import SEED_LEXICONS, SEED_PATTERNS, STEM_MARK, Panel, Terms, find_terms, pattern_matches
@@ -38,29 +47,25 @@ _COUNTING_CHUNK_BYTES = 2 << 20
 _EVERY_TEXT = ""
 _TERM_COUNTS = pa.schema({"term": pa.string(), "texts": pa.int64(), "toxic": pa.float64(), "families": pa.int64()})
 _BALLOTS = pa.schema({"ballot": pa.int64(), "label": pa.int32()})
-_EXAMPLES = pa.schema({"cues": pa.list_(pa.int32()), "words": pa.int64(), "target": pa.float64()})
+_EXAMPLES = pa.schema({"cues": pa.list_(pa.int32()), "summaries": pa.list_(pa.float64()), "target": pa.float64()})
 
 _CUE_PENALTY, _SUMMARY_PENALTY = 1.0, 0.02
-# The weights of the summaries (constant, any cue, log of cues, dilution) towards which the fit is drawn.
-_PRIOR_SUMMARY_WEIGHTS = np.array([-3.0, 3.0, 3.0, 0.0])
+# The fit is drawn towards these weights of the summaries: constant, any mark, several, their logarithm, dilution.
+_PRIOR_SUMMARY_WEIGHTS = np.array([-3.0, 3.0, 1.0, 3.0, 0.0])
 _DESCENT_STEPS = 400
 
 Targets = Callable[[pa.RecordBatch, Terms], np.ndarray]
 
 
 class Cues(NamedTuple):
-    """The classifier's view of some texts: which terms and patterns each contains, and its number of words."""
+    """The classifier's view of some texts: the terms and patterns that each contains, and summaries of these.
+
+    All cues share the summaries' weights, so a cue with few examples is treated like an average one.
+    """
 
     owners: np.ndarray
     numbers: np.ndarray
-    words: np.ndarray
-
-    def summaries(self) -> np.ndarray:
-        """Features that all cues share, so that a cue with few examples is treated like an average one."""
-        found = np.bincount(self.owners, minlength=len(self.words))
-        # The longer a text, the likelier a lone cue is an accident.
-        dilution = (found == 1) * np.log1p(self.words) / 4
-        return np.column_stack([np.ones(len(found)), found > 0, np.log1p(found), dilution])
+    summaries: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -73,15 +78,22 @@ class LinearClassifier:
     summary_weights: np.ndarray
 
     def cues(self, texts: pa.Array, terms: Terms) -> Cues:
-        owners, numbers = terms.matches(self.terms)
-        matching, patterns = np.nonzero(pattern_matches(texts, self.patterns))
-        owners, numbers = np.concatenate([owners, matching]), np.concatenate([numbers, len(self.terms) + patterns])
-        order = np.argsort(owners, kind="stable")
-        return Cues(owners[order], numbers[order], terms.words.counts)
+        known, matches, words = terms.among(self.terms), pattern_matches(texts, self.patterns), terms.words
+        is_marked, phrases = (known >= 0).any(axis=0)[words.codes], matches.sum(axis=1)
+        marked_owners = words.owners[is_marked]
+        uses = phrases + np.bincount(marked_owners, minlength=len(texts))
+        marks = phrases + np.bincount(distinct_pairs(marked_owners, words.codes[is_marked])[0], minlength=len(texts))
+        # The longer a text, the likelier it is that one or two marks are an accident.
+        dilution = (marks > 0) * np.log1p(words.counts) / 4 / np.maximum(marks, 1)
+        summaries = np.column_stack([np.ones(len(texts)), uses > 0, uses > 1, np.log1p(marks), dilution])
+
+        (owners, numbers), (matching, patterns) = terms.occurrences(known), np.nonzero(matches)
+        pairs = np.concatenate([owners, matching]), np.concatenate([numbers, len(self.terms) + patterns])
+        return Cues(*distinct_pairs(*pairs), summaries)
 
     def probabilities(self, cues: Cues) -> np.ndarray:
-        own = np.bincount(cues.owners, self.cue_weights[cues.numbers], len(cues.words))
-        return 0.5 + 0.5 * np.tanh(0.5 * (own + (cues.summaries() * self.summary_weights).sum(axis=1)))
+        own = np.bincount(cues.owners, self.cue_weights[cues.numbers], len(cues.summaries))
+        return 0.5 + 0.5 * np.tanh(0.5 * (own + (cues.summaries * self.summary_weights).sum(axis=1)))
 
 
 @dataclass(frozen=True)
@@ -171,7 +183,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch], targets: Targets) -> Iterato
     for batch in text_batches(batches, _COUNTING_CHUNK_BYTES):
         terms = find_terms(batch["text"])
         toxic, distinct = targets(batch, terms), terms.spellings.dictionary_encode()
-        owners, numbers = terms.occurrences(distinct.indices)
+        owners, numbers = terms.occurrences(terms.numbered(distinct.indices))
         is_toxic, families = toxic[owners] > 0.5, np.zeros(len(distinct.dictionary), np.int64)
         np.bitwise_or.at(families, numbers[is_toxic], 1 << _families(terms.words)[owners[is_toxic]])
         yield distinct.dictionary, np.bincount(numbers), np.bincount(numbers, toxic[owners]), families
@@ -203,14 +215,16 @@ def _examples(batches: Iterator[pa.RecordBatch], classifier: LinearClassifier, t
         terms = find_terms(batch["text"])
         cues = classifier.cues(batch["text"], terms)
         offsets = offsets_of(np.bincount(cues.owners, minlength=batch.num_rows))
-        yield pa.ListArray.from_arrays(offsets, cues.numbers.astype(np.int32)), cues.words, targets(batch, terms)
+        numbers = pa.ListArray.from_arrays(offsets, cues.numbers.astype(np.int32))
+        yield numbers, cues.summaries.tolist(), targets(batch, terms)
 
 
 def _fitted(classifier: LinearClassifier, examples: pa.Table) -> LinearClassifier:
     """Minimise the penalised cross-entropy with the soft targets, by AdaGrad with momentum on all examples."""
     lists, targets = examples["cues"].combine_chunks(), examples["target"].to_numpy()
-    cues = Cues(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), examples["words"].to_numpy())
-    summaries, size = cues.summaries(), len(classifier.cue_weights)
+    summaries = examples["summaries"].combine_chunks().flatten().to_numpy().reshape(-1, len(_PRIOR_SUMMARY_WEIGHTS))
+    cues = Cues(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), summaries)
+    size = len(classifier.cue_weights)
     squares, velocity = np.ones(size + summaries.shape[1]), 0.0
     for _ in range(_DESCENT_STEPS):
         errors = classifier.probabilities(cues) - targets

@@ -25,7 +25,7 @@ SEED_PATTERNS = {
     "masked_profanity": r"\b(f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)",
 }
 
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = (5, 7)
 STEM_MARK = "*"
 
 
@@ -46,19 +46,23 @@ class Terms(NamedTuple):
     words: Words
     spellings: pa.Array
 
-    def occurrences(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (text, number) pairs, given a number or null for each spelling."""
+    def numbered(self, numbers: pa.Array) -> np.ndarray:
+        """Arrange a number or null per spelling as one row per run, with -1 for null."""
+        return numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)
+
+    def among(self, wanted: pa.Array) -> np.ndarray:
+        """The spellings :meth:`numbered` by their places in ``wanted``."""
+        return self.numbered(pc.index_in(self.spellings, wanted))
+
+    def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the number of a term that it contains."""
         owners, found = [], []
-        for of_word in np.split(numbers.fill_null(-1).to_numpy(), 1 + len(STEM_LETTERS)):
+        for of_word in numbers:
             places = np.flatnonzero((of_word >= 0)[self.words.codes])
             owners.append(self.words.owners[places])
             found.append(of_word[self.words.codes[places]])
         return distinct_pairs(np.concatenate(owners), np.concatenate(found))
 
-    def matches(self, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the index of a wanted term that it contains."""
-        return self.occurrences(pc.index_in(self.spellings, wanted))
-
 
 def find_terms(texts: pa.Array) -> Terms:
     """Split texts into terms. A stem is the beginning of a word that goes on, followed by ``STEM_MARK``."""
@@ -86,7 +90,7 @@ class Panel:
 
     def ballots(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         ballots = pattern_matches(texts, self._patterns) @ (1 << np.arange(len(self._patterns)))
-        owners, found = terms.matches(self.terms)
+        owners, found = terms.occurrences(terms.among(self.terms))
         np.bitwise_or.at(ballots, owners, self._term_ballots[found])
         return ballots
 
