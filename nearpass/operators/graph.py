@@ -5,15 +5,22 @@ reduced by aggregates that combine on the map side, so a hub costs no more than
 stored in the shared checkpoint folder, so losing an executor repeats one pass at most.
 """
 
+import itertools
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.errors import NearpassError
 from nearpass.operators.lookups import as_lookup, broadcast_if_small, fixed_row_bytes
 from nearpass.operators.rows import named, stacked
-from nearpass.sources.scratch import checkpoint, checkpoint_measured, scratch_table
+from nearpass.sources.scratch import checkpoint, checkpoint_by, checkpoint_measured, scratch_table
+
+EDGES_PER_LANE = 100_000
 
 _MAX_PAGE_RANK_PASSES = 1000
+_EDGES_PER_TASK = 250_000
+_MAX_LOGGED_HOPS = 16
 
 
 def both_ways(links: DataFrame, one: str, other: str, *kept: str) -> DataFrame:
@@ -22,6 +29,35 @@ def both_ways(links: DataFrame, one: str, other: str, *kept: str) -> DataFrame:
     return links.select(stacked({"src": ends[0], "dst": ends[1]}, {"src": ends[1], "dst": ends[0]}), *kept)
 
 
+class Adjacency:
+    """Edges that stay where they are while values travel to them, pass after pass.
+
+    They are shuffled once, by source and lane. A hub has as many lanes as its edges fill, and its value is sent
+    to each. ``sources`` has every ``src`` with its ``degree`` and the aggregates asked for.
+    """
+
+    def __init__(self, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE, **totals: Column):
+        lanes = F.ceil(F.col("degree") / edges_per_lane)
+        sources = edges.groupBy("src").agg(*named(degree=F.count("*"), **totals))
+        self.sources, measured = checkpoint_measured(sources, sources=F.count("*"), extra_lanes=F.sum(lanes - 1))
+        self.source_count, self._extra_lanes = measured["sources"], measured["extra_lanes"] or 0
+        hubs = self.sources.where(lanes > 1).select("src", lanes.alias("lanes"))
+        # The optimizer removes joins with a table that it knows to be empty.
+        self._hubs = as_lookup(hubs) if self._extra_lanes else hubs.limit(0)
+        lane = F.pmod(F.xxhash64(*edges.columns), F.col("lanes")).alias("lane")
+        self._edges = checkpoint_by(self._with_lanes(edges).select(*edges.columns, lane), "src", "lane")
+
+    def send(self, values: DataFrame, value_count: int) -> DataFrame:
+        """Join ``values``, one row per ``src`` and ``value_count`` at most, to the edges that leave there."""
+        each_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
+        sent = self._with_lanes(values).select(*values.columns, each_lane.alias("lane"))
+        hinted = broadcast_if_small(sent, (value_count + self._extra_lanes) * fixed_row_bytes(sent))
+        return hinted.join(self._edges, ["src", "lane"]).drop("lane")
+
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hubs, "src", "left").fillna({"lanes": 1})
+
+
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """For each linked ``node``: its ``degree``, and its component's smallest node (``component``) and ``size``.
 
@@ -31,13 +67,20 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     edges, edge_count = scratch_table(_simple(both_ways(links, one, other)))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    nodes, passes = degrees.withColumn("leader", F.col("node")), 0
+    passes = []
     while edge_count:
-        leaders = as_lookup(_leaders(edges, passes))
-        edges, edge_count = scratch_table(_simple(_follow(_follow(edges, "src", leaders), "dst", leaders)))
-        nodes, passes = _follow(nodes, "leader", leaders), passes + 1
-
-    nodes = checkpoint(nodes)
+        # The graph shrinks fast, and its tasks and files with it.
+        tasks = 1 + edge_count // _EDGES_PER_TASK
+        leaders, count = scratch_table(_leaders(edges, len(passes)).coalesce(tasks))
+        passes.append((leaders, count))
+        contracted = _simple(_follow(_follow(edges, "src", leaders, count), "dst", leaders, count))
+        edges, edge_count = scratch_table(contracted.coalesce(tasks))
+
+    # Composed from the last pass to the first, each join is only as large as the graph was in its pass.
+    final, count = passes.pop() if passes else (_leaders(edges, 0), 0)
+    for leaders, size in reversed(passes):
+        final, count = _follow(leaders, "leader", final, count), size
+    nodes, _ = scratch_table(degrees.join(final, "node").coalesce(1 + count // _EDGES_PER_TASK))
     totals = nodes.groupBy("leader").agg(*named(component=F.min("node"), size=F.count("*")))
     return nodes.join(as_lookup(totals), "leader").drop("leader")
 
@@ -58,9 +101,10 @@ def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
     return best.withColumn("leader", F.when(lot("leader") < lot("node"), F.col("leader")).otherwise(F.col("node")))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, leader_count: int) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
+    moves = broadcast_if_small(moves, leader_count * fixed_row_bytes(moves))
     return rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
@@ -73,11 +117,10 @@ def page_rank(links: DataFrame, one: str, other: str, damping: float = 0.85, tol
     further off than the greatest residual per weight over 1 - damping, so the loop can stop as soon as
     every score is proven to be within the relative ``tolerance``.
     """
-    edges = checkpoint(both_ways(links, one, other, "weight"))
-    totals = edges.groupBy(F.col("src").alias("node")).agg(*named(degree=F.count("*"), total_weight=F.sum("weight")))
-    nodes, measured = checkpoint_measured(totals, nodes=F.count("*"))
-    if not measured["nodes"]:
-        return nodes.withColumn("score", F.lit(0.0))
+    graph = Adjacency(checkpoint(both_ways(links, one, other, "weight")), total_weight=F.sum("weight"))
+    nodes = graph.sources.withColumnRenamed("src", "node")
+    if not graph.source_count:
+        return nodes.drop("lanes").withColumn("score", F.lit(0.0))
 
     share, applied = "residual / total_weight", f"(residual - {damping}D * inflow)"
     progress = {
@@ -86,13 +129,13 @@ def page_rank(links: DataFrame, one: str, other: str, damping: float = 0.85, tol
         "worst": F.expr(f"max(abs({share}))"),
         "least_y": F.min("y"),
     }
-    base = (1.0 - damping) / measured["nodes"]
+    base = (1.0 - damping) / graph.source_count
     state = nodes.selectExpr("*", "0D AS y", f"{base}D AS residual", "0D AS direction", "0D AS response")
     last_energy = step = None
     for _ in range(_MAX_PAGE_RANK_PASSES):
-        state, sums = checkpoint_measured(_with_inflow(state, measured["nodes"], edges, share), **progress)
+        state, sums = checkpoint_measured(_with_inflow(state, graph, share), **progress)
         if sums["worst"] <= tolerance * (1.0 - damping) * sums["least_y"]:
-            return state.selectExpr(*nodes.columns, "y * total_weight AS score")
+            return state.selectExpr(*nodes.columns, "y * total_weight AS score").drop("lanes")
 
         keep = sums["energy"] / last_energy if step else 0.0
         step = sums["energy"] / (sums["curvature"] - (keep * sums["energy"] / step if step else 0.0))
@@ -108,10 +151,9 @@ def page_rank(links: DataFrame, one: str, other: str, damping: float = 0.85, tol
     raise NearpassError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PAGE_RANK_PASSES} passes")
 
 
-def _with_inflow(nodes: DataFrame, node_count: int, edges: DataFrame, value: str) -> DataFrame:
+def _with_inflow(nodes: DataFrame, graph: Adjacency, value: str) -> DataFrame:
     """Add to each node the weighted sum of a formula over its neighbours."""
-    values = nodes.selectExpr("node AS src", f"{value} AS value")
-    sent = edges.join(broadcast_if_small(values, node_count * fixed_row_bytes(values)), "src")
+    sent = graph.send(nodes.selectExpr("node AS src", f"{value} AS value"), graph.source_count)
     # Each node has one row of its own, so summing that with its inflows joins the two in the same shuffle.
     both = nodes.unionByName(sent.selectExpr("dst AS node", "weight * value AS inflow"), allowMissingColumns=True)
     return both.groupBy("node").sum(*both.columns[1:]).toDF(*both.columns)
@@ -123,27 +165,29 @@ def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     An edge passes the spread on if its source is a seed or was reached strictly earlier. Returns each other
     reached ``node`` with its earliest ``time``, the source it came ``via`` (the smallest on ties), and the
     ``seed`` that lies ``hops`` edges back along those sources. Each pass extends only the nodes that the
-    previous one changed.
+    previous one changed, and stores only the routes that it changes.
     """
-    seeds = as_lookup(seeds.select("node").distinct())
-    edges = checkpoint(contacts.join(seeds, contacts["dst"] == seeds["node"], "left_anti").distinct())
-    frontier = seeds.select(*named(src=F.col("node"), since=F.lit(None).cast("timestamp"), seed=F.col("node")))
-    frontier, known = frontier.withColumn("hops", F.lit(0)), None
-    while True:
-        usable = edges.join(frontier, "src").where(F.col("since").isNull() | (F.col("since") < F.col("time")))
-        route = F.struct("time", F.col("src").alias("via"), "seed", (F.col("hops") + 1).alias("hops"))
-        routes = usable.select(*named(node=F.col("dst"), route=route, is_old=F.lit(False)))
-        if known is not None:
-            routes = routes.unionByName(known.select("node", "route", F.lit(True).alias("is_old")))
+    seeds, seed_count = scratch_table(seeds.select("node").distinct())
+    blocked = broadcast_if_small(seeds.toDF("dst"), seed_count * fixed_row_bytes(seeds))
+    graph = Adjacency(checkpoint(contacts.select("src", "dst", "time").join(blocked, "dst", "left_anti").distinct()))
+    start = named(src=F.col("node"), since=F.lit(None).cast("timestamp"), seed=F.col("node"), hops=F.lit(0))
+    frontier, size, log = seeds.select(*start), seed_count, []
+    for hop in itertools.count():
+        usable = graph.send(frontier, size).where(F.col("since").isNull() | (F.col("since") < F.col("time")))
         # A new offer over the same edge replaces the old route, since the source's own route has changed.
-        best = F.min_by("route", F.struct("route.time", "route.via", "is_old"))
-        changed = ~best.eqNullSafe(F.max(F.when(F.col("is_old"), F.col("route"))))
-        known, measured = checkpoint_measured(
-            routes.groupBy("node").agg(*named(route=best, changed=changed)), changes=F.count_if("changed")
-        )
-        if not measured["changes"]:
-            return known.select("node", "route.*")
-        frontier = known.where("changed").select(
-            F.col("node").alias("src"), F.col("route.time").alias("since"), "route.seed", "route.hops"
-        )
-        frontier = broadcast_if_small(frontier, measured["changes"] * fixed_row_bytes(frontier))
+        route = F.struct("time", *named(via=F.col("src"), age=F.lit(-hop), seed=F.col("seed"), hops=F.col("hops") + 1))
+        changes, size = scratch_table(usable.groupBy(F.col("dst").alias("node")).agg(F.min(route).alias("route")))
+        if log and size:
+            offered = broadcast_if_small(changes.select("node"), size * fixed_row_bytes(changes))
+            rivals = reduce(DataFrame.union, log).join(offered, "node", "left_semi")
+            changes, size = scratch_table(_best_routes([changes, rivals]).where(F.col("route.age") == -hop))
+        log.append(changes)
+        if not size:
+            return _best_routes(log).select("node", "route.*").drop("age")
+        if len(log) > _MAX_LOGGED_HOPS:
+            log = [scratch_table(_best_routes(log))[0]]
+        frontier = changes.select(*named(src=F.col("node"), since=F.col("route.time")), "route.seed", "route.hops")
+
+
+def _best_routes(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("node").agg(F.min("route").alias("route"))
