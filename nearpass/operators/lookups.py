@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -18,10 +18,14 @@ def fixed_row_bytes(rows: DataFrame) -> int:
     return 32 + 8 * len(rows.columns)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark the rows for broadcast if their measured size is within the limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if size_bytes <= limit else rows
+    return F.broadcast(rows) if size_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

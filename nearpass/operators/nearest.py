@@ -4,15 +4,22 @@ A grid join needs a search distance, and no single one suits both a docked capsu
 So each object first gets a bound of its own: the distance to its neighbours along a space-filling curve,
 which is the distance to some other object and seldom much above the least. One exact join then searches
 within each object's bound, on a grid whose cell width suits that bound.
+
+Every state is a target on the grid of each width. Where a width has few probes, those are broadcast and its
+targets stay where they are. On the other grids, targets are shuffled only from areas that probes reach, and
+crowded cells are cut into tiles.
 """
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.functions.vectors import position
-from nearpass.operators.lookups import broadcast_if_small, fixed_row_bytes
+from nearpass.operators.lookups import as_lookup, broadcast_limit, fixed_row_bytes
 from nearpass.operators.ordered import in_order
-from nearpass.operators.proximity import CELL, Box, cell_of, in_cells
+from nearpass.operators.proximity import CELL, SAMPLES_PER_TILE, TILE_ROWS, Box, cell_of, in_cells
 from nearpass.operators.rows import named, stacked
 from nearpass.schemas import POSITION
 from nearpass.sources.scratch import checkpoint, checkpoint_measured
@@ -20,6 +27,9 @@ from nearpass.sources.scratch import checkpoint, checkpoint_measured
 # Cell widths are powers of this number, in km, and at least this many times the bound.
 _GRID_RATIO = 8.0
 _CELL_TO_BOUND = 3.0
+_MAX_CELLS_PER_PROBE = 8
+# An area is a cell of at least this width at any time, so that there are few of them.
+_LEAST_AREA_KM = 1024.0
 
 # The curve resolves 1/16 km within 65,536 km of the origin. Beyond that the bounds only get looser.
 _CURVE_BITS = 21
@@ -34,33 +44,87 @@ _SPREAD = (
 )
 
 
-def nearest_passes(states: DataFrame) -> DataFrame:
+def nearest_passes(states: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each ``satnum`` that shares an instant with another: ``nearest_id``, ``state_time``, ``distance_km``.
 
     Ties go to the earliest instant, then the smallest other object.
     """
     is_repeat = ~F.col("leads_spot") & (F.col("satnum") == F.col("previous_id"))
     points = checkpoint(_along_curve(states).where(~is_repeat))
-    bounds, measured = checkpoint_measured(_bounds(points), objects=F.count("*"), widths=F.collect_set("width"))
-    bounded = points.join(broadcast_if_small(bounds, measured["objects"] * fixed_row_bytes(bounds)), "satnum")
+    bounds = as_lookup(_bounds(points))
+    reached = in_cells(points.join(bounds, "satnum"), _within_bound(), _area_width(), ["width"])
+    areas = as_lookup(reached.groupBy("width", F.col(CELL).alias("area")).count())
+    rare, common = _split_widths(areas, _MAX_CELLS_PER_PROBE * fixed_row_bytes(_probes(points, bounds, [])))
+
+    def shuffled_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        targets = _targets(rows, common).withColumn("area", cell_of(position(), _area_width(), ["width"]))
+        return _probes(rows, bounds, common), targets.join(areas, ["width", "area"], "left_semi")
+
+    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
+    sampled_sides = shuffled_sides(points.sample(fraction, seed=0))
+    probes, targets = _tiled(shuffled_sides(points), sampled_sides, fraction * tile_rows)
+    found = _passes(probes, targets.hint("merge")).union(
+        _passes(F.broadcast(_probes(points, bounds, rare)), _targets(points, rare))
+    )
+    best = found.groupBy("satnum").agg(F.min(F.struct("distance_km", "state_time", "nearest_id")).alias("best"))
+    return best.select("satnum", "best.nearest_id", "best.state_time", "best.distance_km")
+
+
+def _within_bound() -> Box:
+    return Box.around(position(), F.col("bound"))
+
+
+def _area_width() -> Column:
+    return F.greatest("width", F.lit(_LEAST_AREA_KM))
+
+
+def _split_widths(areas: DataFrame, bytes_per_probe: int) -> tuple[list[float], list[float]]:
+    """The least used widths whose probes together fit the broadcast limit, and the other widths."""
+    used = sorted(areas.groupBy("width").agg(F.sum("count").alias("probes")).select("probes", "width").collect())
+    totals = accumulate(row.probes * bytes_per_probe for row in used)
+    widths, fitting = [row.width for row in used], sum(total <= broadcast_limit(areas.sparkSession) for total in totals)
+    return widths[:fitting], widths[fitting:]
+
 
-    grid = F.col("width"), ["state_time", "width"]
-    probes = in_cells(bounded, Box.around(position(), F.col("bound")), *grid)
+def _probes(points: DataFrame, bounds: DataFrame, widths: list[float]) -> DataFrame:
+    bounded = points.join(bounds.where(F.col("width").isin(widths)), "satnum")
+    placed = in_cells(bounded, _within_bound(), F.col("width"), ["state_time", "width"])
+    return placed.select(CELL, "state_time", "satnum", *POSITION, "bound")
+
+
+def _targets(points: DataFrame, widths: list[float]) -> DataFrame:
     # Of objects at one spot only the smallest is a target, so a docked stack makes no pairs among the rest.
-    targets = (
-        points.where("leads_spot")
-        .withColumn("width", F.explode(F.lit(list(measured["widths"])).cast("array<double>")))
-        .withColumn(CELL, cell_of(position(), *grid))
-    )
+    on_each_grid = points.where("leads_spot").withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
+    return on_each_grid.withColumn(CELL, cell_of(position(), F.col("width"), ["state_time", "width"]))
+
+
+def _tiled(sides: Sequence[DataFrame], samples: Sequence[DataFrame], samples_per_strip: float) -> Sequence[DataFrame]:
+    """Deal both sides of each crowded cell into strips, and let ``CELL`` name a pair of strips."""
+    sampled = DataFrame.union(*(rows.select(CELL, F.lit(side).alias("side")) for side, rows in enumerate(samples)))
+    counts = (F.floor(F.count_if(F.col("side") == side) / samples_per_strip) + 1 for side in (0, 1))
+    crowded = sampled.groupBy(CELL).agg(F.array(*counts).alias("strips")).where(F.array_max("strips") > 1)
+    crowded, measured = checkpoint_measured(crowded, cells=F.count("*"))
+    if not measured["cells"]:
+        return sides
+
+    def tiles(side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("strips")[index], F.lit(1)) for index in (side, 1 - side))
+        rows = sides[side].join(as_lookup(crowded), CELL, "left")
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), other - 1)))
+        strips = [F.pmod(F.xxhash64("satnum", *POSITION), own), F.col("other")]
+        return rows.withColumn(CELL, F.xxhash64(CELL, strips[side], strips[1 - side]))
+
+    return tiles(0), tiles(1)
+
+
+def _passes(probes: DataFrame, targets: DataFrame) -> DataFrame:
     distance = (position("b") - position("a")).length()
-    found = (
+    return (
         probes.alias("a")
-        .join(targets.hint("merge").alias("b"), [CELL, "state_time"])
+        .join(targets.alias("b"), [CELL, "state_time"])
         .where((F.col("a.satnum") != F.col("b.satnum")) & (distance <= F.col("a.bound")))
         .select(_both_views("a.satnum", "b.satnum"), "state_time", distance.alias("distance_km"))
     )
-    best = found.groupBy("satnum").agg(F.min(F.struct("distance_km", "state_time", "nearest_id")).alias("best"))
-    return best.select("satnum", "best.nearest_id", "best.state_time", "best.distance_km")
 
 
 def _both_views(one: str, other: str) -> Column:

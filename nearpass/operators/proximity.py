@@ -17,17 +17,16 @@ from operator import add, and_, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.functions.vectors import Vector, axes, position, velocity
-from nearpass.operators.lookups import as_lookup, broadcast_if_small, fixed_row_bytes
-from nearpass.operators.rows import named
-from nearpass.sources.scratch import checkpoint, checkpoint_measured
+from nearpass.functions.vectors import Vector, position, velocity
+from nearpass.operators.lookups import broadcast_if_small, fixed_row_bytes
+from nearpass.operators.tiling import OTHER_STRIP, OWN_STRIP, ROUNDING_MARGIN, in_tiles
+from nearpass.sources.scratch import checkpoint_measured
 
 # At this ratio of cell width to search distance a point is sent to 1.4 cells on average.
 CELL_TO_DISTANCE = 8.0
 # A cell with about this many rows or more is compared in tiles of this many rows a side.
 TILE_ROWS = 4096
 SAMPLES_PER_TILE = 16
-_ROUNDING_MARGIN = 1.0 + 1e-9
 
 CELL = "_cell"
 # Two sets of bits, of which the rows of a pair must have none in common.
@@ -46,9 +45,13 @@ class Box:
 
     @classmethod
     def around(cls, centre: Vector, reach: Column | float) -> "Box":
-        reach = reach * _ROUNDING_MARGIN
+        reach = reach * ROUNDING_MARGIN
         return cls([value - reach for value in centre], [value + reach for value in centre])
 
+    @property
+    def extents(self) -> list[tuple[Column, Column]]:
+        return list(zip(self.low, self.high, strict=True))
+
 
 @dataclass(frozen=True, eq=False)
 class PairRule:
@@ -123,11 +126,11 @@ def overlap_join(
         sides = (F.struct(*(f"{side}.{name}" for name in rows.columns)).alias(side) for side in "ab")
         return joined.select(*sides, copies.cast("long").alias("copies"))
 
-    crowded = _crowded_cells(in_cells(sample, box, cell_width, rule.keys), fraction * tile_rows)
+    crowded = crowded_cells(in_cells(sample, box, cell_width, rule.keys), fraction * tile_rows)
     if crowded is None:
         return pair_up(placed, placed, F.lit(1))
     calm = placed.join(crowded, CELL, "left_anti")
-    left, right = _tiled_sides(placed.join(crowded, CELL, "left_semi"), rule, tile_rows)
+    left, right = _tiled_sides(placed.join(crowded, CELL, "left_semi"), box, cell_width, rule, tile_rows)
     return pair_up(calm, calm, F.lit(1)).unionByName(pair_up(left, right, F.col("a._copies") * F.col("b._copies")))
 
 
@@ -154,16 +157,6 @@ def cell_of(point: Vector, cell_width: Column | float, keys: Sequence[str]) -> C
     return F.xxhash64(*keys, *(F.floor(value / cell_width) for value in point))
 
 
-def median_columns(vector: Vector) -> dict[str, Column]:
-    """Aggregates for a group's rough median vector, under the names that :func:`near_median` reads."""
-    return Vector(*(F.percentile_approx(component, 0.5, 100) for component in vector)).named(axes("_median"))
-
-
-def near_median(vector: Vector, length: float) -> Column:
-    """Whether a vector is so near its group's median that it differs from any other such by ``length`` at most."""
-    return (vector - Vector.of(axes("_median"))).length() * _ROUNDING_MARGIN <= length / 2
-
-
 def _is_pair(rule: PairRule) -> Column:
     conditions = [
         f"a.{CELL} = b.{CELL}",
@@ -176,38 +169,19 @@ def _is_pair(rule: PairRule) -> Column:
     return reduce(and_, map(F.expr, conditions)) & rule.where
 
 
-def _crowded_cells(sample: DataFrame, samples_per_tile: float) -> DataFrame | None:
-    """The cells that seem to need more than one tile, or None if there are none."""
+def crowded_cells(sample: DataFrame, samples_per_tile: float) -> DataFrame | None:
+    """The cells with more than so many sampled rows, ready to be joined, or None if there are none."""
     cells = sample.groupBy(CELL).count().where(F.col("count") > samples_per_tile).select(CELL)
     crowded, measured = checkpoint_measured(cells, cells=F.count("*"))
     return broadcast_if_small(crowded, measured["cells"] * fixed_row_bytes(crowded)) if measured["cells"] else None
 
 
-def _tiled_sides(rows: DataFrame, rule: PairRule, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+def _tiled_sides(rows: DataFrame, box: Box, cell_width: float, rule: PairRule, tile_rows: int) -> list[DataFrame]:
     """The two sides of the join for crowded cells, on which ``CELL`` now names one tile of the cell.
 
-    A row's kind is the set of conditions that it lacks. A cell's distinct rows of each kind are dealt into
-    strips, and a tile joins two strips whose kinds can pair. So a cloud of debris, or a docked swarm, with
-    one satellite passing through costs as many comparisons as it has members.
+    A cloud of debris, or a docked swarm, with one satellite passing through costs as many comparisons as it has
+    members.
     """
-    distinct, kinds = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))), 1 << len(rule.either)
-    if rule.differing:
-        # Standing out from the cell's median vector is one more condition that either row must meet.
-        medians = as_lookup(distinct.groupBy(CELL).agg(*named(**median_columns(rule.differing[0]))))
-        lacks = F.col(_LACKS) + F.when(near_median(*rule.differing), kinds).otherwise(0)
-        distinct, kinds = distinct.join(medians, CELL).withColumn(_LACKS, lacks), 2 * kinds
-    strips_by_kind = F.array(*(F.ceil(F.count_if(F.col(_LACKS) == kind) / tile_rows) for kind in range(kinds)))
-    strips = as_lookup(distinct.groupBy(CELL).agg(strips_by_kind.alias("_strips")))
-
-    own_kind, own_strip = F.col(_LACKS), F.pmod(F.xxhash64(*rows.columns), F.get("_strips", _LACKS)) + 1
-    other_kind, other_strip = F.col("_other_kind"), F.col("_other_strip")
-    spread = (
-        distinct.join(strips, CELL)
-        .withColumn("_other_kind", F.explode(F.lit(list(range(kinds)))))
-        .where((other_kind.bitwiseAND(own_kind) == 0) & (F.get("_strips", other_kind) > 0))
-        .withColumn("_other_strip", F.explode(F.sequence(F.lit(1).cast("long"), F.get("_strips", other_kind))))
-    )
-    return (
-        spread.withColumn(CELL, F.xxhash64(CELL, own_kind, own_strip, other_kind, other_strip)),
-        spread.withColumn(CELL, F.xxhash64(CELL, other_kind, other_strip, own_kind, own_strip)),
-    )
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    tiled = in_tiles(distinct, CELL, cell_width, box.extents, F.col(_LACKS), rule.differing, tile_rows)
+    return [tiled.withColumn(CELL, F.xxhash64(*tile)) for tile in ((OWN_STRIP, OTHER_STRIP), (OTHER_STRIP, OWN_STRIP))]

@@ -71,6 +71,16 @@ def test_a_docked_swarm_costs_no_comparisons_among_its_members(spark):
     assert close_states(swarm.withColumns(values), 5.0, min_speed_km_s=0.1).count() == 299_999
 
 
+def test_two_swarms_in_one_cell_cost_no_comparisons_with_each_other(spark):
+    # They are 20 km apart and cross at 7 km/s. One more object flies through the first.
+    values, second = {name: F.rand(seed) / 50 for seed, name in enumerate(POSITION + VELOCITY)}, F.col("satnum") % 2
+    values |= {name: values[name] + 10 for name in POSITION}
+    values["x_km"] += 20 * second
+    values["vx_km_s"] += F.when(F.col("satnum") == 1234, 3).otherwise(7 * second)
+    swarms = spark.range(300_000).select(F.col("id").alias("satnum"), F.lit(at(0)).alias("state_time"))
+    assert close_states(swarms.withColumns(values), 5.0, min_speed_km_s=0.1).count() == 149_999
+
+
 def test_the_fringe_of_a_swarm_still_pairs(spark):
     chance = np.random.default_rng(9)
     speeds = np.vstack([chance.normal(0, 0.03, (150, 3)), [(0.05, 0, 0), (-0.05, 0, 0), (-0.050001, 0, 0)]])
@@ -92,6 +102,13 @@ def test_absurd_coordinates_do_no_harm(spark):
     assert nearest == [(1, 2, 1.0), (2, 1, 1.0), (3, 1, math.inf), (4, 1, math.inf)]
 
 
+def test_nearest_passes_are_the_same_in_tiles(spark, cloud, request):
+    states = frame(spark, STATES, [*cloud, state(999, 0, (90_000, 0, 0))])
+    expected = tuples(nearest_passes(states))
+    request.getfixturevalue("without_broadcasts")
+    assert tuples(nearest_passes(states, tile_rows=4)) == expected
+
+
 def test_nearest_passes_at_all_scales(spark, cloud):
     docked = [state(500 + n, seconds, (900, 0, 0)) for n in range(30) for seconds in (600, 1200)]
     loners = [
@@ -182,6 +199,12 @@ def test_passes_between_steps_when_each_step_is_cut_into_pieces(spark):
     assert_all_passes_found(rows, found, more_than=50)
 
 
+def test_passes_between_steps_do_not_depend_on_the_size_of_the_groups(spark, usual_tables):
+    states = read_valid_states(spark, usual_tables)
+    small, large = (tuples(passes_within_steps(states, group_rows=rows)) for rows in (48, 4096))
+    assert small == large and len(small) > 2000
+
+
 def test_passes_between_steps_through_a_swarm(spark):
     chance, rows = np.random.default_rng(13), []
     for satnum in range(250):
