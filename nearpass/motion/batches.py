@@ -12,25 +12,34 @@ from nearpass.motion.grid import MotionModel, TimeGrid
 from nearpass.schemas import STATE_VALUES, STATES
 
 
-def batch_model(evaluate: Callable[[pd.DataFrame], np.ndarray]) -> MotionModel:
+def batch_model(evaluate: Callable[[pd.DataFrame], np.ndarray], hopeless_objects: int = 16) -> MotionModel:
     """Make a motion model of a vectorised function, which runs on the executors over Arrow batches.
 
     ``evaluate`` gets a frame with the catalog columns, the decoded elements and ``state_time`` (times in
     UTC). It returns an array with one row per input row and the six state values as columns. If it raises,
-    the batch is halved until the failing rows stand alone, and only their states are dropped.
+    the batch is halved until the failing rows stand alone, and only their states are dropped, with a warning.
+    A task in which it fails for ``hopeless_objects`` objects before it has ever succeeded fails the job.
     """
     labels = [name for name in STATES.names if name not in STATE_VALUES]
 
-    def salvage(frame: pd.DataFrame) -> np.ndarray:
-        try:
-            return np.asarray(evaluate(frame), dtype=np.float64)
-        except Exception as error:
-            if len(frame) > 1:
-                return np.vstack([salvage(frame.iloc[: len(frame) // 2]), salvage(frame.iloc[len(frame) // 2 :])])
-            logging.getLogger(__name__).debug("dropping a state of object %s: %r", frame["satnum"].iloc[0], error)
-            return np.full((1, len(STATE_VALUES)), np.nan)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        failures: dict[int, Exception] = {}
+        has_succeeded = False
+
+        def salvage(frame: pd.DataFrame) -> np.ndarray:
+            nonlocal has_succeeded
+            try:
+                values = np.asarray(evaluate(frame), dtype=np.float64)
+                has_succeeded = True
+                return values
+            except Exception as error:
+                if len(frame) == 1:
+                    failures.setdefault(frame["satnum"].iloc[0], error)
+                    if len(failures) >= hopeless_objects and not has_succeeded:
+                        raise RuntimeError(f"the model failed for every state of {len(failures)} objects") from error
+                    return np.full((1, len(STATE_VALUES)), np.nan)
+            return np.vstack([salvage(frame.iloc[: len(frame) // 2]), salvage(frame.iloc[len(frame) // 2 :])])
+
         for batch in filter(len, batches):
             frame = batch.to_pandas()
             values = salvage(
@@ -39,6 +48,8 @@ def batch_model(evaluate: Callable[[pd.DataFrame], np.ndarray]) -> MotionModel:
             if values.shape != (len(batch), len(STATE_VALUES)):
                 raise ValueError(f"the model gave an array of shape {values.shape} for {len(batch)} states")
             yield pa.RecordBatch.from_arrays([*batch.select(labels).columns, *values.T], [*labels, *STATE_VALUES])
+        for satnum, error in failures.items():
+            logging.getLogger(__name__).warning("dropped states of object %s: %r", satnum, error)
 
     def model(elements: DataFrame, grid: TimeGrid) -> DataFrame:
         return grid.expand(elements).mapInArrow(run, STATES)

@@ -1,14 +1,17 @@
 """Events straight from a catalog, for callers who have no use for the states in between."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.motion.grid import MotionModel, TimeGrid
 from nearpass.motion.sgp4 import sgp4
-from nearpass.plans.screening.events import screen
+from nearpass.plans.catalog.element_sets import decoded
+from nearpass.plans.screening.events import find_hits, ranked_events
 from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
-from nearpass.plans.states.propagation import CATALOG_DAY, propagate
+from nearpass.plans.states.propagation import CATALOG_DAY, spread_over_tasks, states_of
+from nearpass.schemas import CATALOG
 from nearpass.sources.owners import owners_in
 from nearpass.sources.tables import read_table
 
@@ -18,10 +21,11 @@ def screen_catalog(
 ) -> DataFrame:
     """The ranked events of a catalog over a grid.
 
-    The states are never stored, but computed anew for the search for crowded cells and for the join. With a
-    costly model it is better to store them first.
+    The states are computed once and never stored. Crowded cells are found from a sample of the catalog's rows.
     """
-    return screen(propagate(catalog, grid, model).states, catalog, owners, rules)
+    elements, _ = spread_over_tasks(decoded(catalog.select(CATALOG.names)), grid)
+    hits = find_hits(elements, rules, prepare=partial(states_of, grid=grid, model=model))
+    return ranked_events(hits, catalog, owners, rules)
 
 
 def screen_catalog_sgp4(spark: SparkSession, tables_dir: str, start: datetime = CATALOG_DAY) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listings and small control files on whatever file system a path names: local, HDFS or an object store."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -7,6 +8,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers take, with nothing in it read as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Entry(NamedTuple):
     """A file or folder."""
 
