@@ -3,13 +3,20 @@
 A change is written to a new folder. Only then is the small file ``_current.json``, which lists the folders
 that make up the table, replaced. A stop at any earlier moment leaves the previous table readable, and a
 merge can read the table that it replaces. There must be one writer at a time.
+
+Appended parts are merged in tiers: eight parts of one tier become one of the next. So the list stays short,
+and a row is rewritten only a logarithmic number of times.
 """
 
 import json
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearpass.functions.times import utc_date
@@ -17,62 +24,113 @@ from nearpass.sources.filesystem import Files
 from nearpass.sources.parquet import parquet_writer
 from nearpass.sources.tables import empty_table
 
+PARTS_PER_TIER = 8
 
-class VersionedTable:
-    """With ``time_column``, rows are kept by that column's UTC day, and work can be limited to recent days."""
+Label = str | int | None
+
+
+class Part(NamedTuple):
+    """A folder of the table. Its rows begin on ``first_day`` and end on ``last_day``, both in ISO form."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time_column: str | None = None):
-        self.spark, self.folder, self.schema, self.time_column = spark, folder.rstrip("/"), schema, time_column
+    path: str
+    first_day: str = date.min.isoformat()
+    last_day: str = date.max.isoformat()
+    tier: int = 0
+
+
+class VersionedTable:
+    """With ``time_column``, rows are kept by that column's UTC day, and work can be limited to some days.
+
+    Rows that last from there to an ``end_column`` belong to every day that they touch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        time_column: str | None = None,
+        end_column: str | None = None,
+    ):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self.time_column, self.end_column = time_column, end_column or time_column
         self._files = Files(spark)
         self._pointer = f"{self.folder}/_current.json"
 
     @property
-    def label(self) -> str | int | None:
+    def label(self) -> Label:
         """The label of the last change, by which a retried job can tell that its change is already in."""
         return self._current()["label"]
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The current rows, or only those of the day ``since`` and later."""
-        paths = [f"{self.folder}/{part}" for part in self._current()["parts"] if not self._is_before(part, since)]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
-
-    def replace(self, rows: DataFrame, label: str | int | None = None, since: date | None = None) -> None:
-        """Make ``rows`` the whole table, or its whole part from the day ``since`` on."""
-        written = self._write(rows, compact=True)
-        if any(self._is_before(part, since) for part in written):
-            raise ValueError(f"a change from {since} on holds rows of earlier days")
-        self._commit([part for part in self._current()["parts"] if self._is_before(part, since)] + written, label)
-
-    def append(self, rows: DataFrame, label: str | int | None = None) -> None:
-        """Add rows without rewriting any. ``replace(read())`` compacts a table after many appends."""
-        self._commit(self._current()["parts"] + self._write(rows, compact=False), label)
+    def parts(self) -> list[Part]:
+        """The folders that make up the table."""
+        return [Part(*part) for part in self._current()["parts"]]
+
+    def read(self, since: date | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows: all, those of the day ``since`` and later, or those of some ``days``."""
+        return self._read(list(filter(self._selection(since, days), self.parts())))
+
+    def replace(
+        self, rows: DataFrame, label: Label = None, since: date | None = None, days: Collection[date] | None = None
+    ) -> None:
+        """Put ``rows`` in place of those that :meth:`read` gives for the same arguments."""
+        is_selected, written = self._selection(since, days), self._write(rows, compact=True)
+        if not all(map(is_selected, written)):
+            raise ValueError(f"a change limited to {since or 'some days'} holds rows of earlier days or of other ones")
+        self._commit([part for part in self.parts() if not is_selected(part)] + written, label)
+
+    def append(self, rows: DataFrame, label: Label = None) -> None:
+        """Add rows, and merge the tiers that they fill."""
+        parts = self.parts() + self._write(rows, compact=False)
+        while full := _lowest_full_tier(parts):
+            merged = self._write(self._read(full), compact=True, tier=full[0].tier + 1)
+            parts = sorted(set(parts) - set(full)) + merged
+        self._commit(parts, label)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses. They are left to a retention job, as readers may still be in them."""
-        in_use = {part.partition("/")[0] for part in self._current()["parts"]}
+        in_use = {part.path.partition("/")[0] for part in self.parts()}
         return [entry.path for entry in self._files.entries(self.folder) if entry.name not in in_use]
 
-    def _write(self, rows: DataFrame, compact: bool) -> list[str]:
+    def _read(self, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.folder}/{part.path}" for part in parts))
+
+    def _write(self, rows: DataFrame, compact: bool, tier: int = 0) -> list[Part]:
         version = f"version-{uuid4().hex}"
         path, rows = f"{self.folder}/{version}", rows.select(self.schema.names)
         if self.time_column is None:
-            parquet_writer(rows).save(path)
-            return [version]
-        by_day = rows.withColumn("day", utc_date(self.time_column))
-        parquet_writer(by_day.hint("rebalance", "day") if compact else by_day).partitionBy("day").save(path)
-        return [f"{version}/{day.name}" for day in self._files.entries(path)]
-
-    def _commit(self, parts: list[str], label: str | int | None) -> None:
+            parquet_writer(rows.hint("rebalance") if tier else rows).save(path)
+            return [Part(version, tier=tier)]
+        by_day = rows.withColumn("days", F.concat_ws("_", utc_date(self.time_column), utc_date(self.end_column)))
+        parquet_writer(by_day.hint("rebalance", "days") if compact else by_day).partitionBy("days").save(path)
+        names = (entry.name for entry in self._files.entries(path))
+        return [Part(f"{version}/{name}", *name.removeprefix("days=").split("_"), tier) for name in names]
+
+    def _commit(self, parts: list[Part], label: Label) -> None:
         current = {"label": self.label if label is None else label, "parts": parts}
         self._files.write_text(self._pointer, json.dumps(current))
 
-    def _is_before(self, part: str, since: date | None) -> bool:
-        if since is not None and self.time_column is None:
+    def _selection(self, since: date | None, days: Collection[date] | None) -> Callable[[Part], bool]:
+        if self.time_column is None and (since, days) != (None, None):
             raise ValueError("only a table with a time column can be read or changed by day")
-        return since is not None and date.fromisoformat(part.partition("/day=")[2]) < since
+        if days is None:
+            return lambda part: part.last_day >= (since or date.min).isoformat()
+        wanted = [day.isoformat() for day in days]
+        return lambda part: any(part.first_day <= day <= part.last_day for day in wanted)
 
     def _current(self) -> dict:
         text = self._files.read_text(self._pointer)
         return json.loads(text) if text else {"label": None, "parts": []}
+
+
+def _lowest_full_tier(parts: list[Part]) -> list[Part]:
+    """The parts of the lowest tier that some days have filled, for all such days."""
+    alike = defaultdict(list)
+    for part in parts:
+        alike[part._replace(path="")].append(part)
+    full = [part for group in alike.values() if len(group) >= PARTS_PER_TIER for part in group]
+    lowest = min((part.tier for part in full), default=0)
+    return [part for part in full if part.tier == lowest]

@@ -1,17 +1,19 @@
 """Alerts to owners about very close hits, without repeating the alarm for a pair that stays close."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from nearpass.functions.times import HOUR, shifted
+from nearpass.functions.times import HOUR, shifted, utc_date
 from nearpass.functions.vectors import is_finite
-from nearpass.operators.calendar import checkpoint_with_first_day
 from nearpass.operators.lookups import as_lookup
 from nearpass.operators.throttle import throttle
 from nearpass.plans.catalog.registry import countries
 from nearpass.plans.hits.encounters import PAIR
 from nearpass.schemas import DOUBLE, HIT_FEED, LONG, STRING, TIMESTAMP, schema
+from nearpass.sources.scratch import checkpoint, checkpoint_measured
 from nearpass.streaming.job import StreamJob
 
 _ALERTS = schema(sat1=LONG, sat2=LONG, received_at=TIMESTAMP, country=STRING, hit_time=TIMESTAMP, distance_km=DOUBLE)
@@ -22,7 +24,9 @@ _CANDIDATE = (*PAIR, "received_at", *_TIES)
 class OwnerAlerts(StreamJob):
     """Reads hits in the order of ``received_at``. ``owners`` has ``satnum`` and ``owner``.
 
-    The stored alerts are the only state: the recent ones say which pairs are silenced, also after a restart.
+    The stored alerts say which pairs are silenced, also after a restart. The next batch may still bring a closer
+    hit with the latest ``received_at``, so alerts of that time wait in a table of their own until a later time
+    arrives. Each alert is then appended once and never corrected.
     """
 
     def __init__(
@@ -32,28 +36,42 @@ class OwnerAlerts(StreamJob):
         self.limit_km, self._silence = limit_km, round(silence_hours * HOUR)
         self._countries = as_lookup(countries(owners).select("satnum", "country"))
         self._alerts = self._table("alerts", _ALERTS, "received_at")
+        self._pending = self._table("pending", _ALERTS)
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        hits = reader.schema(HIT_FEED).parquet(landing)
-        return hits.where(is_finite("distance_km") & (F.col("distance_km") < self.limit_km)).select(*_CANDIDATE)
+        return reader.schema(HIT_FEED).parquet(landing).select(*_CANDIDATE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, since = checkpoint_with_first_day(batch, shifted("received_at", -self._silence))
-        if since is None or self._alerts.label == batch_id:
+        # The pending alerts are stored last, so until then a retry starts from the same ones.
+        if self._pending.label == batch_id:
             return
-        recent = self._alerts.read(since).select(*_CANDIDATE)
-        raised = throttle(recent.unionByName(arrived), PAIR, "received_at", _TIES, self._silence)
-        alerts = raised.join(recent, list(_CANDIDATE), "left_anti")
-        for side in PAIR:
-            alerts = alerts.join(self._countries.toDF(side, f"{side}_country"), side, "left")
-        addressees = F.array_distinct(F.array(*(F.coalesce(f"{side}_country", F.lit("")) for side in PAIR)))
-        self._alerts.append(alerts.withColumn("country", F.explode(addressees)), batch_id)
+        arrived, times = checkpoint_measured(
+            batch.select(*_CANDIDATE).union(self._pending.read().select(*_CANDIDATE)),
+            since=utc_date(F.min(shifted("received_at", -self._silence))).cast("string"),
+            latest=F.max(F.unix_micros("received_at")),
+        )
+        if times["latest"] is None:
+            return
+        close = arrived.where(is_finite("distance_km") & (F.col("distance_km") < self.limit_km))
+        recent = self._alerts.read(date.fromisoformat(times["since"])).select(*_CANDIDATE)
+        raised = throttle(recent.unionByName(close), PAIR, "received_at", _TIES, self._silence)
+        alerts = checkpoint(self._addressed(raised.join(recent, list(_CANDIDATE), "left_anti")))
+        is_final = F.unix_micros("received_at") < times["latest"]
+        if self._alerts.label != batch_id:
+            self._alerts.append(alerts.where(is_final), batch_id)
+        self._pending.replace(alerts.where(~is_final), batch_id)
 
     def read(self) -> DataFrame:
-        """One row per alert and country; an unknown owner is the empty text.
+        """One row per alert and country, pending ones included; an unknown owner is the empty text."""
+        is_between_writes = self._pending.label != self._alerts.label
+        return self.final_alerts() if is_between_writes else self.final_alerts().union(self._pending.read())
 
-        If a pair's rows of one ``received_at`` are split over two batches and the second has the closer hit,
-        that hit is appended as a correction, and only it shows here.
-        """
-        alerts = self._alerts.read().groupBy(*PAIR, "received_at", "country").agg(F.min(F.struct(*_TIES)).alias("hit"))
-        return alerts.select("*", "hit.*").select(_ALERTS.names)
+    def final_alerts(self) -> DataFrame:
+        """The append-only table of the alerts that can no longer change."""
+        return self._alerts.read()
+
+    def _addressed(self, alerts: DataFrame) -> DataFrame:
+        for side in PAIR:
+            alerts = alerts.join(self._countries.toDF(side, f"{side}_country"), side, "left")
+        addressees = F.array_distinct(F.array(*(F.coalesce(f"{side}_country", F.lit("")) for side in PAIR)))
+        return alerts.withColumn("country", F.explode(addressees))

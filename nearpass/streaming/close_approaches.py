@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from nearpass.operators.calendar import checkpoint_with_first_day
+from nearpass.functions.vectors import position
+from nearpass.operators.calendar import checkpoint_with_days
 from nearpass.operators.lookups import as_lookup
+from nearpass.operators.proximity import CELL, CELL_TO_DISTANCE, Box, cell_of, in_cells
 from nearpass.operators.rows import named
 from nearpass.plans.hits.encounters import PAIR
 from nearpass.plans.screening.events import find_hits
@@ -20,10 +22,11 @@ _HITS = schema(sat1=LONG, sat2=LONG, hit_time=TIMESTAMP, distance_km=DOUBLE, rel
 
 
 class LiveScreening(StreamJob):
-    """Screens each batch of raw states against itself and against the earlier states of its instants.
+    """Screens each batch of raw states against itself and against the earlier states near it.
 
     No state is ever too late. A stream-stream join would therefore hold all states in its state store
-    forever; here they lie in a table by day, of which a batch reads only the days that it can touch.
+    forever. Here they lie in a table by day; a batch reads only its own days, and pairs only the states in
+    the cells that its own reach into.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScreeningRules = STANDARD_RULES):
@@ -36,13 +39,12 @@ class LiveScreening(StreamJob):
         return valid_states(reader.schema(RAW_STATES).parquet(landing)).select(_SEEN_STATES.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, first_day = checkpoint_with_first_day(batch, "state_time")
-        if first_day is None or self._states.label == batch_id:
+        arrived, days = checkpoint_with_days(batch, "state_time")
+        if not days or self._states.label == batch_id:
             return
         # The hits go first, so that a retry finds the stored states as they were before this batch.
         if self._hits.label != batch_id:
-            instants = as_lookup(arrived.select("state_time").distinct())
-            earlier = self._states.read(first_day).join(instants, "state_time", "left_semi")
+            earlier = self._within_reach(self._states.read(days=days), arrived)
             states = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
             self._hits.append(find_hits(states, self.rules, involving=F.col("is_new")), batch_id)
         self._states.append(arrived, batch_id)
@@ -51,3 +53,9 @@ class LiveScreening(StreamJob):
         """One row per pair and instant, with the least distance and greatest speed of its hits so far."""
         extremes = named(distance_km=F.min("distance_km"), rel_velocity_km_s=F.max("rel_velocity_km_s"))
         return self._hits.read().groupBy(*PAIR, "hit_time").agg(*extremes)
+
+    def _within_reach(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        grid = 2 * CELL_TO_DISTANCE * self.rules.limit_km, ["state_time"]
+        touching = in_cells(arrived, Box.around(position(), self.rules.limit_km), *grid)
+        reached = as_lookup(touching.select(CELL).distinct())
+        return stored.withColumn(CELL, cell_of(position(), *grid)).join(reached, CELL, "left_semi").drop(CELL)

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from nearpass.functions.elements import epoch
+from nearpass.functions.times import day_start
+from nearpass.operators.calendar import checkpoint_with_days
 from nearpass.operators.framing import frame_blocks, records_of
+from nearpass.operators.lookups import as_lookup
 from nearpass.operators.rows import named
 from nearpass.plans.catalog.element_sets import newest_first
 from nearpass.plans.catalog.ingest import catalog_of
 from nearpass.schemas import DATE, LONG, STRING, TIMESTAMP, schema
-from nearpass.sources.element_files import FILE_KEYS, TEXT_OPTIONS, number_lines, with_origin
+from nearpass.sources.element_files import FILE_KEYS, TEXT_OPTIONS, read_whole_files, whole_file_paths, with_origin
+from nearpass.sources.scratch import checkpoint
 from nearpass.streaming.job import StreamJob
 
 _SETS = schema(
@@ -23,32 +28,54 @@ _SETS = schema(
     last_seen=DATE,
     run_date=DATE,
 )
+_FILE_SETS = StructType([*_SETS, *schema(file_name=STRING, run_start=TIMESTAMP)])
 
 
 class NewestElementSets(StreamJob):
-    """Reads whole files, in any order, from one folder per day. A file in parts must land within one batch."""
+    """Reads files, in any order, from one folder per day.
+
+    A batch may hold only some parts of a file, and a record may span two. So a batch only says which files to
+    read, with all the parts that have landed. What each file gave is kept, to be replaced if it is read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._sets = self._table("sets", _SETS)
+        self._by_file = self._table("files", _FILE_SETS, "run_start")
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return with_origin(reader.format("text").options(**TEXT_OPTIONS).load(landing))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sets.label == batch_id:
+        # The sets by file are stored last, so until then a retry finds the same files already read.
+        if self._by_file.label == batch_id:
             return
-        records = catalog_of(records_of(frame_blocks(number_lines(batch), FILE_KEYS), FILE_KEYS))
-        arrivals = records.withColumns({"epoch": epoch(), "record_count": F.lit(1), "last_seen": F.col("run_date")})
-        latest_day = (-F.unix_date("run_date")).alias("latest_day")
-        preference = F.struct(newest_first("epoch"), latest_day, "line1", "line2", "name", "epoch", "run_date")
-        merged = (
-            self._sets.read()
-            .unionByName(arrivals.select(_SETS.names))
-            .groupBy("satnum")
-            .agg(*named(best=F.min(preference), record_count=F.sum("record_count"), last_seen=F.max("last_seen")))
-        )
-        self._sets.replace(merged.select("*", "best.*"), batch_id)
+        blocks = frame_blocks(read_whole_files(self.spark, whole_file_paths(batch)), FILE_KEYS)
+        dated_files = blocks.select(*FILE_KEYS).distinct().withColumn("run_start", day_start("run_date"))
+        files, days = checkpoint_with_days(dated_files, "run_start")
+        sightings = {"epoch": epoch(), "record_count": F.lit(1), "last_seen": F.col("run_date")}
+        records = catalog_of(records_of(blocks, FILE_KEYS), "file_name").withColumns(sightings)
+        arrivals = checkpoint(_newest(records, *FILE_KEYS).withColumn("run_start", day_start("run_date")))
+
+        files, keys = as_lookup(files), list(FILE_KEYS)
+        is_first_reading = self._by_file.read(days=days).join(files, keys, "left_semi").isEmpty()
+        if self._sets.label != batch_id:
+            others = self._sets.read() if is_first_reading else self._by_file.read().join(files, keys, "left_anti")
+            self._sets.replace(_newest(others.unionByName(arrivals, allowMissingColumns=True)), batch_id)
+        if is_first_reading:
+            self._by_file.append(arrivals, batch_id)
+        else:
+            others = self._by_file.read(days=days).join(files, keys, "left_anti")
+            self._by_file.replace(others.unionByName(arrivals), batch_id, days=days)
 
     def read(self) -> DataFrame:
         return self._sets.read().drop("run_date")
+
+
+def _newest(sets: DataFrame, *keys: str) -> DataFrame:
+    """Merge the rows of each object, and of each value of ``keys``, into one with the newest set."""
+    carried = [name for name in ("line1", "line2", "name", "epoch", "run_date") if name not in keys]
+    preference = F.struct(newest_first("epoch"), (-F.unix_date("run_date")).alias("latest_day"), *carried)
+    totals = named(best=F.min(preference), record_count=F.sum("record_count"), last_seen=F.max("last_seen"))
+    merged = sets.groupBy("satnum", *keys).agg(*totals)
+    return merged.select("*", *(f"best.{name}" for name in carried)).drop("best")

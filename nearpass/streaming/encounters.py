@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from nearpass.functions.times import SECOND, shifted
-from nearpass.operators.calendar import checkpoint_with_first_day
+from nearpass.functions.times import SECOND
+from nearpass.operators.calendar import checkpoint_with_days
 from nearpass.plans.hits.encounters import ENCOUNTERS, GAP_SECONDS, as_encounters, measured_hits, merge_encounters
 from nearpass.schemas import HIT_FEED
 from nearpass.streaming.job import StreamJob
@@ -13,23 +13,23 @@ from nearpass.streaming.job import StreamJob
 class LiveEncounters(StreamJob):
     """A hit of any lateness may extend a stored encounter or join two; the superseded rows then go.
 
-    A session window would need a watermark, and so drop late hits. Here encounters are stored by the day
-    on which they end, and a batch rewrites only the days whose encounters its hits can reach.
+    A session window would need a watermark, and so drop late hits. Here encounters are stored by the days
+    that they span, and a batch reads and rewrites only those of the days that its hits can reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self._encounters = self._table("encounters", ENCOUNTERS, "last_time")
+        self._encounters = self._table("encounters", ENCOUNTERS, "first_time", "last_time")
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return as_encounters(measured_hits(reader.schema(HIT_FEED).parquet(landing))).select(ENCOUNTERS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, since = checkpoint_with_first_day(batch, shifted("first_time", -(self.gap_seconds + 1) * SECOND))
-        if since is not None and self._encounters.label != batch_id:
-            merged = merge_encounters(self._encounters.read(since).unionByName(arrived), self.gap_seconds)
-            self._encounters.replace(merged, batch_id, since)
+        arrived, days = checkpoint_with_days(batch, "first_time", margin=(self.gap_seconds + 1) * SECOND)
+        if days and self._encounters.label != batch_id:
+            merged = merge_encounters(self._encounters.read(days=days).unionByName(arrived), self.gap_seconds)
+            self._encounters.replace(merged, batch_id, days=days)
 
     def read(self) -> DataFrame:
         """All encounters, including those that may still grow."""

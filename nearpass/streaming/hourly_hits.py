@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from nearpass.functions.times import HOUR, elapsed, floor_time
 from nearpass.functions.vectors import is_finite
-from nearpass.operators.calendar import checkpoint_with_first_day
+from nearpass.operators.calendar import checkpoint_with_days
 from nearpass.operators.rows import named
 from nearpass.schemas import DOUBLE, HIT_FEED, LONG, TIMESTAMP, schema
 from nearpass.sources.scratch import checkpoint
@@ -36,8 +36,9 @@ class HourlyHits(StreamJob):
         if self._seen.label == batch_id:
             return
         is_timely = ~F.col("is_late")
-        arrived, first_day = checkpoint_with_first_day(batch, F.when(is_timely, F.col("hit_time")))
-        seen = self._seen.read(first_day) if first_day else self._seen.read().limit(0)
+        timed = batch.withColumn("counted_time", F.when(is_timely, F.col("hit_time")))
+        arrived, days = checkpoint_with_days(timed, "counted_time")
+        seen = self._seen.read(days=days)
         distance = F.min(F.when(is_timely & is_finite("distance_km"), F.col("distance_km")))
         hits = checkpoint(
             arrived.groupBy(*_HIT_KEY.names)

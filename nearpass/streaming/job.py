@@ -48,5 +48,5 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _table(self, name: str, schema: StructType, time_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, time_column)
+    def _table(self, name: str, schema: StructType, *time_columns: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, *time_columns)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from nearpass.functions.times import day_start
+from nearpass.operators.calendar import checkpoint_with_days
 from nearpass.plans.browse.cleaning import usable_events
 from nearpass.plans.browse.figures import key_figure_aggregates, satellite_names
-from nearpass.schemas import DATE, DOUBLE, EVENTS, LONG, dated, schema
+from nearpass.schemas import DATE, DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, dated, schema
 from nearpass.session import SHUFFLE_PARTITIONS
-from nearpass.sources.scratch import checkpoint
 from nearpass.streaming.job import StreamJob
 
 _TOTALS = {
@@ -20,14 +20,15 @@ _TOTALS = {
     "upcoming_24h": LONG,
 }
 _FIGURES = schema(run_date=DATE, **_TOTALS, unique_satellites=LONG)
+_COUNTED = schema(run_start=TIMESTAMP, satellite=STRING)
 
 
 class LiveKeyFigures(StreamJob):
     """A streaming aggregation without a watermark, so no event is too late.
 
-    Its state has one entry per run, with the running totals, and one per run and satellite name, which
-    tells whether a batch is the first to see that name. Unlike a streaming de-duplication, an aggregation
-    combines rows before the shuffle, so a name that is in a third of all events does no harm.
+    Its state has one entry per run, with the running totals, and one per run and satellite name. Unlike
+    a streaming de-duplication, an aggregation combines rows before the shuffle, so a name that is in a third of
+    all events does no harm. A name counts in the batch that first adds it to a stored table.
     """
 
     output_mode = "update"
@@ -35,6 +36,7 @@ class LiveKeyFigures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._figures = self._table("figures", _FIGURES)
+        self._counted = self._table("satellites", _COUNTED, "run_start")
 
     def start(self, landing: str, *, keep_running: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
         # Every state partition costs files in every batch, and adaptive execution cannot merge them. So unless
@@ -49,23 +51,26 @@ class LiveKeyFigures(StreamJob):
                 self.spark.conf.unset(SHUFFLE_PARTITIONS)
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        # In a stream the current time is that of the batch, and it stays the same when the batch is retried.
-        events = reader.schema(dated(EVENTS)).parquet(landing).withColumn("batch_time", F.current_timestamp())
-        entries = usable_events(events).withColumn("satellite", F.explode(F.array_append(satellite_names(), None)))
-        is_run, seen_in_one_batch = F.col("satellite").isNull(), F.min("batch_time") == F.max("batch_time")
-        return entries.groupBy("run_date", "satellite").agg(
-            *key_figure_aggregates(now=day_start("run_date"), is_event=is_run),
-            (~is_run & seen_in_one_batch).cast("long").alias("unique_satellites"),
-        )
+        events = usable_events(reader.schema(dated(EVENTS)).parquet(landing))
+        entries = events.withColumn("satellite", F.explode(F.array_append(satellite_names(), None)))
+        totals = key_figure_aggregates(now=day_start("run_date"), is_event=F.col("satellite").isNull())
+        return entries.groupBy("run_date", "satellite").agg(*totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The state advances only when the batch is computed, so even one that is already stored must be.
-        changed = checkpoint(batch.drop("satellite"))
+        changed, days = checkpoint_with_days(batch.withColumn("run_start", day_start("run_date")), "run_start")
+        # The counted names are stored last, so until then a retry finds the same names new.
+        if self._counted.label == batch_id:
+            return
+        news = changed.join(self._counted.read(days=days), _COUNTED.names, "left_anti")
+        is_name = F.col("satellite").isNotNull()
         if self._figures.label != batch_id:
+            added = news.withColumn("unique_satellites", is_name.cast("long")).select(_FIGURES.names)
             newest_totals = (F.max_by(name, "conjunctions").alias(name) for name in _TOTALS)
-            runs = self._figures.read().unionByName(changed).groupBy("run_date")
+            runs = self._figures.read().unionByName(added).groupBy("run_date")
             satellites = F.sum("unique_satellites").alias("unique_satellites")
             self._figures.replace(runs.agg(*newest_totals, satellites), batch_id)
+        self._counted.append(news.where(is_name), batch_id)
 
     def read(self) -> DataFrame:
         return self._figures.read()

@@ -10,6 +10,8 @@ from nearpass.errors import IncompleteOutputError, NearpassError, NoInputError
 from nearpass.plans.catalog.history import MasterCatalog
 from nearpass.plans.forecasts.current import CurrentForecast
 from nearpass.schemas import CATALOG, EVENTS, LONG, TIMESTAMP, dated, schema
+from nearpass.sources import versioned
+from nearpass.sources.filesystem import Files
 from nearpass.sources.scratch import scratch_folder, shared_folder
 from nearpass.sources.snapshots import SnapshotStore
 from nearpass.sources.versioned import VersionedTable
@@ -69,6 +71,36 @@ def test_a_failed_rewrite_leaves_the_published_snapshot_whole(spark, store):
     assert tuples(store.read_latest(), "id") == [(0,), (1,)]
 
 
+@pytest.mark.parametrize(("writes_before_crash", "visible"), [(0, 1), (1, 1), (2, 2), (3, 2)])
+def test_a_crash_during_a_rewrite_leaves_one_whole_snapshot(spark, store, monkeypatch, writes_before_crash, visible):
+    store.write(spark.range(1), day(0))
+    store.publish(day(0))
+    write_text, allowed = Files.write_text, iter(range(writes_before_crash))
+
+    def write_or_crash(files, path, text):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        write_text(files, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Files, "write_text", write_or_crash)
+        store.write(spark.range(2), day(0))
+    assert (store.read_latest().count(), store.receipt(day(0)).rows, store.dates()) == (visible, visible, [day(0)])
+    store.write(spark.range(3), day(0))
+    assert store.read_latest().count() == spark.read.parquet(store.folder).count() == 3
+
+
+def test_appended_parts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
+    table = VersionedTable(spark, str(tmp_path), TIMED, "time")
+    table.append(frame(spark, TIMED, [(-1, at(86400))]))
+    (other_day,) = table.parts()
+    for number in range(5):
+        table.append(frame(spark, TIMED, [(number, at(number))]), number)
+    assert sorted(part.tier for part in set(table.parts()) - {other_day}) == [0, 2] and other_day in table.parts()
+    assert (tuples(table.read(days=[day(0)]), "id"), table.label) == ([(number,) for number in range(5)], 4)
+
+
 def test_a_failed_change_leaves_the_previous_table_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), IDS)
     table.replace(spark.range(2), "first")

@@ -59,6 +59,45 @@ def test_an_old_set_in_a_later_file_does_not_replace_a_newer_one(deliver, tmp_pa
     assert found == [(1, "NEW", 4, day(2)), (2, "OTHER", 1, day(2))]
 
 
+def test_a_file_in_parts_loses_no_record_at_one_file_per_batch(spark, tmp_path):
+    lines = [line for number in (1, 2, 3) for line in (f"SAT {number}", *element_lines(number))]
+    write_lines(tmp_path / "landing" / "2026-01-01" / "a.tle" / "part-0", lines[:5])
+    write_lines(tmp_path / "landing" / "2026-01-01" / "a.tle" / "part-1", lines[5:])
+    job = NewestElementSets(spark, str(tmp_path / "job"))
+    job.catch_up(str(tmp_path / "landing"), files_per_batch=1)
+    assert tuples(job.read(), "name", "record_count") == [("SAT 1", 1), ("SAT 2", 1), ("SAT 3", 1)]
+
+
+def test_a_part_that_lands_later_completes_its_file(deliver, tmp_path):
+    folder = tmp_path / "landing" / "2026-01-01"
+    write_lines(folder / "b.tle", ["SAT 2", *element_lines(2)])
+    write_lines(folder / "a.tle" / "part-1", [*element_lines(1), "SAT 2", *element_lines(2)])
+    assert tuples(deliver(NewestElementSets).read(), "name", "record_count") == [("SAT 2", 2)]
+    write_lines(folder / "a.tle" / "part-0", ["SAT 1"])
+    assert tuples(deliver(NewestElementSets).read(), "name", "record_count") == [("SAT 1", 1), ("SAT 2", 2)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "schema", "row_at"),
+    [
+        (LiveEncounters, HIT_FEED, lambda number, seconds: hit(0, number, seconds)),
+        (LiveScreening, RAW_STATES, lambda n, seconds: as_raw([state(n, seconds, (7000, n, 0), (n, 0, 0))])[0]),
+    ],
+    ids=["encounters", "screening"],
+)
+def test_a_very_late_row_leaves_other_days_unread(deliver, tmp_path, make_job, schema, row_at):
+    before = deliver(make_job, schema, [row_at(1, (24 * days + 12) * HOURS) for days in range(4)]).read().count()
+    later_days = {path: path.read_bytes() for path in (tmp_path / "job").glob("*/*/days=*-0[234]/*.parquet")}
+    # While the late row is processed these files are deliberately unreadable.
+    for path, content in later_days.items():
+        path.write_bytes(bytes(len(content)))
+    job = deliver(make_job, schema, [row_at(2, 12 * HOURS)])
+    for path, content in later_days.items():
+        path.write_bytes(content)
+    assert len(later_days) == 3 and job.read().count() == before + 1
+    assert set((tmp_path / "job").glob("*/*/days=*-0[234]/*.parquet")) == set(later_days)
+
+
 def test_states_meet_across_batches_however_late(deliver):
     first = [state(1, 0, (7000, 0, 0)), state(1, 900_000, (7000, 0, 0)), state(2, 900_000, (7000, 3, 0), (1, 0, 0))]
     assert deliver(LiveScreening, RAW_STATES, as_raw(first)).read().count() == 1
@@ -108,6 +147,16 @@ def test_silences_outlast_restarts_and_are_not_prolonged(spark, deliver):
     ]
 
 
+def test_an_arrival_time_split_over_two_batches_stores_one_alert(spark, tmp_path):
+    job = OwnerAlerts(spark, str(tmp_path), frame(spark, "satnum long, owner string", []))
+    shown = []
+    for number, row in enumerate([hit(1, 2, 0, 0.9, received=5), hit(1, 2, 1, 0.2, received=5), hit(3, 4, 6, 4.0)]):
+        job.process(frame(spark, HIT_FEED, [row]), number)
+        shown += tuples(job.read(), "distance_km")
+    stored = spark.read.parquet(str(tmp_path / "alerts"), recursiveFileLookup=True)
+    assert shown == [(0.9,), (0.2,), (0.2,)] and tuples(stored, "sat1", "distance_km") == [(1, 0.2)]
+
+
 def test_key_figures_count_each_satellite_once_over_all_batches(deliver):
     deliver(LiveKeyFigures, dated(EVENTS), [event(1, 2, 0, 1.0), event(1, 3, 86401, 2.0, obj2_type="DEBRIS")])
     job = deliver(
