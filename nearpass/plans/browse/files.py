@@ -18,17 +18,25 @@ from nearpass.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_MAX_WARNINGS = 1000
 _REPORTS = StructType([*dated(EVENTS), *schema(country=STRING)])
 
 
 def load_events(spark: SparkSession, path: str) -> DataFrame:
     """The clean events, with their ``file_name``, of a CSV file, a Parquet file or a folder of such files.
 
-    A file that lacks required columns is named in a warning and left out.
+    A file that lacks required columns is left out. Warnings name such files, and those with records that a line
+    break or the end of the file cuts off inside quotes.
     """
     files = read_event_files(spark, path)
-    for file in files.rejected.toLocalIterator(prefetchPartitions=True):
-        log.warning("rejected %s: it lacks the columns %s", file.file_name, file.missing_columns)
+    lacking = F.format_string("rejected %s: it lacks the columns %s", "file_name", "missing_columns")
+    cut_off = F.format_string("%s has %d records that break off inside quotes and may be lost", "file_name", "records")
+    complaints = files.rejected.select(lacking.alias("text")).union(files.broken.select(cut_off))
+    first = complaints.orderBy("text").take(_MAX_WARNINGS)
+    for complaint in first:
+        log.warning("%s", complaint.text)
+    if len(first) == _MAX_WARNINGS:
+        log.warning("there are %d such warnings in all; read_event_files gives them as tables", complaints.count())
     return clean_events(files.events)
 
 
@@ -104,8 +112,8 @@ def event_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_exports(read_table(spark, tables_dir, "event_exports"))
 
 
-def export_owner_reports(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
+def export_owner_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Write each owner's report over all runs, and summarise the reports as read back."""
-    folder = output_folder or scratch_folder(spark, "owner-reports")
+    folder = store or scratch_folder(spark, "owner-reports")
     write_owner_reports(read_table(spark, tables_dir, "conjunction_archive"), folder)
     return summarise_reports(read_owner_reports(spark, folder))

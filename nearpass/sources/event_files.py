@@ -1,11 +1,11 @@
 """Event lists that arrive as files: CSV, each with a header of its own, or Parquet.
 
 Spark's CSV reader applies one header to all files of a read. These files differ in their columns, so they
-are read as lines, and each record finds its fields through its own file's header. A record is one line.
+are read as lines, and each record finds its fields through its own file's header. A record is one line;
+lines that end inside quotes, as when a name holds a line break, are counted so that they can be reported.
 """
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -24,8 +24,9 @@ from nearpass.functions.text import parse_integer, parse_number, percent_decoded
 from nearpass.functions.times import parse_instant
 from nearpass.operators.lookups import as_lookup
 from nearpass.operators.rows import computed_once, named
-from nearpass.schemas import DOUBLE, EVENTS, STRING, TIMESTAMP, schema
-from nearpass.sources.filesystem import Files
+from nearpass.schemas import DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, schema
+from nearpass.sources.filesystem import Files, literal_path
+from nearpass.sources.parquet import files_by_layout
 from nearpass.sources.scratch import checkpoint
 from nearpass.sources.tables import empty_table
 
@@ -36,20 +37,26 @@ REQUIRED_COLUMNS = tuple(sorted(set(EVENTS.names) - {"obj1", "obj2"}))
 
 _FILE_EVENTS = StructType([*schema(file_name=STRING), *EVENTS])
 _REJECTED = schema(file_name=STRING, missing_columns=STRING)
+_BROKEN = schema(file_name=STRING, records=LONG)
 
 # One field and the comma after it: either quoted, with doubled quotes inside, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+"(?:[^"]++|"")*+$'
 
 
 @dataclass(frozen=True)
 class EventFiles:
-    """``events`` has the typed records with their ``file_name``; ``rejected`` has ``missing_columns`` per file."""
+    """``events`` has the typed records with their ``file_name``.
+
+    Per file, ``rejected`` has the ``missing_columns``, and ``broken`` the number of ``records`` cut off inside quotes.
+    """
 
     events: DataFrame
     rejected: DataFrame
+    broken: DataFrame
 
     def union(self, other: "EventFiles") -> "EventFiles":
-        return EventFiles(self.events.unionByName(other.events), self.rejected.unionByName(other.rejected))
+        return EventFiles(**{name: rows.unionByName(vars(other)[name]) for name, rows in vars(self).items()})
 
 
 def read_event_files(spark: SparkSession, path: str) -> EventFiles:
@@ -61,7 +68,7 @@ def read_event_files(spark: SparkSession, path: str) -> EventFiles:
     goes_by_name = csv_files or files.is_folder(path)
     parquet_files = [name for name in listed if name.endswith(".parquet")] if goes_by_name else listed
     parts = [_read_csv(spark, path, csv_files)] if csv_files else []
-    parts += _read_parquet(spark, parquet_files)
+    parts += _read_parquet(spark, parquet_files) if parquet_files else []
     if not parts:
         raise NoInputError(f"there are no CSV or Parquet files at {path}")
     return reduce(EventFiles.union, parts)
@@ -137,16 +144,19 @@ def _read_csv(spark: SparkSession, path: str, listed: list[str]) -> EventFiles:
         .select(*named(**origin, position=F.monotonically_increasing_id(), line=F.regexp_replace("value", r"\r\z", "")))
     )
     place = F.struct("split", "position")
-    tops = lines.groupBy("path").agg(*named(top=F.min_by("position", place), header=F.min_by("line", place)))
+    is_broken = F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)
+    per_file = named(top=F.min_by("position", place), header=F.min_by("line", place), records=F.count_if(is_broken))
+    tops = lines.groupBy("path").agg(*per_file)
     tops = tops.withColumn("header", split_fields(F.col("header")))
     described = {"file_name": _file_name(F.col("path")), "missing_columns": missing_columns(F.col("header"))}
-    headers = as_lookup(tops.select("path", "top", *named(**described, **field_places(F.col("header")))))
+    headers = as_lookup(tops.select("path", "top", "records", *named(**described, **field_places(F.col("header")))))
 
     records = lines.join(headers.where(F.col("missing_columns") == ""), "path").where(F.col("position") != F.col("top"))
     # An empty file has no line and so no header; only the listing knows of it.
     verdicts = _file_names(spark, listed).join(headers, "file_name", "left")
     rejected = verdicts.fillna({"missing_columns": ",".join(REQUIRED_COLUMNS)}).where(F.col("missing_columns") != "")
-    return EventFiles(parse_records(records).select(_FILE_EVENTS.names), rejected.select(_REJECTED.names))
+    broken = headers.where(F.col("records") > 0).select(_BROKEN.names)
+    return EventFiles(parse_records(records).select(_FILE_EVENTS.names), rejected.select(_REJECTED.names), broken)
 
 
 def _read_parquet(spark: SparkSession, listed: list[str]) -> Iterator[EventFiles]:
@@ -154,29 +164,28 @@ def _read_parquet(spark: SparkSession, listed: list[str]) -> Iterator[EventFiles
 
     def schema_of(path: str) -> StructType:
         try:
-            return spark.read.option("ignoreCorruptFiles", "true").parquet(_literal_path(path)).schema
+            return spark.read.option("ignoreCorruptFiles", "true").parquet(_as_input(path)).schema
         except AnalysisException as error:
             log.warning("cannot read %s: %s", path, error.getMessage())
             return StructType()
 
-    by_schema = defaultdict(list)
+    by_schema, layouts, none_broken = defaultdict(list), files_by_layout(spark, listed), empty_table(spark, _BROKEN)
     with ThreadPoolExecutor() as pool:
-        for path, columns in zip(listed, pool.map(schema_of, listed), strict=True):
-            by_schema[columns].append(path)
+        for paths, columns in zip(layouts, pool.map(schema_of, (paths[0] for paths in layouts)), strict=True):
+            by_schema[columns] += paths
 
     for columns, paths in by_schema.items():
         if missing := ",".join(name for name in REQUIRED_COLUMNS if name not in columns.names):
             rejected = _file_names(spark, paths).withColumn("missing_columns", F.lit(missing))
-            yield EventFiles(empty_table(spark, _FILE_EVENTS), rejected)
+            yield EventFiles(empty_table(spark, _FILE_EVENTS), rejected, none_broken)
         else:
-            rows = spark.read.schema(columns).parquet(*map(_literal_path, paths))
+            rows = spark.read.schema(columns).parquet(*map(_as_input, paths))
             events = conform_events(rows.withColumn("file_name", _file_name(F.col("_metadata.file_path"))))
-            yield EventFiles(events.select(_FILE_EVENTS.names), empty_table(spark, _REJECTED))
+            yield EventFiles(events.select(_FILE_EVENTS.names), empty_table(spark, _REJECTED), none_broken)
 
 
-def _literal_path(uri: str) -> str:
-    """A listed file's path in the form that readers take, with nothing in it read as a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _as_input(uri: str) -> str:
+    return literal_path(unquote(uri))
 
 
 def _file_names(spark: SparkSession, paths: list[str]) -> DataFrame:

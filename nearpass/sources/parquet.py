@@ -1,8 +1,14 @@
-"""Writing Parquet with a check that all rows arrived."""
+"""Writing Parquet with a check that all rows arrived, and telling files apart by their columns."""
 
+import hashlib
+import re
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.errors import IncompleteOutputError
@@ -31,3 +37,29 @@ def check_row_count(path: str, expected: int, found: int) -> None:
     """Raise unless a stored table holds as many rows as it should."""
     if found != expected:
         raise IncompleteOutputError(f"{path} holds {found} rows instead of {expected}")
+
+
+def files_by_layout(spark: SparkSession, uris: list[str]) -> list[list[str]]:
+    """Group files whose footers declare the same columns, reading only the footers and in one Spark job.
+
+    A file that is damaged, or lies in a store that Arrow cannot reach, is a group of its own.
+    """
+
+    def layout(uri: str) -> str:
+        try:
+            store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            footer = pq.read_metadata(path, filesystem=store)
+        except (OSError, pa.ArrowException):
+            return uri
+        # The first line of a printed schema is the address of the object.
+        columns = str(footer.schema).partition("\n")[2].encode()
+        spark_types = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+        return hashlib.sha256(columns + spark_types).hexdigest()
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["uri"].to_pylist()), pa.string()))
+
+    listing = spark.createDataFrame(pa.table({"uri": uris}))
+    layouts = listing.mapInArrow(read_footers, "uri string, layout string").toArrow()
+    return layouts.group_by("layout").aggregate([("uri", "list")])["uri_list"].to_pylist()
