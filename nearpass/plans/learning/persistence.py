@@ -22,8 +22,8 @@ from nearpass.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 _FORECAST = ["run_date", *SIDES, TIME]
-# No sound feature comes near this. Clipping to it keeps one absurd row from upsetting the fit.
-_FEATURE_BOUND = 1000.0
+# Sound measurements lie well below this, where the compression in _features is all but linear.
+_MEASUREMENT_SCALE = 20.0
 
 
 def cases(events: DataFrame, published: Collection[date]) -> DataFrame:
@@ -99,16 +99,22 @@ def learn_event_persistence(spark: SparkSession, tables_dir: str, train_before:
 
 
 def _features() -> dict[str, Column]:
-    """What is known on the day of the forecast. Nothing here comes from a later run."""
-    km, previous = F.col("km"), F.col("previous_km")
-    features = {
+    """What is known on the day of the forecast. Nothing here comes from a later run.
+
+    Large measurements are compressed, keeping their order, so that one absurd row cannot upset the fit.
+    """
+
+    def compressed(value: Column) -> Column:
+        return F.asinh(F.asinh(value / _MEASUREMENT_SCALE)) * _MEASUREMENT_SCALE
+
+    km, previous = compressed(F.col("km")), compressed(F.col("previous_km"))
+    return {
         "km": km,
         "km_squared": km * km,
-        "speed": F.col("speed"),
-        "lead_days": elapsed(day_start("run_date"), TIME) / DAY,
+        "speed": compressed(F.col("speed")),
+        "lead_days": compressed(elapsed(day_start("run_date"), TIME) / DAY),
         "debris": F.col("debris"),
         "satellites": F.col("satellites"),
         "seen_before": previous.isNotNull().cast("double"),
         "change_km": F.coalesce(F.abs(km - previous), F.lit(0.0)),
     }
-    return {name: F.greatest(F.least(value, F.lit(_FEATURE_BOUND)), F.lit(0.0)) for name, value in features.items()}
