@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,18 @@ STREAMS = {
     "alerts": OwnerAlerts,
 }
 
+# The parameters that some reports have, each with its option, its type and its meaning.
+_REPORT_SETTINGS = {
+    "store": ("--store", str, "folder for the tables that the report keeps (default: a new scratch folder)"),
+    "start": ("--start", datetime.fromisoformat, "first instant of the states (default: now)"),
+    "now": ("--now", datetime.fromisoformat, "start of the upcoming 24 hours (default: now)"),
+    "train_before": ("--train-before", date.fromisoformat, "first run to predict (default: five days ago)"),
+    "model": ("--model", str, "motion model"),
+    "days": ("--days", float, "horizon"),
+    "step_minutes": ("--step", float, "minutes between instants"),
+}
+_TESTED_PERIOD = timedelta(days=5)
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -126,7 +138,15 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the reports over a folder of the standard tables."""
-    rows = reports()[args.name](spark, args.tables)
+    report, now = reports()[args.name], datetime.now(UTC)
+    accepted = inspect.signature(report).parameters
+    given = {name: value for name in _REPORT_SETTINGS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - accepted.keys():
+        raise NearpassError(f"{args.name} has no use for {', '.join(_REPORT_SETTINGS[name][0] for name in unknown)}")
+    settings = {"start": now, "now": now, "train_before": now.date() - _TESTED_PERIOD, **given}
+    if "model" in settings:
+        settings["model"] = MODELS[settings["model"]]
+    rows = report(spark, args.tables, **{name: value for name, value in settings.items() if name in accepted})
     if args.output:
         log.info("wrote %d rows to %s", overwrite_checked(rows, args.output)["rows"], args.output)
     else:
@@ -192,6 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
     report = add("report", _report, tables="folder of the standard tables")
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
     report.add_argument("--output", help="store the result here instead of showing its first rows")
+    for name, (option, kind, meaning) in _REPORT_SETTINGS.items():
+        report.add_argument(option, dest=name, type=kind, choices=MODELS if name == "model" else None, help=meaning)
 
     stream = add("stream", _stream, landing="folder in which files land", folder="folder for tables and progress")
     stream.add_argument("name", choices=STREAMS)
@@ -202,7 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_motion_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--model", choices=MODELS, default="two-body", help="default: %(default)s")
+    command.add_argument("--model", choices=MODELS, default="sgp4", help="default: %(default)s")
     command.add_argument("--days", type=float, default=7, help="horizon (default: %(default)s)")
     command.add_argument("--step", type=float, default=10, help="minutes between instants (default: %(default)s)")
 

@@ -83,9 +83,9 @@ def build_dashboard(
     return Dashboard(rows, panels)
 
 
-def dashboard_report(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
+def dashboard_report(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Store the dashboard's opening view of the latest published run, and return its rows."""
     archive, run_log = (read_table(spark, tables_dir, name) for name in ("conjunction_archive", "run_log"))
     dashboard = build_dashboard(latest_published(archive, run_log))
-    dashboard.save(output_folder or scratch_folder(spark, "dashboard"))
+    dashboard.save(store or scratch_folder(spark, "dashboard"))
     return dashboard.rows

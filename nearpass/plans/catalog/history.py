@@ -95,18 +95,19 @@ def changes_between_days(catalogs: DataFrame) -> DataFrame:
     )
 
 
-def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master table after merging the archived days one by one, and the last one again as a retried job would."""
+def catalog_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The master table in ``store``, or a new one, after merging the archived days into it one by one."""
     archive = read_table(spark, tables_dir, "catalog_archive")
-    master, days = MasterCatalog(spark, scratch_folder(spark, "master-catalog")), days_in(archive, "run_date")
-    for day in days + days[-1:]:
+    master = MasterCatalog(spark, store or scratch_folder(spark, "master-catalog"))
+    for day in days_in(archive, "run_date"):
         master.merge(archive.where(F.col("run_date") == day))
     return master.read()
 
 
-def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each object's names and types as periods of validity."""
-    return write_history(read_table(spark, tables_dir, "catalog_archive"), scratch_folder(spark, "catalog-history"))
+    archive = read_table(spark, tables_dir, "catalog_archive")
+    return write_history(archive, store or scratch_folder(spark, "catalog-history"))
 
 
 def catalog_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,11 +53,10 @@ class CurrentForecast:
         return self._table.read()
 
 
-def merge_current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forecast after merging all published runs, and the last one again as a retried job would."""
-    published = published_dates(read_table(spark, tables_dir, "run_log"))
-    events = read_usable_events(spark, tables_dir).where(F.col("run_date").isin(published))
-    forecast = CurrentForecast(spark, scratch_folder(spark, "current-forecast"))
-    forecast.merge(events)
-    forecast.merge(events.where(F.col("run_date") == forecast.last_run))
+def merge_current_forecast(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The forecast in ``store``, or a new one, after merging the published runs from its last merged one on."""
+    forecast = CurrentForecast(spark, store or scratch_folder(spark, "current-forecast"))
+    since = forecast.last_run or date.min
+    due = [day for day in published_dates(read_table(spark, tables_dir, "run_log")) if day >= since]
+    forecast.merge(read_usable_events(spark, tables_dir).where(F.col("run_date").isin(due)))
     return forecast.read()

@@ -47,15 +47,13 @@ class RankedEvents:
         return self._table.read()
 
 
-def incremental_rescreen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The events after screening the catalogued objects and then adding all others, twice as a retried job would."""
+def incremental_rescreen(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The events after screening the catalogued objects and then adding all others."""
     catalogued = read_table(spark, tables_dir, "tle_catalog").select("satnum", F.lit(1).alias("delivery")).distinct()
     states = read_valid_states(spark, tables_dir).drop("name").join(as_lookup(catalogued), "satnum", "left")
     states = checkpoint(states.fillna({"delivery": 2}))
 
-    stored = RankedEvents(spark, scratch_folder(spark, "ranked-events"))
-    stored.merge(events_of_delivery(states, 1), 1)
-    added = checkpoint(events_of_delivery(states, 2))
-    stored.merge(added, 2)
-    stored.merge(added, 2)
+    stored = RankedEvents(spark, store or scratch_folder(spark, "ranked-events"))
+    for delivery in (1, 2):
+        stored.merge(events_of_delivery(states, delivery), delivery)
     return stored.read()

@@ -69,7 +69,7 @@ def split_states(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataF
     return stored.groupBy("satnum").agg(F.count("*").alias("rows_in"), *counts)
 
 
-def validate_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_states(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Per object, how many rows of raw model output are valid and why the others are not."""
-    folder = scratch_folder(spark, "checked-states")
+    folder = store or scratch_folder(spark, "checked-states")
     return split_states(read_table(spark, tables_dir, "state_vectors"), f"{folder}/valid", f"{folder}/quarantine")

@@ -1,9 +1,12 @@
 """The command line, from element files to the dashboard."""
 
+from pathlib import Path
+from tempfile import mkdtemp
+
 import pytest
 
-from nearpass.cli import main
-from tests.tables import tuples, write_crossing_orbits, write_lines
+from nearpass.cli import build_parser, main
+from tests.tables import at, catalog_row, day, tuples, write_crossing_orbits, write_lines, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,3 +46,25 @@ def test_reports_and_streams(spark, usual_tables, tmp_path):
     write_crossing_orbits(tmp_path, 0)
     folders = ["--landing", str(tmp_path / "raw"), "--folder", str(tmp_path / "job"), "--once"]
     assert (main(["stream", "element-sets", *folders]), main(["stream", "alerts", *folders])) == (0, 1)
+
+
+def test_reports_keep_their_tables_in_a_store_and_take_their_dates(spark, tmp_path):
+    def report(name, *options, **tables):
+        folder = Path(mkdtemp(dir=tmp_path))
+        places = ["--tables", write_tables(folder, **tables), "--output", str(folder / "result")]
+        assert main(["report", name, *places, *options]) == 0
+        return spark.read.parquet(str(folder / "result"))
+
+    store = "--store", str(tmp_path / "master")
+    report("catalog_upsert", *store, catalog_archive=[catalog_row(1), catalog_row(2)])
+    master = report("catalog_upsert", *store, catalog_archive=[catalog_row(2, run_date=day(1))])
+    assert tuples(master, "satnum", "first_seen", "last_seen") == [(1, day(0), day(0)), (2, day(0), day(1))]
+
+    grid = "--start 2026-01-03 --days 1 --step 1440 --model sgp4".split()
+    states = report("propagate_supplied_model", *grid, tle_catalog=[catalog_row(1)])
+    assert tuples(states, "state_time") == [(at(2 * 86400),), (at(3 * 86400),)]
+    assert main(["report", "event_rollup", "--tables", str(tmp_path), *store]) == 1
+
+
+def test_sgp4_is_the_default_model():
+    assert build_parser().parse_args(["daily", "--base", "anywhere"]).model == "sgp4"
