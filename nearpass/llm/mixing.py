@@ -3,7 +3,7 @@
 A source with the token share p gets a weight in proportion to p ** exponent: 1 keeps the natural mixture and
 0 makes all sources equal. The exponent is found by bisection. A source's budget is then spent in epochs. Its
 documents are dealt into blocks, each epoch visits the blocks in a new pseudo-random order, and the last epoch
-stops before the first document that would overdraw the budget.
+ends with the document that uses the budget up.
 
 All that is planned on token counts. The plan has one row per source, so applying it shuffles no text unless
 the sources are too many to broadcast.
@@ -57,16 +57,16 @@ def mix_sources(documents: DataFrame, target: MixingTarget = MixingTarget()) ->
     """One row per use of a document: its columns, ``n_tokens``, ``weight``, ``epoch``, ``block`` and ``position``.
 
     Tokens are the words between ASCII white space. Sorting by ``position``, from 0 to 1, gives the training
-    order, in which whole blocks of all sources are interleaved. A source falls short of its budget by less than
-    its next document, however long that is. Null is a source like any other. Null and empty texts cost nothing
-    and go with their blocks, but a source without any tokens has no weight and no rows. Rows with the same id,
-    which may be null, and the same text are taken or left together. An empty table gives no rows.
+    order, in which whole blocks of all sources are interleaved. No document is cut, however long, so a source
+    may exceed its budget by less than its last one. Null is a source like any other. Null and empty texts cost
+    nothing and go with their blocks, but a source without any tokens has no weight and no rows. Rows with the same
+    id, which may be null, and the same text are taken or left together. An empty table gives no rows.
     """
     planned, plan = looked_up(documents, plan_mixture(documents, target).sources, source=F.col("source"))
     drawn, lot = with_spare(planned.where(plan["budget"] > 0), _lot(target))
     block = F.pmod(lot, plan["blocks"])
     place = _place(_turn(target, plan["epochs"], block), block, lot)
-    uses = plan["epochs"] + ((plan["remainder"] > 0) & (place < plan["stop"])).cast("int")
+    uses = plan["epochs"] + ((plan["remainder"] > 0) & (place <= plan["stop"])).cast("int")
     counted, tokens = with_spare(drawn.where(uses > 0), _tokens())
     repeated, epoch = with_spare(counted, F.explode(F.sequence(F.lit(0), uses - 1)))
 
@@ -127,7 +127,7 @@ def _bisect(shares: DataFrame, target: MixingTarget) -> tuple[float, float]:
 
 
 def _stops(sizes: DataFrame, sources: DataFrame, target: MixingTarget) -> DataFrame:
-    """Per source, the place of the first document that its last epoch cannot afford."""
+    """Per source, the place of the document with which its last epoch uses the budget up."""
     joined, source = looked_up(sizes, sources, source=F.col("source"))
     block = F.pmod("lot", source["blocks"])
     dealt = joined.where(source.isNotNull()).select(
@@ -136,13 +136,13 @@ def _stops(sizes: DataFrame, sources: DataFrame, target: MixingTarget) -> DataFr
     blocks = dealt.groupBy("source", "turn", "block", "remainder").agg(F.sum("tokens").alias("tokens"))
     visited = in_order(blocks, ["source"], ["turn", "block"]).running_sum(spent=F.col("tokens")).rows
     left = F.col("remainder") - (F.col("spent") - F.col("tokens"))
-    last_blocks = visited.where((left >= 0) & (left < F.col("tokens"))).select("source", "block", left.alias("left"))
+    last_blocks = visited.where((left > 0) & (left <= F.col("tokens"))).select("source", "block", left.alias("left"))
 
     joined, last = looked_up(dealt, as_lookup(last_blocks), source=F.col("source"), block=F.col("block"))
     lots = joined.where(last.isNotNull()).groupBy("source", "turn", "block", "lot", last["left"].alias("left"))
     spent = F.sum(F.sum("tokens")).over(Window.partitionBy("source").orderBy("lot"))
-    overdrawn = lots.agg(spent.alias("spent")).where(F.col("spent") > F.col("left"))
-    return overdrawn.groupBy("source").agg(F.min(_place(*map(F.col, ("turn", "block", "lot")))).alias("stop"))
+    used_up = lots.agg(spent.alias("spent")).where(F.col("spent") >= F.col("left"))
+    return used_up.groupBy("source").agg(F.min(_place(*map(F.col, ("turn", "block", "lot")))).alias("stop"))
 
 
 def _tokens() -> Column:

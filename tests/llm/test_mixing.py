@@ -48,7 +48,7 @@ def test_budgets_are_spent_in_whole_permuted_blocks(skewed, without_broadcasts):
     rows = sorted(records(mixed), key=lambda row: row["position"])
     for source, size in SIZES.items():
         own = [row for row in rows if row["source"] == source]
-        assert 0 <= round(own[0]["weight"] * 9000) - sum(row["n_tokens"] for row in own) < LONGEST
+        assert 0 <= sum(row["n_tokens"] for row in own) - round(own[0]["weight"] * 9000) < LONGEST
         uses = Counter(row["doc_id"] for row in own)
         assert max(uses.values()) - (min(uses.values()) if len(uses) == size else 0) <= 1
         visits = [visit for visit, _ in groupby((row["epoch"], row["block"]) for row in own)]
@@ -58,6 +58,11 @@ def test_budgets_are_spent_in_whole_permuted_blocks(skewed, without_broadcasts):
     assert tuples(mixed, "doc_id", "position") == tuples(mix_sources(skewed, target), "doc_id", "position")
 
 
+def test_a_source_of_one_long_document_does_not_vanish(spark):
+    rows = frame(spark, "doc_id long, text string, source string", [(1, "a " * 200_000, "x"), (None, "b " * 9000, "y")])
+    assert tuples(mix_sources(rows).where("epoch = 0"), "doc_id", "n_tokens") == [(None, 9000), (1, 200_000)]
+
+
 def test_mixing_shuffles_no_text_and_runs_no_python(skewed):
     plan = mix_sources(skewed)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan

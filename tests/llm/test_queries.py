@@ -64,10 +64,13 @@ def test_odd_pages_all_come_back_from_line_removal(spark, odd_corpus):
     assert sorted(row["text"] for row in rows) == sorted((page[2] or "").strip() for page in odd_rows()["pages"])
 
 
-def test_odd_documents_are_mixed_within_the_budget(spark, odd_corpus):
+def test_odd_documents_fill_the_budget_of_every_source(spark, odd_corpus):
     rows = records(queries.source_mixture(spark, odd_corpus))
-    tokens = sum(len((text or "").split()) for _, text, *_ in odd_rows()["documents"])
-    assert 0 < sum(row["n_tokens"] for row in rows) <= 0.8 * tokens
+    budget = 0.8 * sum(len((text or "").split()) for _, text, *_ in odd_rows()["documents"])
+    for source in (None, "a", "b"):
+        (weight,) = {row["weight"] for row in rows if row["source"] == source}
+        tokens = [row["n_tokens"] for row in rows if row["source"] == source]
+        assert 0 <= sum(tokens) - round(weight * budget) < max(tokens)
     assert all(0 <= row["position"] <= 1 for row in rows)
 
 
