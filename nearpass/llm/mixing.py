@@ -65,7 +65,7 @@ def mix_sources(documents: DataFrame, target: MixingTarget = MixingTarget()) ->
     planned, plan = looked_up(documents, plan_mixture(documents, target).sources, source=F.col("source"))
     drawn, lot = with_spare(planned.where(plan["budget"] > 0), _lot(target))
     block = F.pmod(lot, plan["blocks"])
-    place = _place(_turn(target, plan["epochs"], block), block, lot)
+    place = F.array(_turn(target, plan["epochs"], block), block, lot)
     uses = plan["epochs"] + ((plan["remainder"] > 0) & (place <= plan["stop"])).cast("int")
     counted, tokens = with_spare(drawn.where(uses > 0), _tokens())
     repeated, epoch = with_spare(counted, F.explode(F.sequence(F.lit(0), uses - 1)))
@@ -73,7 +73,7 @@ def mix_sources(documents: DataFrame, target: MixingTarget = MixingTarget()) ->
     def progress(epochs: Column, turn: Column) -> Column:
         return epochs + turn / 2.0**63
 
-    end = progress(plan["epochs"], F.when(plan["remainder"] > 0, plan["stop"]["turn"]).otherwise(0))
+    end = progress(plan["epochs"], F.when(plan["remainder"] > 0, plan["stop"][0]).otherwise(0))
     position = F.try_divide(progress(epoch, _turn(target, epoch, block)), end)
     return with_results(
         repeated, documents, n_tokens=tokens, weight=plan["weight"], epoch=epoch, block=block, position=position
@@ -127,7 +127,7 @@ def _bisect(shares: DataFrame, target: MixingTarget) -> tuple[float, float]:
 
 
 def _stops(sizes: DataFrame, sources: DataFrame, target: MixingTarget) -> DataFrame:
-    """Per source, the place of the document with which its last epoch uses the budget up."""
+    """Per source, the turn, block and lot of the document with which its last epoch uses the budget up."""
     joined, source = looked_up(sizes, sources, source=F.col("source"))
     block = F.pmod("lot", source["blocks"])
     dealt = joined.where(source.isNotNull()).select(
@@ -142,7 +142,7 @@ def _stops(sizes: DataFrame, sources: DataFrame, target: MixingTarget) -> DataFr
     lots = joined.where(last.isNotNull()).groupBy("source", "turn", "block", "lot", last["left"].alias("left"))
     spent = F.sum(F.sum("tokens")).over(Window.partitionBy("source").orderBy("lot"))
     used_up = lots.agg(spent.alias("spent")).where(F.col("spent") >= F.col("left"))
-    return used_up.groupBy("source").agg(F.min(_place(*map(F.col, ("turn", "block", "lot")))).alias("stop"))
+    return used_up.groupBy("source").agg(F.min(F.array("turn", "block", "lot")).alias("stop"))
 
 
 def _tokens() -> Column:
@@ -157,7 +157,3 @@ def _lot(target: MixingTarget) -> Column:
 def _turn(target: MixingTarget, epoch: Column, block: Column) -> Column:
     """A block's sort key, below 2**63, in the permutation of one epoch of its source."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(target.seed), "source", epoch, block), 1)
-
-
-def _place(turn: Column, block: Column, lot: Column) -> Column:
-    return F.struct(*named(turn=turn, block=block, lot=lot))

@@ -71,7 +71,7 @@ def odd_rows() -> dict[str, list[tuple]]:
     nan, vectors = float("nan"), [[0.5, 0.25], [0.5, 0.25], [-1.0, 0.001], [0.0, 0.0]]
     return {
         "documents": [(n, text, None, (None, "a", "b")[at % 3], None) for at, (n, text) in enumerate(rows)],
-        "labels": [(n, n % 2, int(n % 5 == 0)) for n in range(25)] + [(3, 0, 1), (4, None, None), (None, 1, 1)],
+        "labels": [(n, int(n > 5), int(n % 5 == 0)) for n in range(25)] + [(3, 1, 1), (4, None, None), (None, 1, 1)],
         "pages": [(n, (None, "http://a.example/x y", "nonsense")[at % 3], text) for at, (n, text) in enumerate(rows)],
         "embeddings": [(25 * n, vectors[n % 4], None) for n in range(12)]
         + [(0, vectors[0], 1), (None, vectors[0], 1), (300, None, 1), (350, [nan, 1.0], 1), (400, [None, 1.0], 1)]
