@@ -34,6 +34,7 @@ _SPILLED = "_spilled"
 _LACKS = "_lacks"
 
 Preparation = Callable[[DataFrame], DataFrame]
+Sampler = Callable[[float], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,13 +82,14 @@ def close_states(
     min_speed_km_s: float | None = None,
     either: Sequence[Column] = (),
     prepare: Preparation | None = None,
+    sampler: Sampler | None = None,
     cell_km: float | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pair the states of different objects at one ``state_time`` that are closer, and faster, than the limits.
 
-    See :func:`overlap_join` for ``prepare`` and the result. ``a`` has the lower ``satnum``, and ``distance_km``
-    is added.
+    See :func:`overlap_join` for ``prepare``, ``sampler`` and the result. ``a`` has the lower ``satnum``, and
+    ``distance_km`` is added.
     """
     if not limit_km > 0:
         raise ValueError(f"the distance limit must be positive, not {limit_km}")
@@ -97,7 +99,7 @@ def close_states(
         where, differing = where & (relative_speed() > min_speed_km_s), (velocity(), min_speed_km_s)
     rule = PairRule(["state_time"], "satnum", where, either, differing)
     box, cell_width = Box.around(position(), limit_km / 2), cell_km or CELL_TO_DISTANCE * limit_km
-    return overlap_join(states, box, cell_width, rule, prepare, tile_rows).withColumn("distance_km", distance)
+    return overlap_join(states, box, cell_width, rule, prepare, tile_rows, sampler).withColumn("distance_km", distance)
 
 
 def overlap_join(
@@ -107,14 +109,16 @@ def overlap_join(
     rule: PairRule,
     prepare: Preparation | None = None,
     tile_rows: int = TILE_ROWS,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """The pairs as the structs ``a`` and ``b``, with ``copies``, the number of equal pairs that a row stands for.
 
     ``prepare`` is a row-by-row step that the rows need first, such as parsing and checking. Given here, it
-    runs on only the sampled rows when the crowded cells are looked for.
+    runs on only the sampled rows when the crowded cells are looked for. Sampling still computes or reads all rows,
+    unless a ``sampler`` knows a cheaper way to a given fraction of them.
     """
     fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
-    sample = rows.sample(fraction, seed=0)
+    sample = sampler(fraction) if sampler else rows.sample(fraction, seed=0)
     if prepare:
         rows, sample = prepare(rows), prepare(sample)
     lacks = reduce(add, (F.when(holds, 0).otherwise(1 << bit) for bit, holds in enumerate(rule.either)), F.lit(0))

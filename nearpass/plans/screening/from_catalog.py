@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.motion.grid import MotionModel, TimeGrid
 from nearpass.motion.sgp4 import sgp4
-from nearpass.plans.catalog.element_sets import decoded
-from nearpass.plans.screening.events import find_hits, ranked_events
+from nearpass.plans.screening.events import screen
 from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
-from nearpass.plans.states.propagation import CATALOG_DAY, spread_over_tasks, states_of
-from nearpass.schemas import CATALOG
+from nearpass.plans.states.propagation import CATALOG_DAY, propagate, sampled_states
 from nearpass.sources.owners import owners_in
 from nearpass.sources.tables import read_table
 
@@ -23,9 +21,8 @@ def screen_catalog(
 
     The states are computed once and never stored. Crowded cells are found from a sample of the catalog's rows.
     """
-    elements, _ = spread_over_tasks(decoded(catalog.select(CATALOG.names)), grid)
-    hits = find_hits(elements, rules, prepare=partial(states_of, grid=grid, model=model))
-    return ranked_events(hits, catalog, owners, rules)
+    sampler = partial(sampled_states, catalog, grid, model)
+    return screen(propagate(catalog, grid, model).states, catalog, owners, rules, sampler)
 
 
 def screen_catalog_sgp4(spark: SparkSession, tables_dir: str, start: datetime = CATALOG_DAY) -> DataFrame:
