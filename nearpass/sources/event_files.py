@@ -25,6 +25,7 @@ from nearpass.functions.times import parse_instant
 from nearpass.operators.lookups import as_lookup
 from nearpass.operators.rows import computed_once, named
 from nearpass.schemas import DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, schema
+from nearpass.sources.csv_dialect import ENDS_INSIDE_QUOTES
 from nearpass.sources.filesystem import Files, literal_path
 from nearpass.sources.parquet import files_by_layout
 from nearpass.sources.scratch import checkpoint
@@ -41,7 +42,6 @@ _BROKEN = schema(file_name=STRING, records=LONG)
 
 # One field and the comma after it: either quoted, with doubled quotes inside, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+"(?:[^"]++|"")*+$'
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,7 @@ def _read_csv(spark: SparkSession, path: str, listed: list[str]) -> EventFiles:
         .select(*named(**origin, position=F.monotonically_increasing_id(), line=F.regexp_replace("value", r"\r\z", "")))
     )
     place = F.struct("split", "position")
-    is_broken = F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)
+    is_broken = F.col("line").contains('"') & F.col("line").rlike(ENDS_INSIDE_QUOTES)
     per_file = named(top=F.min_by("position", place), header=F.min_by("line", place), records=F.count_if(is_broken))
     tops = lines.groupBy("path").agg(*per_file)
     tops = tops.withColumn("header", split_fields(F.col("header")))
