@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.operators.lookups import as_lookup
+from nearpass.sources.scratch import checkpoint_measured
 from nearpass.sources.tables import table_path
 
+# So many labels fit the default broadcast limit.
+MAX_LABELS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` with all the columns that it has."""
@@ -17,11 +21,14 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_labels: int = MAX_LABELS) -> DataFrame:
     """Each document's ``text`` and ``label``, which is null unless ``labels`` has a 0 or 1 for its ``doc_id``.
 
-    Where several labels of one document disagree the majority wins, and a tie leaves it unlabelled.
+    Where several labels of one document disagree the majority wins, and a tie leaves it unlabelled. Of more than
+    ``max_labels`` labels, a uniform sample of about that size is used, so that the join need not shuffle the texts.
     """
     votes = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("mean"))
     settled = votes.where(F.col("mean") != 0.5).select("doc_id", (F.col("mean") > 0.5).cast("int").alias("label"))
-    return documents.select("doc_id", "text").join(as_lookup(settled), "doc_id", "left").drop("doc_id")
+    stored, measured = checkpoint_measured(settled, labels=F.count("*"))
+    sample = stored.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(measured["labels"], 1))) < max_labels)
+    return documents.select("doc_id", "text").join(as_lookup(sample), "doc_id", "left").drop("doc_id")

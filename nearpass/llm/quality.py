@@ -1,8 +1,8 @@
 """A quality classifier: kernel ridge regression over text statistics, with isotonic calibration.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, so the fit is a linear system
-of fixed size whose terms Spark sums over partitions. Every labelled document takes part. The calibration is
-fitted to leave-one-out scores, which ridge regression gives in closed form, so no labels are set aside for it.
+of fixed size whose terms Spark sums over partitions. The calibration is fitted to leave-one-out scores, which
+ridge regression gives in closed form, so no labels are set aside for it.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearpass.llm.batches import Columns, sum_over_partitions, with_text_results
-from nearpass.llm.corpus import labelled_texts
+from nearpass.llm.corpus import MAX_LABELS, labelled_texts
 from nearpass.llm.text_statistics import STATISTICS, text_statistics
 from nearpass.sources.scratch import scratch_table
 
@@ -65,14 +65,19 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, dimensions: int = 384, ridge: float = 0.01, seed: int = 0
+    documents: DataFrame,
+    labels: DataFrame,
+    dimensions: int = 384,
+    ridge: float = 0.01,
+    seed: int = 0,
+    max_labels: int = MAX_LABELS,
 ) -> QualityModel:
     """Fit to those ``documents`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    Contradictory labels are settled by majority. Without labels every score is 0.5, and with labels of one kind
-    every score leans to that kind.
+    Beyond ``max_labels`` the labels are sampled, and contradictory ones are settled by majority. Without labels
+    every score is 0.5, and with labels of one kind every score is that label.
     """
-    labelled = labelled_texts(documents, labels, "quality").where(F.col("label").isNotNull())
+    labelled = labelled_texts(documents, labels, "quality", max_labels).where(F.col("label").isNotNull())
     schema = pa.schema(dict.fromkeys(STATISTICS, pa.float64()))
     measured = with_text_results(labelled, schema, lambda texts: text_statistics(texts).T)
     examples, count = scratch_table(measured.drop("text"))

@@ -29,7 +29,7 @@ from nearpass.llm.batches import (
     text_batches,
     with_text_results,
 )
-from nearpass.llm.corpus import labelled_texts
+from nearpass.llm.corpus import MAX_LABELS, labelled_texts
 from nearpass.llm.label_model import LabelModel, fit_label_model
 from nearpass.llm.voters import SEED_LEXICONS, SEED_PATTERNS, STEM_MARK, Panel, Terms, find_terms, pattern_matches
 from nearpass.operators.rows import named
@@ -125,16 +125,18 @@ def fit_toxicity_model(
     patterns: Mapping[str, str] = SEED_PATTERNS,
     max_terms: int = 4096,
     max_examples: int = 100_000,
+    max_labels: int = MAX_LABELS,
 ) -> ToxicityModel:
     """Learn from all ``documents``, of which those with a ``toxic`` of 0 or 1 in ``labels`` count as labelled.
 
     ``max_terms`` is the size of the model: so many terms are learned at most, the best attested first and ties by
-    spelling. The final regression is fitted to a sample of at most ``max_examples`` texts. Contradictory labels
-    are settled by majority. Without labels, or without documents, the given voters alone decide.
+    spelling. The final regression is fitted to a sample of at most ``max_examples`` texts. Beyond ``max_labels``
+    the labels are sampled, and contradictory ones are settled by majority. Without labels, or without documents,
+    the given voters alone decide.
     """
     if len(lexicons) + len(patterns) + _LEARNED_WORD_LEXICONS + _LEARNED_STEM_LEXICONS > MAX_VOTERS:
         raise ValueError(f"there may be {MAX_VOTERS} voters, the learned ones included; merge some lexicons")
-    texts = labelled_texts(documents, labels, "toxic").select(task_text(), "label")
+    texts = labelled_texts(documents, labels, "toxic", max_labels).select(task_text(), "label")
     marks = _telling_terms(texts.dropna(subset="label"), lambda batch, _: batch["label"].to_numpy(), max_terms)
     panel = Panel({**lexicons, **_learned_lexicons(marks)}, patterns)
 

@@ -49,6 +49,12 @@ def test_contradictory_labels_are_settled_by_majority(spark):
     assert tuples(labelled_texts(texts, labels, "toxic")) == [("a", 1), ("b", None), ("c", None), ("d", None)]
 
 
+def test_too_many_labels_are_sampled_but_all_texts_stay(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'' AS text", "int(id % 2) AS toxic")
+    counts = dict(labelled_texts(rows, rows, "toxic", max_labels=2000).groupBy("label").count().collect())
+    assert sum(counts.values()) == 20_000 and [counts[0], counts[1]] == pytest.approx([1000, 1000], rel=0.1)
+
+
 def test_statistics_of_a_small_text():
     empty, found = (dict(zip(STATISTICS, row**2)) for row in text_statistics(pa.array(["", "Go go 7!\nÉ.\nÉ."])))
     expected = {"capital": 3 / 14, "digit": 1 / 14, "symbol": 1 / 14, "stutters": 2 / 5, "repeated_lines": 1 / 3}
