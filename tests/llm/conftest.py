@@ -16,6 +16,18 @@ def empty_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
 
 
+@pytest.fixture(scope="session")
+def wordless_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    rows = [(None, None), (0, ""), (2, " ")]
+    return write_corpus(
+        tmp_path_factory.mktemp("wordless-corpus"),
+        documents=[(number, text, None, None, None) for number, text in rows],
+        labels=[(number, 1, 1) for number, _ in rows],
+        pages=[(number, None, text) for number, text in rows],
+        embeddings=[(0, [], None), (1, [], None), (50, None, None)],
+    )
+
+
 @pytest.fixture(scope="session")
 def corpora(usual_tables: str, odd_corpus: str, empty_corpus: str) -> list[str]:
     return [usual_tables, odd_corpus, empty_corpus]

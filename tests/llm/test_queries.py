@@ -86,3 +86,23 @@ def test_odd_documents_fill_the_budget_of_every_source(spark, odd_corpus):
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_a_corpus_without_any_word(spark, wordless_corpus):
+    expected_rows = {
+        queries.exact_duplicate_groups: 3,
+        queries.nearest_embeddings: 1,
+        queries.near_duplicate_groups: 3,
+        queries.source_mixture: 0,
+        queries.language_model_scores: 3,
+        queries.toxicity_scores: 3,
+        queries.pages_without_boilerplate: 3,
+        queries.archived_pages: 3,
+        queries.token_digests: 3,
+        queries.quality_scores: 3,
+    }
+
+    def rows_of(query):
+        return query, len(query(spark, wordless_corpus).collect())
+
+    assert dict(run_together(spark, [partial(rows_of, query) for query in expected_rows])) == expected_rows
