@@ -1,7 +1,8 @@
 """Writing pages to WARC archives, and a reader that salvages what it can from damaged ones.
 
-Both go through Spark's own file sources, so archives may lie in any store that Spark reaches, and a retried
-task never leaves a partial or second file. Each archive is read by one task and must fit into its memory.
+Archives are written through Spark's own committer, so a retried task never leaves a partial or second file.
+Spark also lists them and deals them out to the reading tasks, which stream them through Arrow's file systems.
+From a store that only Spark reaches, each file is loaded whole instead, and must then be under 2 GB.
 """
 
 import hashlib
@@ -13,6 +14,7 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,17 +82,19 @@ def write_archives(
 
 
 def scan_archives(
-    spark: SparkSession, path: str, with_payloads: bool = True, max_member_bytes: int = 1 << 30
+    spark: SparkSession, path: str, with_payloads: bool = True, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
     """One row for each sound record and each quarantined gap in the plain or gzipped archives under ``path``.
 
     Every row has the file's ``path`` and its bytes from ``start`` up to ``end``. A gap has a ``fault`` and nothing
-    more. A member is sound if its checksum holds and it inflates to at most ``max_member_bytes``; a record, if its
-    header, length and digest hold. ``payload_bytes`` and ``payload_digest``, in SHA-256, describe the full payload,
-    also for a revisit, as far as its headers tell them.
+    more. A member is sound if its checksum holds, and a record if its header, length and digest do. What needs over
+    ``max_record_bytes`` of memory is quarantined too. ``payload_bytes`` and ``payload_digest``, in SHA-256,
+    describe the full payload, also for a revisit, as far as its headers tell them.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_partitions(files, _ENTRIES, partial(_entries, with_payloads=with_payloads, limit=max_member_bytes))
+    listing = spark.read.format("binaryFile").load(path)
+    can_stream = all(_is_reachable(file.path) for file in listing.select("path").take(1))
+    files = listing.select("path") if can_stream else listing.select("path", "content")
+    return map_partitions(files, _ENTRIES, partial(_entries, with_payloads=with_payloads, limit=max_record_bytes))
 
 
 def sound_records(entries: DataFrame) -> DataFrame:
@@ -145,17 +149,39 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
 
 
+def _located(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Spark lists it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def _is_reachable(path: str) -> bool:
+    try:
+        store, location = _located(path)
+        return store.get_file_info(location).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if "content" in file:
+            yield file["path"], pa.BufferReader(file["content"])
+        else:
+            store, location = _located(file["path"])
+            with store.open_input_stream(location, compression=None) as stream:
+                yield file["path"], stream
+
+
 def _entries(batches: Iterator[pa.RecordBatch], with_payloads: bool, limit: int) -> Iterator[Columns]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for entry in salvage(content.as_py(), limit):
-                row = entry._asdict() if isinstance(entry, Gap) else _row(entry, with_payloads)
-                rows.append({"path": path, **row})
-                size += _ENTRY_OVERHEAD_BYTES + len(row.get("payload") or b"")
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ENTRIES).columns
-                    rows, size = [], 0
+    for path, stream in _streams(batches):
+        for entry in salvage(stream, limit):
+            row = entry._asdict() if isinstance(entry, Gap) else _row(entry, with_payloads)
+            rows.append({"path": path, **row})
+            size += _ENTRY_OVERHEAD_BYTES + len(row.get("payload") or b"")
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ENTRIES).columns
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _ENTRIES).columns
 
 

@@ -5,7 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
@@ -16,6 +16,7 @@ _FIELD_NAME = re.compile(r"[A-Za-z0-9!#$%&'*+.^_`|~-]+")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 16_384
+_LONGEST_START = len(b"WARC/1.1\r\n")
 
 
 class Record(NamedTuple):
@@ -40,6 +41,10 @@ class Damage(Exception):
     """A member or record failed a check."""
 
 
+class CutOff(Damage):
+    """A check ran out of bytes, so it may pass once more have been read."""
+
+
 def build_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None, and with the block's digest and length."""
     digest = hashlib.sha256(block).hexdigest()
@@ -53,35 +58,44 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return zlib.compress(content, level, _GZIP_FORMAT)
 
 
-def salvage(content: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
-    """The records and gaps of a file, in order. After a failed check the scan tries each later possible start."""
-    at, gap = 0, None
-    while at < len(content):
+def salvage(stream: BinaryIO, max_record_bytes: int, read_bytes: int = 4 << 20) -> Iterator[Record | Gap]:
+    """The records and gaps of a file, in order. After a failed check the scan tries each later possible start.
+
+    It holds a window of the file, which grows beyond ``read_bytes`` only as far as a single record needs.
+    """
+    window, base, at, is_last, gap = b"", 0, 0, False, None
+    while at < len(window) or not is_last:
         try:
-            records, end = _read_unit(content, at, max_member_bytes)
+            records, end = _read_unit(window, at, max_record_bytes)
         except Damage as damage:
-            found = _RECORD_START.search(content, at + 1)
-            end = found.start() if found else len(content)
-            gap = gap._replace(end=end) if gap else Gap(at, end, str(damage))
+            if isinstance(damage, CutOff) and not is_last and len(window) - at <= max_record_bytes:
+                more = stream.read(max(read_bytes, len(window) - at))
+                window, base, at, is_last = window[at:] + more, base + at, 0, not more
+                continue
+            # Without a next start, the window's last bytes may still be the beginning of one.
+            found = _RECORD_START.search(window, at + 1)
+            end = found.start() if found else max(at + 1, len(window) - _LONGEST_START)
+            gap = gap._replace(end=base + end) if gap else Gap(base + at, base + end, str(damage))
         else:
-            yield from [gap, *records] if gap else records
+            if gap:
+                yield gap
+            yield from (record._replace(start=base + at, end=base + end) for record in records)
             gap = None
         at = end
     if gap:
         yield gap
 
 
-def _read_unit(content: bytes, start: int, max_member_bytes: int) -> tuple[list[Record], int]:
+def _read_unit(content: bytes, start: int, max_record_bytes: int) -> tuple[list[Record], int]:
     """The plain record at ``start``, or all records of the gzip member there, and where it ends."""
     if not content.startswith(_GZIP_MAGIC, start):
         record = _read_record(content, start)
         return [record], record.end
-    inflated, end = _inflate(content, start, max_member_bytes)
+    inflated, end = _inflate(content, start, max_record_bytes)
     records, at = [], 0
     while at < len(inflated):
-        record = _read_record(inflated, at)
-        records.append(record._replace(start=start, end=end))
-        at = record.end
+        records.append(_read_record(inflated, at))
+        at = records[-1].end
     return records, end
 
 
@@ -89,7 +103,7 @@ def _inflate(content: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
     while not inflater.eof:
         if not (piece := content[at : at + _INFLATE_STEP]):
-            raise Damage("gzip member is cut off")
+            raise CutOff("gzip member is cut off")
         try:
             parts.append(inflater.decompress(piece))
         except zlib.error as error:
@@ -101,13 +115,17 @@ def _inflate(content: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
 
 
 def _read_record(content: bytes, start: int) -> Record:
+    if start + _LONGEST_START > len(content):
+        raise CutOff("too few bytes for a record")
     if not (version := _VERSION_LINE.match(content, start)):
         raise Damage("no version line")
     if (head_end := content.find(RECORD_END, start)) < 0:
-        raise Damage("header is cut off")
+        raise CutOff("header is cut off")
     fields = _parse_fields(content[version.end() : head_end])
     block_start = head_end + len(RECORD_END)
     block_end = block_start + int(fields["content-length"])
+    if block_end + len(RECORD_END) > len(content):
+        raise CutOff("block is cut off")
     if not content.startswith(RECORD_END, block_end):
         raise Damage("block does not end where its length says")
     block = content[block_start:block_end]

@@ -2,10 +2,12 @@
 
 import gzip
 import random
+from io import BytesIO
 from itertools import accumulate, pairwise
 
 import pytest
 
+from nearpass.llm import warc
 from nearpass.llm.warc import quarantined_gaps, resolve_revisits, scan_archives, sound_records, write_archives
 from nearpass.llm.warc_records import Gap, Record, build_record, gzip_member, salvage
 from tests.llm.corpora import SCHEMAS, prose
@@ -19,6 +21,13 @@ def record(number, block=None):
     return build_record(fields, block or prose(number, 40).encode())
 
 
+def scan(content, limit=LIMIT):
+    """The entries of a file, which must not depend on where the reader's window happens to end."""
+    entries, *others = (list(salvage(BytesIO(content), limit, size)) for size in (len(content), 1, 97))
+    assert others == [entries] * 2
+    return entries
+
+
 def numbers(entries):
     return [int(entry.fields["warc-record-id"][10:-1]) for entry in entries if isinstance(entry, Record)]
 
@@ -33,7 +42,7 @@ def test_payloads_survive_a_round_trip(spark, tmp_path):
     assert tuples(found.where("record_type = 'revisit'"), "page_id", "refers_to") == [(5, 4), (9, 8)]
     assert tuples(found.select("url").distinct()) == [("http://a.example/%0D%0AX:%20y",)]
     inflated = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("part-*"))
-    assert [type(entry) for entry in salvage(inflated, LIMIT)] == [Record] * len(texts)
+    assert [type(entry) for entry in scan(inflated, len(inflated))] == [Record] * len(texts)
 
 
 @pytest.mark.parametrize("compressed", [False, True])
@@ -47,7 +56,7 @@ def test_damage_costs_only_the_damaged_records(compressed, seed):
         flipped = unit[:place] + bytes([unit[place] ^ 0x55]) + unit[place + 1 :]
         cut_off, headless = unit[: chance.randrange(1, place)], unit[chance.randrange(1, place) :]
         units[number] = chance.choice([flipped, cut_off, headless, b"\x1f\x8b\x08 WARC/1.0\r\n" + chance.randbytes(99)])
-    entries, offsets = list(salvage(b"".join(units), LIMIT)), [0, *accumulate(map(len, units))]
+    entries, offsets = scan(b"".join(units)), [0, *accumulate(map(len, units))]
     assert numbers(entries) == [number for number in range(12) if number not in damaged]
     assert [entry[:2] for entry in entries] == list(pairwise(offsets))
 
@@ -57,22 +66,31 @@ def test_foreign_records_are_read():
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:1>\r\nWARC-Date:\r\n 2020-01-01\r\n"
     digest = b"WARC-Payload-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\n"
     foreign = head + digest + b"Content-Length: 3\r\n\r\nabc\r\n\r\n"
-    assert numbers(salvage(gzip.compress(foreign + record(2)) + record(3), LIMIT)) == [1, 2, 3]
-    assert list(salvage(foreign.replace(b"abc", b"abd"), LIMIT)) == [Gap(0, len(foreign), "payload digest differs")]
+    assert numbers(scan(gzip.compress(foreign + record(2)) + record(3))) == [1, 2, 3]
+    assert scan(foreign.replace(b"abc", b"abd")) == [Gap(0, len(foreign), "payload digest differs")]
 
 
 def test_a_member_that_inflates_too_far_is_quarantined():
     bomb = gzip_member(record(1, bytes(2 * LIMIT)), 6)
-    gap, found = salvage(bomb + record(2), LIMIT)
+    gap, found = scan(bomb + record(2))
     assert gap == Gap(0, len(bomb), "gzip member is too large") and numbers([found]) == [2]
 
 
-def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path):
+def test_a_long_file_is_not_read_ahead():
+    stream = BytesIO(gzip_member(record(1), 6) * 10_000)
+    assert numbers([next(salvage(stream, LIMIT, read_bytes=1000))]) == [1] and stream.tell() == 1000
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_gaps_are_logged_with_their_file_and_bytes(spark, tmp_path, monkeypatch, streamed):
+    if not streamed:
+        monkeypatch.setattr(warc, "_is_reachable", lambda path: False)
     first, second = gzip_member(record(1), 6), gzip_member(record(2), 6)
-    (tmp_path / "a.warc.gz").write_bytes(first + b"junk" + second + first[:50])
+    (tmp_path / "a %20.warc.gz").write_bytes(first + b"junk" + second + first[:50])
     entries, end = scan_archives(spark, str(tmp_path)), len(first + second) + 4
+    assert ("content" in entries._jdf.queryExecution().executedPlan().toString()) != streamed
     assert tuples(sound_records(entries), "record_id") == [("<urn:test:1>",), ("<urn:test:2>",)]
     assert tuples(quarantined_gaps(entries)) == [
-        (f"file:{tmp_path}/a.warc.gz", len(first), len(first) + 4, "no version line"),
-        (f"file:{tmp_path}/a.warc.gz", end, end + 50, "gzip member is cut off"),
+        (f"file:{tmp_path}/a %20.warc.gz", len(first), len(first) + 4, "no version line"),
+        (f"file:{tmp_path}/a %20.warc.gz", end, end + 50, "gzip member is cut off"),
     ]
