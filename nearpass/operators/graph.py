@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nearpass.errors import NearpassError
 from nearpass.operators.lookups import as_lookup, broadcast_if_small, fixed_row_bytes
 from nearpass.operators.rows import named, stacked
+from nearpass.session import shuffle_partitions
 from nearpass.sources.scratch import checkpoint, checkpoint_by, checkpoint_measured, scratch_table
 
 EDGES_PER_LANE = 100_000
@@ -39,13 +40,15 @@ class Adjacency:
     def __init__(self, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE, **totals: Column):
         lanes = F.ceil(F.col("degree") / edges_per_lane)
         sources = edges.groupBy("src").agg(*named(degree=F.count("*"), **totals))
-        self.sources, measured = checkpoint_measured(sources, sources=F.count("*"), extra_lanes=F.sum(lanes - 1))
+        sizes = {"sources": F.count("*"), "edges": F.sum("degree"), "extra_lanes": F.sum(lanes - 1)}
+        self.sources, measured = checkpoint_measured(sources, **sizes)
         self.source_count, self._extra_lanes = measured["sources"], measured["extra_lanes"] or 0
         hubs = self.sources.where(lanes > 1).select("src", lanes.alias("lanes"))
         # The optimizer removes joins with a table that it knows to be empty.
         self._hubs = as_lookup(hubs) if self._extra_lanes else hubs.limit(0)
         lane = F.pmod(F.xxhash64(*edges.columns), F.col("lanes")).alias("lane")
-        self._edges = checkpoint_by(self._with_lanes(edges).select(*edges.columns, lane), "src", "lane")
+        partitions = min(shuffle_partitions(edges.sparkSession), 1 + (measured["edges"] or 0) // edges_per_lane)
+        self._edges = checkpoint_by(self._with_lanes(edges).select(*edges.columns, lane), partitions, "src", "lane")
 
     def send(self, values: DataFrame, value_count: int) -> DataFrame:
         """Join ``values``, one row per ``src`` and ``value_count`` at most, to the edges that leave there."""

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.errors import NearpassError
-from nearpass.session import shuffle_partitions
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_by(rows: DataFrame, *keys: str) -> DataFrame:
+def checkpoint_by(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Checkpoint the rows dealt and sorted by ``keys``, so that no later join on these shuffles or sorts them again.
 
     A checkpoint remembers its partitioning only if it is planned without adaptive execution, so a session of its
@@ -46,7 +45,7 @@ def checkpoint_by(rows: DataFrame, *keys: str) -> DataFrame:
     path, session = scratch_folder(rows.sparkSession, "table"), rows.sparkSession.newSession()
     rows.write.parquet(path)
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    dealt = session.read.schema(rows.schema).parquet(path).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    dealt = session.read.schema(rows.schema).parquet(path).repartition(partitions, *keys)
     return dealt.sortWithinPartitions(*keys).checkpoint()
 
 
