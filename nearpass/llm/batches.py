@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,6 +16,7 @@ from nearpass.llm.columns import text_or_empty, with_results, with_spare
 
 CHUNK_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -70,9 +71,10 @@ def task_text() -> Column:
 
 
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts or byte strings into runs of about ``chunk_bytes``. No value is split."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy() + _ROW_OVERHEAD_BYTES, dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1)).tolist()
+    """Cut texts or byte strings into even runs of about ``chunk_bytes``. No value is split."""
+    offsets = offsets_of(pc.binary_length(values).to_numpy() + _ROW_OVERHEAD_BYTES)
+    run_numbers = offsets[:-1] * round(offsets[-1] / chunk_bytes) // max(offsets[-1], 1)
+    starts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
@@ -89,6 +91,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(columns), schema=schema) for columns in compute(batches))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
@@ -101,6 +104,7 @@ def with_text_results(documents: DataFrame, schema: pa.Schema, compute: Callable
             for chunk in chunks(texts):
                 yield pa.record_batch(list(compute(texts[chunk])), schema=schema).to_struct_array()
 
+    _limit_batches(documents.sparkSession)
     # The generator keeps a later filter on a result from running the function a second time.
     computed, result = with_spare(documents, F.explode(F.array(text_results(task_text()))))
     return with_results(computed, documents, **{name: result[name] for name in schema.names})
@@ -120,3 +124,9 @@ def sum_over_partitions(
     total = np.zeros(size)
     total[sums["slot"].to_numpy()] = sums["total"].to_numpy()
     return total
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, keep Arrow batches small: a task holds several copies of each off-heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
