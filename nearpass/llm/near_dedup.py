@@ -6,18 +6,21 @@ into blocks that fit a task. The search then has two passes:
 1. Each block is searched on its own. That settles every bucket of one block. It also joins up a large family
    of near copies, since each band cuts the family in another way.
 2. In buckets of several blocks, the members outside the bucket's largest component meet all the others, block
-   by block. Pairs within that component can change nothing and are skipped.
+   by block. Pairs within that component can change nothing and are skipped. So are the members with too many
+   shingles of their own to be linked, such as texts that merely share a frequent passage.
 
-So no bucket is capped, no pairs are shuffled, and a family of any size costs work in proportion to it.
+No bucket is capped and no pairs are shuffled. Only the members left in the second pass cost quadratic work.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.batches import Columns, map_partitions, task_text, with_text_results
+from nearpass.llm.batches import Columns, map_partitions, task_text, text_batches, with_text_results
 from nearpass.llm.columns import document_key, looked_up, surviving_rows
 from nearpass.llm.sketches import COORDINATE, Similarity, shingle_sets, similarity_sketches
 from nearpass.llm.tiles import BAND_SHIFT, TILE, confirmed_links, contenders
@@ -32,6 +35,7 @@ BLOCK_TEXTS = 1024
 # A longer text counts as several, so that blocks are bounded in bytes too.
 _SHINGLES_PER_SEAT = 512
 _SKETCHES = pa.schema({"n_shingles": pa.int64(), "sketch": pa.binary()})
+_HOLDINGS = pa.schema({"shingle": pa.int64(), "holders": pa.int64(), "node": pa.int64()})
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
 
 
@@ -70,13 +74,7 @@ def _with_leaders(documents: DataFrame, rule: Similarity, block_texts: int) -> D
         )
     )
 
-    members, _ = scratch_table(_bucket_members(nodes, rule, block_texts))
-    components = _components(_links(_own_blocks(members), nodes, texts, rule))
-    crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        merges = _components(_links(_remaining_tiles(_placed(crowded, components), block_texts), nodes, texts, rule))
-        components = _merged(components, merges)
-
+    components = _search(nodes, texts, rule, block_texts)
     linked = nodes.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = linked.select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
     leader = F.min(F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "digest"))
@@ -84,6 +82,21 @@ def _with_leaders(documents: DataFrame, rule: Similarity, block_texts: int) -> D
     return rows.drop("sketch").join(as_lookup(led.select("digest", "leader")), "digest", "left")
 
 
+def _search(nodes: DataFrame, texts: DataFrame, rule: Similarity, block_texts: int) -> DataFrame:
+    """The ``component`` of every linked ``node``."""
+    members, _ = scratch_table(_bucket_members(nodes, rule, block_texts))
+    close, crowded = _contenders(_own_blocks(members), nodes, rule), members.where(F.col("blocks") > 1)
+    fetched = _fetch_texts(close.select("node").union(crowded.select("node")), nodes, texts)
+    components = _linked_components(close, fetched, rule)
+
+    placed = _placed(crowded, components)
+    unsettled, count = scratch_table(_with_layouts(placed, block_texts).select(placed.columns))
+    if not count:
+        return components
+    tiles = _remaining_tiles(_with_layouts(_without_loners(unsettled, fetched, rule), block_texts))
+    return _merged(components, _linked_components(_contenders(tiles, nodes, rule), fetched, rule))
+
+
 def _sketch(texts: pa.Array, rule: Similarity) -> Columns:
     sets = shingle_sets(texts, rule.shingle_words)
     return sets.sizes, [sketch.tobytes() for sketch in similarity_sketches(sets, rule.coordinates)]
@@ -118,15 +131,37 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return members.select("bucket", "node", *named(low=block, high=block, block=block, component=F.col("node")))
 
 
-def _remaining_tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    """Tiles for all pairs with a stray, that is a member outside its bucket's largest component."""
+def _with_layouts(members: DataFrame, block_texts: int) -> DataFrame:
+    """The members of the buckets that have strays, that is members outside their ``largest`` component."""
     shares = members.groupBy("bucket", "component").agg(F.sum("seats").alias("seats"))
     layouts = shares.groupBy("bucket").agg(
         F.max_by("component", "seats").alias("largest"),
         _block_count(F.sum("seats") - F.max("seats"), block_texts).alias("stray_blocks"),
         _block_count(F.max("seats"), block_texts).alias("settled_blocks"),
     )
-    unsettled = members.join(as_lookup(layouts.where(F.col("stray_blocks") > 0)), "bucket")
+    return members.join(as_lookup(layouts.where(F.col("stray_blocks") > 0)), "bucket")
+
+
+def _without_loners(members: DataFrame, fetched: DataFrame, rule: Similarity) -> DataFrame:
+    """Drop the members that would miss the threshold even against all the others' shingles together."""
+    texts = fetched.join(as_lookup(members.select("node").distinct()), "node")
+    holdings = map_partitions(texts, _HOLDINGS, partial(_holdings, rule=rule))
+    shingles = holdings.groupBy("shingle").agg(*named(holders=F.sum("holders"), node=F.min("node")))
+    own = shingles.where(F.col("holders") == 1).groupBy("node").count().join(fetched.drop("text"), "node")
+    loners = own.where(100 * (F.col("n_shingles") - F.col("count")) < rule.percent * F.col("n_shingles"))
+    return members.join(as_lookup(loners.select("node")), "node", "left_anti")
+
+
+def _holdings(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[Columns]:
+    """Per chunk of texts: each shingle's hash, how many of the texts hold it, and the node of one of them."""
+    for batch in text_batches(batches):
+        sets = shingle_sets(batch["text"], rule.shingle_words)
+        _, first, holders = np.unique(sets.codes, return_index=True, return_counts=True)
+        yield sets.hashes[first].view(np.int64), holders, batch["node"].to_numpy()[sets.owners[first]]
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles for all pairs with a stray."""
     is_stray, strays = F.col("component") != F.col("largest"), F.col("stray_blocks")
     block = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("settled_blocks"))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("settled_blocks")).otherwise(strays) - 1)
@@ -134,25 +169,32 @@ def _remaining_tiles(members: DataFrame, block_texts: int) -> DataFrame:
     return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
-def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Search the tiles by sketch, fetch the texts of the contenders, and confirm their links."""
+def _contenders(tiles: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """The rows of the tiles whose sketch is close to another there."""
     sketched = tiles.join(nodes, "node").select(*TILE, "block", "node", "component", "n_shingles", "sketch")
-    close, _ = scratch_table(_by_tile(sketched).mapInArrow(partial(contenders, rule=rule), sketched.schema))
-    wanted = nodes.join(close.select("node").distinct(), "node").select("doc_id", "digest", "node")
-    joined, match = looked_up(texts, as_lookup(wanted), doc_id=F.col("doc_id"), digest=F.col("digest"))
-    fetched = joined.where(match.isNotNull()).select(match["node"].alias("node"), task_text()).dropDuplicates(["node"])
-    return map_partitions(_by_tile(close.join(fetched, "node")), _LINKS, partial(confirmed_links, rule=rule))
+    return scratch_table(_by_tile(sketched).mapInArrow(partial(contenders, rule=rule), sketched.schema))[0]
 
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    """Tiles cost far more than their bytes suggest, so the partition count is fixed against coalescing."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *TILE).sortWithinPartitions(*TILE, "n_shingles")
+def _fetch_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store the ``text`` and ``n_shingles`` of each wanted ``node``. This is the corpus's second and last scan."""
+    keys = nodes.join(wanted.distinct(), "node").select("doc_id", "digest", "node", "n_shingles")
+    joined, match = looked_up(texts, as_lookup(keys), doc_id=F.col("doc_id"), digest=F.col("digest"))
+    found = joined.where(match.isNotNull()).select(*named(node=match["node"], n_shingles=match["n_shingles"]), "text")
+    return scratch_table(found.dropDuplicates(["node"]).withColumn("text", task_text()))[0]
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _linked_components(close: DataFrame, fetched: DataFrame, rule: Similarity) -> DataFrame:
+    """Confirm the contenders' links on their full sets, and follow them into components."""
+    tiles = _by_tile(close.join(fetched.select("node", "text"), "node"))
+    links = map_partitions(tiles, _LINKS, partial(confirmed_links, rule=rule))
     return connected_components(links, "one", "other").select("node", "component")
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    """Tiles cost far more than their bytes suggest, so the partition count is fixed against coalescing."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *TILE).sortWithinPartitions(*TILE, "n_shingles")
+
+
 def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

@@ -82,12 +82,19 @@ def test_the_threshold_is_inclusive(spark):
     assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
 
 
-def test_a_large_family_is_settled_without_pairing_its_blocks(spark, monkeypatch):
-    seats, search = [], near_dedup._links
-    monkeypatch.setattr(near_dedup, "_links", lambda tiles, *rest: seats.append(tiles.count()) or search(tiles, *rest))
-    family = documents(spark, ((n, edited(prose(1, 200), 1, n)) for n in range(1500)))
-    assert tuples(near_duplicates(family, block_texts=50).select("component_id").distinct()) == [(0,)]
-    assert seats[0] <= 1500 * Similarity().bands and seats[1] == 0
+def test_a_large_family_and_a_frequent_passage_cause_no_pairing_of_blocks(spark, monkeypatch):
+    seats, search = [], near_dedup._contenders
+
+    def counted_search(tiles, *rest):
+        seats.append(tiles.count())
+        return search(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_contenders", counted_search)
+    family = [edited(prose(1, 200), 1, n) for n in range(1500)]
+    quoting = [f"{prose(2, 60)} {prose(10 + n, 20)}" for n in range(1500)]
+    found = near_duplicates(documents(spark, enumerate(family + quoting)), block_texts=50)
+    assert tuples(found, "doc_id", "component_id") == [(n, 0 if n < 1500 else n) for n in range(3000)]
+    assert seats[0] <= 3000 * Similarity().bands and sum(seats[1:]) == 0
 
 
 def test_dropping_leaves_one_row_per_group_and_all_empty_texts(spark, without_broadcasts):
