@@ -18,6 +18,7 @@ from nearpass.plans.browse.dashboard import build_dashboard
 from nearpass.plans.browse.files import load_events
 from nearpass.plans.browse.filters import EventFilter
 from nearpass.plans.catalog.ingest import write_catalogs
+from nearpass.plans.catalog.outages import BridgedCatalog, OutageRules
 from nearpass.plans.catalog.registry import write_country_lookup
 from nearpass.plans.daily.chain import DailyChain
 from nearpass.plans.daily.publishing import published_dates
@@ -95,6 +96,13 @@ def _build_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
         raise NearpassError(f"no records for {', '.join(map(str, report.failed)) or 'any day'}")
 
 
+def _bridge_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a day's catalog, with the last sound copy in place of each missing, empty or cut-short file."""
+    store = BridgedCatalog(spark, args.store, OutageRules(args.max_age_days, args.min_share))
+    if empty := [str(day) for day, rows in store.run_all(args.input, args.date).items() if not rows]:
+        raise NearpassError(f"no records and no recent copies for {', '.join(empty)}")
+
+
 def _propagate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Expand a stored catalog into positions and velocities."""
     write_states(spark, args.input, args.output, TimeGrid(args.start, args.days, args.step), MODELS[args.model])
@@ -190,6 +198,14 @@ def build_parser() -> argparse.ArgumentParser:
     catalog.add_argument("--date", type=date.fromisoformat, nargs="+", help="default: every day that has a folder")
     catalog.add_argument("--expect", nargs="+", help="names of the files to expect (default: those of the day before)")
 
+    bridge = add("bridge-catalog", _bridge_catalog, input="folder with one folder per day", store="folder of outputs")
+    bridge.add_argument("--date", type=date.fromisoformat, nargs="+", default=[now.date()], help="default: today, UTC")
+    for option, kind, default, meaning in (
+        ("--max-age-days", int, OutageRules.max_age_days, "an older copy does not stand in"),
+        ("--min-share", float, OutageRules.min_share, "a file with less of its last copy's objects is cut short"),
+    ):
+        bridge.add_argument(option, type=kind, default=default, help=f"{meaning} (default: %(default)s)")
+
     propagate = add("propagate", _propagate, input="stored catalog", output="table of states")
     propagate.add_argument("--start", type=datetime.fromisoformat, default=now, help="first instant (default: now)")
     _add_motion_options(propagate)

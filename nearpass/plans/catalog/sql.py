@@ -54,6 +54,27 @@ FROM (SELECT run_date, file_name, count(*) FILTER ({trimmed("line_text")} <> '')
 LEFT JOIN {_STOPS} USING (run_date, file_name)
 GROUP BY run_date, file_name, line_count"""
 
+# Each file is judged day after day, one per recursion. Its last source is its baseline while that is young enough.
+FILE_VERDICTS_SQL = f"""
+WITH RECURSIVE deliveries AS MATERIALIZED ({INGEST_AUDIT_SQL}),
+due AS MATERIALIZED (
+    SELECT run_date, file_name, objects, row_number() OVER (PARTITION BY file_name ORDER BY run_date) AS turn
+    FROM (SELECT DISTINCT a.run_date, b.file_name FROM deliveries a JOIN deliveries b ON b.run_date <= a.run_date)
+    LEFT JOIN deliveries USING (run_date, file_name)),
+judged AS (
+    SELECT DISTINCT file_name, 0::BIGINT AS turn, NULL::VARCHAR AS verdict, NULL::DATE AS source_date FROM due
+    UNION ALL
+    SELECT d.file_name, d.turn,
+        CASE WHEN d.objects IS NULL THEN 'missing' WHEN d.objects = 0 THEN 'empty'
+            WHEN 4 * d.objects < 3 * b.objects THEN 'short' ELSE 'accepted' END AS finding,
+        if(finding = 'accepted', d.run_date, b.run_date)
+    FROM judged j JOIN due d ON d.file_name = j.file_name AND d.turn = j.turn + 1
+    LEFT JOIN deliveries b ON b.file_name = j.file_name AND b.run_date = j.source_date AND b.run_date >= d.run_date - 7)
+SELECT d.run_date, d.file_name, verdict, coalesce(d.objects, 0) AS objects, source_date,
+    coalesce(s.parsed, 0) AS catalog_rows
+FROM due d JOIN judged USING (file_name, turn)
+LEFT JOIN deliveries s ON s.file_name = d.file_name AND s.run_date = source_date"""
+
 
 def _bad_checksum(line: str) -> str:
     digit = f"if({line}[i] = '-', 1, coalesce(try_cast({line}[i] AS INT), 0))"
