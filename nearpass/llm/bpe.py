@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a published tokenizer file.
 
 Documents are independent, so both directions are one pass without a shuffle. The vocabulary has a fixed size
-and is broadcast, and each worker remembers a bounded number of pieces that it has already merged.
+and is broadcast, and each task remembers a bounded number of pieces that it has already merged.
 """
 
 import json
@@ -9,7 +9,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -47,12 +47,11 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, round_trip: bool
     n log n steps, however long. Among equal merges the leftmost goes first. Each row is handled alone, so repeated
     rows get equal results and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = _SharedTokenizer(documents.sparkSession, tokenizer_path)
 
     def encode(texts: pa.Array) -> Columns:
-        codec = _codec_of(shared.value)
-        ids = codec.encode(texts.to_pylist())
-        return (ids, codec.decode(ids)) if round_trip else (ids,)
+        ids = shared.codec.encode(texts.to_pylist())
+        return (ids, shared.codec.decode(ids)) if round_trip else (ids,)
 
     results = {"ids": pa.list_(pa.int32())} | ({"decoded": pa.string()} if round_trip else {})
     return with_text_results(documents, pa.schema(results), encode)
@@ -60,13 +59,13 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, round_trip: bool
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the text ``decoded`` from ``ids``. Nulls and unknown ids add nothing, and broken UTF-8 becomes U+FFFD."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = _SharedTokenizer(encoded.sparkSession, tokenizer_path)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
             for start in range(0, len(ids), _LISTS_PER_DECODE):
-                yield _codec_of(shared.value).decode(ids.slice(start, _LISTS_PER_DECODE))
+                yield shared.codec.decode(ids.slice(start, _LISTS_PER_DECODE))
 
     return with_results(encoded, encoded, decoded=decode(F.coalesce(F.col("ids"), F.array()).cast("array<long>")))
 
@@ -167,11 +166,18 @@ class Codec:
         return packed
 
 
-def _codec_of(tables: dict[str, Any]) -> Codec:
-    """The codec is kept with the broadcast value, which a worker holds from one task to the next."""
-    if "codec" not in tables:
-        tables["codec"] = Codec(tables)
-    return tables["codec"]
+class _SharedTokenizer:
+    """A tokenizer's broadcast tables. Every task gets its own copy of this object, and so its own ``codec``.
+
+    Workers outlive the job, so pieces remembered beyond the task would take memory from whatever they run next.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._tables = spark.sparkContext.broadcast(read_tokenizer(path))
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self._tables.value)
 
 
 def _bytes_by_character() -> dict[str, int]:

@@ -1,7 +1,9 @@
 """BPE against the tokenizers library."""
 
+import gc
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from nearpass.llm import bpe
+from nearpass.llm.batches import with_text_results
 from nearpass.llm.bpe import Codec, decode_documents, encode_documents, read_tokenizer, tokenizer_file
 from nearpass.llm.queries import TOKENIZER, token_digests
 from tests.llm.corpora import assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -73,6 +76,16 @@ def test_other_columns_pass_and_encoding_runs_once(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_workers_keep_no_remembered_pieces_after_their_tasks(spark):
+    def live_codecs(texts):
+        return [[sum(type(held) is Codec for held in gc.get_objects())] * len(texts)]
+
+    texts = spark.range(32, numPartitions=32).selectExpr("'Hello' AS text")
+    encode_documents(texts.coalesce(2), tokenizer_file(TOKENIZER)).collect()
+    found = with_text_results(texts, pa.schema({"codecs": pa.int64()}), live_codecs)
+    assert set(tuples(found, "codecs")) == {(0,)}
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         read_tokenizer(tokenizer_file("word_bpe_49k.json"))
