@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with a published tokenizer file.
 
 Documents are independent, so both directions are one pass without a shuffle. The vocabulary has a fixed size
-and is broadcast, and each task remembers a bounded number of pieces that it has already merged.
+and is broadcast. Pieces that were already merged are remembered: the latest by their task, and more of them
+in a compact table of fixed size that a worker keeps from one task to the next.
 """
 
 import json
@@ -13,6 +14,7 @@ from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from struct import pack_into, unpack_from
 from typing import Any
 
 import numpy as np
@@ -28,8 +30,10 @@ from nearpass.llm.columns import with_results
 
 Ranges = list[tuple[int, int]]
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 100_000
 _LONGEST_REMEMBERED = 64
+# A slot holds a piece's length, and then the piece and its ids as one counted string. The table takes 48 MB.
+_SLOTS, _SLOT_BYTES, _SLOT_LAYOUT = 1 << 20, 48, "B47p"
 _LISTS_PER_DECODE = 256
 _LAST_BASIC, _LAST_CODE_POINT = 0xFFFF, 0x10FFFF
 
@@ -98,7 +102,7 @@ def read_tokenizer(path: str) -> dict[str, Any]:
 
 
 class Codec:
-    """Encodes and decodes batches of texts within one process."""
+    """Encodes and decodes batches of texts within one process. Codecs of the same tables share their slots."""
 
     def __init__(self, tables: dict[str, Any]):
         self._byte_ids, self._ranks, self._merges = tables["byte_ids"], tables["ranks"], tables["merges"]
@@ -109,12 +113,15 @@ class Codec:
         # Classes that reach beyond the basic plane are several times slower, so only texts that need them use them.
         self._basic, self._full = (_piece_pattern(tables["classes"], last) for last in (_LAST_BASIC, _LAST_CODE_POINT))
         self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._id_type = np.min_scalar_type(len(self._spellings)).char
+        if "slots" not in tables:
+            tables["slots"] = bytearray(_SLOTS * _SLOT_BYTES)
+        self._slots = tables["slots"]
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         packed = [self._packed_ids(text) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(one) // ids.itemsize for one in packed]), ids)
+        ids = np.frombuffer(b"".join(packed), self._id_type)
+        return pa.ListArray.from_arrays(offsets_of([len(one) // ids.itemsize for one in packed]), ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers, blank = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
@@ -150,17 +157,24 @@ class Codec:
         parts = []
         for number, stretch in enumerate(self._specials.split(text)):
             if number % 2:
-                parts.append(array("i", [self._special_ids[stretch]]))
+                parts.append(array(self._id_type, [self._special_ids[stretch]]))
             else:
                 known = self._recent.get
                 parts += [known(piece) or self._learn(piece) for piece in pattern.findall(stretch)]
         return b"".join(parts)
 
     def _learn(self, piece: str) -> bytes:
-        """Merge a piece and remember it. A full memory becomes the older one, from which used pieces move back."""
-        packed = self._older.pop(piece, None) or array("i", self.merge(piece.encode())).tobytes()
+        """Find a piece in its slot, or merge it and evict the piece that is there; then remember it as recent."""
+        content, slot = piece.encode(), hash(piece) % _SLOTS * _SLOT_BYTES
+        length, held = unpack_from(_SLOT_LAYOUT, self._slots, slot)
+        if held[:length] == content:
+            packed = held[length:]
+        else:
+            packed = array(self._id_type, self.merge(content)).tobytes()
+            if len(content) + len(packed) <= _SLOT_BYTES - 2:
+                pack_into(_SLOT_LAYOUT, self._slots, slot, len(content), content + packed)
         if len(self._recent) >= _REMEMBERED_PIECES:
-            self._older, self._recent = self._recent, {}
+            self._recent.clear()
         if len(piece) <= _LONGEST_REMEMBERED:
             self._recent[piece] = packed
         return packed
@@ -169,7 +183,7 @@ class Codec:
 class _SharedTokenizer:
     """A tokenizer's broadcast tables. Every task gets its own copy of this object, and so its own ``codec``.
 
-    Workers outlive the job, so pieces remembered beyond the task would take memory from whatever they run next.
+    Workers outlive the job, so recent pieces kept beyond the task would take memory from whatever they run next.
     """
 
     def __init__(self, spark: SparkSession, path: str):

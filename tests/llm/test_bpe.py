@@ -52,6 +52,14 @@ def test_very_long_words_and_a_small_memory(library, codec, monkeypatch):
     assert len(codec._recent) <= 20
 
 
+def test_pieces_that_share_a_slot_are_told_apart(library, codec, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 1)
+    monkeypatch.setattr(bpe, "_SLOTS", 3)
+    texts = ["\0", "\0\0", "a", "aa", *("é" * length for length in range(9, 14))]
+    texts = [text for one in texts for other in texts for text in (one, other, one)]
+    assert codec.encode(texts).to_pylist() == [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_digests_agree_with_the_library(spark, library, usual_tables, odd_corpus):
     for folder in (usual_tables, odd_corpus):
         expected = []
@@ -76,7 +84,7 @@ def test_other_columns_pass_and_encoding_runs_once(spark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_workers_keep_no_remembered_pieces_after_their_tasks(spark):
+def test_workers_keep_no_codec_after_their_tasks(spark):
     def live_codecs(texts):
         return [[sum(type(held) is Codec for held in gc.get_objects())] * len(texts)]
 
