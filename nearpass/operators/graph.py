@@ -168,11 +168,13 @@ def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     An edge passes the spread on if its source is a seed or was reached strictly earlier. Returns each other
     reached ``node`` with its earliest ``time``, the source it came ``via`` (the smallest on ties), and the
     ``seed`` that lies ``hops`` edges back along those sources. Each pass extends only the nodes that the
-    previous one changed, and stores only the routes that it changes.
+    previous one changed, and stores only the routes that it changes. Whenever these are merged, the edges that
+    come too late to improve a route are set aside.
     """
     seeds, seed_count = scratch_table(seeds.select("node").distinct())
     blocked = broadcast_if_small(seeds.toDF("dst"), seed_count * fixed_row_bytes(seeds))
-    graph = Adjacency(checkpoint(contacts.select("src", "dst", "time").join(blocked, "dst", "left_anti").distinct()))
+    edges = checkpoint(contacts.select("src", "dst", "time").join(blocked, "dst", "left_anti").distinct())
+    graph = Adjacency(edges)
     start = named(src=F.col("node"), since=F.lit(None).cast("timestamp"), seed=F.col("node"), hops=F.lit(0))
     frontier, size, log = seeds.select(*start), seed_count, []
     for hop in itertools.count():
@@ -188,9 +190,18 @@ def earliest_arrivals(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
         if not size:
             return _best_routes(log).select("node", "route.*").drop("age")
         if len(log) > _MAX_LOGGED_HOPS:
-            log = [scratch_table(_best_routes(log))[0]]
+            routes, reached = scratch_table(_best_routes(log))
+            edges = checkpoint(_timely_edges(edges, routes, reached))
+            graph, log = Adjacency(edges), [routes]
         frontier = changes.select(*named(src=F.col("node"), since=F.col("route.time")), "route.seed", "route.hops")
 
 
+def _timely_edges(edges: DataFrame, routes: DataFrame, route_count: int) -> DataFrame:
+    """Arrivals only ever get earlier, so an edge that is later than its target's can never be part of a route."""
+    arrivals = routes.select(*named(dst=F.col("node"), arrival=F.col("route.time")))
+    joined = edges.join(broadcast_if_small(arrivals, route_count * fixed_row_bytes(arrivals)), "dst", "left")
+    return joined.where(F.col("arrival").isNull() | (F.col("time") <= F.col("arrival"))).drop("arrival")
+
+
 def _best_routes(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables).groupBy("node").agg(F.min("route").alias("route"))

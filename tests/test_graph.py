@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from nearpass.operators import graph
 from nearpass.operators.graph import connected_components, page_rank
 from nearpass.plans.network.structure import cascade_reach, reach_of_debris
 from nearpass.schemas import HIT_FEED
@@ -69,3 +70,14 @@ def test_cascade_with_many_ties(spark):
     hits = [hit(chance.randrange(80), chance.randrange(80), chance.randrange(12)) for _ in range(300)]
     hits = [row | {"sat2_object_type": "DEBRIS" if row["sat2"] < 2 else None} for row in hits]
     assert tuples(reach_of_debris(frame(spark, HIT_FEED, hits))) == replay_in_time_order(hits)
+
+
+def test_edges_that_come_too_late_are_set_aside_without_changing_a_route(spark, monkeypatch):
+    edge_counts, adjacency = [], graph.Adjacency
+    monkeypatch.setattr(graph, "_MAX_LOGGED_HOPS", 1)
+    monkeypatch.setattr(graph, "Adjacency", lambda edges: edge_counts.append(edges.count()) or adjacency(edges))
+    debris = {"sat1_object_type": "DEBRIS"}
+    hits = [hit(1, 10, 500) | debris, *(hit(10, 11, seconds) for seconds in range(600, 700))]
+    hits += [hit(2, 20, 100) | debris, hit(20, 21, 200), hit(21, 22, 300), hit(10, 22, 400)]
+    assert tuples(reach_of_debris(frame(spark, HIT_FEED, hits))) == replay_in_time_order(hits)
+    assert edge_counts[0] > 200 and edge_counts[-1] == 5
