@@ -10,12 +10,12 @@ and a row is rewritten only a logarithmic number of times.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from nearpass.sources.tables import empty_table
 PARTS_PER_TIER = 8
 
 Label = str | int | None
+# Whole days, or for each day some of its buckets.
+Days = Collection[date] | Mapping[date, Collection[int]]
 
 
 class Part(NamedTuple):
@@ -36,12 +38,14 @@ class Part(NamedTuple):
     first_day: str = date.min.isoformat()
     last_day: str = date.max.isoformat()
     tier: int = 0
+    bucket: int = 0
 
 
 class VersionedTable:
     """With ``time_column``, rows are kept by that column's UTC day, and work can be limited to some days.
 
-    Rows that last from there to an ``end_column`` belong to every day that they touch.
+    Rows that last from there to an ``end_column`` belong to every day that they touch. With ``bucket_keys``, each
+    day is cut further into ``buckets`` by their hash. A table keeps the number that it was first written with.
     """
 
     def __init__(
@@ -51,9 +55,14 @@ class VersionedTable:
         schema: StructType,
         time_column: str | None = None,
         end_column: str | None = None,
+        bucket_keys: Sequence[str] = (),
+        buckets: int = 1,
     ):
+        if buckets < 1 or (buckets > 1 and not (time_column and bucket_keys)):
+            raise ValueError("buckets must be positive, and several of them need a time column and bucket keys")
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
         self.time_column, self.end_column = time_column, end_column or time_column
+        self._bucket_keys, self._first_buckets = bucket_keys, buckets
         self._files = Files(spark)
         self._pointer = f"{self.folder}/_current.json"
 
@@ -62,16 +71,21 @@ class VersionedTable:
         """The label of the last change, by which a retried job can tell that its change is already in."""
         return self._current()["label"]
 
+    def bucket(self) -> Column:
+        """The bucket that a row belongs to."""
+        buckets = self._current()["buckets"]
+        return F.pmod(F.xxhash64(*self._bucket_keys), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
     def parts(self) -> list[Part]:
         """The folders that make up the table."""
         return [Part(*part) for part in self._current()["parts"]]
 
-    def read(self, since: date | None = None, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, since: date | None = None, days: Days | None = None) -> DataFrame:
         """The current rows: all, those of the day ``since`` and later, or those of some ``days``."""
         return self._read(list(filter(self._selection(since, days), self.parts())))
 
     def replace(
-        self, rows: DataFrame, label: Label = None, since: date | None = None, days: Collection[date] | None = None
+        self, rows: DataFrame, label: Label = None, since: date | None = None, days: Days | None = None
     ) -> None:
         """Put ``rows`` in place of those that :meth:`read` gives for the same arguments."""
         is_selected, written = self._selection(since, days), self._write(rows, compact=True)
@@ -104,26 +118,33 @@ class VersionedTable:
         if self.time_column is None:
             parquet_writer(rows.hint("rebalance") if tier else rows).save(path)
             return [Part(version, tier=tier)]
-        by_day = rows.withColumn("days", F.concat_ws("_", utc_date(self.time_column), utc_date(self.end_column)))
+        place = utc_date(self.time_column), utc_date(self.end_column), self.bucket()
+        by_day = rows.withColumn("days", F.concat_ws("_", *place))
         parquet_writer(by_day.hint("rebalance", "days") if compact else by_day).partitionBy("days").save(path)
-        names = (entry.name for entry in self._files.entries(path))
-        return [Part(f"{version}/{name}", *name.removeprefix("days=").split("_"), tier) for name in names]
+        places = {entry.name: entry.name.removeprefix("days=").split("_") for entry in self._files.entries(path)}
+        return [
+            Part(f"{version}/{name}", *days, tier=tier, bucket=int(bucket)) for name, (*days, bucket) in places.items()
+        ]
 
     def _commit(self, parts: list[Part], label: Label) -> None:
-        current = {"label": self.label if label is None else label, "parts": parts}
-        self._files.write_text(self._pointer, json.dumps(current))
+        current = self._current()
+        changed = {"label": current["label"] if label is None else label, "parts": parts}
+        self._files.write_text(self._pointer, json.dumps(current | changed))
 
-    def _selection(self, since: date | None, days: Collection[date] | None) -> Callable[[Part], bool]:
+    def _selection(self, since: date | None, days: Days | None) -> Callable[[Part], bool]:
         if self.time_column is None and (since, days) != (None, None):
             raise ValueError("only a table with a time column can be read or changed by day")
         if days is None:
             return lambda part: part.last_day >= (since or date.min).isoformat()
-        wanted = [day.isoformat() for day in days]
-        return lambda part: any(part.first_day <= day <= part.last_day for day in wanted)
+        wanted = {day.isoformat(): days[day] if isinstance(days, Mapping) else None for day in days}
+        return lambda part: any(
+            part.first_day <= day <= part.last_day and (buckets is None or part.bucket in buckets)
+            for day, buckets in wanted.items()
+        )
 
     def _current(self) -> dict:
-        text = self._files.read_text(self._pointer)
-        return json.loads(text) if text else {"label": None, "parts": []}
+        text, defaults = self._files.read_text(self._pointer), {"label": None, "buckets": 1, "parts": []}
+        return defaults | (json.loads(text) if text else {"buckets": self._first_buckets})
 
 
 def _lowest_full_tier(parts: list[Part]) -> list[Part]:

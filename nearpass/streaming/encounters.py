@@ -4,32 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from nearpass.functions.times import SECOND
-from nearpass.operators.calendar import checkpoint_with_days
-from nearpass.plans.hits.encounters import ENCOUNTERS, GAP_SECONDS, as_encounters, measured_hits, merge_encounters
+from nearpass.operators.calendar import checkpoint_with_buckets
+from nearpass.plans.hits.encounters import ENCOUNTERS, GAP_SECONDS, PAIR, as_encounters, measured_hits, merge_encounters
 from nearpass.schemas import HIT_FEED
 from nearpass.streaming.job import StreamJob
 
+PAIR_BUCKETS = 8
+
 
 class LiveEncounters(StreamJob):
     """A hit of any lateness may extend a stored encounter or join two; the superseded rows then go.
 
     A session window would need a watermark, and so drop late hits. Here encounters are stored by the days
-    that they span, and a batch reads and rewrites only those of the days that its hits can reach.
+    that they span and by a hash of their pair. On each day that its hits can reach, a batch reads and rewrites
+    only the buckets of these hits. Choose more ``pair_buckets`` for a larger feed; the first run fixes the number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS, pair_buckets: int = PAIR_BUCKETS
+    ):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self._encounters = self._table("encounters", ENCOUNTERS, "first_time", "last_time")
+        self._encounters = self._table(
+            "encounters", ENCOUNTERS, "first_time", "last_time", bucket_keys=PAIR, buckets=pair_buckets
+        )
 
     def feed(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return as_encounters(measured_hits(reader.schema(HIT_FEED).parquet(landing))).select(ENCOUNTERS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, days = checkpoint_with_days(batch, "first_time", margin=(self.gap_seconds + 1) * SECOND)
-        if days and self._encounters.label != batch_id:
-            merged = merge_encounters(self._encounters.read(days=days).unionByName(arrived), self.gap_seconds)
-            self._encounters.replace(merged, batch_id, days=days)
+        reach = (self.gap_seconds + 1) * SECOND
+        arrived, touched = checkpoint_with_buckets(batch, "first_time", self._encounters.bucket(), reach)
+        if touched and self._encounters.label != batch_id:
+            merged = merge_encounters(self._encounters.read(days=touched).unionByName(arrived), self.gap_seconds)
+            self._encounters.replace(merged, batch_id, days=touched)
 
     def read(self) -> DataFrame:
         """All encounters, including those that may still grow."""

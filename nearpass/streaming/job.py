@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -48,5 +49,5 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _table(self, name: str, schema: StructType, *time_columns: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, *time_columns)
+    def _table(self, name: str, schema: StructType, *time_columns: str, **bucketing: Any) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, *time_columns, **bucketing)

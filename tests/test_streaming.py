@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from nearpass.sources.filesystem import Files
 from nearpass.streaming.alerts import OwnerAlerts
 from nearpass.streaming.close_approaches import LiveScreening
 from nearpass.streaming.element_sets import NewestElementSets
-from nearpass.streaming.encounters import LiveEncounters
+from nearpass.streaming.encounters import PAIR_BUCKETS, LiveEncounters
 from nearpass.streaming.hourly_hits import HourlyHits
 from nearpass.streaming.key_figures import LiveKeyFigures
 from tests.tables import arrow_table, as_raw, at, day, element_lines, event, frame, hit, state, tuples, write_lines
@@ -87,7 +88,7 @@ def test_a_part_that_lands_later_completes_its_file(deliver, tmp_path):
 )
 def test_a_very_late_row_leaves_other_days_unread(deliver, tmp_path, make_job, schema, row_at):
     before = deliver(make_job, schema, [row_at(1, (24 * days + 12) * HOURS) for days in range(4)]).read().count()
-    later_days = {path: path.read_bytes() for path in (tmp_path / "job").glob("*/*/days=*-0[234]/*.parquet")}
+    later_days = {path: path.read_bytes() for path in (tmp_path / "job").glob("*/*/days=*-0[234]_*/*.parquet")}
     # While the late row is processed these files are deliberately unreadable.
     for path, content in later_days.items():
         path.write_bytes(bytes(len(content)))
@@ -95,7 +96,20 @@ def test_a_very_late_row_leaves_other_days_unread(deliver, tmp_path, make_job, s
     for path, content in later_days.items():
         path.write_bytes(content)
     assert len(later_days) == 3 and job.read().count() == before + 1
-    assert set((tmp_path / "job").glob("*/*/days=*-0[234]/*.parquet")) == set(later_days)
+    assert set((tmp_path / "job").glob("*/*/days=*-0[234]_*/*.parquet")) == set(later_days)
+
+
+def test_a_late_hit_rewrites_one_bucket_of_its_day(spark, deliver, tmp_path):
+    def first_day_files(job):
+        return {name for name in job.read().inputFiles() if f"days={day(0)}" in name}
+
+    before = first_day_files(deliver(LiveEncounters, HIT_FEED, [hit(0, n, 12 * HOURS, 2.0) for n in range(1, 200)]))
+    later = [hit(0, 7, 12.5 * HOURS, 1.0), *(hit(0, n, 60 * HOURS) for n in range(1, 200))]
+    # The stored table keeps its own number of buckets.
+    job = deliver(partial(LiveEncounters, pair_buckets=3), HIT_FEED, later)
+    assert len(before) == PAIR_BUCKETS and len(before - first_day_files(job)) == 1
+    assert job.read().count() == 2 * 199
+    assert tuples(job.read().where("sat2 = 7"), "last_time", "min_distance_km")[0] == (at(12.5 * HOURS), 1.0)
 
 
 def test_states_meet_across_batches_however_late(deliver):
