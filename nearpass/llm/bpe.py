@@ -1,20 +1,19 @@
 """Byte-level BPE encoding and decoding with a published tokenizer file.
 
 Documents are independent, so both directions are one pass without a shuffle. The vocabulary has a fixed size
-and is broadcast. Pieces that were already merged are remembered: the latest by their task, and more of them
-in a compact table of fixed size that a worker keeps from one task to the next.
+and is broadcast. A batch is cut into segments, mostly single words, at places that no token can span. A worker
+keeps the ids of segments in a table of fixed size, so only new ones are split into pieces and merged.
 """
 
 import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
-from struct import pack_into, unpack_from
 from typing import Any
 
 import numpy as np
@@ -27,14 +26,17 @@ from tokenizers.pre_tokenizers import Split
 
 from nearpass.llm.batches import Columns, offsets_of, with_text_results
 from nearpass.llm.columns import with_results
+from nearpass.llm.segment_table import SegmentTable
 
 Ranges = list[tuple[int, int]]
 
 _REMEMBERED_PIECES = 100_000
 _LONGEST_REMEMBERED = 64
-# A slot holds a piece's length, and then the piece and its ids as one counted string. The table takes 48 MB.
-_SLOTS, _SLOT_BYTES, _SLOT_LAYOUT = 1 << 20, 48, "B47p"
+# With ids of 16 bits, the table takes 48 MB.
+_SLOTS = 1 << 20
 _LISTS_PER_DECODE = 256
+# Marks both ends of a symbol list, and the symbols that were merged into their left neighbour.
+_NO_SYMBOL = -1
 _LAST_BASIC, _LAST_CODE_POINT = 0xFFFF, 0x10FFFF
 
 
@@ -91,9 +93,12 @@ def read_tokenizer(path: str) -> dict[str, Any]:
     spellings = {number: bytes(byte_of.get(letter, 0) for letter in token) for token, number in ids.items()}
     spellings |= {token["id"]: token["content"].encode() for token in added}
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    ranks = defaultdict(dict)
+    for rank, (left, right) in enumerate(merges):
+        ranks[ids[left]][ids[right]] = rank
     return {
         "byte_ids": [ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
-        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+        "ranks": [ranks[left] for left in (*range(max(spellings) + 1), _NO_SYMBOL)],
         "merges": [(ids[left], ids[right], ids[left + right]) for left, right in merges],
         "spellings": [spellings.get(number, b"") for number in range(max(spellings) + 1)],
         "special_ids": {token["content"]: token["id"] for token in added},
@@ -102,7 +107,7 @@ def read_tokenizer(path: str) -> dict[str, Any]:
 
 
 class Codec:
-    """Encodes and decodes batches of texts within one process. Codecs of the same tables share their slots."""
+    """Encodes and decodes batches of texts within one process. Codecs of the same tables share known segments."""
 
     def __init__(self, tables: dict[str, Any]):
         self._byte_ids, self._ranks, self._merges = tables["byte_ids"], tables["ranks"], tables["merges"]
@@ -110,18 +115,22 @@ class Codec:
         self._special_ids = tables["special_ids"]
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_bytes = re.compile(self._specials.pattern.encode())
+        spaces = (chr(point) for low, high in tables["classes"][-1] for point in range(low, high + 1))
+        self._may_begin_space = np.isin(np.arange(256), [space.encode()[0] for space in spaces])
         # Classes that reach beyond the basic plane are several times slower, so only texts that need them use them.
         self._basic, self._full = (_piece_pattern(tables["classes"], last) for last in (_LAST_BASIC, _LAST_CODE_POINT))
         self._recent: dict[str, bytes] = {}
         self._id_type = np.min_scalar_type(len(self._spellings)).char
-        if "slots" not in tables:
-            tables["slots"] = bytearray(_SLOTS * _SLOT_BYTES)
-        self._slots = tables["slots"]
+        if "known_segments" not in tables:
+            tables["known_segments"] = SegmentTable(_SLOTS, self._id_type)
+        self._known_segments = tables["known_segments"]
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        packed = [self._packed_ids(text) for text in texts]
-        ids = np.frombuffer(b"".join(packed), self._id_type)
-        return pa.ListArray.from_arrays(offsets_of([len(one) // ids.itemsize for one in packed]), ids.astype(np.int32))
+        segments, firsts = self._segments([text.encode() for text in texts])
+        distinct = segments.dictionary_encode()
+        ids = self._known_segments.ids_of(distinct.dictionary, self._packed_ids).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers, blank = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
@@ -131,26 +140,52 @@ class Codec:
 
     def merge(self, piece: bytes) -> list[int]:
         """Apply merges by rank, through a priority queue over a doubly linked list of symbols."""
-        ranks, merges = self._ranks, self._merges
-        # None marks both ends of the list, and later the symbols that were merged into their left neighbour.
-        symbols = [None, *map(self._byte_ids.__getitem__, piece), None]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        queue = [(rank, at) for at, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
+        ranks, merges, size = self._ranks, self._merges, len(piece) + 2
+        symbols = [_NO_SYMBOL, *map(self._byte_ids.__getitem__, piece), _NO_SYMBOL]
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        # An entry is rank * size + place, so that the leftmost of equal merges comes first.
+        queue = [
+            rank * size + at
+            for at in range(1, size - 2)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ]
         heapify(queue)
         while queue:
-            rank, at = heappop(queue)
-            left, right, merged = merges[rank]
+            entry = heappop(queue)
+            at, (left, right, merged) = entry % size, merges[entry // size]
             partner = after[at]
             if symbols[at] != left or symbols[partner] != right:
                 continue
             previous, following = before[at], after[partner]
-            symbols[at], symbols[partner] = merged, None
+            symbols[at], symbols[partner] = merged, _NO_SYMBOL
             after[at], before[following] = following, at
-            if (rank := ranks.get((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := ranks.get((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, at))
-        return [symbol for symbol in symbols if symbol is not None]
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(queue, rank * size + previous)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank * size + at)
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
+
+    def _segments(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts into segments that can be encoded alone; return them and the offsets of each text's segments.
+
+        Whatever stands around them, the split pattern begins a new piece at a blank before anything but white
+        space, and at an ASCII character that follows an ASCII letter without being one.
+        """
+        content, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+        lowered = content | 0x20
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+        cuts = np.zeros(len(content) + 1, bool)
+        cuts[:-2] = (content[:-1] == ord(" ")) & ~self._may_begin_space[content[1:]]
+        cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
+        # The pattern sees neither a special token nor the next text, so a blank before these begins nothing.
+        for text, start in zip(texts, bounds):
+            for special in self._special_bytes.finditer(text):
+                cuts[start + max(special.start() - 1, 0) : start + special.end()] = False
+        cuts[bounds - 1] = False
+        cuts[bounds] = True
+        offsets = np.flatnonzero(cuts)
+        segments = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+        return segments, offsets.searchsorted(bounds)
 
     def _packed_ids(self, text: str) -> bytes:
         pattern = self._basic if text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text) else self._full
@@ -164,15 +199,8 @@ class Codec:
         return b"".join(parts)
 
     def _learn(self, piece: str) -> bytes:
-        """Find a piece in its slot, or merge it and evict the piece that is there; then remember it as recent."""
-        content, slot = piece.encode(), hash(piece) % _SLOTS * _SLOT_BYTES
-        length, held = unpack_from(_SLOT_LAYOUT, self._slots, slot)
-        if held[:length] == content:
-            packed = held[length:]
-        else:
-            packed = array(self._id_type, self.merge(content)).tobytes()
-            if len(content) + len(packed) <= _SLOT_BYTES - 2:
-                pack_into(_SLOT_LAYOUT, self._slots, slot, len(content), content + packed)
+        """Merge a piece and remember it as recent, which serves the segments that are too long for the table."""
+        packed = array(self._id_type, self.merge(piece.encode())).tobytes()
         if len(self._recent) >= _REMEMBERED_PIECES:
             self._recent.clear()
         if len(piece) <= _LONGEST_REMEMBERED:

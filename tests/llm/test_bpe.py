@@ -2,6 +2,7 @@
 
 import gc
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,12 +53,30 @@ def test_very_long_words_and_a_small_memory(library, codec, monkeypatch):
     assert len(codec._recent) <= 20
 
 
-def test_pieces_that_share_a_slot_are_told_apart(library, codec, monkeypatch):
+def test_pieces_that_share_a_slot_are_told_apart(library, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 1)
     monkeypatch.setattr(bpe, "_SLOTS", 3)
+    codec = Codec(read_tokenizer(tokenizer_file(TOKENIZER)))
     texts = ["\0", "\0\0", "a", "aa", *("é" * length for length in range(9, 14))]
+    texts += [*("\1" * length for length in range(10, 14)), *("a" * length for length in (22, 23, 24, 25, 279))]
     texts = [text for one in texts for other in texts for text in (one, other, one)]
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(texts).to_pylist() == expected
+    assert [codec.encode([text])[0].as_py() for text in texts] == expected
+
+
+def test_no_text_is_affected_by_its_neighbours_in_a_batch(library, codec):
+    parts = ["", " ", "\n", "\u2003", "\u2014", "'", "s", "é", "7", "<|endoftext|>", "<|endof", "text|>"]
+    texts = ["".join(chosen) for chosen in product(parts, repeat=4)]
     assert codec.encode(texts).to_pylist() == [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode([]).to_pylist() == [] and codec.encode(["", ""]).to_pylist() == [[], []]
+
+
+def test_a_known_word_is_not_merged_again(codec, monkeypatch):
+    expected = codec.encode(["a word, another word"])
+    codec._recent.clear()
+    monkeypatch.setattr(codec, "merge", None)
+    assert codec.encode(["a word, another word"]) == expected
 
 
 def test_digests_agree_with_the_library(spark, library, usual_tables, odd_corpus):
