@@ -13,7 +13,9 @@ from nearpass.operators.lookups import as_lookup
 from nearpass.operators.rows import named
 from nearpass.sources.scratch import scratch_table
 
-MAX_RATIO = 0.25
+# Sites rotate their menus, ads and footers, so one variant may be on only about one page in fifty.
+MAX_RATIO = 0.01
+# On a small host a single page is already over the ratio.
 MIN_PAGES = 3
 
 _AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's visible text, without the lines that are on over a quarter of its host's pages."""
+    """Every page's visible text, without the lines that are on over 1 % of its host's pages and on three or more."""
     cleaned = strip_page_boilerplate(read_corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return cleaned.select("page_id", "host", "n_lines", "n_dropped", "text")
 

@@ -44,6 +44,16 @@ def test_a_line_exactly_at_the_ratio_stays_and_counts_once_per_page(spark):
     assert tuples(cleaned, "page_id", "text")[:4] == [(0, "at" + "\nonce" * 4), (1, "at"), (2, "at"), (3, "")]
 
 
+def test_rotating_boilerplate_goes_by_default_while_own_lines_and_small_hosts_stay(spark):
+    # Made-up pages. The large host rotates 8 menus, 40 ads and 50 footers, and has each quote on 3 of its 600 pages.
+    html = "<nav>menu {}</nav><div>ad {}</div><p>own {}</p><p>quote {}</p><footer>footer {}</footer>"
+    large = [(n, f"//large.example/{n}", html.format(n % 8, n % 40, n, n // 3, n % 50)) for n in range(600)]
+    small = [(n, f"//small.example/{n}", "<nav>menu 0</nav>") for n in (600, 601)]
+    cleaned = strip_page_boilerplate(frame(spark, SCHEMAS["pages"], large + small))
+    expected = [(n, f"own {n}\nquote {n // 3}", 3) for n in range(600)] + [(600, "menu 0", 0), (601, "menu 0", 0)]
+    assert tuples(cleaned, "page_id", "text", "n_dropped") == expected
+
+
 def test_very_long_pages_full_of_boilerplate(spark):
     shared = "\n".join(f"line {n}" for n in range(60_000))
     cleaned = strip_boilerplate(frame(spark, PAGES, [(n, "site", f"{shared}\nown {n}") for n in range(3)]))

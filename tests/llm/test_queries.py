@@ -10,7 +10,7 @@ import pytest
 from nearpass.llm import queries, sql
 from nearpass.session import run_together
 from tests.compare import assert_same_rows
-from tests.llm.corpora import odd_rows, run_corpus_sql
+from tests.llm.corpora import odd_rows, prose, run_corpus_sql
 from tests.tables import records
 
 
@@ -61,7 +61,11 @@ def test_classifiers_score_every_odd_row_by_its_text(spark, odd_corpus, query, t
 
 def test_odd_pages_all_come_back_from_line_removal(spark, odd_corpus):
     rows = records(queries.pages_without_boilerplate(spark, odd_corpus))
-    assert sorted(row["text"] for row in rows) == sorted((page[2] or "").strip() for page in odd_rows()["pages"])
+    # This line is on three of its host's twelve pages. The pages without a host keep it.
+    boilerplate = ("http://a.example/x y", prose(2, 300))
+    expected = ["" if (url, html) == boilerplate else (html or "").strip() for _, url, html in odd_rows()["pages"]]
+    assert sorted(row["text"] for row in rows) == sorted(expected)
+    assert sum(row["n_dropped"] for row in rows) == 3
 
 
 def test_odd_documents_fill_the_budget_of_every_source(spark, odd_corpus):
