@@ -87,9 +87,13 @@ def scan_archives(
     """One row for each sound record and each quarantined gap in the plain or gzipped archives under ``path``.
 
     Every row has the file's ``path`` and its bytes from ``start`` up to ``end``. A gap has a ``fault`` and nothing
-    more. A member is sound if its checksum holds, and a record if its header, length and digest do. What needs over
-    ``max_record_bytes`` of memory is quarantined too. ``payload_bytes`` and ``payload_digest``, in SHA-256,
-    describe the full payload, also for a revisit, as far as its headers tell them.
+    more. A record is sound if its header, length and digest hold, and it has at most ``max_record_bytes``.
+    ``payload_bytes`` and ``payload_digest``, in SHA-256, describe the full payload, also for a revisit, as far as
+    its headers tell them.
+
+    A gzip member may hold any number of records and gaps, which all get the member's bytes. A cut-off or corrupt one
+    is logged as a gap and read as far as it inflates. A corrupt one gives only records that have a digest, which
+    does not cover their headers, and gives nothing if it holds just one record.
     """
     listing = spark.read.format("binaryFile").load(path)
     can_stream = all(_is_reachable(file.path) for file in listing.select("path").take(1))
@@ -168,7 +172,7 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Native
             yield file["path"], pa.BufferReader(file["content"])
         else:
             store, location = _located(file["path"])
-            with store.open_input_stream(location, compression=None) as stream:
+            with store.open_input_file(location) as stream:
                 yield file["path"], stream
 
 

@@ -3,8 +3,10 @@
 import base64
 import hashlib
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -17,6 +19,7 @@ _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 16_384
 _LONGEST_START = len(b"WARC/1.1\r\n")
+_TOO_LARGE = "record is too large"
 
 
 class Record(NamedTuple):
@@ -30,7 +33,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no sound record, with the first check that failed there."""
+    """Bytes that hold no sound record, or the gzip member that holds such bytes, with the first check that failed."""
 
     start: int
     end: int
@@ -59,71 +62,191 @@ def gzip_member(content: bytes, level: int) -> bytes:
 
 
 def salvage(stream: BinaryIO, max_record_bytes: int, read_bytes: int = 4 << 20) -> Iterator[Record | Gap]:
-    """The records and gaps of a file, in order. After a failed check the scan tries each later possible start.
+    """The records and gaps of a seekable file, in order. After a failed check the scan tries each later possible start.
 
-    It holds a window of the file, which grows beyond ``read_bytes`` only as far as a single record needs.
+    It does so inside gzip members too. It holds a window of the file and one of the inflated member, which grow
+    beyond ``read_bytes`` only as far as a single record or step of inflating needs.
     """
-    window, base, at, is_last, gap = b"", 0, 0, False, None
-    while at < len(window) or not is_last:
+
+    def read(at: int, size: int) -> bytes:
+        stream.seek(at)
+        return stream.read(size)
+
+    gap = None
+    for entry in _scan(_Window(read, read_bytes), max_record_bytes, has_members=True):
+        if gap and isinstance(entry, Gap) and entry.start <= gap.end:
+            gap = gap._replace(end=entry.end)
+            continue
+        if gap:
+            yield gap
+        gap = entry if isinstance(entry, Gap) else None
+        if not gap:
+            yield entry
+    if gap:
+        yield gap
+
+
+class _Window:
+    """The bytes of a source from ``base`` up to ``end``. ``read`` takes an offset and the number of bytes wanted."""
+
+    def __init__(self, read: Callable[[int, int], bytes], read_bytes: int):
+        self.content, self.base, self.end = b"", 0, 0
+        self._read, self.read_bytes = read, read_bytes
+
+    def extend(self, at: int) -> bool:
+        """Begin at ``at`` and read further. False at the end of the source."""
+        kept = self.content[at - self.base :] if at >= self.base else b""
+        more = self._read(at + len(kept), max(self.read_bytes, len(kept)))
+        self.content, self.base, self.end = kept + more, at, at + len(kept) + len(more)
+        return bool(more)
+
+    def piece(self, at: int, least: int, most: int) -> bytes:
+        """From ``least`` to ``most`` bytes at ``at``; fewer only at the end of the source."""
+        while not self.base <= at <= self.end - least and self.extend(at):
+            pass
+        return self.content[at - self.base : at - self.base + most]
+
+    def next_start(self, at: int) -> int:
+        """The first possible start of a record or member from ``at`` on, or else the end of the source."""
+        if not self.base <= at <= self.end:
+            self.extend(at)
+        while not (found := _RECORD_START.search(self.content, at - self.base)):
+            # The window's last bytes may still be the beginning of a start.
+            at = max(at, self.end - _LONGEST_START)
+            if not self.extend(at):
+                return self.end
+        return self.base + found.start()
+
+
+def _scan(source: _Window, max_record_bytes: int, has_members: bool) -> Iterator[Record | Gap]:
+    at = 0
+    while head := source.piece(at, len(_GZIP_MAGIC), len(_GZIP_MAGIC)):
+        if has_members and head == _GZIP_MAGIC:
+            at = yield from _scan_member(source, at, max_record_bytes)
+            continue
         try:
-            records, end = _read_unit(window, at, max_record_bytes)
+            record = _read_record(source.content, at - source.base, max_record_bytes)
+            entry = record._replace(start=at, end=source.base + record.end)
         except Damage as damage:
-            if isinstance(damage, CutOff) and not is_last and len(window) - at <= max_record_bytes:
-                more = stream.read(max(read_bytes, len(window) - at))
-                window, base, at, is_last = window[at:] + more, base + at, 0, not more
+            if isinstance(damage, CutOff) and source.extend(at):
                 continue
-            # Without a next start, the window's last bytes may still be the beginning of one.
-            found = _RECORD_START.search(window, at + 1)
-            end = found.start() if found else max(at + 1, len(window) - _LONGEST_START)
-            gap = gap._replace(end=base + end) if gap else Gap(base + at, base + end, str(damage))
-        else:
-            if gap:
-                yield gap
-            yield from (record._replace(start=base + at, end=base + end) for record in records)
-            gap = None
-        at = end
-    if gap:
-        yield gap
+            entry = Gap(at, source.next_start(at + 1), str(damage))
+        yield entry
+        at = entry.end
+
+
+def _scan_member(file: _Window, start: int, max_record_bytes: int) -> Generator[Record | Gap, None, int]:
+    """Yield the entries of the gzip member at ``start``, and return where it ends.
+
+    Its end and its checksum are needed before its first record, so one too large to hold is inflated twice.
+    """
+    held, size, end = [], 0, start
+    try:
+        for part, end in _inflate(file, start):
+            size += len(part)
+            if part and size <= file.read_bytes:
+                held.append((part, end))
+    except Damage as damage:
+        return (yield from _scan_damaged_member(file, start, end, damage, max_record_bytes))
+    inflated = _window_over(iter(held) if size <= file.read_bytes else _inflate(file, start), file.read_bytes)
+    for entry in _scan(inflated, max_record_bytes, has_members=False):
+        if entry == Gap(0, size, _TOO_LARGE):
+            entry = entry._replace(fault="gzip member is too large")
+        yield entry._replace(start=start, end=end)
+    return end
 
 
-def _read_unit(content: bytes, start: int, max_record_bytes: int) -> tuple[list[Record], int]:
-    """The plain record at ``start``, or all records of the gzip member there, and where it ends."""
-    if not content.startswith(_GZIP_MAGIC, start):
-        record = _read_record(content, start)
-        return [record], record.end
-    inflated, end = _inflate(content, start, max_record_bytes)
-    records, at = [], 0
-    while at < len(inflated):
-        records.append(_read_record(inflated, at))
-        at = records[-1].end
-    return records, end
+def _scan_damaged_member(
+    file: _Window, start: int, failed_at: int, damage: Damage, max_record_bytes: int
+) -> Generator[Record | Gap, None, int]:
+    """Yield the records that a cut-off or corrupt member still gives and then its gap, and return where it ends."""
 
+    def parts() -> Iterator[tuple[bytes, int]]:
+        with suppress(Damage):
+            yield from _inflate(file, start, bytewise_from=failed_at)
 
-def _inflate(content: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
-    inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
+    def records() -> Iterator[Record]:
+        inflated = _window_over(parts(), file.read_bytes)
+        entries, at = _scan(inflated, max_record_bytes, has_members=False), 0
+        # An uncompressed block that is cut off takes in the members after it, which are left to the file's scan.
+        while not _opens_archive(inflated.piece(at, _INFLATE_STEP, _INFLATE_STEP)) and (entry := next(entries, None)):
+            at = entry.end
+            if isinstance(entry, Record):
+                # Corruption may lie anywhere, so only a digest clears a record, and nothing clears the only one.
+                is_alone = entry.start == 0 and not inflated.piece(entry.end, 1, 1)
+                if isinstance(damage, CutOff) or (_has_digest(entry.fields) and not is_alone):
+                    yield entry
+
+    # Inflating may have run on into the next member, so the search goes back, but only to the last bytes of the
+    # last record kept: those that gzip stored uncompressed would be found twice.
+    kept = max((record.end for record in records()), default=0)
+    end = file.next_start(max(start + 1, _file_offset(file, start, kept - 1) - _LONGEST_START))
+    if kept:
+        yield from (record._replace(start=start, end=end) for record in records())
+    yield Gap(start, end, str(damage))
+    return end
+
+
+def _opens_archive(content: bytes) -> bool:
+    """Whether the bytes begin a gzip member that begins with a version line."""
+    try:
+        return bool(_VERSION_LINE.match(zlib.decompressobj(_GZIP_FORMAT).decompress(content, _LONGEST_START)))
+    except zlib.error:
+        return False
+
+
+def _inflate(file: _Window, at: int, bytewise_from: int = sys.maxsize) -> Iterator[tuple[bytes, int]]:
+    """The inflated parts of a member, each with the offset reached in the file.
+
+    A step that fails gives nothing, so going byte by byte from its start saves all that precedes the damage.
+    """
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
     while not inflater.eof:
-        if not (piece := content[at : at + _INFLATE_STEP]):
+        if not (piece := file.piece(at, 1, max(1, min(_INFLATE_STEP, bytewise_from - at)))):
             raise CutOff("gzip member is cut off")
         try:
-            parts.append(inflater.decompress(piece))
+            part = inflater.decompress(piece)
         except zlib.error as error:
             raise Damage("gzip member is corrupt") from error
-        at, max_bytes = at + len(piece), max_bytes - len(parts[-1])
-        if max_bytes < 0:
-            raise Damage("gzip member is too large")
-    return b"".join(parts), at - len(inflater.unused_data)
+        at += len(piece) - len(inflater.unused_data)
+        yield part, at
+
+
+def _file_offset(file: _Window, at: int, inflated_bytes: int) -> int:
+    """How far the file has been used once the member at ``at`` has given so many bytes."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    while inflated_bytes > 0 and (piece := file.piece(at, 1, _INFLATE_STEP)):
+        inflated_bytes -= len(inflater.decompress(piece, inflated_bytes))
+        at += len(piece) - len(inflater.unconsumed_tail)
+    return at
 
 
-def _read_record(content: bytes, start: int) -> Record:
+def _window_over(parts: Iterator[tuple[bytes, int]], read_bytes: int) -> _Window:
+    """A window of inflated bytes, which can only move forward."""
+
+    def read(at: int, size: int) -> bytes:
+        taken = []
+        for part, _ in parts:
+            taken.append(part)
+            if (size := size - len(part)) <= 0:
+                break
+        return b"".join(taken)
+
+    return _Window(read, read_bytes)
+
+
+def _read_record(content: bytes, start: int, max_bytes: int) -> Record:
     if start + _LONGEST_START > len(content):
         raise CutOff("too few bytes for a record")
     if not (version := _VERSION_LINE.match(content, start)):
         raise Damage("no version line")
-    if (head_end := content.find(RECORD_END, start)) < 0:
-        raise CutOff("header is cut off")
+    if (head_end := content.find(RECORD_END, start, start + max_bytes)) < 0:
+        raise Damage(_TOO_LARGE) if len(content) - start > max_bytes else CutOff("header is cut off")
     fields = _parse_fields(content[version.end() : head_end])
     block_start = head_end + len(RECORD_END)
     block_end = block_start + int(fields["content-length"])
+    if block_end + len(RECORD_END) - start > max_bytes:
+        raise Damage(_TOO_LARGE)
     if block_end + len(RECORD_END) > len(content):
         raise CutOff("block is cut off")
     if not content.startswith(RECORD_END, block_end):
@@ -133,8 +256,7 @@ def _read_record(content: bytes, start: int) -> Record:
         raise Damage("block digest differs")
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     http_head, _, payload = block.partition(RECORD_END) if is_http else (b"", b"", block)
-    is_checked = "warc-block-digest" in fields or fields["warc-type"] == "revisit" or "warc-truncated" in fields
-    if not is_checked and not _digest_holds(fields.get("warc-payload-digest", ""), payload):
+    if _goes_by_payload_digest(fields) and not _digest_holds(fields.get("warc-payload-digest", ""), payload):
         raise Damage("payload digest differs")
     return Record(start, block_end + len(RECORD_END), fields, http_head, payload)
 
@@ -153,6 +275,16 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return fields
 
 
+def _goes_by_payload_digest(fields: Mapping[str, str]) -> bool:
+    return not ("warc-block-digest" in fields or fields["warc-type"] == "revisit" or "warc-truncated" in fields)
+
+
+def _has_digest(fields: Mapping[str, str]) -> bool:
+    """Whether the record is checked against a digest of a known kind."""
+    labelled = fields.get("warc-payload-digest" if _goes_by_payload_digest(fields) else "warc-block-digest", "")
+    return labelled.lower().partition(":")[0] in _DIGEST_ALGORITHMS
+
+
 def _digest_holds(labelled: str, content: bytes) -> bool:
     """Whether a digest in hexadecimal or base 32 is that of the content. One of an unknown kind cannot fail."""
     algorithm, _, stated = labelled.lower().partition(":")

@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import tracemalloc
+import zlib
 from io import BytesIO
 from itertools import accumulate, pairwise
 
@@ -76,6 +78,66 @@ def test_a_member_that_inflates_too_far_is_quarantined():
     assert gap == Gap(0, len(bomb), "gzip member is too large") and numbers([found]) == [2]
 
 
+@pytest.mark.parametrize("damaged", [0, 2, 4])
+def test_a_bad_record_costs_no_other_in_its_member(damaged):
+    # The wrong digest is made up for the test.
+    units = [record(n).replace(b"sha256:", b"sha256:0") if n == damaged else record(n) for n in range(5)]
+    member = gzip_member(b"".join(units), 6)
+    entries = scan(member + record(5))
+    assert numbers(entries) == [n for n in range(6) if n != damaged]
+    assert len(entries) == 6 and entries[damaged] == Gap(0, len(member), "block digest differs")
+
+
+def test_the_size_limit_holds_per_record_and_not_per_member():
+    units = [record(n) for n in range(50)]
+    limit = max(map(len, units))
+    assert [type(entry) for entry in scan(gzip_member(b"".join(units), 6), limit)] == [Record] * 50
+    member = gzip_member(b"".join([*units[:20], record(99, bytes(limit)), *units[20:]]), 6)
+    entries = scan(member, limit)
+    assert numbers(entries) == list(range(50)) and entries[20] == Gap(0, len(member), "record is too large")
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("into_next", [0, 70])
+@pytest.mark.parametrize("is_followed", [False, True])
+def test_a_broken_member_gives_each_record_before_the_break_once(level, into_next, is_followed):
+    # The break is made up for the test: the member is never finished.
+    deflater = zlib.compressobj(level, wbits=31)
+    broken = deflater.compress(b"".join(map(record, range(5))) + record(99)[:into_next])
+    broken += deflater.flush(zlib.Z_SYNC_FLUSH)
+    entries = scan(broken + gzip_member(record(5), 6) * is_followed)
+    assert numbers(entries) == list(range(5 + is_followed))
+    assert [entry[:2] for entry in entries if isinstance(entry, Gap)] == [(0, len(broken))]
+
+
+def test_a_cut_off_uncompressed_block_hides_no_later_member():
+    # The cut is made up for the test.
+    broken = gzip_member(record(0) + record(99, bytes(5000)), 0)[:-4000]
+    assert numbers(scan(broken + gzip_member(record(1), 6) + record(2))) == [0, 1, 2]
+
+
+def test_a_wrong_checksum_leaves_only_records_that_a_digest_clears():
+    def spoiled(content):
+        # The wrong checksum is made up for the test.
+        return gzip_member(content, 6)[:-8] + bytes(8)
+
+    member = spoiled(record(0) + record(1).replace(b"WARC-Block-Digest", b"Note") + record(2))
+    *found, gap = scan(member)
+    assert numbers(found) == [0, 2] and gap == Gap(0, len(member), "gzip member is corrupt")
+    assert numbers(scan(spoiled(record(0)))) == []
+
+
+def test_a_large_member_is_not_held_in_memory():
+    stream = BytesIO(gzip_member(record(1, random.Random(0).randbytes(50_000)) * 200, 1))
+    tracemalloc.start()
+    try:
+        found = sum(isinstance(entry, Record) for entry in salvage(stream, LIMIT, read_bytes=1 << 16))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == 200 and peak < 2 * LIMIT
+
+
 def test_a_long_file_is_not_read_ahead():
     stream = BytesIO(gzip_member(record(1), 6) * 10_000)
     assert numbers([next(salvage(stream, LIMIT, read_bytes=1000))]) == [1] and stream.tell() == 1000
