@@ -32,12 +32,12 @@ class MixingTarget:
     """The mixture is flattened until it reaches ``entropy``, or until a source would exceed ``max_epochs``.
 
     ``entropy`` is a share of that of equal weights; a mixture that already has it stays as it is. The budget is
-    ``budget_share`` times the corpus's tokens.
+    ``budget_share`` times the corpus's tokens; at 1, documents are left out or repeated only as the weights require.
     """
 
     entropy: float = 0.98
     max_epochs: float = 2.0
-    budget_share: float = 0.8
+    budget_share: float = 1.0
     block_documents: int = 256
     seed: int = 0
 

@@ -41,6 +41,12 @@ def test_a_mixture_that_is_flat_enough_stays_as_it_is(skewed):
     assert tuples(mixed, "doc_id", "epoch") == [(n, 0) for n in range(sum(SIZES.values()))]
 
 
+def test_balanced_sources_keep_every_document_once_by_default(spark):
+    rows = [(n, "word " * (1 + n % 7), "abc"[n % 3]) for n in range(300)]
+    mixed = mix_sources(frame(spark, "doc_id long, text string, source string", rows))
+    assert tuples(mixed, "doc_id", "epoch") == [(n, 0) for n in range(300)]
+
+
 def test_budgets_are_spent_in_whole_permuted_blocks(skewed, without_broadcasts):
     target = MixingTarget(entropy=0.9, max_epochs=20, budget_share=1.0, block_documents=16)
     mixed = mix_sources(with_clashing_columns(skewed).repartition(3), target)

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING_NAMES
+from tests.tables import frame, tuples
 
 
 def run_stages(spark, tables, folder):
@@ -21,7 +22,8 @@ def ids(rows):
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, usual_tables, tmp_path):
     given, good, distinct, unlike, mixed, encoded = run_stages(spark, usual_tables, tmp_path)
-    assert ids(given) > ids(good) > ids(distinct) > ids(unlike) > ids(mixed) == ids(encoded)
+    assert ids(given) > ids(good) > ids(distinct) > ids(unlike) == ids(mixed) == ids(encoded)
+    assert len(unlike) == len(mixed)
     labels = pq.read_table(f"{usual_tables}/labels.parquet").to_pylist()
     assert sum((label["doc_id"] in ids(good)) == label["quality"] for label in labels) > 0.97 * len(labels)
     last_of_text = {row["text"]: row for row in sorted(good, key=lambda row: row["doc_id"])}
@@ -29,6 +31,12 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, usual_tables, tmp_pat
     assert all(row["round_trips"] and row["n_tokens"] == len(row["ids"]) > 0 for row in encoded)
 
 
+def test_mixing_reweights_skewed_sources_and_keeps_the_number_of_tokens(spark, usual_tables):
+    rows = [(n, "word", "web" if n < 90 else "books") for n in range(100)]
+    mixed = corpus_pipeline.mix(spark, frame(spark, "doc_id long, text string, source string", rows), usual_tables)
+    assert tuples(mixed.groupBy("source").count()) == [("books", 20), ("web", 80)]
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus, tmp_path):
     _, good, distinct, _, mixed, encoded = run_stages(spark, odd_corpus, tmp_path)
     assert sorted(row["text"] or "" for row in distinct) == sorted({row["text"] or "" for row in good})

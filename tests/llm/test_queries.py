@@ -70,7 +70,7 @@ def test_odd_pages_all_come_back_from_line_removal(spark, odd_corpus):
 
 def test_odd_documents_fill_the_budget_of_every_source(spark, odd_corpus):
     rows = records(queries.source_mixture(spark, odd_corpus))
-    budget = 0.8 * sum(len((text or "").split()) for _, text, *_ in odd_rows()["documents"])
+    budget = sum(len((text or "").split()) for _, text, *_ in odd_rows()["documents"])
     for source in (None, "a", "b"):
         (weight,) = {row["weight"] for row in rows if row["source"] == source}
         tokens = [row["n_tokens"] for row in rows if row["source"] == source]
