@@ -43,7 +43,8 @@ def pairs_within(states: DataFrame, limit_km: float) -> DataFrame:
     def valid_positions(rows: DataFrame) -> DataFrame:
         return valid_states(rows).select("satnum", "state_time", *POSITION)
 
-    pairs = close_states(states, limit_km, prepare=valid_positions)
+    # These rows are narrow, and at a wide limit many have a neighbour, so a sieve has little to save.
+    pairs = close_states(states, limit_km, prepare=valid_positions, sieve_from_rows=None)
     return pairs.groupBy(*pair_and_instant()).agg(F.min("distance_km").alias("distance_km"))
 
 

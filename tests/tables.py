@@ -110,6 +110,13 @@ def element_lines(
     return with_checksum(line1), with_checksum(f"2 {number} {shape} {anomaly:8.4f} {mean_motion:11.8f}    1")
 
 
+def scattered_orbits(count: int) -> list[dict]:
+    """The elements of low orbits in all planes, which seldom meet."""
+    chance, ranges = random.Random(17), {"inclination": (20, 100), "node": (0, 359), "anomaly": (0, 359)}
+    ranges["mean_motion"] = 13, 15.5
+    return [{name: chance.uniform(*ends) for name, ends in ranges.items()} for _ in range(count)]
+
+
 def catalog_row(
     satnum: int, name: str = "SAT", object_type: str = "SATELLITE", run_date: date = DAY, **elements
 ) -> dict:
