@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearpass.operators import path_sweep
 from nearpass.operators.density import density_clusters
 from nearpass.operators.nearest import nearest_passes
 from nearpass.operators.proximity import close_states
@@ -17,6 +18,7 @@ from nearpass.plans.sql import SINGLE_STATES
 from nearpass.plans.states.validation import read_valid_states
 from nearpass.schemas import POSITION, STATES, VELOCITY
 from tests.compare import run_sql
+from tests.shuffles import with_shuffled_bytes
 from tests.tables import at, frame, records, state, tuples
 
 
@@ -229,6 +231,41 @@ def test_passes_between_steps_of_wild_paths(spark, group_rows):
     assert_all_passes_found(rows, found, more_than=500)
 
 
+def test_a_step_of_many_paths_shuffles_each_about_once(spark):
+    chance, rate = np.random.default_rng(14), 0.00108
+    planes = np.linalg.qr(chance.normal(size=(60_000, 3, 2)))[0] * chance.choice([-7000, 7000], (60_000, 1, 1))
+    turns = {seconds: np.array([math.cos(rate * seconds), math.sin(rate * seconds)]) for seconds in (0, 600)}
+    rows = [
+        state(satnum, seconds, plane @ (cos, sin), plane @ (-rate * sin, rate * cos))
+        for satnum, plane in enumerate(planes)
+        for seconds, (cos, sin) in turns.items()
+    ]
+    found, shuffled = with_shuffled_bytes(spark, lambda: passes_within_steps(frame(spark, STATES, rows)).count())
+    assert found > 10_000 and 0 < shuffled < 200 * len(rows)
+
+
+@pytest.mark.parametrize("shape", ["scatter", "swarm", "burst"])
+def test_cutting_a_group_within_its_task_changes_no_pass(monkeypatch, shape):
+    chance, limits = np.random.default_rng(15), path_sweep.Limits(5.0, 0.1, 0.002)
+    spreads = {"scatter": [150, 300, 50, 20], "swarm": [3, 8, 1, 1], "burst": [6, 3000, 300, 100]}[shape]
+    paths = chance.normal(size=(700, 4, 3)) * np.array(spreads)[:, None]
+    paths[:5, 1] *= 100
+    whole = path_sweep.closest_moments(paths, paths[:, 1] / 600, (0, 1), limits)
+    monkeypatch.setattr(path_sweep, "_PATHS_PER_SWEEP", 64)
+    monkeypatch.setattr(path_sweep, "_PATHS_TO_CHOOSE_A_CUT", 32)
+    in_parts = path_sweep.closest_moments(paths, paths[:, 1] / 600, (0, 1), limits)
+    assert np.array_equal(whole, in_parts) and len(whole[0]) > 10
+
+
+def test_a_pile_of_conflicting_states_is_settled_before_the_shuffle(spark):
+    rows = [state(1, 0, (7000, 0, 0)), state(1, 600, (7000, 0, 0))]
+    rows += [state(2, seconds, (7000, seconds - 300, 1), (0, 1, 0)) for seconds in (0, 300, 600)]
+    pile = frame(spark, STATES, rows[:1]).withColumn("x_km", F.explode(F.sequence(F.lit(7001), F.lit(107_000))))
+    states = frame(spark, STATES, rows).unionByName(pile)
+    found, shuffled = with_shuffled_bytes(spark, lambda: tuples(passes_within_steps(states)))
+    assert found == [(1, 2, at(0), at(300), 1.0)] and shuffled < 100_000
+
+
 def plain_dbscan(points: np.ndarray, min_neighbours: int) -> list[tuple]:
     near = ((points[:, None] - points[None]) ** 2).sum(axis=2) <= 1
     core, none = near.sum(axis=1) >= min_neighbours, len(points)
