@@ -19,7 +19,8 @@ def screen_catalog(
 ) -> DataFrame:
     """The ranked events of a catalog over a grid.
 
-    The states are computed once and never stored. Crowded cells are found from a sample of the catalog's rows.
+    The states are never stored. Those of a large catalog are computed twice, so that only the few with a neighbour
+    are shuffled. Crowded cells are found from a sample of the catalog's rows.
     """
     sampler = partial(sampled_states, catalog, grid, model)
     return screen(propagate(catalog, grid, model).states, catalog, owners, rules, sampler)

@@ -4,9 +4,11 @@ import math
 
 import pytest
 
+from nearpass.motion.grid import TimeGrid
+from nearpass.motion.sgp4 import sgp4
 from nearpass.plans.hits.encounters import label_clusters, summarise
 from nearpass.plans.screening.events import find_hits, screen, write_events
-from nearpass.plans.screening.from_catalog import screen_catalog_sgp4
+from nearpass.plans.screening.from_catalog import screen_catalog, screen_catalog_sgp4
 from nearpass.plans.screening.pairs import intrusions
 from nearpass.plans.screening.rules import ScreeningRules
 from nearpass.plans.screening.sql import RANKED_EVENTS_SQL, ranked_events
@@ -17,7 +19,8 @@ from nearpass.schemas import CATALOG, HIT_FEED, RAW_STATES, STATES
 from nearpass.sources.owners import owners_in
 from nearpass.sources.tables import read_table
 from tests.compare import assert_agrees_with_sql, assert_same_rows, run_sql
-from tests.tables import as_raw, at, catalog_row, frame, hit, state, tuples
+from tests.shuffles import with_shuffled_bytes
+from tests.tables import as_raw, at, catalog_row, frame, hit, scattered_orbits, state, tuples
 
 
 def passing(sat1, sat2, seconds, km=1.0, speed=1.0, types=("SATELLITE", "SATELLITE")):
@@ -44,6 +47,15 @@ def test_events_straight_from_the_catalog_agree_with_comparing_all_its_sgp4_stat
     assert_same_rows(screen_catalog_sgp4(spark, usual_tables), expected)
 
 
+def test_screening_a_large_catalog_shuffles_few_of_its_states(spark):
+    orbits = [{"inclination": 50}, {"inclination": 52, "anomaly": 0.01}, *scattered_orbits(12_000)]
+    catalog = frame(spark, CATALOG, [catalog_row(number, **orbit) for number, orbit in enumerate(orbits, 1)])
+    owners, grid = frame(spark, "satnum long, owner string", []), TimeGrid(at(0), days=0.5)
+    events, shuffled = with_shuffled_bytes(spark, lambda: screen_catalog(catalog, owners, grid, sgp4).collect())
+    assert (1, 2) in [(event.obj1, event.obj2) for event in events]
+    assert 0 < shuffled < 25 * len(orbits) * grid.size
+
+
 def test_both_limits_are_strict(spark):
     rows = passing(1, 11, 0, km=5.0) + passing(2, 12, 0, km=math.nextafter(5, 0)) + passing(3, 13, 0, km=0.0)
     rows += passing(4, 14, 0, speed=0.1) + passing(5, 15, 0, speed=0.1000001)
