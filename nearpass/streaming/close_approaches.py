@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from nearpass.functions.vectors import position
 from nearpass.operators.calendar import checkpoint_with_days
-from nearpass.operators.lookups import as_lookup
+from nearpass.operators.membership import possibly_among
 from nearpass.operators.proximity import CELL, CELL_TO_DISTANCE, Box, cell_of, in_cells
 from nearpass.operators.rows import named
 from nearpass.plans.hits.encounters import PAIR
@@ -26,7 +26,7 @@ class LiveScreening(StreamJob):
 
     No state is ever too late. A stream-stream join would therefore hold all states in its state store
     forever. Here they lie in a table by day; a batch reads only its own days, and pairs only the states in
-    the cells that its own reach into.
+    the cells that its own reach into. A Bloom filter of those cells picks them without a shuffle of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScreeningRules = STANDARD_RULES):
@@ -57,5 +57,4 @@ class LiveScreening(StreamJob):
     def _within_reach(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         grid = 2 * CELL_TO_DISTANCE * self.rules.limit_km, ["state_time"]
         touching = in_cells(arrived, Box.around(position(), self.rules.limit_km), *grid)
-        reached = as_lookup(touching.select(CELL).distinct())
-        return stored.withColumn(CELL, cell_of(position(), *grid)).join(reached, CELL, "left_semi").drop(CELL)
+        return possibly_among(stored, cell_of(position(), *grid), touching.select(CELL), touching.count())

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from nearpass.functions.times import SECOND
 from nearpass.operators.throttle import throttle
-from nearpass.schemas import EVENTS, HIT_FEED, RAW_STATES, dated
+from nearpass.schemas import EVENTS, HIT_FEED, RAW_STATES, STATES, dated
 from nearpass.sources.filesystem import Files
 from nearpass.streaming.alerts import OwnerAlerts
 from nearpass.streaming.close_approaches import LiveScreening
@@ -18,6 +18,7 @@ from nearpass.streaming.element_sets import NewestElementSets
 from nearpass.streaming.encounters import PAIR_BUCKETS, LiveEncounters
 from nearpass.streaming.hourly_hits import HourlyHits
 from nearpass.streaming.key_figures import LiveKeyFigures
+from tests.shuffles import with_shuffled_bytes
 from tests.tables import arrow_table, as_raw, at, day, element_lines, event, frame, hit, state, tuples, write_lines
 
 HOURS = 3600
@@ -122,6 +123,15 @@ def test_states_meet_across_batches_however_late(deliver):
     ]
 
 
+def test_a_batch_leaves_the_stored_states_unshuffled(spark, tmp_path, without_broadcasts):
+    job = LiveScreening(spark, str(tmp_path))
+    stored = [state(number, 0, (7000 + 17.3 * number, 100, 100)) for number in range(1, 50_000)]
+    job.process(frame(spark, STATES, stored).drop("name"), 0)
+    late = frame(spark, STATES, [state(0, 0, (7000 + 17.3 * 7, 101, 100), (2, 0, 0))]).drop("name")
+    _, shuffled = with_shuffled_bytes(spark, lambda: job.process(late, 1))
+    assert tuples(job.read()) == [(0, 7, at(0), 1, 2)] and 0 < shuffled < len(stored)
+
+
 def test_a_late_hit_joins_two_encounters_across_midnight(deliver):
     first = [hit(1, 2, 23.5 * HOURS, 2.0), hit(1, 2, 25.5 * HOURS, 1.0), hit(3, 4, -30 * HOURS)]
     assert deliver(LiveEncounters, HIT_FEED, first).read().count() == 3
