@@ -9,7 +9,7 @@ from nearpass.motion.grid import MotionModel, TimeGrid
 from nearpass.motion.sgp4 import sgp4
 from nearpass.plans.screening.events import screen
 from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
-from nearpass.plans.states.propagation import CATALOG_DAY, propagate, sampled_states
+from nearpass.plans.states.propagation import CATALOG_DAY, comes_by_orbit, propagate, sampled_states
 from nearpass.sources.owners import owners_in
 from nearpass.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def screen_catalog(
     are shuffled. Crowded cells are found from a sample of the catalog's rows.
     """
     sampler = partial(sampled_states, catalog, grid, model)
-    return screen(propagate(catalog, grid, model).states, catalog, owners, rules, sampler)
+    return screen(propagate(catalog, grid, model).states, catalog, owners, rules, sampler, comes_by_orbit(model))
 
 
 def screen_catalog_sgp4(spark: SparkSession, tables_dir: str, start: datetime = CATALOG_DAY) -> DataFrame:

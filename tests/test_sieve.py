@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nearpass.operators.membership import possibly_among
 from nearpass.operators.proximity import close_states
+from nearpass.operators.spots import NO_TAG, packed, unpacked
 from nearpass.schemas import STATES
 from tests.tables import frame, state, tuples
 
@@ -31,6 +32,29 @@ def test_sieved_states_give_the_same_pairs(spark, min_speed):
     assert sieved == plain and len(plain) > 600
 
 
+def test_no_pair_is_lost_if_states_said_to_come_by_orbit_do_not(spark):
+    """Every other docked pair is passed by a third object, and all rows are mixed over the tasks."""
+    rows, expected = [], []
+    for number, place in enumerate(np.random.default_rng(22).uniform(-9000, 9000, (400, 3))):
+        rows += [state(number, 0, place, (7, 0, 0)), state(1000 + number, 0, place + number % 3, (7, 0, 0))]
+        if number % 2:
+            rows.append(state(2000 + number, 0, place + number % 5 / 2, (7, 0.1001, 0)))
+            expected += [(number, 2000 + number), (1000 + number, 2000 + number)]
+    states = frame(spark, STATES, rows).repartition(3)
+    pairs = close_states(states, 5.0, min_speed_km_s=0.1, sieve_from_rows=0, by_orbit=True)
+    assert sorted(tuples(pairs.selectExpr("a.satnum AS one", "b.satnum AS other"))) == sorted(expected)
+
+
+@pytest.mark.parametrize(("tagged_share", "most_bytes"), [(0, 8), (0.1, 9), (1, 16)])
+def test_packets_give_back_their_spots_and_spend_no_room_on_missing_tags(tagged_share, most_bytes):
+    chance = np.random.default_rng(23)
+    spots = np.sort(chance.integers(0, 2**63, 10_001))
+    tags = np.where(chance.random(len(spots)) < tagged_share, chance.integers(-(2**63), 2**63, len(spots)), NO_TAG)
+    packets = [packet for _, packet in packed(spots, tags, 3)]
+    assert np.array_equal(np.hstack([unpacked(packet) for packet in packets]), [spots, tags])
+    assert sum(map(len, packets)) < most_bytes * len(spots)
+
+
 @pytest.mark.parametrize(("expected_keys", "most_kept"), [(1000, 1100), (1, 50_000)])
 def test_a_bloom_filter_keeps_every_match_even_if_overfull(spark, expected_keys, most_kept):
     rows, keys = spark.range(50_000), spark.range(0, 50_000, 50)
