nearest_object: search narrow bounds on one shared grid

Symptom: nearest_object shuffled 837 MB for 0.10 GB of states.
Evidence: Each state was sent once per grid width as a target and again as a probe, so 3.2 million states became 22.0 million join rows and 688 MB.
Fix: Narrow bounds share the widest grid whose cells are still small, in a self-join that shuffles a state once. Wider bounds and crowded cells keep their own grids and tiles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 952 s, shuffle 9.16 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 304 MB; at 6 GB of input CPU 5926 -> 5826 s, shuffle 63.04 -> 39.01 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.76 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 673 -> 403 MB; with hot keys, at 1 GB of input CPU 1121 -> 872 s, shuffle 8.79 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 303 MB.

@@ -5,9 +5,13 @@ So each object first gets a bound of its own: the distance to its neighbours alo
 which is the distance to some other object and seldom much above the least. One exact join then searches
 within each object's bound, on a grid whose cell width suits that bound.
 
-Every state is a target on the grid of each width. Where a width has few probes, those are broadcast and its
-targets stay where they are. On the other grids, targets are shuffled only from areas that probes reach, and
-crowded cells are cut into tiles.
+Every state is a target on the grid of each width, so each grid costs a copy of the states. But a wider grid
+finds the same passes. All narrow bounds therefore share the widest grid on which most cells are still small, and
+there a state is shuffled once, as both probe and target. A sample picks that grid and never changes the result.
+
+Wider bounds keep their own grids, and so do the states in crowded cells of the shared one. Where a width has few
+probes, those are broadcast and its targets stay where they are. On the other grids, targets are shuffled only from
+areas that probes reach, and crowded cells are cut into tiles.
 """
 
 from collections.abc import Sequence
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from nearpass.functions.vectors import position
 from nearpass.operators.lookups import as_lookup, broadcast_limit, fixed_row_bytes
 from nearpass.operators.ordered import in_order
-from nearpass.operators.proximity import CELL, SAMPLES_PER_TILE, TILE_ROWS, Box, cell_of, in_cells
+from nearpass.operators.proximity import CELL, SAMPLES_PER_TILE, TILE_ROWS, Box, cell_of, crowded_cells, in_cells
 from nearpass.operators.rows import named, stacked
 from nearpass.schemas import POSITION
 from nearpass.sources.scratch import checkpoint, checkpoint_measured
@@ -30,6 +34,8 @@ _CELL_TO_BOUND = 3.0
 _MAX_CELLS_PER_PROBE = 8
 # An area is a cell of at least this width at any time, so that there are few of them.
 _LEAST_AREA_KM = 1024.0
+# A cell is small up to this share of a tile: a few hundred comparisons cost about as much as one more shuffled row.
+_SMALL_CELL = 1 / 8
 
 # The curve resolves 1/16 km within 65,536 km of the origin. Beyond that the bounds only get looser.
 _CURVE_BITS = 21
@@ -52,20 +58,34 @@ def nearest_passes(states: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     is_repeat = ~F.col("leads_spot") & (F.col("satnum") == F.col("previous_id"))
     points = checkpoint(_along_curve(states).where(~is_repeat))
     bounds = as_lookup(_bounds(points))
-    reached = in_cells(points.join(bounds, "satnum"), _within_bound(), _area_width(), ["width"])
+    bounded = points.join(bounds, "satnum")
+    reached = in_cells(bounded, _within_bound(), _area_width(), ["width"])
     areas = as_lookup(reached.groupBy("width", F.col(CELL).alias("area")).count())
-    rare, common = _split_widths(areas, _MAX_CELLS_PER_PROBE * fixed_row_bytes(_probes(points, bounds, [])))
+    rare, common = _split_widths(areas, _MAX_CELLS_PER_PROBE * fixed_row_bytes(_probes(bounded, [])))
+
+    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
+    sample, samples_per_tile = checkpoint(points.sample(fraction, seed=0)), fraction * tile_rows
+    narrow, wide = _split_shared(sample, common, _SMALL_CELL * samples_per_tile)
+    crowded = crowded_cells(_on_shared_grid(sample, bounds, narrow), samples_per_tile) if narrow else None
+
+    def reached_targets(rows: DataFrame, widths: list[float]) -> DataFrame:
+        targets = _targets(rows, widths).withColumn("area", cell_of(position(), _area_width(), ["width"]))
+        return targets.join(areas, ["width", "area"], "left_semi").select(CELL, "state_time", "satnum", *POSITION)
 
     def shuffled_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        targets = _targets(rows, common).withColumn("area", cell_of(position(), _area_width(), ["width"]))
-        return _probes(rows, bounds, common), targets.join(areas, ["width", "area"], "left_semi")
+        probes, targets = _probes(rows.join(bounds, "satnum"), wide), reached_targets(rows, wide)
+        if crowded is None:
+            return probes, targets
+        in_crowds = _on_shared_grid(rows, bounds, narrow).join(crowded, CELL, "left_semi")
+        return probes.union(_probes(in_crowds, narrow)), targets.union(reached_targets(in_crowds, narrow))
 
-    fraction = min(1.0, SAMPLES_PER_TILE / tile_rows)
-    sampled_sides = shuffled_sides(points.sample(fraction, seed=0))
-    probes, targets = _tiled(shuffled_sides(points), sampled_sides, fraction * tile_rows)
+    probes, targets = _tiled(shuffled_sides(points), shuffled_sides(sample), samples_per_tile)
     found = _passes(probes, targets.hint("merge")).union(
-        _passes(F.broadcast(_probes(points, bounds, rare)), _targets(points, rare))
+        _passes(F.broadcast(_probes(bounded, rare)), _targets(points, rare))
     )
+    if narrow:
+        placed = _on_shared_grid(points, bounds, narrow)
+        found = found.union(_passes_among(placed if crowded is None else placed.join(crowded, CELL, "left_anti")))
     best = found.groupBy("satnum").agg(F.min(F.struct("distance_km", "state_time", "nearest_id")).alias("best"))
     return best.select("satnum", "best.nearest_id", "best.state_time", "best.distance_km")
 
@@ -86,16 +106,40 @@ def _split_widths(areas: DataFrame, bytes_per_probe: int) -> tuple[list[float],
     return widths[:fitting], widths[fitting:]
 
 
-def _probes(points: DataFrame, bounds: DataFrame, widths: list[float]) -> DataFrame:
-    bounded = points.join(bounds.where(F.col("width").isin(widths)), "satnum")
-    placed = in_cells(bounded, _within_bound(), F.col("width"), ["state_time", "width"])
+def _split_shared(sample: DataFrame, widths: list[float], most_others: float) -> tuple[list[float], list[float]]:
+    """The widths that share the grid of the widest among them, if several can, and the other widths.
+
+    On that grid, at least half of the sampled states have no more than ``most_others`` beside them in their cell.
+    """
+    if len(widths) < 2:
+        return [], widths
+    cells = _on_each_grid(sample, widths).groupBy("width", CELL).count()
+    in_large_cells = F.sum(F.when(F.col("count") - 1 > most_others, F.col("count"))) / F.sum("count")
+    too_wide = cells.groupBy("width").agg(in_large_cells.alias("share")).where(F.col("share") > 0.5).collect()
+    narrow = [width for width in widths if all(width < row.width for row in too_wide)]
+    return (narrow, [width for width in widths if width not in narrow]) if len(narrow) > 1 else ([], widths)
+
+
+def _on_shared_grid(points: DataFrame, bounds: DataFrame, widths: list[float]) -> DataFrame:
+    # An object of another width is only a target here, so it has no bound and lies in one cell.
+    bounded = points.join(bounds.where(F.col("width").isin(widths)), "satnum", "left")
+    return in_cells(bounded, Box.around(position(), F.coalesce("bound", F.lit(0.0))), max(widths), ["state_time"])
+
+
+def _probes(bounded: DataFrame, widths: list[float]) -> DataFrame:
+    chosen = bounded.where(F.col("width").isin(widths))
+    placed = in_cells(chosen, _within_bound(), F.col("width"), ["state_time", "width"])
     return placed.select(CELL, "state_time", "satnum", *POSITION, "bound")
 
 
 def _targets(points: DataFrame, widths: list[float]) -> DataFrame:
     # Of objects at one spot only the smallest is a target, so a docked stack makes no pairs among the rest.
-    on_each_grid = points.where("leads_spot").withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
-    return on_each_grid.withColumn(CELL, cell_of(position(), F.col("width"), ["state_time", "width"]))
+    return _on_each_grid(points.where("leads_spot"), widths)
+
+
+def _on_each_grid(points: DataFrame, widths: list[float]) -> DataFrame:
+    copies = points.withColumn("width", F.explode(F.lit(widths).cast("array<double>")))
+    return copies.withColumn(CELL, cell_of(position(), F.col("width"), ["state_time", "width"]))
 
 
 def _tiled(sides: Sequence[DataFrame], samples: Sequence[DataFrame], samples_per_strip: float) -> Sequence[DataFrame]:
@@ -127,6 +171,18 @@ def _passes(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _passes_among(placed: DataFrame) -> DataFrame:
+    """Like :func:`_passes`, for rows in both roles. The two sides use the same columns and so share one shuffle."""
+    distance = (position("b") - position("a")).length()
+    reach = F.greatest(F.when(F.col("b.leads_spot"), F.col("a.bound")), F.when(F.col("a.leads_spot"), F.col("b.bound")))
+    return (
+        placed.alias("a")
+        .join(placed.hint("merge").alias("b"), [CELL, "state_time"])
+        .where((distance <= reach) & (F.col("a.satnum") < F.col("b.satnum")))
+        .select(_both_views("a.satnum", "b.satnum"), "state_time", distance.alias("distance_km"))
+    )
+
+
 def _both_views(one: str, other: str) -> Column:
     return stacked(*({"satnum": F.col(own), "nearest_id": F.col(far)} for own, far in ((one, other), (other, one))))
 

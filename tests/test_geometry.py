@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nearpass.operators import path_sweep
 from nearpass.operators.density import density_clusters
+from nearpass.operators.lookups import BROADCAST_LIMIT_SETTING
 from nearpass.operators.nearest import nearest_passes
 from nearpass.operators.proximity import close_states
 from nearpass.plans.screening.between_steps import passes_within_steps, screen_between_steps
@@ -111,6 +112,41 @@ def test_nearest_passes_are_the_same_in_tiles(spark, cloud, request):
     assert tuples(nearest_passes(states, tile_rows=4)) == expected
 
 
+def escorted_objects(count: int, instants: int) -> list[dict]:
+    """Scattered objects, each with an escort at one of four very different distances."""
+    chance, rows = np.random.default_rng(5), []
+    for seconds in range(instants):
+        for number, place in enumerate(chance.uniform(-9000, 9000, (count, 3))):
+            apart = 0.1 * 8 ** (number % 4) * chance.uniform(0.9, 1.1, 3)
+            rows += [state(2 * number, seconds, place), state(2 * number + 1, seconds, place + apart)]
+    return rows
+
+
+def test_bounds_of_many_sizes_share_one_shuffled_copy_of_the_states(spark):
+    rows = escorted_objects(200, instants=200)
+    # The bounds and their areas fit this limit, but the probes of no width do.
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "2000000")
+    try:
+        found, shuffled = with_shuffled_bytes(spark, lambda: tuples(nearest_passes(frame(spark, STATES, rows))))
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    assert len(found) == 400 and all(other == own ^ 1 for own, other, *_ in found if own % 8 < 4)
+    assert 0 < shuffled < 170 * len(rows)
+
+
+@pytest.mark.parametrize("tile_rows", [4096, 16])
+def test_the_shared_grid_gives_the_same_passes_amid_crowds_and_odd_rows(spark, request, tile_rows):
+    swarm = np.random.default_rng(6).normal(512, 1, (150, 3))
+    rows = escorted_objects(100, instants=3) + [state(1000 + n, 0, place) for n, place in enumerate(swarm)]
+    rows += [state(2000 + n, 1, (512.5, 0, 0)) for n in range(40)] + [state(2100, 1, (511, 0, 0))]
+    rows += [state(3000, 0, (90_000, 0, 0)), state(3001, 77, (7000, 0, 0)), state(3001, 77, (7001, 0, 0)), *rows[::9]]
+    rows += [rows[3] | {"satnum": None}, rows[4] | {"state_time": None}, rows[5] | {"state_time": None}]
+    states = frame(spark, STATES, rows)
+    expected = tuples(nearest_passes(states))
+    request.getfixturevalue("without_broadcasts")
+    assert tuples(nearest_passes(states, tile_rows)) == expected and (2100, 2000, at(1), 1.5) in expected
+
+
 def test_nearest_passes_at_all_scales(spark, cloud):
     docked = [state(500 + n, seconds, (900, 0, 0)) for n in range(30) for seconds in (600, 1200)]
     loners = [
