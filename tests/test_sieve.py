@@ -10,6 +10,7 @@ from nearpass.operators.membership import possibly_among
 from nearpass.operators.proximity import close_states
 from nearpass.operators.spots import NO_TAG, packed, unpacked
 from nearpass.schemas import STATES
+from tests.reads import counted_into
 from tests.tables import frame, state, tuples
 
 
@@ -45,6 +46,15 @@ def test_no_pair_is_lost_if_states_said_to_come_by_orbit_do_not(spark):
     assert sorted(tuples(pairs.selectExpr("a.satnum AS one", "b.satnum AS other"))) == sorted(expected)
 
 
+@pytest.mark.parametrize("sampled", [0, 4])
+def test_the_sample_is_drawn_once(spark, sampled):
+    rows = [state(1, 0, (7000, 0, 0)), *[state(2, 0, (7000, 3, 0))] * 2, state(3, 0, (7000, 0, 0)) | {"satnum": None}]
+    drawn = spark.sparkContext.accumulator(0)
+    sample = counted_into(drawn, frame(spark, STATES, rows[:sampled]))
+    pairs = close_states(frame(spark, STATES, rows), 5.0, sampler=lambda _: sample, sieve_from_rows=1)
+    assert tuples(pairs, "distance_km") == [(3.0,), (3.0,)] and drawn.value == sampled
+
+
 @pytest.mark.parametrize(("tagged_share", "most_bytes"), [(0, 8), (0.1, 9), (1, 16)])
 def test_packets_give_back_their_spots_and_spend_no_room_on_missing_tags(tagged_share, most_bytes):
     chance = np.random.default_rng(23)

@@ -10,7 +10,7 @@ from nearpass.errors import IncompleteOutputError, NearpassError, NoInputError
 from nearpass.plans.catalog.history import MasterCatalog
 from nearpass.plans.forecasts.current import CurrentForecast
 from nearpass.schemas import CATALOG, EVENTS, LONG, TIMESTAMP, dated, schema
-from nearpass.sources import versioned
+from nearpass.sources import parquet, versioned
 from nearpass.sources.filesystem import Files
 from nearpass.sources.scratch import scratch_folder, shared_folder
 from nearpass.sources.snapshots import SnapshotStore
@@ -90,6 +90,26 @@ def test_a_crash_during_a_rewrite_leaves_one_whole_snapshot(spark, store, monkey
     assert store.read_latest().count() == spark.read.parquet(store.folder).count() == 3
 
 
+@pytest.mark.parametrize("ids", [[], [None, None], [1, 1, None, 2]])
+def test_a_write_is_checked_from_the_footers_alone(spark, tmp_path, monkeypatch, capsys, ids):
+    rows, settings = frame(spark, IDS, [(number,) for number in ids]), spark.conf.getAll
+    count = type(rows).count
+
+    def explain_and_count(table):
+        table.groupBy().count().explain("formatted")
+        return count(table)
+
+    monkeypatch.setattr(type(rows), "count", explain_and_count)
+    assert parquet.overwrite_checked(rows.repartition(3), str(tmp_path / "table")) == {"rows": len(ids)}
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out and spark.conf.getAll == settings
+
+
+def test_a_write_that_loses_rows_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "parquet_writer", lambda rows: rows.where("id > 0").write)
+    with pytest.raises(IncompleteOutputError, match="holds 4 rows instead of 5"):
+        parquet.overwrite_checked(spark.range(5), str(tmp_path / "table"))
+
+
 def test_appended_parts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
     table = VersionedTable(spark, str(tmp_path), TIMED, "time")
