stream_close_approaches: pick the earlier states once per batch

Symptom: stream_close_approaches read 19.7 million rows for 3.3 million arriving states.
Evidence: Every pass of the screening picked the earlier states again, which made four scans of the stored days per batch. Their Bloom filter took a counting pass and was built even with nothing stored.
Fix: Pick the earlier states once and checkpoint them, with a filter that is sized from a count taken in passing and built only if those days have stored states.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 964 s, shuffle 1.61 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.09 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4142 -> 3715 s, shuffle 8.50 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 32.49 -> 18.64 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1102 -> 1025 s, shuffle 1.61 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.19 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -15,10 +15,13 @@ from nearpass.plans.screening.events import find_hits
 from nearpass.plans.screening.rules import STANDARD_RULES, ScreeningRules
 from nearpass.plans.states.validation import valid_states
 from nearpass.schemas import DOUBLE, LONG, RAW_STATES, STATES, TIMESTAMP, schema
+from nearpass.sources.scratch import checkpoint, observed
 from nearpass.streaming.job import StreamJob
 
 _SEEN_STATES = StructType([field for field in STATES if field.name != "name"])
 _HITS = schema(sat1=LONG, sat2=LONG, hit_time=TIMESTAMP, distance_km=DOUBLE, rel_velocity_km_s=DOUBLE)
+# How many cells a state reaches into on average. This only sizes the Bloom filter.
+_CELLS_PER_STATE = (1 + 1 / CELL_TO_DISTANCE) ** 3
 
 
 class LiveScreening(StreamJob):
@@ -26,7 +29,7 @@ class LiveScreening(StreamJob):
 
     No state is ever too late. A stream-stream join would therefore hold all states in its state store
     forever. Here they lie in a table by day; a batch reads only its own days, and pairs only the states in
-    the cells that its own reach into. A Bloom filter of those cells picks them without a shuffle of the table.
+    the cells that its own reach into. A Bloom filter of those cells picks them in one scan, without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScreeningRules = STANDARD_RULES):
@@ -39,12 +42,13 @@ class LiveScreening(StreamJob):
         return valid_states(reader.schema(RAW_STATES).parquet(landing)).select(_SEEN_STATES.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, days = checkpoint_with_days(batch, "state_time")
+        counted, size = observed(batch, states=F.count("*"))
+        arrived, days = checkpoint_with_days(counted, "state_time")
         if not days or self._states.label == batch_id:
             return
         # The hits go first, so that a retry finds the stored states as they were before this batch.
         if self._hits.label != batch_id:
-            earlier = self._within_reach(self._states.read(days=days), arrived)
+            earlier = self._within_reach(self._states.read(days=days), arrived, size.get["states"])
             states = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
             self._hits.append(find_hits(states, self.rules, involving=F.col("is_new")), batch_id)
         self._states.append(arrived, batch_id)
@@ -54,7 +58,11 @@ class LiveScreening(StreamJob):
         extremes = named(distance_km=F.min("distance_km"), rel_velocity_km_s=F.max("rel_velocity_km_s"))
         return self._hits.read().groupBy(*PAIR, "hit_time").agg(*extremes)
 
-    def _within_reach(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _within_reach(self, stored: DataFrame, arrived: DataFrame, arrived_count: int) -> DataFrame:
+        """The stored states that may be near an arrived one, checkpointed as screening reads them several times."""
+        if not stored.inputFiles():
+            return stored
         grid = 2 * CELL_TO_DISTANCE * self.rules.limit_km, ["state_time"]
         touching = in_cells(arrived, Box.around(position(), self.rules.limit_km), *grid)
-        return possibly_among(stored, cell_of(position(), *grid), touching.select(CELL), touching.count())
+        expected_cells = round(_CELLS_PER_STATE * arrived_count)
+        return checkpoint(possibly_among(stored, cell_of(position(), *grid), touching.select(CELL), expected_cells))

@@ -12,12 +12,15 @@ from nearpass.functions.times import SECOND
 from nearpass.operators.throttle import throttle
 from nearpass.schemas import EVENTS, HIT_FEED, RAW_STATES, STATES, dated
 from nearpass.sources.filesystem import Files
+from nearpass.sources.versioned import VersionedTable
+from nearpass.streaming import close_approaches
 from nearpass.streaming.alerts import OwnerAlerts
 from nearpass.streaming.close_approaches import LiveScreening
 from nearpass.streaming.element_sets import NewestElementSets
 from nearpass.streaming.encounters import PAIR_BUCKETS, LiveEncounters
 from nearpass.streaming.hourly_hits import HourlyHits
 from nearpass.streaming.key_figures import LiveKeyFigures
+from tests.reads import counted_into
 from tests.shuffles import with_shuffled_bytes
 from tests.tables import arrow_table, as_raw, at, day, element_lines, event, frame, hit, state, tuples, write_lines
 
@@ -132,6 +135,30 @@ def test_a_batch_leaves_the_stored_states_unshuffled(spark, tmp_path, without_br
     assert tuples(job.read()) == [(0, 7, at(0), 1, 2)] and 0 < shuffled < len(stored)
 
 
+def test_a_batch_reads_the_stored_states_once(spark, tmp_path, monkeypatch):
+    job, rows_read, read = LiveScreening(spark, str(tmp_path)), spark.sparkContext.accumulator(0), VersionedTable.read
+    stored = [state(number, 0, (7000 + 20 * number, 0, 0), object_type=None) for number in range(1, 100)]
+    stored += [stored[6], stored[6] | {"satnum": None}]
+    job.process(frame(spark, STATES, stored).drop("name"), 0)
+    late = state(0, 0, (7140, 1, 0), (2, 0, 0))
+    batch = frame(spark, STATES, [late, late, late | {"satnum": None}, late | {"x_km": None}]).drop("name")
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", lambda table, **days: counted_into(rows_read, read(table, **days)))
+        job.process(batch.limit(0), 1)
+        job.process(batch, 2)
+    assert tuples(job.read()) == [(0, 7, at(0), 1, 2)]
+    assert rows_read.value == len(stored)
+
+
+def test_the_first_batch_of_a_day_looks_for_no_earlier_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(close_approaches, "possibly_among", lambda *_: pytest.fail("there is nothing to filter"))
+    job = LiveScreening(spark, str(tmp_path))
+    for number, seconds in enumerate((0, 24 * HOURS)):
+        rows = [state(1, seconds, (7000, 0, 0)), state(2, seconds, (7000, 3, 0), (1, 0, 0))]
+        job.process(frame(spark, STATES, rows).drop("name"), number)
+    assert tuples(job.read()) == [(1, 2, at(0), 3, 1), (1, 2, at(24 * HOURS), 3, 1)]
+
+
 def test_a_late_hit_joins_two_encounters_across_midnight(deliver):
     first = [hit(1, 2, 23.5 * HOURS, 2.0), hit(1, 2, 25.5 * HOURS, 1.0), hit(3, 4, -30 * HOURS)]
     assert deliver(LiveEncounters, HIT_FEED, first).read().count() == 3
